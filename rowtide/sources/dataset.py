@@ -1,0 +1,69 @@
+"""A folder that holds the payment service's feeds and warehouse tables as ``<name>.parquet``."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.functions.sql import Schema, ddl
+from rowtide.operators.skew import spread
+from rowtide.sources.feeds import LINE_SCHEMA, ParquetFeed
+from rowtide.sources.registry import REGISTRY_SCHEMA, Source, load_sources
+from rowtide.tables import TRANSACTION, TableSpec
+
+MAIN_DB = "pay_core"
+"""The database that the single-source jobs replicate."""
+
+_CHANGE_LOGS = {
+    "transaction": "transaction_changes",
+    "api_logs": "api_log_changes",
+    "chargeback": "chargeback_changes",
+    "refund_requests": "refund_changes",
+}
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables under ``root``, read with their declared schemas."""
+
+    spark: SparkSession
+    root: str
+
+    def line_feed(self) -> ParquetFeed:
+        """The captured log as delivered: text lines of all databases and tables."""
+        return ParquetFeed(self._path("change_lines"), LINE_SCHEMA)
+
+    def change_feed(self, spec: TableSpec) -> ParquetFeed:
+        """One table's changes from the databases that deliver typed rows."""
+        return ParquetFeed(self._path(_CHANGE_LOGS[spec.name]), spec.change_schema)
+
+    def lines(self) -> DataFrame:
+        """All of :meth:`line_feed`, laid out for decoding."""
+        return spread(self.line_feed().read(self.spark), by="line_id")
+
+    def changes(self, spec: TableSpec) -> DataFrame:
+        return self.change_feed(spec).read(self.spark)
+
+    def warehouse_path(self, spec: TableSpec) -> str:
+        return self._path(f"wh_{spec.name}")
+
+    def warehouse(self, spec: TableSpec) -> DataFrame:
+        """A warehouse table as it stands before the feeds begin."""
+        return self._read(f"wh_{spec.name}", spec.target_schema)
+
+    def payment_export(self) -> DataFrame:
+        """A full export of the payments of those databases that have a ``dump_seq``."""
+        return self._read("transaction_dump", TRANSACTION.target_schema)
+
+    def sources(self) -> list[Source]:
+        """The registered source databases."""
+        return load_sources(self._read("source_dbs", REGISTRY_SCHEMA))
+
+    def main_source(self) -> list[Source]:
+        """:meth:`sources`, reduced to the main database."""
+        return [source for source in self.sources() if source.db == MAIN_DB]
+
+    def _read(self, name: str, schema: Schema) -> DataFrame:
+        return self.spark.read.schema(ddl(schema)).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{str(self.root).rstrip('/')}/{name}.parquet"
