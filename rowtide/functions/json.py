@@ -30,7 +30,10 @@ def parse_object(text: Column | str, fields: Schema) -> Column:
     The result is a one-row generator and must be selected as a column of its own. That keeps the
     optimizer from copying the parse into every filter that reads one of its fields.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    # A failed parse costs a Java exception, so text that cannot be an object is not tried.
+    braced = F.when(trimmed.startswith("{") & trimmed.endswith("}"), trimmed)
+    framed = F.concat(F.lit('{"items":['), braced, F.lit(f',{{"{_END}":true}}]}}'))
     item = struct_type({**fields, _END: "boolean"})
     parsed = F.from_json(framed, ddl({"items": f"array<{item}>", _TROUBLE: "string"}), _STRICT)
 

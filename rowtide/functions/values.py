@@ -28,10 +28,14 @@ def is_supported(kind: str) -> bool:
     return digits[0] > 0 if digits else kind == "string" or kind in _PATTERNS
 
 
+def exact(text: str, kind: str) -> str:
+    """``text`` as a value of the non-string type ``kind``, or null unless it is exactly one."""
+    return f"try_cast(regexp_extract({text}, r'{_pattern(kind)}', 1) AS {kind})"
+
+
 def misfit(text: str, kind: str) -> str:
-    """True where ``text`` is present but is not exactly a value of the non-string type ``kind``."""
-    exact = f"regexp_extract({text}, r'{_pattern(kind)}', 1)"
-    return f"(try_cast({exact} AS {kind}) IS NULL AND {text} IS NOT NULL)"
+    """True where ``text`` is present but not an :func:`exact` value of ``kind``."""
+    return f"({text} IS NOT NULL AND {exact(text, kind)} IS NULL)"
 
 
 def typed(text: str, kind: str, zone: str) -> str:

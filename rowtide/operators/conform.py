@@ -5,17 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import literal, quote
-from rowtide.functions.values import misfit, typed
-from rowtide.sources.envelope import ALL_FIELDS, accepted, declared_fields, decode, expand
+from rowtide.functions.sql import Schema, literal, quote
+from rowtide.functions.values import exact, misfit, typed
+from rowtide.sources.envelope import accepted, decode, expand, field, may_belong_to
 from rowtide.sources.registry import Source, after_start, tag_source
 from rowtide.tables import DB_ID, LINE_ORDER, SERVER_ZONE, TableSpec
 
 
+def check_table(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Decode and :func:`validate` the lines that may be one table's, ready for :func:`conform`."""
+    return validate(decode(lines.where(may_belong_to(spec.name)), spec.columns), [spec])
+
+
 def check_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Decode ``lines`` and :func:`validate` them; one table is read by its declared fields only."""
-    image = declared_fields(specs[0]) if len(specs) == 1 else ALL_FIELDS
-    return validate(decode(lines, image), specs)
+    """Decode and :func:`validate` all lines. Text always fits, so images keep only the rest."""
+    checked = [name for spec in specs for name in (spec.key, *_typed_columns(spec))]
+    return validate(decode(lines, checked), specs)
 
 
 def valid_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -46,7 +51,7 @@ def conform(
 ) -> DataFrame:
     """One row per image of the table's valid lines: ``keep``, then the typed declared columns."""
     columns = (
-        f"{typed(_field('image', name), kind, zone)} AS {quote(name)}"
+        f"{typed(field('image', name), kind, zone)} AS {quote(name)}"
         for name, kind in spec.types.items()
     )
     own_lines = accepted(decoded).where(F.col("table_name") == spec.name)
@@ -62,8 +67,8 @@ def changes_to_apply(
 
 
 def image_key(image: str, specs: Sequence[TableSpec]) -> Column:
-    """The numeric key in a valid line's ``image``, whichever of ``specs`` the line belongs to."""
-    return F.expr(f"try_cast({per_table(specs, lambda spec: _field(image, spec.key))} AS bigint)")
+    """The numeric key in a line's ``image``, whichever of ``specs`` the line belongs to."""
+    return F.expr(exact(per_table(specs, lambda spec: field(image, spec.key)), "bigint"))
 
 
 def per_table(specs: Sequence[TableSpec], expression: Callable[[TableSpec], str]) -> str:
@@ -74,11 +79,10 @@ def per_table(specs: Sequence[TableSpec], expression: Callable[[TableSpec], str]
 
 def _first_fault(spec: TableSpec) -> str:
     """The first rule that ``image`` breaks, as a struct that sorts by the order of the rules."""
-    rules = [(f"{_field('image', spec.key)} IS NULL", "null_key", "NULL")]
+    rules = [(f"{field('image', spec.key)} IS NULL", "null_key", "NULL")]
     rules += [
-        (misfit(_field("image", name), kind), "bad_value", literal(name))
-        for name, kind in spec.types.items()
-        if kind != "string"
+        (misfit(field("image", name), kind), "bad_value", literal(name))
+        for name, kind in _typed_columns(spec).items()
     ]
     branches = " ".join(
         f"WHEN {broken} THEN named_struct('rank', {rank}, 'reason', '{reason}', 'column', {column})"
@@ -87,5 +91,5 @@ def _first_fault(spec: TableSpec) -> str:
     return f"CASE {branches} END"
 
 
-def _field(image: str, name: str) -> str:
-    return f"{image}[{literal(name)}]"
+def _typed_columns(spec: TableSpec) -> Schema:
+    return {name: kind for name, kind in spec.types.items() if kind != "string"}

@@ -1,10 +1,12 @@
 """Schema changes that lose nothing: added nullable columns and wider types."""
 
+import re
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema
-from rowtide.functions.values import decimal_digits
+from rowtide.functions.values import decimal_digits, exact
 from rowtide.sources.envelope import expand
 from rowtide.tables import RESERVED_NAMES, TableSpec
 
@@ -12,8 +14,9 @@ MAX_FOLLOWED_FIELDS = 4096
 """A table with more distinct field names than this has data in its names, not a new schema."""
 
 _WIDER = {("int", "bigint"), ("int", "string"), ("bigint", "string")}
-_DECIMAL_PRECISIONS = (18, 38)
-_IDENTIFIER = r"\A[A-Za-z][A-Za-z0-9_]{0,62}\z"
+_LONG_PRECISION = 18
+_MAX_PRECISION = 38
+_IDENTIFIER = re.compile("[A-Za-z][A-Za-z0-9_]{0,62}")
 
 
 class SchemaChangeError(ValueError):
@@ -45,29 +48,20 @@ def covers(wide: TableSpec, narrow: TableSpec) -> bool:
     return True
 
 
-def widest(spec: TableSpec) -> TableSpec:
-    """``spec`` with each number column but the key at the widest type of its kind."""
-    wider = {name: "bigint" for name, kind in spec.types.items() if kind == "int"}
-    for name, kind in spec.types.items():
-        if digits := decimal_digits(kind):
-            wider[name] = f"decimal({_DECIMAL_PRECISIONS[-1]},{digits[1]})"
-    wider.pop(spec.key, None)
-    return spec.with_types(wider)
-
-
 def follow_fields(lines: DataFrame, declared: TableSpec, current: TableSpec) -> TableSpec:
-    """``current``, grown just enough to hold every value in the table's ``lines``.
+    """``current``, grown just enough to hold the values in the table's ``lines``.
 
-    The lines are decoded with all their fields and are valid under ``widest(declared)``. A new
-    field becomes a ``bigint`` while all its values are plain integers, and a ``string`` from then
-    on. A field is not followed if its name is no identifier, or differs only in case from a known
-    column: that is a misspelling and not a new column.
+    The lines are decoded with all their fields. A declared number column widens for a number that
+    outgrows it, but never for junk, which stays invalid. A new field becomes a ``bigint`` while all
+    its values are plain integers, and a ``string`` from then on. A field is not followed if its
+    name is no identifier, or differs only in case from a known column: that is a misspelling.
     """
     for field in _describe_fields(lines, declared):
         if field.name in declared.types:
             kind = _grow_number(current.types[field.name], field)
         elif field.name in current.types:
-            kind = current.types[field.name] if field.plain_integers else "string"
+            kind = current.types[field.name]
+            kind = "string" if kind == "bigint" and not field.plain_integers else kind
         elif field.name.lower() not in map(str.lower, (*current.types, *RESERVED_NAMES)):
             kind = "bigint" if field.plain_integers else "string"
         else:
@@ -78,32 +72,40 @@ def follow_fields(lines: DataFrame, declared: TableSpec, current: TableSpec) ->
 
 def _describe_fields(lines: DataFrame, declared: TableSpec) -> list[Row]:
     """What the values look like, for each field that is new or could widen."""
-    settled = [name for name, kind in widest(declared).types.items() if kind == declared.types[name]]
+    numbers = [
+        name
+        for name, kind in declared.types.items()
+        if name != declared.key and (kind == "int" or decimal_digits(kind))
+    ]
+    name = F.col("name")
+    integer = exact("text", "bigint")
+    whole_digits = r"length(regexp_extract(text, r'\A-?([0-9]+)(?:\.[0-9]+)?\z', 1))"
     fields = (
         expand(lines)
         .select(F.explode("image").alias("name", "text"))
-        .where(F.col("text").isNotNull() & ~F.col("name").isin(settled))
-        .groupBy("name")
+        .where(F.col("text").isNotNull() & (name.isin(numbers) | ~name.isin(declared.columns)))
+        .groupBy(name)
         .agg(
-            F.expr("every(text <=> string(try_cast(text AS bigint))) AS plain_integers"),
-            F.expr("every(try_cast(text AS int) IS NOT NULL) AS small_integers"),
-            F.expr("max(length(ltrim('-', substring_index(text, '.', 1)))) AS whole_digits"),
+            F.expr(f"every(text <=> string({integer})) AS plain_integers"),
+            F.expr(f"any({integer} NOT BETWEEN {-(2**31)} AND {2**31 - 1}) AS long_integers"),
+            F.expr(f"collect_set(least({whole_digits}, {_MAX_PRECISION + 1})) AS whole_digits"),
         )
-        .where(F.col("name").rlike(_IDENTIFIER))
         .take(MAX_FOLLOWED_FIELDS + 1)
     )
     if len(fields) > MAX_FOLLOWED_FIELDS:
         raise SchemaChangeError(f"{declared.name} has more than {MAX_FOLLOWED_FIELDS} fields")
-    return sorted(fields)
+    return sorted(field for field in fields if _IDENTIFIER.fullmatch(field.name))
 
 
 def _grow_number(kind: str, field: Row) -> str:
-    if kind == "int" and not field.small_integers:
-        return "bigint"
-    if (digits := decimal_digits(kind)) and field.whole_digits > digits[0]:
-        needed = field.whole_digits + digits[1]
-        return f"decimal({min(p for p in _DECIMAL_PRECISIONS if p >= needed)},{digits[1]})"
-    return kind
+    if (digits := decimal_digits(kind)) is None:
+        return "bigint" if kind == "int" and field.long_integers else kind
+    whole, scale = digits
+    needed = max((n for n in field.whole_digits if n + scale <= _MAX_PRECISION), default=0)
+    if needed <= whole:
+        return kind
+    precision = _LONG_PRECISION if needed + scale <= _LONG_PRECISION else _MAX_PRECISION
+    return f"decimal({precision},{scale})"
 
 
 def _widens(old: str, new: str) -> bool:

@@ -27,11 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = materialize(_lowest_neighbour(edges, seed=len(merges)))
         merges.append(merge)
-        edges = materialize(_undirected(_rename(_rename(edges, "node", merge), "peer", merge)))
+        edges = materialize(_undirected(_rename(edges, ["node", "peer"], merge)))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _rename(merge, "component", labels)
+        labels = materialize(_rename(merge, ["component"], labels))
     return labels.select("node", "component")
 
 
@@ -65,8 +65,11 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("member").alias("node")).agg(best.alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their component, where ``labels`` gives one."""
-    names = labels.selectExpr(f"node AS {column}", "component AS renamed")
-    joined = lookup_join(rows, names, [column])
-    return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+def _rename(rows: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their component, where ``labels`` gives one."""
+    renamed = rows
+    for column in columns:
+        names = labels.selectExpr(f"node AS {column}", "component AS label")
+        joined = lookup_join(renamed, names, [column], skewed_like=rows)
+        renamed = joined.withColumn(column, F.coalesce("label", column)).drop("label")
+    return renamed

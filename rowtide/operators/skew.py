@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.sql import quote
 
 MAX_SHARES = 4096
-_SMALL_TASK_BYTES = 32 * 2**20
+_SMALL_TASK_BYTES = 16 * 2**20
+_FULL_PROFILE_BYTES = 256 * 2**20
+_PROFILE_ROWS_PER_SHARE = 1000
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,17 @@ def profile(rows: DataFrame, keys: Sequence[str], ordinals: Sequence[str] = ())
     """Find the hot keys of ``rows``, and values that cut each integer ordinal into equal shares.
 
     Both come from quantile sketches: a key that fills more than a share of the table shows up as
-    a hash that spans two neighbouring quantiles.
+    a hash that spans two neighbouring quantiles. Like Spark's range partitioner, it looks at only
+    a sample of a large table, so that the sketches to be merged stay small.
     """
     shares = share_count(rows.sparkSession)
     # The sketch works on doubles, which hold 52 bits of the hash exactly.
     key_hash = f"shiftright(xxhash64({', '.join(map(quote, keys))}), 12)"
-    hashes, *cuts = rows.selectExpr(f"{key_hash} AS key_hash", *map(quote, ordinals)).approxQuantile(
-        ["key_hash", *ordinals], [step / shares for step in range(1, shares)], 0.25 / shares
-    )
+    narrow = rows.selectExpr(f"{key_hash} AS key_hash", *map(quote, ordinals))
+    if _estimated_bytes(narrow) > _FULL_PROFILE_BYTES:
+        narrow = narrow.sample(min(1.0, _PROFILE_ROWS_PER_SHARE * shares / max(narrow.count(), 1)))
+    quantiles = [step / shares for step in range(1, shares)]
+    hashes, *cuts = narrow.approxQuantile(narrow.columns, quantiles, relativeError=0.25 / shares)
     return Profile(
         key_hash,
         hot_hashes=[int(value) for value, spans in Counter(hashes).items() if spans > 1],
@@ -58,16 +63,23 @@ def profile(rows: DataFrame, keys: Sequence[str], ordinals: Sequence[str] = ())
     )
 
 
-def lookup_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    many: DataFrame,
+    one: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``many`` to a table that has one row per key, without sending a hot key to one task.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A table under the session's broadcast
     threshold is left for Spark to broadcast. Beyond it, the rows of each hot key are salted by
-    their content, and only those keys' rows of ``one`` are repeated per salt.
+    their content, and only those keys' rows of ``one`` are repeated per salt. Hot keys are looked
+    for in ``skewed_like``, if that is given as a cheaper stand-in for ``many``.
     """
     if _fits_broadcast(one):
         return many.join(one, list(on), how)
-    found = profile(many, on)
+    found = profile(many if skewed_like is None else skewed_like, on)
     if not found.hot_hashes:
         return many.join(one, list(on), how)
     salts = F.expr(f"if({found.is_hot}, {share_count(many.sparkSession)}L, 1L)")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from rowtide.functions.sql import literal
 from rowtide.functions.values import typed
 from rowtide.operators import changelog
-from rowtide.operators.conform import check_lines, conform, image_key, per_table, valid_lines
+from rowtide.operators.conform import (
+    check_lines,
+    check_table,
+    conform,
+    image_key,
+    per_table,
+    valid_lines,
+)
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sources import envelope, registry
 from rowtide.sources.dataset import Dataset
@@ -43,8 +50,7 @@ def changelog_decode(
     An image is its fields that are not null, as text, sorted by name. Other lines are set aside.
     """
     lines = Dataset(spark, data_dir).lines()
-    no_column = F.lit(None).cast("string")
-    Quarantine(spark, quarantine).set_aside(envelope.decode(lines).withColumn("bad_column", no_column))
+    Quarantine(spark, quarantine).set_aside(envelope.decode(lines))
     return envelope.well_formed(lines, envelope.ALL_FIELDS).select(
         *("line_id", "db", "table_name", "seq", "op"),
         _field_list("before").alias("old_image"),
@@ -100,7 +106,7 @@ def schema_conform(spark: SparkSession, data_dir: str, quarantine: str | None =
     Malformed lines, and payments without a key or with a value that does not fit, are set aside.
     """
     data = Dataset(spark, data_dir)
-    checked = check_lines(data.lines(), [TRANSACTION])
+    checked = check_table(data.lines(), TRANSACTION)
     Quarantine(spark, quarantine).set_aside(checked)
     header = ["line_id", "sub", "seq", "op"]
     images = conform(registry.tag_source(checked, data.sources()), TRANSACTION, [*header, DB_ID])
@@ -113,7 +119,7 @@ def key_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
     Images without a key are what validation rejects. Uniqueness is only trusted, so the keys that
     were inserted at more than one log position are counted too.
     """
-    decoded = envelope.well_formed(Dataset(spark, data_dir).lines(), envelope.ALL_FIELDS)
+    decoded = envelope.well_formed(Dataset(spark, data_dir).lines(), [spec.key for spec in TABLES])
     declared = decoded.where(F.col("table_name").isin([spec.name for spec in TABLES]))
     inserted_at = F.when(F.col("op") == "c", F.col("seq"))
     keys = (
@@ -135,15 +141,15 @@ def key_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_time_zone(spark: SparkSession, data_dir: str, zone: str = SERVER_ZONE) -> DataFrame:
     """List every time in the valid lines as it was sent and as the wall clock that is stored."""
 
-    def time_columns(spec: TableSpec) -> str:
-        names = (literal(name) for name, kind in spec.types.items() if kind == "timestamp_ntz")
-        return f"array({', '.join(names)})"
+    def times(spec: TableSpec) -> str:
+        names = (name for name, kind in spec.types.items() if kind == "timestamp_ntz")
+        entries = (f"{literal(name)}, {envelope.field('image', name)}" for name in names)
+        return f"map({', '.join(entries)})"
 
-    valid = valid_lines(Dataset(spark, data_dir).lines(), TABLES)
+    each_time = f"explode({per_table(TABLES, times)}) AS (column_name, sent)"
     return (
-        envelope.expand(valid)
-        .selectExpr("*", f"explode({per_table(TABLES, time_columns)}) AS column_name")
-        .selectExpr("line_id", "sub", "table_name", "column_name", "image[column_name] AS sent")
+        envelope.expand(valid_lines(Dataset(spark, data_dir).lines(), TABLES))
+        .selectExpr("line_id", "sub", "table_name", each_time)
         .where("sent IS NOT NULL")
         .withColumn("is_instant", F.col("sent").endswith("Z"))
         .withColumn("wall_clock", F.expr(typed("sent", "timestamp_ntz", zone)))

@@ -14,7 +14,7 @@ from rowtide.operators.merge import is_present, merge_changes, side_by_side
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, previous_row
 from rowtide.sources.dataset import Dataset
-from rowtide.sources.envelope import expand
+from rowtide.sources.envelope import expand, field
 from rowtide.sources.registry import after_start, dump_position, tag_source
 from rowtide.tables import CHANGE_ID, DB_ID, LINKS, LOG_ORDER, NEW, OLD, TABLES, TRANSACTION
 from rowtide.workspace import materialize
@@ -145,10 +145,8 @@ def latest_offset_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find calls, chargebacks and refunds that arrived before the insert of their payment."""
-    payment_columns = {link.child.name: link.column for link in LINKS if link.parent is TRANSACTION}
-    payment = per_table(
-        TABLES, lambda spec: f"after[{literal(payment_columns.get(spec.name, spec.key))}]"
-    )
+    pointers = {link.child.name: link.column for link in LINKS if link.parent is TRANSACTION}
+    payment = per_table(TABLES, lambda spec: field("after", pointers.get(spec.name, spec.key)))
     inserts = materialize(
         valid_lines(Dataset(spark, data_dir).lines(), TABLES)
         .where("op = 'c'")

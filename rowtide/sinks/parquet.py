@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.files import Location
-from rowtide.functions.sql import Schema, quote, struct_of
+from rowtide.functions.sql import Schema, quote
 from rowtide.operators.merge import latest_per_key
 from rowtide.operators.skew import lookup_join
 from rowtide.sinks.store import Part, Store
@@ -77,6 +76,7 @@ class KeyedTable(Table):
 
     A write stores only its own winners, and reading settles between the parts. So a late row loses
     whichever batch it comes in, and a replayed one changes nothing. ``counters`` are summed.
+    Keys are never null.
     """
 
     def __init__(
@@ -100,12 +100,13 @@ class KeyedTable(Table):
         if len(parts) <= 1:
             return base
         recent = self.store.scan(parts[1:], self.schema)
-        rivals = recent.select(struct_of(self.keys).alias("_key"))
-        has_rival = struct_of(self.keys) == F.col("_key")
+        unrivalled = base.join(recent, self.keys, "anti").select(*self.schema)
         # An adopted table has no positions, so none of its rows can beat a rival.
         if self.order[0] in parts[0].schema:
-            recent = recent.union(base.join(rivals, has_rival, "semi"))
-        return base.join(rivals, has_rival, "anti").union(self._reduce(recent))
+            recent = self._reduce(recent.unionByName(base.join(recent, self.keys, "semi")))
+        elif len(parts) > 2:
+            recent = self._reduce(recent)
+        return unrivalled.union(recent)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted``: distinct values of some or all of the key columns."""

@@ -33,6 +33,8 @@ class Quarantine:
         """Add the rejected lines among ``checked``, once per batch, and return their number."""
         if self._store.has_applied(batch):
             return 0
+        if "bad_column" not in checked.columns:
+            checked = checked.selectExpr("*", "string(NULL) AS bad_column")
         with self._store.commit(batch):
             count = self._lines.add(rejected(checked)).count()
         if count:

@@ -6,64 +6,77 @@
 needs ``before``, and an update (``u``) needs both. Images are whole rows; a missing field is null.
 """
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json import parse_object
-from rowtide.functions.sql import struct_type
-from rowtide.tables import NEW, OLD, TableSpec
-
-ALL_FIELDS = "map<string,string>"
-"""Image type that keeps every field as text."""
+from rowtide.functions.sql import quote, struct_type
+from rowtide.tables import NEW, OLD
 
-NO_FIELDS = "struct<>"
-"""Image type for jobs that read only the header; the parser skips over the values."""
+ALL_FIELDS = None
+"""Asks :func:`decode` for images as maps of every field, declared or not."""
 
 MALFORMED = ("not_json", "bad_envelope", "unknown_op", "missing_image")
 """The reasons for which :func:`decode` rejects a line, in order of precedence."""
 
 
-def declared_fields(spec: TableSpec) -> str:
-    """Image type that keeps one table's declared fields as text."""
-    return struct_type(dict.fromkeys(spec.columns, "string"))
-
-
-def decode(lines: DataFrame, image: str = NO_FIELDS) -> DataFrame:
+def decode(lines: DataFrame, fields: Collection[str] | None = ()) -> DataFrame:
     """Parse ``payload`` into ``db``, ``table_name``, ``seq``, ``op``, ``before`` and ``after``.
 
     Every line is kept. ``reason`` is null for a well-formed one and otherwise says what is wrong
-    with it. An image that the operation does not need is null.
+    with it. An image that the operation does not need is null. The others hold the text of
+    ``fields``, to be read with :func:`field`; the parser skips over all other values.
     """
-    fields = {
-        "db": "variant",
-        "table": "variant",
-        "seq": "bigint",
-        "op": "string",
-        "before": image,
-        "after": image,
-    }
+    if fields is ALL_FIELDS:
+        sent = kept = "map<string,string>"
+    else:
+        sent = struct_type(dict.fromkeys(fields, "string"))
+        kept = struct_type(dict.fromkeys(map(_slot, fields), "string"))
+    header = {"db": "variant", "table": "variant", "seq": "bigint", "op": "string"}
+    envelope = parse_object("payload", {**header, "before": sent, "after": sent})
     reason = """
         CASE WHEN envelope IS NULL THEN 'not_json'
              WHEN db IS NULL OR table_name IS NULL OR seq IS NULL THEN 'bad_envelope'
              WHEN op IS NULL OR op NOT IN ('c', 'u', 'd') THEN 'unknown_op'
-             WHEN op != 'c' AND before IS NULL OR op != 'd' AND after IS NULL THEN 'missing_image'
+             WHEN op != 'c' AND envelope.before IS NULL THEN 'missing_image'
+             WHEN op != 'd' AND envelope.after IS NULL THEN 'missing_image'
         END"""
     return (
-        lines.withColumn("envelope", parse_object("payload", fields))
+        lines.withColumn("envelope", envelope)
         .selectExpr(
             "*",
             f"{_if_string('envelope.db')} AS db",
             f"{_if_string('envelope.table')} AS table_name",
             "envelope.seq",
             "envelope.op",
-            "if(envelope.op != 'c', envelope.before, NULL) AS before",
-            "if(envelope.op != 'd', envelope.after, NULL) AS after",
+            f"if(envelope.op != 'c', cast(envelope.before AS {kept}), NULL) AS before",
+            f"if(envelope.op != 'd', cast(envelope.after AS {kept}), NULL) AS after",
         )
         .withColumn("reason", F.expr(reason))
         .drop("envelope")
     )
 
 
+def field(image: str, name: str) -> str:
+    """SQL for the text of one of the ``fields`` that an image was decoded with."""
+    return f"{image}.{quote(_slot(name))}"
+
+
+def may_belong_to(table: str) -> Column:
+    """False for payloads that plainly name another table; a search far cheaper than parsing.
+
+    JSON can spell a name only literally or with escapes, so no line of ``table`` is lost. Lines
+    too broken to name any table are kept too, so that they reach the quarantine.
+    """
+    payload = F.col("payload")
+    escape = "\\u" if re.fullmatch(r"[\w$.-]+", table) else "\\"
+    names_a_table = payload.rlike(r'"table"\s*:\s*"[^"]*"').eqNullSafe(True)
+    return payload.contains(f'"{table}"') | payload.contains(escape) | ~names_a_table
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The lines with which nothing was found wrong."""
     return decoded.where("reason IS NULL")
@@ -74,9 +87,9 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL")
 
 
-def well_formed(lines: DataFrame, image: str = NO_FIELDS) -> DataFrame:
+def well_formed(lines: DataFrame, fields: Collection[str] | None = ()) -> DataFrame:
     """The decoded lines that have a complete envelope, whatever their images hold."""
-    return accepted(decode(lines, image))
+    return accepted(decode(lines, fields))
 
 
 def select_tables(decoded: DataFrame, db_pattern: str, table_pattern: str) -> DataFrame:
@@ -102,6 +115,11 @@ def operation_counts() -> list[Column]:
     return [F.count_if(F.col("op") == op).alias(name) for op, name in names.items()]
 
 
+def _slot(name: str) -> str:
+    """Spark resolves names whatever their case, so capitals are marked to keep ID and Id apart."""
+    return re.sub("[A-Z]", r"^\g<0>", name)
+
+
 def _if_string(variant: str) -> str:
     return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import Location
-from rowtide.operators.conform import changes_to_apply, check_lines, validate
-from rowtide.operators.evolve import follow_fields, widest
+from rowtide.operators.conform import changes_to_apply, check_table
+from rowtide.operators.evolve import follow_fields
 from rowtide.operators.skew import spread
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Batch
 from rowtide.sinks.target import Target
-from rowtide.sources.envelope import ALL_FIELDS, accepted, decode
+from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, well_formed
 from rowtide.sources.feeds import Feed
 from rowtide.sources.registry import Source, after_start, at_end_of_log, tag_source
 from rowtide.streaming.job import StreamJob
@@ -103,7 +103,7 @@ def pin_start(
 
 @dataclass(frozen=True)
 class LineWriter:
-    """Applies a batch of captured lines to one target. The text is parsed once for both outputs."""
+    """Applies a batch of captured lines to one target, and sets the bad ones aside."""
 
     target: Target
     quarantine: Quarantine
@@ -112,27 +112,30 @@ class LineWriter:
     zone: str = SERVER_ZONE
 
     def write(self, lines: DataFrame, batch: Batch | None = None) -> None:
-        with cached(self._check(spread(lines, by="line_id"))) as checked:
+        lines = spread(lines, by="line_id")
+        if self.follow:
+            self._follow_schema(lines)
+        with cached(self._check(lines)) as checked:
             self.quarantine.set_aside(checked, batch)
-            if self.follow:
-                self._follow_schema(checked)
             changes = changes_to_apply(checked, self.target.spec, self.sources, self.zone)
             _sync(changes, self.target, batch)
 
     def _check(self, lines: DataFrame) -> DataFrame:
         """Every line that is or might be this table's; only rejected ones keep their text."""
-        if self.follow:
-            checked = validate(decode(lines, ALL_FIELDS), [widest(self.target.declared)])
-        else:
-            checked = check_lines(lines, [self.target.spec])
         ours = F.col("db").isin([source.db for source in self.sources])
         ours &= F.col("table_name") == self.target.spec.name
-        return checked.where(F.coalesce(ours, F.lit(True))).withColumn(
-            "payload", F.expr("if(reason IS NULL, NULL, payload)")
+        return (
+            check_table(lines, self.target.spec)
+            .where(F.coalesce(ours, F.lit(True)))
+            .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         )
 
-    def _follow_schema(self, checked: DataFrame) -> None:
-        wanted = tag_source(accepted(checked), self.sources).where(after_start(self.sources))
+    def _follow_schema(self, lines: DataFrame) -> None:
+        table = self.target.spec.name
+        decoded = well_formed(lines.where(may_belong_to(table)), ALL_FIELDS)
+        wanted = tag_source(decoded, self.sources).where(
+            after_start(self.sources) & (F.col("table_name") == table)
+        )
         self.target.evolve(follow_fields(wanted, self.target.declared, self.target.spec))
 
 
