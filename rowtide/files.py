@@ -33,10 +33,11 @@ class Location:
         """Bytes in the file, or in everything under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def folders(self) -> list[str]:
-        """Names of the folders directly inside this one."""
-        entries = self._fs.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Create a folder inside this one, under a name that has never been used."""
+        folder = OwnFolder(self._spark, f"{self.path}/{prefix}{uuid4().hex}")
+        self._fs.mkdirs(folder._path)
+        return folder
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
@@ -59,12 +60,12 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this run creates under a fresh name; the only kind that is ever removed."""
+    """A folder that this run has created; the only kind that is ever removed."""
 
-    def __init__(self, parent: Location, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        super().__init__(parent._spark, f"{parent.path}/{self.name}")
-        self._fs.mkdirs(self._path)
+    def subfolders(self) -> list["OwnFolder"]:
+        entries = self._fs.listStatus(self._path)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [OwnFolder(self._spark, f"{self.path}/{name}") for name in names]
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -17,8 +17,8 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column | str, fields: Schema) -> Column:
-    """``fields`` of ``text`` as a struct, or null unless it is exactly one strict JSON object.
+def parse_object(column: str, fields: Schema) -> Column:
+    """``fields`` of a text column as a struct; null unless it is exactly one strict JSON object.
 
     A field that is missing or holds another JSON type is null; names match by exact case.
 
@@ -30,9 +30,9 @@ def parse_object(text: Column | str, fields: Schema) -> Column:
     The result is a one-row generator and must be selected as a column of its own. That keeps the
     optimizer from copying the parse into every filter that reads one of its fields.
     """
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    text = F.col(column)
     # A failed parse costs a Java exception, so text that cannot be an object is not tried.
-    braced = F.when(trimmed.startswith("{") & trimmed.endswith("}"), trimmed)
+    braced = F.when(text.endswith("}") | text.rlike(r"\}\s+\z"), text)
     framed = F.concat(F.lit('{"items":['), braced, F.lit(f',{{"{_END}":true}}]}}'))
     item = struct_type({**fields, _END: "boolean"})
     parsed = F.from_json(framed, ddl({"items": f"array<{item}>", _TROUBLE: "string"}), _STRICT)

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a :class:`~rowtide.sources.dataset.Dataset` folder.
+"""Ready-made jobs over a :class:`~rowtide.plans.dataset.Dataset` folder.
 
 Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that store something
 take further arguments that say where, and otherwise use a scratch folder. Beside most jobs lies a

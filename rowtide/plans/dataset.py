@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.sql import Schema, ddl
+from rowtide.operators.merge import Deletes
 from rowtide.operators.skew import spread
+from rowtide.sinks.target import ParquetTarget
 from rowtide.sources.feeds import LINE_SCHEMA, ParquetFeed
 from rowtide.sources.registry import REGISTRY_SCHEMA, Source, load_sources
 from rowtide.tables import TRANSACTION, TableSpec
+from rowtide.workspace import scratch
 
 MAIN_DB = "pay_core"
 """The database that the single-source jobs replicate."""
@@ -50,6 +53,13 @@ class Dataset:
         """A warehouse table as it stands before the feeds begin."""
         return self._read(f"wh_{spec.name}", spec.target_schema)
 
+    def replica(
+        self, spec: TableSpec, folder: str | None = None, deletes: Deletes = Deletes.KEEP
+    ) -> ParquetTarget:
+        """The target in ``folder``, or in a scratch folder. A new one starts as the warehouse's."""
+        folder = folder or scratch(self.spark, spec.name)
+        return ParquetTarget(self.spark, folder, spec, deletes, seed=self.warehouse_path(spec))
+
     def payment_export(self) -> DataFrame:
         """A full export of the payments of those databases that have a ``dump_seq``."""
         return self._read("transaction_dump", TRANSACTION.target_schema)

@@ -16,9 +16,9 @@ from rowtide.operators.conform import (
     per_table,
     valid_lines,
 )
+from rowtide.plans.dataset import Dataset
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sources import envelope, registry
-from rowtide.sources.dataset import Dataset
 from rowtide.tables import CHARGEBACK, DB_ID, SERVER_ZONE, TABLES, TRANSACTION, TableSpec
 
 REPORTING_COLUMNS = (

@@ -12,8 +12,8 @@ from rowtide.operators import changelog
 from rowtide.operators.graph import follow_chains
 from rowtide.operators.merge import is_present, merge_changes
 from rowtide.operators.timeline import Timeline, last_before, previous_row
+from rowtide.plans.dataset import Dataset
 from rowtide.sinks.parquet import publish
-from rowtide.sources.dataset import Dataset
 from rowtide.tables import CHARGEBACK, DB_ID, LOG_ORDER, NEW, OLD, REFUND_REQUESTS, TRANSACTION
 from rowtide.workspace import materialize
 

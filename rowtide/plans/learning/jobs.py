@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import HOUR, period_number, period_start, wall_clock
 from rowtide.functions.payments import FAILED, PAID, is_paid
 from rowtide.models import outcome, rhythm, surprise
+from rowtide.plans.dataset import Dataset
 from rowtide.sinks.parquet import publish
-from rowtide.sources.dataset import Dataset
 from rowtide.tables import CHARGEBACK, DB_ID, TRANSACTION
 from rowtide.workspace import materialize, scratch
 

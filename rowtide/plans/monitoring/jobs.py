@@ -11,7 +11,7 @@ from rowtide.functions.sql import literal
 from rowtide.operators.changelog import number_batches
 from rowtide.operators.conform import image_key, per_table, valid_lines
 from rowtide.operators.timeline import Timeline, key_sum, max_before, running_sum
-from rowtide.sources.dataset import Dataset
+from rowtide.plans.dataset import Dataset
 from rowtide.sources.envelope import ALL_FIELDS, expand, well_formed
 from rowtide.sources.registry import after_start, tag_source
 from rowtide.tables import CHANGE_ID, DB_ID, TABLES, TRANSACTION
@@ -23,6 +23,9 @@ KEY_SKETCH_BITS = 14
 LAG_SKETCH_ACCURACY = 2000
 """An estimated percentile is off by at most 1/2000 of the rows in rank."""
 
+SKETCHES_PER_MERGE = 1000
+"""Sketches are merged per this many tasks and the counts then added, so no task gets them all."""
+
 
 def micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
     """Cut each database's payment changes into write batches of a fixed size, and describe them."""
@@ -183,13 +186,17 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
         "product": "string(productID)",
     }
     tops = ", ".join(
-        f"'{dimension}', approx_top_k({item}, {ceil(2 / share)}, {ceil(32 / share)})"
+        f"'{dimension}', approx_top_k({item}, {ceil(16 / share)}, {ceil(32 / share)})"
         for dimension, item in items.items()
     )
     changes = Dataset(spark, data_dir).changes(TRANSACTION)
     return (
-        changes.selectExpr("count(*) AS total_rows", f"map({tops}) AS tops")
-        .selectExpr("total_rows", "explode(tops) AS (dimension, top)")
-        .selectExpr("dimension", "inline(top) AS (item, row_estimate)", "total_rows")
+        changes.groupBy(F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .agg(F.expr(f"map({tops}) AS tops"))
+        .selectExpr("explode(tops) AS (dimension, top)")
+        .selectExpr("dimension", "inline(top)")
+        .groupBy("dimension", "item")
+        .agg(F.sum("count").alias("row_estimate"))
+        .withColumn("total_rows", F.lit(changes.count()).cast("bigint"))
         .where(f"item IS NOT NULL AND row_estimate >= {0.75 * share} * total_rows")
     )

@@ -13,7 +13,7 @@ from rowtide.operators.conform import image_key, per_table, valid_lines
 from rowtide.operators.merge import is_present, merge_changes, side_by_side
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, previous_row
-from rowtide.sources.dataset import Dataset
+from rowtide.plans.dataset import Dataset
 from rowtide.sources.envelope import expand, field
 from rowtide.sources.registry import after_start, dump_position, tag_source
 from rowtide.tables import CHANGE_ID, DB_ID, LINKS, LOG_ORDER, NEW, OLD, TABLES, TRANSACTION

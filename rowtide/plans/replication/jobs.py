@@ -4,6 +4,8 @@ Each job catches up with what has been delivered and returns the target. Called
 ``target`` and ``progress`` folders, it continues where it ended.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import wall_clock
 from rowtide.functions.sql import literal, quote
 from rowtide.operators.merge import Deletes
+from rowtide.plans.dataset import Dataset
 from rowtide.sinks.target import ParquetTarget, Target
-from rowtide.sources.dataset import Dataset
-from rowtide.sources.feeds import ParquetFeed, TextFeed
+from rowtide.sources.feeds import Feed, ParquetFeed, TextFeed
 from rowtide.streaming.drills import Crash, with_crashes
 from rowtide.streaming.replicate import replicate_changes, replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
@@ -67,7 +69,7 @@ def stream_mirror(
     """Mirror the payments of all registered databases from captured lines, deletes included."""
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
-    table = _seeded(data, TRANSACTION, target, Deletes.MIRROR)
+    table = data.replica(TRANSACTION, target, Deletes.MIRROR)
     feed = data.line_feed().in_batches(spark, progress)
     replicate_lines(spark, feed, table, progress, data.sources()).drain()
     return table.read()
@@ -84,7 +86,7 @@ def stream_upsert(
     """Upsert a stream of typed change rows into a warehouse table, batch by batch."""
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
-    table = _seeded(data, spec, target)
+    table = data.replica(spec, target)
     feed = data.change_feed(spec).in_batches(spark, progress, files_per_batch)
     replicate_changes(spark, feed, table, progress).drain()
     return table.read()
@@ -100,7 +102,7 @@ def stream_schema_follow(
     """
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
-    tables = seeded_targets(data, target)
+    tables = _seeded_targets(data, target)
     feed = data.line_feed().in_batches(spark, progress)
     Service(replicate_tables(spark, feed, tables, progress, data.sources(), follow=True)).drain()
     return reduce(DataFrame.union, map(_column_report, tables))
@@ -119,7 +121,7 @@ def multi_table_replicate(
 ) -> DataFrame:
     """Drill: replicate all four tables side by side while one of them fails and is restarted."""
     data = Dataset(spark, data_dir)
-    tables = seeded_targets(data, target)
+    tables = _seeded_targets(data, target)
     progress = progress or scratch(spark, "progress")
     *healthy, failing = replicate_tables(spark, data.line_feed(), tables, progress, data.main_source())
     Service([*healthy, with_crashes(failing, [Crash.BEFORE_COMMIT])], pause_seconds=0).drain()
@@ -135,7 +137,7 @@ def resume_exactly_once(
     """
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
-    table = _seeded(data, REFUND_REQUESTS, target)
+    table = data.replica(REFUND_REQUESTS, target)
     feed = data.change_feed(REFUND_REQUESTS).in_batches(spark, progress)
     job = replicate_changes(spark, feed, table, progress)
     crashing = with_crashes(job, [Crash.BEFORE_COMMIT, Crash.AFTER_COMMIT])
@@ -166,7 +168,7 @@ def start_latest_offset(
     data = Dataset(spark, data_dir)
     lines, sources = data.line_feed().read(spark), data.sources()
     inbox, progress = ParquetFeed(scratch(spark, "inbox")), scratch(spark, "progress")
-    table = _seeded(data, CHARGEBACK, None)
+    table = data.replica(CHARGEBACK)
     backlog = F.col("received_at") < wall_clock(first_start)
     for instalment in (lines.where(backlog), lines.where(~backlog)):
         inbox.append(instalment)
@@ -174,10 +176,19 @@ def start_latest_offset(
     return table.read()
 
 
-def seeded_targets(data: Dataset, root: str | None) -> list[ParquetTarget]:
-    """A target per declared table under ``root``, each starting as its warehouse table."""
-    root = root or scratch(data.spark, "warehouse")
-    return [_seeded(data, spec, f"{root}/{spec.name}") for spec in TABLES]
+@contextmanager
+def live_replica(
+    data: Dataset, feed: Feed, target: str | None = None, progress: str | None = None
+) -> Iterator[list[ParquetTarget]]:
+    """Replicate all tables from a running feed, such as a broker, for the length of the block.
+
+    Every registered database starts at the position that is current at the first start-up.
+    """
+    tables = _seeded_targets(data, target)
+    progress = progress or scratch(data.spark, "progress")
+    jobs = replicate_tables(data.spark, feed, tables, progress, data.sources(), from_latest=True)
+    with Service(jobs).running():
+        yield tables
 
 
 def all_rows(tables: list[Target]) -> DataFrame:
@@ -202,17 +213,15 @@ def all_rows(tables: list[Target]) -> DataFrame:
 def _replicate_main(
     data: Dataset, spec: TableSpec, target: str | None, progress: str | None
 ) -> DataFrame:
-    table = _seeded(data, spec, target)
+    table = data.replica(spec, target)
     progress = progress or scratch(data.spark, "progress")
     replicate_lines(data.spark, data.line_feed(), table, progress, data.main_source()).drain()
     return table.read()
 
 
-def _seeded(
-    data: Dataset, spec: TableSpec, target: str | None, deletes: Deletes = Deletes.KEEP
-) -> ParquetTarget:
-    folder = target or scratch(data.spark, spec.name)
-    return ParquetTarget(data.spark, folder, spec, deletes, seed=data.warehouse_path(spec))
+def _seeded_targets(data: Dataset, root: str | None) -> list[ParquetTarget]:
+    root = root or scratch(data.spark, "warehouse")
+    return [data.replica(spec, f"{root}/{spec.name}") for spec in TABLES]
 
 
 def _column_report(table: Target) -> DataFrame:

@@ -26,7 +26,7 @@ from rowtide.functions.sql import literal
 from rowtide.operators.graph import connected_components
 from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, last_before, previous_row, running_sum
-from rowtide.sources.dataset import Dataset
+from rowtide.plans.dataset import Dataset
 from rowtide.tables import API_LOGS, CHARGEBACK, DB_ID, REFUND_REQUESTS, TRANSACTION, TableSpec
 from rowtide.workspace import materialize
 

@@ -11,26 +11,33 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``, complete with those that it uses."""
-    steps: dict[str, str] = {}
-    _gather(name, steps)
-    named = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items())
-    return f"WITH {named}\nSELECT * FROM {name}"
+    """The statement in ``<name>.sql``, ready to run."""
+    return complete(_text(name))
 
 
 def has_statement(name: str) -> bool:
     return _file(name) is not None
 
 
-def _gather(name: str, steps: dict[str, str]) -> None:
-    file = _file(name)
-    if file is None:
-        raise KeyError(f"there is no {name}.sql")
-    sql = file.read_text(encoding="utf-8")
+def complete(sql: str) -> str:
+    """``sql`` with the statements that it uses, directly or not, defined ahead of it."""
+    steps: dict[str, str] = {}
+    _gather(sql, steps)
+    named = "".join(f"{name} AS MATERIALIZED (\n{text}),\n" for name, text in steps.items())
+    return f"WITH {named}answer AS (\n{sql})\nSELECT * FROM answer"
+
+
+def _gather(sql: str, steps: dict[str, str]) -> None:
     for line in _USES.findall(sql):
-        for used in line.split(", "):
-            _gather(used, steps)
-    steps.setdefault(name, sql)
+        for name in line.split(", "):
+            _gather(_text(name), steps)
+            steps.setdefault(name, _text(name))
+
+
+def _text(name: str) -> str:
+    if (file := _file(name)) is None:
+        raise KeyError(f"there is no {name}.sql")
+    return file.read_text(encoding="utf-8")
 
 
 def _file(name: str) -> Path | None:

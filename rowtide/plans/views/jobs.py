@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.sources.dataset import Dataset
+from rowtide.plans.dataset import Dataset
 from rowtide.streaming.views.activity import CallBursts, FeedStalls
 from rowtide.streaming.views.alerts import StuckPayments
 from rowtide.streaming.views.archive import ChangeArchive

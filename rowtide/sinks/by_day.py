@@ -1,7 +1,7 @@
 """A large table stored by day, in which an upsert rewrites only the days that it touches."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from rowtide.workspace import materialize
 
 Day = date | None
 
+_TABLE = "days"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -27,6 +28,7 @@ class DayTable:
     def __init__(
         self, spark: SparkSession, root: str, spec: TableSpec, time_column: str, day_column: str
     ):
+        self.path = f"{root}/{_TABLE}"
         self._store = Store(spark, root)
         self._spec = spec
         self._time_column = time_column
@@ -55,24 +57,24 @@ class DayTable:
             self._rewrite(days, upsert(self.read(days).drop(self._day_column), winners, keys))
         return days
 
+    def sweep(self) -> None:
+        """Remove the replaced days that this object wrote, once nobody is reading them."""
+        self._store.sweep(retention=timedelta(0))
+
     def _rewrite(self, days: Collection[Day], rows: DataFrame) -> None:
-        """Replace ``days`` by ``rows``. Rebalancing splits a crowded day over several tasks."""
-        schema = self._spec.target_schema
+        """Replace ``days`` by ``rows``."""
+        dated = rows.select(*self._spec.target_schema, self._day())
         with self._store.commit() as commit:
-            folder = self._store.new_folder("days")
-            by_day = cluster(rows.select(*schema, self._day()), by=self._day_column)
-            by_day.write.partitionBy(self._day_column).mode("append").parquet(folder.path)
-            parts = [part for day, part in self._parts().items() if day not in days]
-            for name in folder.folders():
-                written = folder / name
-                parts.append(Part(written.path, schema, written.size(), name.partition("=")[2]))
-            commit.tables["days"] = parts
+            commit.tables[_TABLE] = [part for day, part in self._parts().items() if day not in days]
+            self._store.write(_TABLE, cluster(dated, self._day_column), split_by=self._day_column)
 
     def _parts(self) -> dict[Day, Part]:
-        return {
-            None if part.label == _NULL_FOLDER else date.fromisoformat(part.label): part
-            for part in self._store.state.tables.get("days", [])
-        }
+        return {_day_of(part): part for part in self._store.state.tables.get(_TABLE, [])}
 
     def _day(self) -> Column:
         return F.to_date(self._time_column).alias(self._day_column)
+
+
+def _day_of(part: Part) -> Day:
+    name = part.path.rpartition("=")[2]
+    return None if name == _NULL_FOLDER else date.fromisoformat(name)

@@ -38,10 +38,10 @@ class Table:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new part, whatever the table's size, and return them as stored."""
-        added = self._write(self._reduce(rows.select(*map(quote, self.schema))))
+        added = self.store.write(self.name, self._reduce(rows.select(*map(quote, self.schema))))
         if len(self.parts) > MAX_PARTS:
             self.compact(_worth_compacting(self.parts))
-        return added
+        return self.store.scan(added, self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
@@ -53,7 +53,7 @@ class Table:
         start = -newest if newest else 0
         rows = self.store.scan(self.parts[start:], self.schema)
         del self.parts[start:]
-        self._write(self._gather(rows))
+        self.store.write(self.name, self._gather(rows))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         """What is worth storing of ``rows``."""
@@ -63,13 +63,6 @@ class Table:
         """The rows of several parts, shuffled into files of a sensible size."""
         return rows.hint("rebalance")
 
-    def _write(self, rows: DataFrame) -> DataFrame:
-        folder = self.store.new_folder(self.name)
-        rows.write.mode("append").parquet(folder.path)
-        part = Part(folder.path, dict(rows.dtypes), folder.size())
-        self.parts.append(part)
-        return self.store.scan([part], self.schema)
-
 
 class KeyedTable(Table):
     """A table with one row per key: the highest in ``order`` of all the rows ever added.

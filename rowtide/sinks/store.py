@@ -45,7 +45,6 @@ class Part:
     path: str
     schema: Schema
     size: int
-    label: str = ""
 
 
 @dataclass
@@ -91,13 +90,18 @@ class Store:
         self._commit_file(commit.version).create_json(asdict(commit))
         self.sweep()
 
-    def new_folder(self, table: str) -> OwnFolder:
-        """A fresh folder for the open commit to write a part of ``table`` to."""
+    def write(self, table: str, rows: DataFrame, split_by: str | None = None) -> list[Part]:
+        """Add ``rows`` to ``table`` in the open commit: as one part, or one per ``split_by``."""
         if getattr(self._open, "commit", None) is None:
             raise RuntimeError("tables change only inside Store.commit()")
-        folder = OwnFolder(self._root / table, "part")
-        self._own_folders[folder.path] = folder
-        return folder
+        folder = (self._root / table).new_folder("part=" if split_by else "part-")
+        rows.write.parquet(folder.path, mode="append", partitionBy=split_by)
+        folders = folder.subfolders() if split_by else [folder]
+        self._own_folders.update((each.path, each) for each in folders)
+        schema = {name: kind for name, kind in rows.dtypes if name != split_by}
+        parts = [Part(each.path, schema, each.size()) for each in folders]
+        self.state.tables.setdefault(table, []).extend(parts)
+        return parts
 
     def scan(self, parts: Sequence[Part], schema: Schema) -> DataFrame:
         """The rows of ``parts`` in ``schema``, with older parts widened and padded with nulls."""
@@ -114,11 +118,9 @@ class Store:
 
         Whatever else is in the folder, earlier runs' parts included, is left alone.
         """
-        in_use = [part.path for parts in self.state.tables.values() for part in parts]
+        in_use = {part.path for parts in self.state.tables.values() for part in parts}
         now = time.monotonic()
-        for path in list(self._own_folders):
-            if any(used.startswith(path) for used in in_use):
-                continue
+        for path in self._own_folders.keys() - in_use:
             if now - self._replaced_at.setdefault(path, now) >= retention.total_seconds():
                 self._own_folders.pop(path).remove()
                 del self._replaced_at[path]

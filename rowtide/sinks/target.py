@@ -6,13 +6,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.sql import quote
 from rowtide.operators.evolve import covers, schema_changes
 from rowtide.operators.merge import Deletes, visible
 from rowtide.sinks.parquet import KeyedTable
 from rowtide.sinks.store import Batch, Store
-from rowtide.tables import LINE_ORDER, TableSpec
+from rowtide.tables import LINE_ORDER, LOG_ORDER, TableSpec
 
-_BOOKKEEPING = {"seq": "bigint", "sub": "int", "line_id": "bigint", "rows_applied": "bigint"}
+POSITION = {"seq": "bigint", "sub": "int", "line_id": "bigint"}
+LOWEST = -(2**63)
 
 
 class Target(Protocol):
@@ -37,6 +39,13 @@ class Target(Protocol):
         """The current rows: the declared columns, then ``dbId``."""
 
 
+def with_bookkeeping(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a target needs of each change row: its columns, its position and a count of one."""
+    line_id = "line_id" if "line_id" in changes.columns else f"{LOWEST}L AS line_id"
+    columns = map(quote, spec.target_schema)
+    return changes.selectExpr(*columns, *LOG_ORDER, line_id, "1L AS rows_applied")
+
+
 class ParquetTarget:
     """A :class:`Target` in a folder.
 
@@ -71,10 +80,8 @@ class ParquetTarget:
     def write(self, changes: DataFrame, batch: Batch | None = None) -> int:
         if self._store.has_applied(batch) or changes.isEmpty():
             return 0
-        if "line_id" not in changes.columns:
-            changes = changes.withColumn("line_id", F.lit(None).cast("bigint"))
         with self._store.commit(batch):
-            winners = self._rows.add(changes.withColumn("rows_applied", F.lit(1)))
+            winners = self._rows.add(with_bookkeeping(changes, self.spec))
         return winners.agg(F.sum("rows_applied")).first()[0]
 
     def evolve(self, spec: TableSpec) -> None:
@@ -100,7 +107,7 @@ class ParquetTarget:
 
     @property
     def _rows(self) -> KeyedTable:
-        schema = {**self.spec.target_schema, **_BOOKKEEPING}
+        schema = {**self.spec.target_schema, **POSITION, "rows_applied": "bigint"}
         return KeyedTable(
             self._store, "rows", schema, self.spec.row_id, LINE_ORDER, counters=["rows_applied"]
         )

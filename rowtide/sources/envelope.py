@@ -72,9 +72,10 @@ def may_belong_to(table: str) -> Column:
     too broken to name any table are kept too, so that they reach the quarantine.
     """
     payload = F.col("payload")
-    escape = "\\u" if re.fullmatch(r"[\w$.-]+", table) else "\\"
+    spelled_out = payload.rlike(rf'\Q"{table}"\E')
+    escaped = payload.rlike(r"\\u00" if re.fullmatch(r"[A-Za-z0-9_$]+", table) else r"\\")
     names_a_table = payload.rlike(r'"table"\s*:\s*"[^"]*"').eqNullSafe(True)
-    return payload.contains(f'"{table}"') | payload.contains(escape) | ~names_a_table
+    return spelled_out | escaped | ~names_a_table
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

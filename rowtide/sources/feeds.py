@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.files import Location, OwnFolder
+from rowtide.files import Location
 from rowtide.functions.sql import Schema, ddl
 
 LINE_SCHEMA: Schema = {
@@ -80,7 +80,7 @@ class ParquetFeed:
     def _cut(self, spark: SparkSession, folder: str) -> "ParquetFeed":
         finished = Location(spark, folder) / "pieces.json"
         if not finished.exists():
-            rows, copy = self.read(spark), OwnFolder(Location(spark, folder), "pieces")
+            rows, copy = self.read(spark), Location(spark, folder).new_folder("pieces-")
             writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / MIN_STEPS))
             writer.mode("append").parquet(copy.path)
             finished.create_json(copy.path)

@@ -1,6 +1,7 @@
 """Running a stream into a sink, with progress that survives a stop or a crash."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Event
 
@@ -30,33 +31,39 @@ class StreamJob:
 
     def drain(self) -> None:
         """Write everything delivered so far, a last partial batch included, and return."""
-        query = self._start(availableNow=True)
-        try:
+        with self._started(availableNow=True) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
 
     def follow(self, stop: Event, interval: str = "1 second") -> None:
         """Keep writing deliveries as they come. Once ``stop`` is set, drain and return."""
-        query = self._start(processingTime=interval)
-        try:
+        with self._started(processingTime=interval) as query:
             while not query.awaitTermination(_POLL_SECONDS) and not stop.is_set():
                 continue
-        finally:
-            query.stop()
         self.drain()
 
-    def _start(self, **trigger: object) -> StreamingQuery:
+    @contextmanager
+    def _started(self, **trigger: object) -> Iterator[StreamingQuery]:
         checkpoint = Location(self.stream.sparkSession, self.progress) / "checkpoint"
+        between_writes = Event()
+        between_writes.set()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            stream_id = (checkpoint / "metadata").read_json()["id"]
-            self.write(rows, Batch(stream_id, number))
+            between_writes.clear()
+            try:
+                self.write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
+            finally:
+                between_writes.set()
 
-        return (
+        query = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .foreachBatch(write_batch)
             .trigger(**trigger)
             .start()
         )
+        try:
+            yield query
+            # Interrupting a write would be safe, but its work would have to be done again.
+            between_writes.wait()
+        finally:
+            query.stop()

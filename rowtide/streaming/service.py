@@ -3,8 +3,9 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -37,15 +38,19 @@ class Service:
         self._launch(StreamJob.drain)
         self.wait()
 
-    def start(self, interval: str = "1 second") -> None:
-        """Keep every job following its feed, in the background, until :meth:`stop`."""
-        self._launch(lambda job: job.follow(self._stop[job.name], interval))
+    @contextmanager
+    def running(self, interval: str = "1 second") -> Iterator[None]:
+        """Keep every job following its feed in the background for the length of the block.
 
-    def stop(self) -> None:
-        """Stop the jobs one after the other, each once it has written what is pending."""
-        for name, run in self._runs.items():
-            self._stop[name].set()
-            wait([run])
+        The jobs are then stopped one after the other, each once it has written what is pending.
+        """
+        self._launch(lambda job: job.follow(self._stop[job.name], interval))
+        try:
+            yield
+        finally:
+            for name, run in self._runs.items():
+                self._stop[name].set()
+                wait([run])
         self.wait()
 
     def wait(self, seconds: float | None = None) -> bool:

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.files import Location, OwnFolder
+from rowtide.files import Location
 
 
 def scratch(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = OwnFolder(Location(spark, _shared_folder(spark)), f"rowtide-{label}")
+    folder = Location(spark, _shared_folder(spark)).new_folder(f"rowtide-{label}-")
     folder.remove_at_exit()
     return folder.path
 
