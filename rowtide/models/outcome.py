@@ -25,7 +25,7 @@ HASHED_FEATURES = 2**16
 """Categories are hashed, so the model has this size however many merchants there are."""
 
 WEIGHT_PRIOR = 0.3
-"""The spread of weights in log odds that is assumed before seeing data; it tames rare categories."""
+"""The spread of weights in log odds assumed before any data; it tames rare categories."""
 
 SCORE_BINS = 10_000
 
@@ -89,7 +89,7 @@ def _with_features(payments: DataFrame) -> DataFrame:
         "type": F.col("transactionType"),
         "direct": F.col("isDirectPay"),
     }
-    labels = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in categories.items()}
+    labels = {name: F.coalesce(it.cast("string"), F.lit("")) for name, it in categories.items()}
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=[*numbers, *labels], outputCol="features"
     )

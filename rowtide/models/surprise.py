@@ -43,7 +43,10 @@ def _traits(changes: DataFrame, spec: TableSpec, state: str) -> DataFrame:
     others = [name for name in spec.columns if name != state]
     origin, outcome = (f"coalesce(string({image}.{state}), 'null')" for image in ("old", "new"))
     described = updates(changes, [*spec.columns, "committed_at"]).select(
-        *(DB_ID, "seq", f"new.{spec.key}", "new.committed_at"),
+        DB_ID,
+        "seq",
+        f"new.{spec.key}",
+        "new.committed_at",
         F.expr(f"concat({origin}, ' -> ', {outcome}) AS step"),
         F.expr(f"struct({origin} AS context, concat('{state} ', {outcome}) AS trait) AS move"),
         differing_columns("old", "new", others).alias("edited"),

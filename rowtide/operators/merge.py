@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import quote, struct_of
+from rowtide.operators.pruning import without
 from rowtide.tables import LOG_ORDER, NEW, TableSpec
 
 
@@ -41,11 +42,10 @@ def latest_per_key(
 def upsert(table: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` with ``winners`` added or put in place of the rows that have their keys.
 
-    Columns that only one side has are null on the other. An anti join rather than a full one lets
-    Spark leave a large table unshuffled when the changed keys are few enough to broadcast.
+    Columns that only one side has are null on the other. Dropping and adding rows, where a full
+    join would pair them, leaves most or all of a large table unshuffled.
     """
-    untouched = table.join(winners.select(*keys), list(keys), "anti").select(*table.columns)
-    return untouched.unionByName(winners, allowMissingColumns=True)
+    return without(table, winners, keys).unionByName(winners, allowMissingColumns=True)
 
 
 def merge_changes(

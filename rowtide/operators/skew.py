@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import quote
+from rowtide.operators.sizes import MIB, estimated_bytes, fits_broadcast
 
 MAX_SHARES = 4096
-_SMALL_TASK_BYTES = 16 * 2**20
-_FULL_PROFILE_BYTES = 256 * 2**20
+_SMALL_TASK_BYTES = 16 * MIB
+_FULL_PROFILE_BYTES = 256 * MIB
 _PROFILE_ROWS_PER_SHARE = 1000
 
 
@@ -49,7 +50,7 @@ def profile(rows: DataFrame, keys: Sequence[str], ordinals: Sequence[str] = ())
     # The sketch works on doubles, which hold 52 bits of the hash exactly.
     key_hash = f"shiftright(xxhash64({', '.join(map(quote, keys))}), 12)"
     narrow = rows.selectExpr(f"{key_hash} AS key_hash", *map(quote, ordinals))
-    if _estimated_bytes(narrow) > _FULL_PROFILE_BYTES:
+    if estimated_bytes(narrow) > _FULL_PROFILE_BYTES:
         narrow = narrow.sample(min(1.0, _PROFILE_ROWS_PER_SHARE * shares / max(narrow.count(), 1)))
     quantiles = [step / shares for step in range(1, shares)]
     hashes, *cuts = narrow.approxQuantile(narrow.columns, quantiles, relativeError=0.25 / shares)
@@ -77,7 +78,7 @@ def lookup_join(
     their content, and only those keys' rows of ``one`` are repeated per salt. Hot keys are looked
     for in ``skewed_like``, if that is given as a cheaper stand-in for ``many``.
     """
-    if _fits_broadcast(one):
+    if fits_broadcast(one):
         return many.join(one, list(on), how)
     found = profile(many if skewed_like is None else skewed_like, on)
     if not found.hot_hashes:
@@ -93,26 +94,17 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
 
     A scan large enough to split well is returned as it is, without a shuffle.
     """
-    if _estimated_bytes(rows) > _cores(rows) * _SMALL_TASK_BYTES:
+    if estimated_bytes(rows) > _cores(rows) * _SMALL_TASK_BYTES:
         return rows
     return rows.repartition(_cores(rows), by)
 
 
 def cluster(rows: DataFrame, by: str) -> DataFrame:
     """Bring equal values of ``by`` together for writing; a crowded value is split over tasks."""
-    if _estimated_bytes(rows) > _SMALL_TASK_BYTES:
+    if estimated_bytes(rows) > _SMALL_TASK_BYTES:
         return rows.hint("rebalance", by)
     return rows.repartition(_cores(rows), by)
 
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,6 +1,7 @@
 -- The declared columns of each table, in order; the first is the key.
 SELECT table_name, generate_subscripts(declared, 1) AS place,
-    split_part(unnest(declared), ':', 1) AS column_name, split_part(unnest(declared), ':', 2) AS kind
+    split_part(unnest(declared), ':', 1) AS column_name,
+    split_part(unnest(declared), ':', 2) AS kind
 FROM (VALUES
     ('transaction', [
         'transactionID:bigint', 'ACR:string', 'amount:money', 'codeOTP:string',

@@ -52,7 +52,11 @@ def changelog_decode(
     lines = Dataset(spark, data_dir).lines()
     Quarantine(spark, quarantine).set_aside(envelope.decode(lines))
     return envelope.well_formed(lines, envelope.ALL_FIELDS).select(
-        *("line_id", "db", "table_name", "seq", "op"),
+        "line_id",
+        "db",
+        "table_name",
+        "seq",
+        "op",
         _field_list("before").alias("old_image"),
         _field_list("after").alias("new_image"),
     )
@@ -94,7 +98,12 @@ def row_kind_expand(spark: SparkSession, data_dir: str) -> DataFrame:
         {image: image_key(image, TABLES) for image in ("before", "after")}
     )
     return envelope.expand(keys_only).selectExpr(
-        *("line_id", "sub", "row_kind", DB_ID, "table_name", "seq"),
+        "line_id",
+        "sub",
+        "row_kind",
+        DB_ID,
+        "table_name",
+        "seq",
         "image AS row_key",
         "coalesce(before != after, false) AS key_changed",
     )

@@ -6,7 +6,8 @@ WITH judged AS (
             WHEN 'bigint' THEN sent SIMILAR TO '-?[0-9]+' AND try_cast(sent AS BIGINT) IS NOT NULL
             WHEN 'int' THEN sent SIMILAR TO '-?[0-9]+' AND try_cast(sent AS INTEGER) IS NOT NULL
             WHEN 'money' THEN sent SIMILAR TO '-?[0-9]{1,9}(\.[0-9]{1,2})?'
-            WHEN 'time' THEN sent SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?Z?'
+            WHEN 'time' THEN
+                sent SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?Z?'
                 AND year(try_cast(left(sent, 19) AS TIMESTAMP)) > 0
         END AS fits
     FROM line_images JOIN declared_columns USING (table_name)

@@ -5,5 +5,6 @@ WITH narrowed AS (
 )
 SELECT * FROM narrowed
 QUALIFY count(*) OVER (
-    PARTITION BY dbId, seq, transactionID, merchantID, operatorID, status, amount, currency, createdDate
+    PARTITION BY dbId, seq,
+        transactionID, merchantID, operatorID, status, amount, currency, createdDate
 ) = 1

@@ -12,5 +12,6 @@ WITH days AS (
 SELECT day, dbId, count(*) AS open_count, coalesce(sum(amount), 0)::DECIMAL(21, 2) AS open_amount,
     count(*) FILTER (approvalExpiry::DATE < day) AS overdue_count
 FROM states
-WHERE sub IS DISTINCT FROM 0 AND translate(trim(status, ' '), 'openrviw', 'OPENRVIW') IN ('OPEN', 'REVIEW')
+WHERE sub IS DISTINCT FROM 0
+    AND translate(trim(status, ' '), 'openrviw', 'OPENRVIW') IN ('OPEN', 'REVIEW')
 GROUP BY ALL

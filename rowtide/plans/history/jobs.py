@@ -86,7 +86,12 @@ def refund_payment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
              ELSE 'log'
         END AS found_in"""
     return ordered.where("state IS NULL").selectExpr(
-        *(DB_ID, "seq", "id", "payment AS transactionId", "amount", found_in),
+        DB_ID,
+        "seq",
+        "id",
+        "payment AS transactionId",
+        "amount",
+        found_in,
         "found.seq AS payment_seq",
         f"if(found.sub = {OLD}, NULL, found.status) AS payment_status",
         f"if(found.sub = {OLD}, NULL, found.amount) AS payment_amount",
@@ -112,17 +117,16 @@ def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in TRANSACTION.columns
     )
     changes = Dataset(spark, data_dir).changes(TRANSACTION)
-    return (
-        changelog.updates(changes, [*TRANSACTION.columns, "committed_at"])
-        .selectExpr("*", f"inline(array_compact(array({edits})))")
-        .select(DB_ID, "seq", "column_name", "new.transactionID", "new.committed_at", "old_value", "new_value")
-    )
+    updates = changelog.updates(changes, [*TRANSACTION.columns, "committed_at"])
+    where = [DB_ID, "seq", "column_name", "new.transactionID", "new.committed_at"]
+    edited = updates.selectExpr("*", f"inline(array_compact(array({edits})))")
+    return edited.select(*where, "old_value", "new_value")
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how payments move between statuses and how long they stay in each."""
-    changes = Dataset(spark, data_dir).changes(TRANSACTION)
-    images = changes.where(f"sub = {NEW}").select(*TRANSACTION.row_id, "seq", "status", "committed_at")
+    changes = Dataset(spark, data_dir).changes(TRANSACTION).where(f"sub = {NEW}")
+    images = changes.select(*TRANSACTION.row_id, "seq", "status", "committed_at")
     timeline = Timeline(images, TRANSACTION.row_id, ["seq"])
     stays = timeline.annotate(images.distinct(), previous=previous_row("status")).where(
         "previous IS NULL OR NOT status <=> previous.status"
@@ -181,7 +185,10 @@ def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Read backwards, the last departure from a key before an arrival is that move's successor.
     ends = moves.selectExpr(
-        DB_ID, "seq", "~seq AS seq_back", "stack(2, old_key, seq, new_key, NULL) AS (key, departure)"
+        DB_ID,
+        "seq",
+        "~seq AS seq_back",
+        "stack(2, old_key, seq, new_key, NULL) AS (key, departure)",
     )
     links = (
         Timeline(ends, [DB_ID, "key"], ["seq_back"])

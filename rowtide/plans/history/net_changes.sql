@@ -3,7 +3,8 @@ WITH images AS (
         struct_pack(*COLUMNS(* EXCLUDE (seq, sub, row_kind, dbId, committed_at))) AS image
     FROM refund_changes
 ), ends AS (
-    SELECT dbId, first(sub ORDER BY seq, sub) = 0 AS existed, last(sub ORDER BY seq, sub) = 1 AS remains,
+    SELECT dbId, first(sub ORDER BY seq, sub) = 0 AS existed,
+        last(sub ORDER BY seq, sub) = 1 AS remains,
         first(image ORDER BY seq, sub) AS first_image, last(image ORDER BY seq, sub) AS last_image,
         min(seq) AS first_seq, max(seq) AS last_seq, count(DISTINCT seq) AS change_count
     FROM images

@@ -40,8 +40,9 @@ def payment_failure_model(
     spark: SparkSession, data_dir: str, report: str | None = None, cutoff: datetime = TRAINING_ENDS
 ) -> DataFrame:
     """Learn the probability that a payment fails, to compare actual with expected failures."""
-    finished = Dataset(spark, data_dir).warehouse(TRANSACTION).where(f"status IN ({PAID}, {FAILED})")
-    return _score_later(finished.selectExpr("*", f"int(status = {FAILED}) AS label"), cutoff, report)
+    payments = Dataset(spark, data_dir).warehouse(TRANSACTION)
+    labelled = payments.selectExpr("*", f"int(status = {FAILED}) AS label")
+    return _score_later(labelled.where(F.col("status").isin(PAID, FAILED)), cutoff, report)
 
 
 def change_volume_forecast(

@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.clock import micros_between
@@ -111,10 +111,14 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = Timeline(histogram, group, ["lag"]).annotate(
         histogram, rank=running_sum(F.col("changes")), total=key_sum(F.col("changes"))
     )
+
+    def percentile(percent: int) -> Column:
+        return F.expr(f"min(if(100 * rank >= {percent} * total, lag, NULL)) AS p{percent}_us")
+
     return ranked.groupBy(*group).agg(
         F.expr("sum(changes) AS change_count"),
         F.expr("sum(if(lag < 1000000, changes, 0)) AS sub_second_count"),
-        *(F.expr(f"min(if(100 * rank >= {p} * total, lag, NULL)) AS p{p}_us") for p in (50, 95, 99)),
+        *map(percentile, (50, 95, 99)),
         F.expr("max(lag) AS max_us"),
     )
 

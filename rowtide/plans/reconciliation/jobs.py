@@ -68,6 +68,7 @@ def control_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     replica, export = _replica_at_export(Dataset(spark, data_dir), columns)
     replica = replica.where(is_present()).select(*export.columns)
     in_source = F.col("in_source")
+    balanced = F.expr("source_rows = replica_rows AND source_amount = replica_amount")
     return (
         export.withColumn("in_source", F.lit(True))
         .union(replica.withColumn("in_source", F.lit(False)))
@@ -78,7 +79,7 @@ def control_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
             money_sum(F.when(in_source, F.col("amount"))).alias("source_amount"),
             money_sum(F.when(~in_source, F.col("amount"))).alias("replica_amount"),
         )
-        .selectExpr("*", "source_rows = replica_rows AND source_amount = replica_amount AS balanced")
+        .withColumn("balanced", balanced)
     )
 
 
@@ -151,7 +152,10 @@ def child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
         valid_lines(Dataset(spark, data_dir).lines(), TABLES)
         .where("op = 'c'")
         .select(
-            *("line_id", "db", "table_name", "received_at"),
+            "line_id",
+            "db",
+            "table_name",
+            "received_at",
             image_key("after", TABLES).alias("row_key"),
             F.expr(f"try_cast({payment} AS bigint) AS transactionID"),
         )
@@ -170,7 +174,12 @@ def child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup_join(inserts.where(~is_payment), parents, ["db", "transactionID"], "inner")
         .where("line_id < parent_line_id")
         .select(
-            *("line_id", "db", "table_name", "row_key", "transactionID", "parent_line_id"),
+            "line_id",
+            "db",
+            "table_name",
+            "row_key",
+            "transactionID",
+            "parent_line_id",
             micros_between("received_at", "parent_received_at").alias("wait_us"),
         )
     )

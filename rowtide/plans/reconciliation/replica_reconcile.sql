@@ -1,6 +1,7 @@
 -- uses: replica_at_export, payment_export
 WITH compared AS (
-    SELECT transactionID, dbId, r.dbId IS NOT NULL AS in_replica, e.dbId IS NOT NULL AS in_source, sub,
+    SELECT transactionID, dbId, sub,
+        r.dbId IS NOT NULL AS in_replica, e.dbId IS NOT NULL AS in_source,
         if(in_replica AND in_source, [
             c FOR c IN json_keys(to_json(e))
             IF (to_json(e) ->> c) IS DISTINCT FROM (to_json(r) ->> c)

@@ -81,13 +81,13 @@ def stream_upsert(
     target: str | None = None,
     progress: str | None = None,
     spec: TableSpec = TRANSACTION,
-    files_per_batch: int | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Upsert a stream of typed change rows into a warehouse table, batch by batch."""
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
     table = data.replica(spec, target)
-    feed = data.change_feed(spec).in_batches(spark, progress, files_per_batch)
+    feed = data.change_feed(spec).in_batches(spark, progress, batch_size)
     replicate_changes(spark, feed, table, progress).drain()
     return table.read()
 
@@ -123,8 +123,9 @@ def multi_table_replicate(
     data = Dataset(spark, data_dir)
     tables = _seeded_targets(data, target)
     progress = progress or scratch(spark, "progress")
-    *healthy, failing = replicate_tables(spark, data.line_feed(), tables, progress, data.main_source())
-    Service([*healthy, with_crashes(failing, [Crash.BEFORE_COMMIT])], pause_seconds=0).drain()
+    jobs = replicate_tables(spark, data.line_feed(), tables, progress, data.main_source())
+    jobs[-1] = with_crashes(jobs[-1], [Crash.BEFORE_COMMIT])
+    Service(jobs, pause_seconds=0).drain()
     return all_rows(tables)
 
 

@@ -104,10 +104,11 @@ def over_refunded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A payment has no refund id, so it sorts ahead of its refunds and hands its figures to them.
     entries = payments.unionByName(refunds, allowMissingColumns=True)
+    ledger = Timeline(refunds, PAYMENT, ["id"]).annotate(
+        entries, payment=last_before(F.col("opening")), so_far=running_sum(F.col("amount"))
+    )
     return (
-        Timeline(refunds, PAYMENT, ["id"])
-        .annotate(entries, payment=last_before(F.col("opening")), so_far=running_sum(F.col("amount")))
-        .where("payment.collected IS NOT NULL")
+        ledger.where("payment.collected IS NOT NULL")
         .groupBy(*PAYMENT, "payment.merchantID", "payment.collected")
         .agg(
             F.count("*").alias("refund_count"),
@@ -136,7 +137,10 @@ def duplicate_payments(
         .annotate(payments, previous=previous_row("transactionID", "micros"))
         .where(f"micros - previous.micros <= {within // timedelta(microseconds=1)}")
         .selectExpr(
-            *(*PAYMENT, "merchantID", "amount", "createdDate"),
+            *PAYMENT,
+            "merchantID",
+            "amount",
+            "createdDate",
             "previous.transactionID AS previous_id",
             "(micros - previous.micros) div 1000000 AS gap_seconds",
         )
@@ -197,19 +201,24 @@ def payment_response_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each refund's list of payment ids, flagging the entries that lead nowhere."""
     data = Dataset(spark, data_dir)
+    digits = F.regexp_extract("entry", r"\A[0-9]{1,18}\z", 0)
     entries = (
         data.warehouse(REFUND_REQUESTS)
         .withColumn("entry", F.explode(F.split("payment_ids", ",")))
         .groupBy("id", DB_ID, "transactionId", F.trim("entry").alias("entry"))
         .agg(F.count("*").alias("mentions"))
         .where("entry != ''")
-        .withColumn("payment_id", F.regexp_extract("entry", r"\A[0-9]{1,18}\z", 0).try_cast("bigint"))
+        .withColumn("payment_id", digits.try_cast("bigint"))
     )
     payments = data.warehouse(TRANSACTION).selectExpr(
         "transactionID AS payment_id", DB_ID, "amount AS payment_amount", "true AS found"
     )
     return lookup_join(entries, payments, ["payment_id", DB_ID]).selectExpr(
-        *("id", DB_ID, "entry", "mentions", "payment_id"),
+        "id",
+        DB_ID,
+        "entry",
+        "mentions",
+        "payment_id",
         "if(payment_id IS NULL, 'unreadable', if(found, 'found', 'missing')) AS link",
         "payment_amount",
         "coalesce(payment_id = transactionId, false) AS is_main",
@@ -265,7 +274,11 @@ def operator_success_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     # Unlike an empty grouping set, a plain aggregate gives its row even for an empty table.
     total = cells.agg(F.lit("total").alias("level"), *figures)
     return detail.unionByName(total, allowMissingColumns=True).selectExpr(
-        *("level", "operatorID", "day", *counts, "merchant_count"),
+        "level",
+        "operatorID",
+        "day",
+        *counts,
+        "merchant_count",
         "try_divide(paid_count, paid_count + failed_count) AS success_rate",
     )
 
@@ -284,8 +297,9 @@ def api_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("body.latencyMs").cast("decimal(19,0)")).alias("total"),
         F.max("body.latencyMs").alias("longest"),
     )
+    operators = data.warehouse(TRANSACTION).select(*PAYMENT, "operatorID")
     return (
-        per_payment.join(data.warehouse(TRANSACTION).select(*PAYMENT, "operatorID"), PAYMENT, "left")
+        per_payment.join(operators, PAYMENT, "left")
         .groupBy("day", "operatorID", "ResponseCode")
         .agg(
             F.expr("sum(calls) AS call_count"),
@@ -309,8 +323,8 @@ def approx_active_payers(spark: SparkSession, data_dir: str, days: int = 30) ->
             F.hll_sketch_agg("mobileNo", PAYER_SKETCH_BITS).alias("payers"),
         )
     )
-    trailing = Window.partitionBy("merchantID").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    active = F.hll_sketch_estimate(F.hll_union_agg("payers").over(trailing))
+    by_day = Window.partitionBy("merchantID").orderBy(F.unix_date("day"))
+    active = F.hll_sketch_estimate(F.hll_union_agg("payers").over(by_day.rangeBetween(1 - days, 0)))
     return daily.withColumn("active_payers", active).drop("payers")
 
 
@@ -320,9 +334,8 @@ def linked_payer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Each number is linked only to the smallest one of its identity, never to all the others.
     """
     payments = Dataset(spark, data_dir).warehouse(TRANSACTION).where(has_payer())
-    uses = materialize(
-        payments.groupBy(F.col("mobileNo").alias("node"), "cnic").agg(F.count("*").alias("payments"))
-    )
+    phone = F.col("mobileNo").alias("node")
+    uses = materialize(payments.groupBy(phone, "cnic").agg(F.count("*").alias("payments")))
     identified = uses.where("cnic != ''")
     anchors = identified.groupBy("cnic").agg(F.min("node").alias("peer"))
     components = connected_components(lookup_join(identified, anchors, ["cnic"], "inner"))

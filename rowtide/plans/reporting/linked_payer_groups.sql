@@ -9,7 +9,8 @@ WITH RECURSIVE payments AS (
     FROM reach r JOIN identities a ON a.mobileNo = r.other JOIN identities b USING (cnic)
 ), members AS (
     SELECT mobileNo, group_id, count(*) AS payment_count
-    FROM payments JOIN (SELECT mobileNo, min(other) AS group_id FROM reach GROUP BY ALL) USING (mobileNo)
+    FROM payments
+    JOIN (SELECT mobileNo, min(other) AS group_id FROM reach GROUP BY ALL) USING (mobileNo)
     GROUP BY ALL
 )
 SELECT mobileNo, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,

@@ -11,6 +11,7 @@ LATERAL (
     FROM wh_refund_requests r WHERE r.dbId = p.dbId AND r.transactionId = p.transactionID
 ) refunds,
 LATERAL (
-    SELECT count(*) AS chargeback_count, coalesce(sum(d.amount), 0)::DECIMAL(21, 2) AS disputed_amount
+    SELECT count(*) AS chargeback_count,
+        coalesce(sum(d.amount), 0)::DECIMAL(21, 2) AS disputed_amount
     FROM wh_chargeback d WHERE d.dbId = p.dbId AND d.transactionId = p.transactionID
 ) disputes

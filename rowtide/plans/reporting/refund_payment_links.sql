@@ -7,7 +7,9 @@ WITH entries AS (
     FROM entries WHERE entry <> ''
 )
 SELECT id, e.dbId, entry, mentions, payment_id,
-    CASE WHEN payment_id IS NULL THEN 'unreadable' WHEN p.dbId IS NULL THEN 'missing' ELSE 'found' END
-        AS link,
+    CASE WHEN payment_id IS NULL THEN 'unreadable'
+         WHEN p.dbId IS NULL THEN 'missing'
+         ELSE 'found'
+    END AS link,
     p.amount AS payment_amount, coalesce(payment_id = main_id, false) AS is_main
 FROM numbered e LEFT JOIN wh_transaction p ON p.dbId = e.dbId AND p.transactionID = payment_id

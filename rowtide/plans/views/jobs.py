@@ -20,7 +20,9 @@ from rowtide.tables import API_LOGS, CHARGEBACK, REFUND_REQUESTS, TRANSACTION
 from rowtide.workspace import scratch
 
 
-def stream_dedup_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_dedup_changes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Archive each API log change exactly once, however late it or a copy of it arrives."""
     folder = folder or scratch(spark, "archive")
     feed = Dataset(spark, data_dir).change_feed(API_LOGS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.files import Location
 from rowtide.functions.sql import Schema, quote
 from rowtide.operators.merge import latest_per_key
+from rowtide.operators.pruning import near, without
 from rowtide.operators.skew import lookup_join
 from rowtide.sinks.store import Part, Store
 from rowtide.workspace import scratch
@@ -31,6 +32,10 @@ class Table:
     def read(self) -> DataFrame:
         return self.store.scan(self.parts, self.schema)
 
+    def search(self, wanted: DataFrame) -> DataFrame:
+        """Every stored row, superseded or not, that matches one of the distinct rows ``wanted``."""
+        return lookup_join(self._near(wanted), wanted, wanted.columns, "semi")
+
     def adopt(self, path: str, schema: Schema) -> None:
         """Start from an existing Parquet table, which is read in place and never written to."""
         existing = Location(self.store.spark, path)
@@ -55,6 +60,9 @@ class Table:
         del self.parts[start:]
         self.store.write(self.name, self._gather(rows))
 
+    def _near(self, wanted: DataFrame) -> DataFrame:
+        return near(self.store.scan(self.parts, self.schema), wanted, wanted.columns[0])
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
         """What is worth storing of ``rows``."""
         return rows
@@ -93,20 +101,20 @@ class KeyedTable(Table):
         if len(parts) <= 1:
             return base
         recent = self.store.scan(parts[1:], self.schema)
-        unrivalled = base.join(recent, self.keys, "anti").select(*self.schema)
+        unrivalled = without(base, recent, self.keys)
         # An adopted table has no positions, so none of its rows can beat a rival.
         if self.order[0] in parts[0].schema:
-            recent = self._reduce(recent.unionByName(base.join(recent, self.keys, "semi")))
+            rivalled = near(base, recent, self.keys[0]).join(recent, self.keys, "semi")
+            recent = self._reduce(recent.unionByName(rivalled))
         elif len(parts) > 2:
             recent = self._reduce(recent)
         return unrivalled.union(recent)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``: distinct values of some or all of the key columns."""
-        stored = self.store.scan(self.parts, self.schema)
-        if set(wanted.columns) == set(self.keys):
-            return self._reduce(stored.join(wanted, wanted.columns, "semi"))
-        return self._reduce(lookup_join(stored, wanted, wanted.columns, "semi"))
+        """The current rows that match ``wanted``: distinct values of some or all of the keys."""
+        if set(wanted.columns) < set(self.keys):
+            return self._reduce(self.search(wanted))
+        return self._reduce(self._near(wanted).join(wanted, self.keys, "semi"))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order, self.counters)

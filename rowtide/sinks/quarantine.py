@@ -1,7 +1,5 @@
 """The table in which rejected lines wait, unchanged and with a reason, to be repaired."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.sql import Schema
@@ -10,8 +8,6 @@ from rowtide.sinks.store import Batch, Store
 from rowtide.sources.envelope import rejected
 from rowtide.workspace import scratch
 
-log = logging.getLogger(__name__)
-
 QUARANTINE_SCHEMA: Schema = {
     "line_id": "bigint",
     "batch_id": "bigint",
@@ -25,21 +21,17 @@ class Quarantine:
     """Rejected lines at ``root``, or in a scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self._root = root or scratch(spark, "quarantine")
-        self._store = Store(spark, self._root)
+        self._store = Store(spark, root or scratch(spark, "quarantine"))
         self._lines = Table(self._store, "lines", QUARANTINE_SCHEMA)
 
-    def set_aside(self, checked: DataFrame, batch: Batch | None = None) -> int:
-        """Add the rejected lines among ``checked``, once per batch, and return their number."""
+    def set_aside(self, checked: DataFrame, batch: Batch | None = None) -> None:
+        """Add the rejected lines among ``checked``, once per batch."""
         if self._store.has_applied(batch):
-            return 0
+            return
         if "bad_column" not in checked.columns:
             checked = checked.selectExpr("*", "string(NULL) AS bad_column")
         with self._store.commit(batch):
-            count = self._lines.add(rejected(checked)).count()
-        if count:
-            log.warning("%d lines set aside in %s", count, self._root)
-        return count
+            self._lines.add(rejected(checked))
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -1,7 +1,7 @@
 """Replication targets: the interface that streams write to, and its Parquet implementation."""
 
 from dataclasses import asdict
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +77,20 @@ class ParquetTarget:
             if seed is not None:
                 self._rows.adopt(seed, spec.target_schema)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, deletes: Deletes = Deletes.KEEP) -> Self:
+        """An existing target in whatever shape it has. Deletes are stored, so either mode works."""
+        if (saved := Store(spark, root).state.notes.get("spec")) is None:
+            raise FileNotFoundError(f"there is no target at {root}")
+        return cls(spark, root, TableSpec(**saved), deletes)
+
     def write(self, changes: DataFrame, batch: Batch | None = None) -> int:
         if self._store.has_applied(batch) or changes.isEmpty():
             return 0
-        with self._store.commit(batch):
+        with self._store.commit(batch) as commit:
             winners = self._rows.add(with_bookkeeping(changes, self.spec))
-        return winners.agg(F.sum("rows_applied")).first()[0]
+            synced = commit.notes["rows_synced"] = winners.agg(F.sum("rows_applied")).first()[0]
+        return synced
 
     def evolve(self, spec: TableSpec) -> None:
         """No stored row is rewritten: older parts are widened and padded as they are read."""

@@ -51,7 +51,8 @@ class DebeziumFeed:
             "event.source.table",
             F.expr(f"{_SEQ} - int(event.op = 'r') AS seq"),
             F.expr("if(event.op = 'r', 'c', event.op) AS op"),
-            *(F.transform_values(f"event.{it}", self._value).alias(it) for it in ("before", "after")),
+            F.transform_values("event.before", self._value).alias("before"),
+            F.transform_values("event.after", self._value).alias("after"),
         )
         payload = F.when(F.col("event.source").isNull(), F.col("payload")).otherwise(
             F.to_json(envelope)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from math import ceil
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,33 +55,35 @@ class ParquetFeed:
         """Deliver ``rows`` as new files."""
         rows.select(*self.schema).write.mode("append").parquet(self.path)
 
-    def select(self, *columns: str) -> "ParquetFeed":
+    def select(self, *columns: str) -> Self:
         """The feed narrowed to ``columns``; a micro-batch cannot be pruned after it is read."""
         return replace(self, schema={name: self.schema[name] for name in columns})
 
-    def in_batches(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
-    ) -> "ParquetFeed":
-        """The same rows as a feed whose backlog is committed in several steps.
+    def in_batches(self, spark: SparkSession, folder: str, batch_size: int | None = None) -> Self:
+        """This feed, read ``batch_size`` rows at a time or else in a few equal batches.
 
-        Spark never splits a file between micro-batches. A feed archived as a single file is
-        therefore cut into several under ``folder``, in stored order and only on the first call.
-        A folder is read in place.
+        The size is approximate, since Spark never splits a file between micro-batches. For that
+        reason a feed archived as a single file is cut into several under ``folder``, in stored
+        order and only on the first call. A folder of files is read in place.
         """
-        feed = self._cut(spark, folder) if Location(spark, self.path).is_file() else self
-        if not files_per_batch and Location(spark, feed.path).size() < MIN_STEPS * BYTES_PER_BATCH:
-            files_per_batch = ceil(len(feed.read(spark).inputFiles()) / MIN_STEPS) or None
-        return replace(feed, files_per_batch=files_per_batch)
+        place = Location(spark, self.path)
+        if batch_size is None:
+            steps = max(MIN_STEPS, ceil(place.size() / BYTES_PER_BATCH))
+        else:
+            steps = max(1, ceil(self.read(spark).count() / batch_size))
+        feed = self._cut(spark, steps, folder) if place.is_file() else self
+        files = len(feed.read(spark).inputFiles())
+        return replace(feed, files_per_batch=ceil(files / steps) or None)
 
     def replay(self, spark: SparkSession, folder: str) -> DataFrame:
         """The feed as a stream, :meth:`in_batches`."""
         return self.in_batches(spark, folder).stream(spark)
 
-    def _cut(self, spark: SparkSession, folder: str) -> "ParquetFeed":
+    def _cut(self, spark: SparkSession, pieces: int, folder: str) -> Self:
         finished = Location(spark, folder) / "pieces.json"
         if not finished.exists():
             rows, copy = self.read(spark), Location(spark, folder).new_folder("pieces-")
-            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / MIN_STEPS))
+            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / pieces))
             writer.mode("append").parquet(copy.path)
             finished.create_json(copy.path)
         return replace(self, path=finished.read_json())

@@ -25,11 +25,12 @@ def with_crashes(job: StreamJob, crashes: Sequence[Crash | None]) -> StreamJob:
     """``job``, with its nth attempt at a write ending in the nth of ``crashes``."""
     planned = iter(crashes)
 
-    def write(rows: DataFrame, batch: Batch) -> None:
+    def write(rows: DataFrame, batch: Batch) -> int | None:
         crash = next(planned, None)
-        if crash is not Crash.BEFORE_COMMIT:
+        if crash is None:
+            return job.write(rows, batch)
+        if crash is Crash.AFTER_COMMIT:
             job.write(rows, batch)
-        if crash is not None:
-            raise DrillFailure(f"{job.name}: {crash.name} in batch {batch.number}")
+        raise DrillFailure(f"{job.name}: {crash.name} in batch {batch.number}")
 
     return replace(job, write=write)

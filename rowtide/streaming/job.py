@@ -1,8 +1,9 @@
 """Running a stream into a sink, with progress that survives a stop or a crash."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.files import Location
 from rowtide.sinks.store import Batch
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 0.2
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamJob:
     """Hands each micro-batch of ``stream`` to ``write``, and saves its place under ``progress``.
 
     After a failure Spark repeats the last batch under the same number. ``write`` makes that exactly
     once by committing a batch whole and ignoring one that it has committed. An error in ``write``
-    stops the job and is raised to its caller.
+    stops the job and is raised to its caller. If ``write`` returns a number of rows, that is logged
+    per batch and added to ``rows_synced``.
     """
 
     name: str
     stream: DataFrame
-    write: Callable[[DataFrame, Batch], object]
+    write: Callable[[DataFrame, Batch], int | None]
     progress: str
     output_mode: str = "append"
+    rows_synced: int = field(default=0, init=False)
 
     def drain(self) -> None:
         """Write everything delivered so far, a last partial batch included, and return."""
@@ -41,6 +46,11 @@ class StreamJob:
                 continue
         self.drain()
 
+    def _write(self, rows: DataFrame, batch: Batch) -> None:
+        if (synced := self.write(rows, batch)) is not None:
+            self.rows_synced += synced
+            log.info("%s: %d rows synced in batch %d", self.name, synced, batch.number)
+
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[StreamingQuery]:
         checkpoint = Location(self.stream.sparkSession, self.progress) / "checkpoint"
@@ -50,7 +60,7 @@ class StreamJob:
         def write_batch(rows: DataFrame, number: int) -> None:
             between_writes.clear()
             try:
-                self.write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
+                self._write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
             finally:
                 between_writes.set()
 

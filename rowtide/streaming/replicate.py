@@ -14,7 +14,7 @@ from rowtide.operators.skew import spread
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Batch
 from rowtide.sinks.target import Target
-from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, well_formed
+from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, rejected, well_formed
 from rowtide.sources.feeds import Feed
 from rowtide.sources.registry import Source, after_start, at_end_of_log, tag_source
 from rowtide.streaming.job import StreamJob
@@ -26,11 +26,7 @@ log = logging.getLogger(__name__)
 
 def replicate_changes(spark: SparkSession, feed: Feed, target: Target, progress: str) -> StreamJob:
     """A job that upserts a feed of typed change rows into ``target``."""
-
-    def write(changes: DataFrame, batch: Batch) -> None:
-        _sync(changes, target, batch)
-
-    return StreamJob(target.spec.name, feed.stream(spark), write, progress)
+    return StreamJob(target.spec.name, feed.stream(spark), target.write, progress)
 
 
 def replicate_lines(
@@ -111,14 +107,18 @@ class LineWriter:
     follow: bool = False
     zone: str = SERVER_ZONE
 
-    def write(self, lines: DataFrame, batch: Batch | None = None) -> None:
+    def write(self, lines: DataFrame, batch: Batch | None = None) -> int:
+        """Apply ``lines`` and return the number of rows synced."""
         lines = spread(lines, by="line_id")
         if self.follow:
             self._follow_schema(lines)
+        spec = self.target.spec
         with cached(self._check(lines)) as checked:
-            self.quarantine.set_aside(checked, batch)
-            changes = changes_to_apply(checked, self.target.spec, self.sources, self.zone)
-            _sync(changes, self.target, batch)
+            if bad_lines := rejected(checked).count():
+                self.quarantine.set_aside(checked, batch)
+                log.warning("%s: %d lines set aside", spec.name, bad_lines)
+            changes = changes_to_apply(checked, spec, self.sources, self.zone)
+            return self.target.write(changes, batch)
 
     def _check(self, lines: DataFrame) -> DataFrame:
         """Every line that is or might be this table's; only rejected ones keep their text."""
@@ -137,8 +137,3 @@ class LineWriter:
             after_start(self.sources) & (F.col("table_name") == table)
         )
         self.target.evolve(follow_fields(wanted, self.target.declared, self.target.spec))
-
-
-def _sync(changes: DataFrame, target: Target, batch: Batch | None) -> None:
-    synced = target.write(changes, batch)
-    log.info("%s: %d rows synced in batch %s", target.spec.name, synced, batch and batch.number)

@@ -73,7 +73,9 @@ class Service:
         while True:
             began = time.monotonic()
             try:
-                return run(job)
+                run(job)
+                log.info("%s: stopped with %d rows synced", job.name, job.rows_synced)
+                return
             except StreamingQueryException:
                 failures = 1 if time.monotonic() - began > HEALTHY_SECONDS else failures + 1
                 if failures > self._max_restarts:

@@ -15,7 +15,7 @@ from rowtide.sources.envelope import well_formed
 from rowtide.sources.registry import Source, tag_source
 from rowtide.streaming.views.archive import SeenChanges
 from rowtide.streaming.views.base import ResultTable, View
-from rowtide.tables import API_LOGS, CHANGE_HEADER, DB_ID
+from rowtide.tables import API_LOGS, CHANGE_HEADER, DB_ID, TRANSACTION
 
 _SPAN = {"first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
 _PAYMENT = {DB_ID: "bigint", "transactionID": "bigint"}
@@ -39,7 +39,7 @@ class CallBursts(View):
         calls = {name: API_LOGS.change_schema[name] for name in self.columns}
         self._calls = SeenChanges(self.store, "calls", calls)
         bursts = {**_PAYMENT, **_SPAN, **_CALLS}
-        self._bursts = ResultTable(self.store, "bursts", bursts, [*_PAYMENT, "first_at"])
+        self._bursts = ResultTable(self.store, "bursts", bursts, [*TRANSACTION.row_id, "first_at"])
 
     def update(self, rows: DataFrame) -> None:
         calls = rows.where("row_kind = '+I' AND transaction_transactionID IS NOT NULL")
@@ -53,7 +53,7 @@ class CallBursts(View):
         )
         reach = arrived.groupBy(*_PAYMENT).agg((F.min("first_at") - self._gap).alias("reach"))
         nearby = (
-            self._bursts.lookup(reach.select(*_PAYMENT))
+            self._bursts.lookup(reach.select(*TRANSACTION.row_id))
             .join(reach, list(_PAYMENT))
             .where("last_at >= reach")
             .drop("reach")
@@ -88,10 +88,11 @@ class FeedStalls(View):
         merged = merge_spells(self._spells.read().unionByName(arrived), [DB_ID], self._patience)
         spells = self._spells.replace(merged)
         resumed_at = F.lead("first_at").over(Window.partitionBy(DB_ID).orderBy("first_at"))
+        silence = seconds_between("silent_from", "resumed_at").cast("bigint")
         self._stalls.replace(
             spells.withColumns({"silent_from": F.col("last_at"), "resumed_at": resumed_at})
             .where("resumed_at IS NOT NULL")
-            .withColumn("silent_seconds", seconds_between("silent_from", "resumed_at").cast("bigint"))
+            .withColumn("silent_seconds", silence)
         )
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import epoch_micros
 from rowtide.functions.payments import FAILED, PAID
+from rowtide.operators.pruning import near
 from rowtide.operators.skew import lookup_join
 from rowtide.sinks.parquet import KeyedTable, Table
 from rowtide.streaming.views.base import ResultTable, View
@@ -48,8 +49,9 @@ class StuckPayments(View):
         touched = self._starts.add(inserts).select(*keys)
         touched = touched.union(self._finishes.add(outcomes.distinct()).select(*keys))
         started = materialize(self._starts.lookup(touched.distinct()))
+        finishes = near(self._finishes.read(), started, TRANSACTION.key)
         finished = (
-            lookup_join(self._finishes.read(), started.select(*keys, "start_seq"), keys, "inner")
+            lookup_join(finishes, started.select(*keys, "start_seq"), keys, "inner")
             .where("seq >= start_seq")
             .groupBy(*keys)
             .agg(F.min("finished_at").alias("finished_at"))

@@ -11,6 +11,7 @@ from rowtide.sinks.parquet import KeyedTable
 from rowtide.sinks.store import Batch, Store
 from rowtide.streaming.job import StreamJob
 from rowtide.tables import LOG_ORDER, TableSpec
+from rowtide.workspace import scratch_scope
 
 
 class View(ABC):
@@ -34,7 +35,7 @@ class View(ABC):
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Update state and result in one commit, unless this batch has been committed before."""
         if not self.store.has_applied(batch) and not rows.isEmpty():
-            with self.store.commit(batch):
+            with scratch_scope(), self.store.commit(batch):
                 self.update(rows)
 
     @abstractmethod
@@ -61,7 +62,7 @@ class ResultTable:
         return self._standing(self._rows.lookup(wanted))
 
     def restate(self, rows: DataFrame, stands: Column | None = None) -> None:
-        """Put ``rows`` in place of those with their keys, or withdraw those where not ``stands``."""
+        """Put ``rows`` in place of those with their keys; withdraw those where not ``stands``."""
         stamps = {
             "revision": F.lit(self._rows.store.state.version).cast("bigint"),
             "stands": F.lit(True) if stands is None else stands,

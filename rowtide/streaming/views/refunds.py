@@ -51,12 +51,12 @@ class RefundsWithPayments(View):
         return refunds.unionByName(payments, allowMissingColumns=True)
 
     def update(self, rows: DataFrame) -> None:
-        new_refunds = self._refunds.add(rows.where("refund IS NOT NULL").select("refund.*"))
-        new_payments = self._payments.add(rows.where("payment IS NOT NULL").select("payment.*"))
-        refunds = self._refunds.read()
-        changed = refunds.join(new_refunds, REFUND_REQUESTS.row_id, "semi")
-        repaid = lookup_join(refunds, _by_link(new_payments), _LINK, "semi")
-        affected = materialize(changed.unionByName(repaid))
+        refund_key = REFUND_REQUESTS.row_id
+        refunds = self._refunds.add(rows.where("refund IS NOT NULL").select("refund.*"))
+        payments = self._payments.add(rows.where("payment IS NOT NULL").select("payment.*"))
+        of_those_payments = self._refunds.search(_by_link(payments).select(*_LINK))
+        touched = refunds.select(*refund_key).union(of_those_payments.select(*refund_key))
+        affected = materialize(self._refunds.lookup(touched.distinct()))
         wanted = affected.select(*_LINK).distinct().toDF(*TRANSACTION.row_id)
         self._rejoin(affected, self._payments.lookup(wanted))
 

@@ -25,7 +25,7 @@ class Tally(View):
         self._groups = ResultTable(self.store, "groups", schema, keys)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """A replayed batch is written again: it restates the same figures and advances the state."""
+        """Spark's state advances only if a batch is run, so a replay restates the same figures."""
         with self.store.commit(batch):
             self.update(rows)
 

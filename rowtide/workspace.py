@@ -2,20 +2,37 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.files import Location
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts to the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     folder = Location(spark, _shared_folder(spark)).new_folder(f"rowtide-{label}-")
-    folder.remove_at_exit()
+    if (cleanup := _cleanup.get()) is None:
+        folder.remove_at_exit()
+    else:
+        cleanup.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block, so that an endless stream leaves none."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

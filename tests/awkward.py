@@ -55,6 +55,7 @@ _TEXT_BY_NAME = {
         "<reply/>",
     ],
 }
+_DB_NAMES = ["pay_core"] * 6 + ["pay_shard_01", "pay_cards", "PAY_CORE", "pay_core\n"]
 _JUNK = ["", "12 ", "+1", "1.005", "1e3", 2**63, 2**31, "1234567890.00", "2023-02-29T00:00:00"]
 
 
@@ -147,7 +148,7 @@ def _payload(dice, seq):
     spec = dice.choice(TABLES)
     old = _row(dice, spec, _key(dice))
     envelope = {
-        "db": dice.choice(["pay_core"] * 6 + ["pay_shard_01", "pay_cards", "PAY_CORE", "pay_core\n"]),
+        "db": dice.choice(_DB_NAMES),
         "table": dice.choice([spec.name] * 9 + [spec.name.title(), f"{spec.name}_old"]),
         "seq": seq,
         "op": dice.choice("ccuud"),

@@ -54,6 +54,9 @@ ENVELOPE_CASES = [
     (payload(1, after='{"id": 1}'), "missing_image"),
 ]
 
+PATCHES = st.text('{}[]",:\\ \n1x', max_size=2)
+EDITS = st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), PATCHES)
+
 FITTING = [
     ("chargebackId", 2**53 + 1, 2**53 + 1),
     ("merchantId", "-007", -7),
@@ -101,13 +104,7 @@ def test_only_one_strict_object_with_a_full_envelope_is_well_formed(spark, field
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.tuples(st.integers(0, len(GOOD)), st.integers(0, 3), st.text('{}[]",:\\ \n1x', max_size=2)),
-        min_size=150,
-        max_size=150,
-    )
-)
+@given(st.lists(EDITS, min_size=150, max_size=150))
 def test_damaged_lines_are_judged_as_pythons_parser_judges_them(spark, edits):
     def is_object(text):
         try:
@@ -121,8 +118,8 @@ def test_damaged_lines_are_judged_as_pythons_parser_judges_them(spark, edits):
 
 
 def test_values_that_fit_are_typed_exactly(spark):
-    checked = check_table(lines(spark, [inserted(**{n: sent}) for n, sent, _ in FITTING]), CHARGEBACK)
-    typed = in_order(conform(checked, CHARGEBACK, ["line_id"]))
+    feed = lines(spark, [inserted(**{name: sent}) for name, sent, _ in FITTING])
+    typed = in_order(conform(check_table(feed, CHARGEBACK), CHARGEBACK, ["line_id"]))
     assert len(typed) == len(FITTING)
     for row, (name, _, expected) in zip(typed, FITTING):
         assert row[name] == expected

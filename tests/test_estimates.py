@@ -30,7 +30,8 @@ def test_changed_keys_are_within_a_few_percent(spark, data_dir):
     sql = """
         SELECT level, if(level = 'total', NULL, date_trunc(unit, committed_at)::DATE),
             count(*), count(DISTINCT message_key)
-        FROM change_lines, (VALUES ('day', 'day'), ('month', 'month'), ('total', 'day')) t(level, unit)
+        FROM change_lines,
+            (VALUES ('day', 'day'), ('month', 'month'), ('total', 'day')) t(level, unit)
         WHERE message_key IS NOT NULL GROUP BY ALL"""
     exact = by_group(query(data_dir, sql).fetchall())
     estimated = by_group(approx_changed_keys(spark, data_dir).collect())
@@ -79,7 +80,8 @@ def test_every_hot_key_is_found_and_no_cold_one(spark, data_dir):
     total = sum(count for (dimension, _), count in exact.items() if dimension == "payment")
     reported = approx_hot_keys(spark, data_dir).collect()
 
-    assert {key for key, count in exact.items() if count >= total / 100} <= {r[:2] for r in reported}
+    hot = {key for key, count in exact.items() if count >= total / 100}
+    assert hot <= {row[:2] for row in reported}
     for row in reported:
         assert exact[row[:2]] >= total / 200
         assert row.row_estimate == pytest.approx(exact[row[:2]], abs=total / 400)

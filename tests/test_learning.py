@@ -79,9 +79,8 @@ def test_the_forecast_beats_the_training_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     week = change_volume_forecast(spark, data_dir).toArrow().to_pandas()
     split = week["hour_start"].min()
-    lines, first = query(
-        data_dir, f"SELECT count(*), min(committed_at) FROM change_lines WHERE committed_at < '{split}'"
-    ).fetchone()
+    sql = f"SELECT count(*), min(committed_at) FROM change_lines WHERE committed_at < '{split}'"
+    lines, first = query(data_dir, sql).fetchone()
     mean = lines / ((split - pd.Timestamp(first).floor("h")) / pd.Timedelta(hours=1))
 
     assert len(week) == 168
@@ -105,7 +104,8 @@ def test_without_training_hours_the_forecast_is_zero(spark, tmp_path):
 
 def test_a_manual_edit_is_flagged_and_a_polled_row_does_not_make_it_ordinary(spark, tmp_path):
     def update(seq, key, old, new):
-        return [change(seq, kind, transactionID=key, **row) for kind, row in (("-U", old), ("+U", new))]
+        images = {"-U": old, "+U": new}
+        return [change(seq, kind, transactionID=key, **row) for kind, row in images.items()]
 
     paid = {"status": 2, "amount": Decimal(5)}
     edited = {**paid, "amount": Decimal(6)}

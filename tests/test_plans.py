@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from rowtide.files import Location
 from rowtide.plans.decoding.jobs import bind_by_position, row_kind_expand, schema_conform
 from rowtide.plans.merging.jobs import latest_per_key, multi_source_merge
 from rowtide.plans.reporting.jobs import fee_reconcile
-from rowtide.workspace import materialize, scratch
+from rowtide.workspace import materialize, scratch, scratch_scope
 from tests.support import plan_of
 
 
@@ -48,6 +49,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it(spark):
+    kept = scratch(spark, "kept")
+    with scratch_scope():
+        passing = scratch(spark, "passing")
+    assert Location(spark, kept).exists() and not Location(spark, passing).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

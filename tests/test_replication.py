@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide.operators.conform import changes_to_apply, check_table
+from rowtide.operators.merge import Deletes
+from rowtide.plans.replication.jobs import stream_upsert
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Store
 from rowtide.sinks.target import ParquetTarget
@@ -21,7 +23,7 @@ from rowtide.streaming.drills import Crash, with_crashes
 from rowtide.streaming.replicate import replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
 from rowtide.tables import CHARGEBACK
-from tests.support import NOTES, bag, deliver, payload
+from tests.support import NOTES, bag, change, deliver, payload, write_dataset
 
 SHOP = [Source(2, "shop")]
 
@@ -86,6 +88,18 @@ def test_a_run_without_new_input_writes_nothing(spark, tmp_path, inbox, launch,
     assert caplog.messages == ["notes: 2 rows synced in batch 0"]
 
 
+def test_a_job_takes_its_batch_size_and_resumes_from_its_folders(spark, tmp_path):
+    log = [change(seq, "-D" if seq == 7 else "+U", transactionID=seq // 2) for seq in range(8)]
+    data_dir = write_dataset(tmp_path, transaction_changes=log)
+    folders = {"target": f"{tmp_path}/target", "progress": f"{tmp_path}/progress"}
+    for _ in range(2):
+        assert stream_upsert(spark, data_dir, batch_size=2, **folders).count() == 4
+
+    assert list(Store(spark, folders["target"]).state.batches.values()) == [3]
+    mirrored = ParquetTarget.open(spark, folders["target"], Deletes.MIRROR).read_with_counts()
+    assert bag(mirrored.select("transactionID", "rows_applied")) == bag([(0, 2), (1, 2), (2, 2)])
+
+
 def test_a_running_service_picks_up_deliveries_and_drains_when_stopped(inbox, launch):
     job, target = launch()
     with Service([job]).running("100 milliseconds"):
@@ -115,6 +129,7 @@ def test_tables_fail_and_restart_independently(spark, tmp_path, inbox):
         service.drain()
     assert service.restarts == {"flaky": 1, "broken": 2}
     assert [target.read().count() for target in targets] == [1, 1, 0]
+    assert steady.rows_synced == 1
 
 
 def test_a_following_target_grows_with_the_feed(spark, tmp_path, inbox, launch):
@@ -138,9 +153,8 @@ def test_a_following_target_grows_with_the_feed(spark, tmp_path, inbox, launch):
 
 
 def test_broker_records_become_lines(spark):
-    records = spark.createDataFrame(
-        [(note(1, 1, "é").encode(), 3, 40), (None, 3, 41)], "value binary, partition int, offset long"
-    )
+    rows = [(note(1, 1, "é").encode(), 3, 40), (None, 3, 41)]
+    records = spark.createDataFrame(rows, "value binary, partition int, offset bigint")
     assert bag(broker_lines(records)) == bag([(40, 3, note(1, 1, "é"))])
 
 
@@ -162,10 +176,6 @@ def test_debezium_events_become_ordered_typed_changes(spark, inbox):
     changes = changes_to_apply(checked, CHARGEBACK, SHOP).orderBy("seq", "sub")
     as_old = (Decimal("1.50"), datetime(2024, 3, 10, 2, 30), "123")
     as_new = (None, datetime(2024, 1, 2, 1), None)
-    assert list(map(tuple, changes.select("sub", "amount", "createdDate", "remarks").collect())) == [
-        (1, *as_old),
-        (0, *as_old),
-        (1, *as_new),
-        (0, *as_new),
-    ]
+    rows = changes.select("sub", "amount", "createdDate", "remarks").collect()
+    assert rows == [(1, *as_old), (0, *as_old), (1, *as_new), (0, *as_new)]
     assert bag(checked.where("reason IS NOT NULL").select("payload")) == bag([("heartbeat",)])
