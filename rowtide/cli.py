@@ -84,7 +84,7 @@ def _replicate(options: argparse.Namespace) -> None:
         [_target(spark, options, spec) for spec in specs],
         options.progress,
         options.source,
-        from_latest=not options.from_beginning,
+        from_latest=not options.from_beginning and options.format != "kafka",
         follow=options.follow_schema,
         zone=options.zone,
     )
@@ -134,7 +134,8 @@ def _specs(options: argparse.Namespace) -> list[TableSpec]:
 
 def _feed(options: argparse.Namespace, specs: Sequence[TableSpec]) -> Feed:
     if options.format == "kafka":
-        feed = KafkaFeed(*options.feed.rsplit("/", 1))
+        servers, topics = options.feed.rsplit("/", 1)
+        feed = KafkaFeed(servers, topics, "earliest" if options.from_beginning else "latest")
     else:
         feed = {"text": TextFeed, "parquet": ParquetFeed}[options.format](options.feed)
     return DebeziumFeed(feed, specs) if options.debezium else feed

@@ -3,9 +3,10 @@
 from math import pi
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.payments import normal_code
@@ -27,8 +28,6 @@ HASHED_FEATURES = 2**16
 WEIGHT_PRIOR = 0.3
 """The spread of weights in log odds assumed before any data; it tames rare categories."""
 
-SCORE_BINS = 10_000
-
 
 def predict(training: DataFrame, unseen: DataFrame, model_path: str) -> DataFrame:
     """``unseen`` with the ``probability`` of label 1, by a logistic regression on ``training``.
@@ -49,24 +48,16 @@ def predict(training: DataFrame, unseen: DataFrame, model_path: str) -> DataFram
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row that says how well ``probability`` ranks and matches ``label``.
-
-    The area under the ROC curve comes from a histogram of at most SCORE_BINS + 1 rows, and is null
-    unless both labels occur.
-    """
-    bins = scored.groupBy(F.floor(F.col("probability") * SCORE_BINS).alias("bin")).agg(
-        F.expr("double(count_if(label = 1)) AS positives"),
-        F.expr("double(count_if(label = 0)) AS negatives"),
-        F.expr("sum(probability) AS expected"),
-        F.expr("sum(pow(probability - label, 2)) AS squared_error"),
-    )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
-    return bins.withColumn("outranked", outranked).selectExpr(
-        "bigint(sum(positives + negatives)) AS row_count",
-        "sum(positives) / sum(positives + negatives) AS mean_label",
-        "sum(expected) / sum(positives + negatives) AS mean_probability",
-        "sum(squared_error) / sum(positives + negatives) AS brier_score",
-        "try_divide(sum(positives * outranked), sum(positives) * sum(negatives)) AS roc_auc",
+    """One row that says how well ``probability`` matches and ranks ``label``."""
+    roc_auc = None
+    if scored.select("label").distinct().count() == 2:
+        roc_auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    return scored.agg(
+        F.count("*").alias("row_count"),
+        F.avg("label").alias("mean_label"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
+        F.lit(roc_auc).cast("double").alias("roc_auc"),
     )
 
 

@@ -99,11 +99,14 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(_cores(rows), by)
 
 
-def cluster(rows: DataFrame, by: str) -> DataFrame:
-    """Bring equal values of ``by`` together for writing; a crowded value is split over tasks."""
+def cluster(rows: DataFrame, by: str, key: str) -> DataFrame:
+    """Bring equal values of ``by`` together for writing; a crowded value is split over tasks.
+
+    Rebalancing would leave a small table with all its files to one task, so that is cut by range.
+    """
     if estimated_bytes(rows) > _SMALL_TASK_BYTES:
         return rows.hint("rebalance", by)
-    return rows.repartition(_cores(rows), by)
+    return rows.repartitionByRange(_cores(rows), by, key)
 
 
 def _cores(rows: DataFrame) -> int:

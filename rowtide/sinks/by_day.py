@@ -64,9 +64,10 @@ class DayTable:
     def _rewrite(self, days: Collection[Day], rows: DataFrame) -> None:
         """Replace ``days`` by ``rows``."""
         dated = rows.select(*self._spec.target_schema, self._day())
+        dated = cluster(dated, self._day_column, self._spec.key)
         with self._store.commit() as commit:
             commit.tables[_TABLE] = [part for day, part in self._parts().items() if day not in days]
-            self._store.write(_TABLE, cluster(dated, self._day_column), split_by=self._day_column)
+            self._store.write(_TABLE, dated, split_by=self._day_column)
 
     def _parts(self) -> dict[Day, Part]:
         return {_day_of(part): part for part in self._store.state.tables.get(_TABLE, [])}

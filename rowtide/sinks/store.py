@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ class Store:
         commit.version += 1
         if batch is not None:
             commit.batches[batch.stream_id] = batch.number
-        self._commit_file(commit.version).create_json(asdict(commit))
+        self._save(commit)
         self.sweep()
 
     def write(self, table: str, rows: DataFrame, split_by: str | None = None) -> list[Part]:
@@ -139,9 +140,20 @@ class Store:
             else:
                 step //= 2
         self._known_version = version
-        if version == 0:
-            return Commit()
+        return self._load(version) if version else Commit()
+
+    def _save(self, commit: Commit) -> None:
+        """Paths inside the store are saved relative to it, so that the folder can be moved."""
+        saved = asdict(commit)
+        for part in chain(*saved["tables"].values()):
+            part["path"] = part["path"].replace(f"{self._root.path}/", "./", 1)
+        self._commit_file(commit.version).create_json(saved)
+
+    def _load(self, version: int) -> Commit:
         saved = self._commit_file(version).read_json()
+        for part in chain(*saved["tables"].values()):
+            if part["path"].startswith("./"):
+                part["path"] = self._root.path + part["path"][1:]
         tables = {name: [Part(**part) for part in parts] for name, parts in saved["tables"].items()}
         return Commit(version, tables, saved["batches"], saved["notes"])
 

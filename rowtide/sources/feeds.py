@@ -27,6 +27,8 @@ BYTES_PER_BATCH = 64 * 2**30
 MIN_STEPS = 3
 """Into how many micro-batches the replay of a smaller backlog is divided."""
 
+_MIN_PIECE_BYTES = 2**18
+
 
 class Feed(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -79,9 +81,11 @@ class ParquetFeed:
         """The feed as a stream, :meth:`in_batches`."""
         return self.in_batches(spark, folder).stream(spark)
 
-    def _cut(self, spark: SparkSession, pieces: int, folder: str) -> Self:
+    def _cut(self, spark: SparkSession, steps: int, folder: str) -> Self:
         finished = Location(spark, folder) / "pieces.json"
         if not finished.exists():
+            worthwhile = Location(spark, self.path).size() // (steps * _MIN_PIECE_BYTES)
+            pieces = steps * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
             rows, copy = self.read(spark), Location(spark, folder).new_folder("pieces-")
             writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / pieces))
             writer.mode("append").parquet(copy.path)
@@ -124,28 +128,27 @@ class TextFeed:
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """Topics with one envelope per record. Needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """Topics with one envelope per record. Needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    With ``start="latest"`` a new stream skips the backlog without reading it. Spark saves the
+    offsets it started at, so a restart continues from them.
+    """
 
     servers: str
     topics: str
+    start: str = "earliest"
     records_per_batch: int = 50_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return broker_lines(spark.read.format("kafka").options(**self.reader_options()).load())
+        return broker_lines(spark.read.load(format="kafka", **self._subscription()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options())
-        return broker_lines(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
-
-    def reader_options(self) -> dict[str, str]:
-        """Topics are read from their beginning; the sources' start positions decide what counts."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.topics,
-            "startingOffsets": "earliest",
-            **self.options,
-        }
+        pace = {"startingOffsets": self.start, "maxOffsetsPerTrigger": self.records_per_batch}
+        return broker_lines(spark.readStream.load(format="kafka", **pace | self._subscription()))
+
+    def _subscription(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topics, **self.options}
 
 
 def broker_lines(records: DataFrame) -> DataFrame:

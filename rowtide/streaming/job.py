@@ -1,12 +1,12 @@
 """Running a stream into a sink, with progress that survives a stop or a crash."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from threading import Event
+from threading import Event, Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.files import Location
@@ -15,6 +15,7 @@ from rowtide.sinks.store import Batch
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_settings_lock = Lock()
 
 
 @dataclass
@@ -32,6 +33,7 @@ class StreamJob:
     write: Callable[[DataFrame, Batch], int | None]
     progress: str
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
     rows_synced: int = field(default=0, init=False)
 
     def drain(self) -> None:
@@ -64,16 +66,27 @@ class StreamJob:
             finally:
                 between_writes.set()
 
-        query = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.path)
-            .foreachBatch(write_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with _settings_applied(self.stream.sparkSession, self.settings):
+            query = (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", checkpoint.path)
+                .foreachBatch(write_batch)
+                .trigger(**trigger)
+                .start()
+            )
         try:
             yield query
             # Interrupting a write would be safe, but its work would have to be done again.
             between_writes.wait()
         finally:
             query.stop()
+
+
+@contextmanager
+def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, and has no other way to get its own."""
+    with _settings_lock, ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield

@@ -17,15 +17,13 @@ from rowtide.workspace import scratch_scope
 class View(ABC):
     """A result stored under ``root``, together with its state and its stream's progress."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, f"{root}/tables")
         self._progress = f"{root}/progress"
 
     def job(self, stream: DataFrame) -> StreamJob:
         """The job that feeds ``stream`` into this view."""
-        return StreamJob(type(self).__name__, stream, self.write, self._progress, self.output_mode)
+        return StreamJob(type(self).__name__, stream, self.write, self._progress)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in whatever ``stream`` has delivered since the last run, and return the result."""

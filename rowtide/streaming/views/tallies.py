@@ -1,6 +1,7 @@
 """Counts of a feed's lines, kept by Spark's own streaming aggregation."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,12 @@ from rowtide.functions.clock import HOUR, period_number, period_start
 from rowtide.functions.sql import Schema
 from rowtide.sinks.store import Batch
 from rowtide.sources.envelope import operation_counts, well_formed
+from rowtide.streaming.job import StreamJob
 from rowtide.streaming.views.base import ResultTable, View
 
+STATE_PARTITIONS = 8
+"""Tasks pre-aggregate, so little reaches the state, while each partition costs a file per batch."""
+
 
 class Tally(View):
     """Stores a streaming aggregate; each batch brings the groups whose figures have changed.
@@ -18,12 +23,14 @@ class Tally(View):
     Meant for groups such as tables and hours, whose number does not grow with the feed's volume.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, schema: Schema, keys: Sequence[str]):
         super().__init__(spark, root)
         self._groups = ResultTable(self.store, "groups", schema, keys)
 
+    def job(self, stream: DataFrame) -> StreamJob:
+        settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        return replace(super().job(stream), output_mode="update", settings=settings)
+
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Spark's state advances only if a batch is run, so a replay restates the same figures."""
         with self.store.commit(batch):

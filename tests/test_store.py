@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -62,6 +63,13 @@ def test_a_table_can_be_republished_from_itself(spark, tmp_path):
     assert first.count() == 4
 
 
+def test_a_copied_store_reads_its_own_files(spark, tmp_path):
+    publish(spark.range(4), f"{tmp_path}/original")
+    shutil.copytree(tmp_path / "original", tmp_path / "copy")
+    copied = read_published(spark, tmp_path / "copy")
+    assert copied.count() == 4 and all("/copy/" in file for file in copied.inputFiles())
+
+
 def test_sweeping_removes_only_replaced_parts_of_the_same_run(spark, tmp_path):
     publish(spark.range(1), str(tmp_path))
     earlier_run = files_under(tmp_path)
