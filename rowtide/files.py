@@ -42,7 +42,8 @@ class Location:
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            tools = getattr(self._spark._jvm, "org.apache.commons.io.IOUtils")
+            return json.loads(tools.toString(stream, "UTF-8"))
         finally:
             stream.close()
 

@@ -11,6 +11,7 @@ from rowtide.functions.sql import quote
 from rowtide.operators.sizes import MIB, estimated_bytes, fits_broadcast
 
 MAX_SHARES = 4096
+_TINY_BYTES = MIB // 4
 _SMALL_TASK_BYTES = 16 * MIB
 _FULL_PROFILE_BYTES = 256 * MIB
 _PROFILE_ROWS_PER_SHARE = 1000
@@ -92,11 +93,11 @@ def lookup_join(
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal a scan too small to occupy every core out by ``by``, ahead of costly work per row.
 
-    A scan large enough to split well is returned as it is, without a shuffle.
+    A scan large enough to split well, or too tiny to be worth a shuffle, is returned as it is.
     """
-    if estimated_bytes(rows) > _cores(rows) * _SMALL_TASK_BYTES:
-        return rows
-    return rows.repartition(_cores(rows), by)
+    if _TINY_BYTES < estimated_bytes(rows) <= _cores(rows) * _SMALL_TASK_BYTES:
+        return rows.repartition(_cores(rows), by)
+    return rows
 
 
 def cluster(rows: DataFrame, by: str, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from rowtide.operators.skew import spread
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Batch
 from rowtide.sinks.target import Target
-from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, rejected, well_formed
+from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, well_formed
 from rowtide.sources.feeds import Feed
 from rowtide.sources.registry import Source, after_start, at_end_of_log, tag_source
 from rowtide.streaming.job import StreamJob
@@ -114,9 +114,12 @@ class LineWriter:
             self._follow_schema(lines)
         spec = self.target.spec
         with cached(self._check(lines)) as checked:
-            if bad_lines := rejected(checked).count():
+            all_lines, bad_lines = checked.selectExpr("count(*)", "count(reason)").first()
+            if bad_lines:
                 self.quarantine.set_aside(checked, batch)
                 log.warning("%s: %d lines set aside", spec.name, bad_lines)
+            if bad_lines == all_lines:
+                return 0
             changes = changes_to_apply(checked, spec, self.sources, self.zone)
             return self.target.write(changes, batch)
 
