@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import quote, struct_of
-from rowtide.operators.pruning import without
+from rowtide.operators.pruning import matching, without
 from rowtide.tables import LOG_ORDER, NEW, TableSpec
 
 
@@ -76,6 +76,16 @@ def apply_changes(
     return visible(merge_changes(table, changes, spec, order), deletes).select(*table.columns)
 
 
+def upsert_with_outcome(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """``table`` after ``changes`` with deleted rows kept, and the ``outcome`` for each row."""
+    winners = latest_per_key(changes, spec.row_id).select(*table.columns)
+    outcome = """
+        CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
+    touched = side_by_side(matching(table, winners, spec.row_id), winners, spec)
+    untouched = without(table, winners, spec.row_id).withColumn("outcome", F.lit("untouched"))
+    return untouched.union(touched.selectExpr("new.*", outcome))
+
+
 def side_by_side(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key of either table, with the structs ``old`` and ``new``; null where absent."""
     left = old.select(*spec.row_id, struct_of(old.columns).alias("old"))

@@ -30,6 +30,12 @@ def near(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     return table.where(_in_ranges(changed, key)) if _is_prunable(table, key) else table
 
 
+def matching(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` occur in ``changed``."""
+    found = near(table, changed, keys[0]).join(changed.select(*keys), list(keys), "semi")
+    return found.select(*map(quote, table.columns))
+
+
 def without(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose ``keys``, which are never null, do not occur in ``changed``.
 

@@ -4,7 +4,7 @@ Each job catches up with what has been delivered and returns the target. Called
 ``target`` and ``progress`` folders, it continues where it ended.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
@@ -117,14 +117,21 @@ def changelog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_table_replicate(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    crashes: Sequence[Crash] = (Crash.BEFORE_COMMIT,),
 ) -> DataFrame:
-    """Drill: replicate all four tables side by side while one of them fails and is restarted."""
+    """Replicate all four tables side by side, restarting any that fails while the others go on.
+
+    As a drill, the last table's job is put through ``crashes``; pass none for an ordinary run.
+    """
     data = Dataset(spark, data_dir)
     tables = _seeded_targets(data, target)
     progress = progress or scratch(spark, "progress")
     jobs = replicate_tables(spark, data.line_feed(), tables, progress, data.main_source())
-    jobs[-1] = with_crashes(jobs[-1], [Crash.BEFORE_COMMIT])
+    jobs[-1] = with_crashes(jobs[-1], crashes)
     Service(jobs, pause_seconds=0).drain()
     return all_rows(tables)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.merge import latest_per_key, upsert
+from rowtide.operators.pruning import matching
 from rowtide.operators.skew import cluster
 from rowtide.sinks.store import Part, Store
 from rowtide.tables import TableSpec
@@ -51,7 +52,7 @@ class DayTable:
         """
         keys = self._spec.row_id
         winners = materialize(latest_per_key(changes, keys).select(*self._spec.target_schema))
-        left = self.read().join(winners, keys, "semi").select(self._day_column)
+        left = matching(self.read(), winners, keys).select(self._day_column)
         days = {row[0] for row in left.union(winners.select(self._day())).distinct().collect()}
         if days:
             self._rewrite(days, upsert(self.read(days).drop(self._day_column), winners, keys))

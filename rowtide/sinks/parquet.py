@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.files import Location
 from rowtide.functions.sql import Schema, quote
 from rowtide.operators.merge import latest_per_key
-from rowtide.operators.pruning import near, without
+from rowtide.operators.pruning import matching, near, without
 from rowtide.operators.skew import lookup_join
 from rowtide.sinks.store import Part, Store
 from rowtide.workspace import scratch
@@ -30,11 +30,12 @@ class Table:
         return self.store.state.tables.setdefault(self.name, [])
 
     def read(self) -> DataFrame:
-        return self.store.scan(self.parts, self.schema)
+        return self._stored()
 
     def search(self, wanted: DataFrame) -> DataFrame:
         """Every stored row, superseded or not, that matches one of the distinct rows ``wanted``."""
-        return lookup_join(self._near(wanted), wanted, wanted.columns, "semi")
+        candidates = near(self._stored(), wanted, wanted.columns[0])
+        return lookup_join(candidates, wanted, wanted.columns, "semi")
 
     def adopt(self, path: str, schema: Schema) -> None:
         """Start from an existing Parquet table, which is read in place and never written to."""
@@ -48,9 +49,12 @@ class Table:
             self.compact(_worth_compacting(self.parts))
         return self.store.scan(added, self.schema)
 
+    def clear(self) -> None:
+        self.parts.clear()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content."""
-        self.parts.clear()
+        self.clear()
         return self.add(rows)
 
     def compact(self, newest: int | None = None) -> None:
@@ -60,8 +64,8 @@ class Table:
         del self.parts[start:]
         self.store.write(self.name, self._gather(rows))
 
-    def _near(self, wanted: DataFrame) -> DataFrame:
-        return near(self.store.scan(self.parts, self.schema), wanted, wanted.columns[0])
+    def _stored(self) -> DataFrame:
+        return self.store.scan(self.parts, self.schema)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         """What is worth storing of ``rows``."""
@@ -104,8 +108,7 @@ class KeyedTable(Table):
         unrivalled = without(base, recent, self.keys)
         # An adopted table has no positions, so none of its rows can beat a rival.
         if self.order[0] in parts[0].schema:
-            rivalled = near(base, recent, self.keys[0]).join(recent, self.keys, "semi")
-            recent = self._reduce(recent.unionByName(rivalled))
+            recent = self._reduce(recent.union(matching(base, recent, self.keys)))
         elif len(parts) > 2:
             recent = self._reduce(recent)
         return unrivalled.union(recent)
@@ -114,7 +117,7 @@ class KeyedTable(Table):
         """The current rows that match ``wanted``: distinct values of some or all of the keys."""
         if set(wanted.columns) < set(self.keys):
             return self._reduce(self.search(wanted))
-        return self._reduce(self._near(wanted).join(wanted, self.keys, "semi"))
+        return self._reduce(matching(self._stored(), wanted, self.keys))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order, self.counters)
@@ -148,8 +151,8 @@ def read_published(spark: SparkSession, target: str) -> DataFrame:
 def _worth_compacting(parts: Sequence[Part]) -> int:
     """How many of the newest parts to merge: an older one joins once it is no larger than them.
 
-    A row's part thus at least doubles whenever the row is rewritten, and a huge table is not
-    rewritten for the sake of a few small batches.
+    A row is thus rewritten fewer than ten times in a million batches, and a huge table never for
+    the sake of a few small ones.
     """
     count, size = MAX_PARTS // 4, sum(part.size for part in parts[-(MAX_PARTS // 4) :])
     while count < len(parts) and parts[-count - 1].size <= size:

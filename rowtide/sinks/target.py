@@ -89,7 +89,8 @@ class ParquetTarget:
             return 0
         with self._store.commit(batch) as commit:
             winners = self._rows.add(with_bookkeeping(changes, self.spec))
-            synced = commit.notes["rows_synced"] = winners.agg(F.sum("rows_applied")).first()[0]
+            synced = winners.agg(F.sum("rows_applied")).first()[0]
+            commit.notes["rows_synced_last"] = synced
         return synced
 
     def evolve(self, spec: TableSpec) -> None:

@@ -43,6 +43,11 @@ def load_sources(registry: DataFrame) -> list[Source]:
     return sorted((Source(*row) for row in rows), key=lambda source: source.db_id)
 
 
+def is_from(sources: Sequence[Source], table: str) -> Column:
+    """Whether a decoded line is of ``table`` in one of ``sources``; null if it does not say."""
+    return F.col("db").isin([source.db for source in sources]) & (F.col("table_name") == table)
+
+
 def tag_source(decoded: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """Keep the lines whose ``db`` is exactly one of ``sources``, and add its ``dbId``."""
     db_id = _by("db", {literal(source.db): source.db_id for source in sources})

@@ -16,7 +16,7 @@ from rowtide.sinks.store import Batch
 from rowtide.sinks.target import Target
 from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, well_formed
 from rowtide.sources.feeds import Feed
-from rowtide.sources.registry import Source, after_start, at_end_of_log, tag_source
+from rowtide.sources.registry import Source, after_start, at_end_of_log, is_from, tag_source
 from rowtide.streaming.job import StreamJob
 from rowtide.tables import SERVER_ZONE
 from rowtide.workspace import cached
@@ -125,11 +125,9 @@ class LineWriter:
 
     def _check(self, lines: DataFrame) -> DataFrame:
         """Every line that is or might be this table's; only rejected ones keep their text."""
-        ours = F.col("db").isin([source.db for source in self.sources])
-        ours &= F.col("table_name") == self.target.spec.name
         return (
             check_table(lines, self.target.spec)
-            .where(F.coalesce(ours, F.lit(True)))
+            .where(F.coalesce(is_from(self.sources, self.target.spec.name), F.lit(True)))
             .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         )
 

@@ -3,33 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.payments import TOTAL_TYPE, is_paid, money_sum
+from rowtide.functions.payments import is_paid
 from rowtide.functions.sql import struct_of
 from rowtide.operators.merge import is_present
-from rowtide.sinks.parquet import Table
+from rowtide.sinks.summary import Summary
 from rowtide.streaming.views.base import View, row_states
 from rowtide.tables import LOG_ORDER, TRANSACTION
 
 _GROUP = {"merchantID": "bigint", "currency": "string"}
-_FIGURES = {"paid_count": "bigint", "paid_amount": TOTAL_TYPE, "fee_amount": TOTAL_TYPE}
-
-
-class _Totals(Table):
-    """Totals that are stored as corrections, and added up when read or compacted."""
-
-    def read(self) -> DataFrame:
-        return self._reduce(super().read())
-
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*_GROUP).agg(
-            F.sum("paid_count").alias("paid_count"),
-            money_sum("paid_amount").alias("paid_amount"),
-            money_sum("fee_amount").alias("fee_amount"),
-        )
-        return sums.where("paid_count != 0 OR paid_amount != 0 OR fee_amount != 0")
-
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        return self._reduce(rows)
+_TOTALS = {"paid_amount": "amount", "fee_amount": "feeAmount"}
 
 
 class MerchantTotals(View):
@@ -41,9 +23,9 @@ class MerchantTotals(View):
 
     def __init__(self, spark: SparkSession, root: str, seed: str):
         super().__init__(spark, root)
-        facts = [*_GROUP, "status", "amount", "feeAmount"]
+        facts = [*_GROUP, "status", *_TOTALS.values()]
         self._payments = row_states(self.store, TRANSACTION, facts)
-        self._totals = _Totals(self.store, "totals", {**_GROUP, **_FIGURES})
+        self._totals = Summary(self.store, "totals", _GROUP, "paid_count", _TOTALS)
         self.columns = list(self._payments.schema)
         if self.store.state.version == 0:
             with self.store.commit():
@@ -71,10 +53,4 @@ class MerchantTotals(View):
         return self._totals.read()
 
     def _count(self, signed_states: DataFrame) -> None:
-        corrections = signed_states.where(is_present() & is_paid()).selectExpr(
-            *_GROUP,
-            "sign AS paid_count",
-            "sign * amount AS paid_amount",
-            "sign * feeAmount AS fee_amount",
-        )
-        self._totals.add(corrections)
+        self._totals.correct(signed_states.where(is_present() & is_paid()))

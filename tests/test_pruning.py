@@ -1,7 +1,7 @@
 import pytest
 
 from rowtide.operators import pruning
-from rowtide.operators.pruning import near, without
+from rowtide.operators.pruning import matching, near, without
 from tests.support import bag, frame, plan_of
 
 STEP = 2**pruning.BLOCK_BITS
@@ -27,7 +27,7 @@ def test_pruned_joins_equal_plain_ones(table, monkeypatch, keys, max_blocks):
     monkeypatch.setattr(pruning, "MAX_BLOCKS", max_blocks)
     batch, on = changed(table, keys), list(SCHEMA)
     assert bag(without(table, batch, on)) == bag(table.join(batch, on, "anti"))
-    assert bag(near(table, batch, "id")) >= bag(table.join(batch, on, "semi"))
+    assert bag(matching(table, batch, on)) == bag(table.join(batch, on, "semi"))
 
 
 def test_recent_keys_and_a_few_old_ones_leave_the_bulk_unread(table):

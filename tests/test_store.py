@@ -2,13 +2,17 @@ import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.sinks import parquet
 from rowtide.sinks.by_day import DayTable
+from rowtide.sinks.deliveries import DeliveryTable
 from rowtide.sinks.parquet import Table, publish, read_published
 from rowtide.sinks.store import Batch, Store
+from rowtide.sinks.summary import Summary
 from rowtide.sinks.target import ParquetTarget
-from tests.support import NOTES, bag, change, frame
+from rowtide.sources.registry import Source
+from tests.support import NOTES, bag, change, frame, lines, payload
 
 IDS = {"id": "bigint"}
 
@@ -135,3 +139,29 @@ def test_an_upsert_by_day_moves_rows_and_leaves_other_days_alone(spark, tmp_path
 
     table.sweep()
     assert bag(spark.read.parquet(table.path).select("id", "day")) == expected
+
+
+def test_a_bad_line_fails_its_whole_delivery_and_no_other(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    deliveries = {
+        1: [payload(1, after={"id": 1}), payload(2, after={}, db="elsewhere")],
+        2: [payload(3, after={"id": 2}), '{"db": "sh', payload(4, after={})],
+        3: [payload(5, after={"id": 1}), payload(6, after={"id": "x"})],
+        4: [payload(7, after={"id": 4})],
+    }
+    table = DeliveryTable(spark, tmp_path, NOTES, [Source(2, "shop")])
+    for batch_id, payloads in deliveries.items():
+        table.write(lines(spark, payloads).withColumn("batch_id", F.lit(batch_id)))
+
+    assert bag(table.read().select("id", "batch_id")) == bag([(1, 1), (4, 4)])
+    assert bag(table.failures()) == bag([(2, 2, 1, "not_json"), (3, 1, 1, "bad_value")])
+
+
+def test_a_summary_drops_the_groups_that_corrections_empty(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    summary = Summary(store, "totals", {"kind": "string"}, "rows", {"total": "amount"})
+    schema = "kind string, amount int, sign int"
+    with store.commit():
+        summary.correct(spark.createDataFrame([("a", 5, 1), (None, None, 1)], schema))
+        summary.correct(spark.createDataFrame([("a", 5, -1), ("b", 5, 1)], schema))
+    assert bag(summary.read()) == bag([(None, 1, 0), ("b", 1, 5)])
