@@ -64,8 +64,8 @@ def compact(changes: DataFrame, spec: TableSpec, cutoff: datetime) -> DataFrame:
     That row is kept even if it is a delete, so that a late update cannot revive the key.
     """
     recent = F.col("committed_at") >= wall_clock(cutoff)
-    slots = changes.withColumn("slot", F.when(recent, struct_of(LOG_ORDER)))
-    return latest_per_key(slots, [*spec.row_id, "slot"]).drop("slot")
+    slots = changes.withColumn("_slot", F.when(recent, struct_of(LOG_ORDER)))
+    return latest_per_key(slots, [*spec.row_id, "_slot"]).drop("_slot")
 
 
 def net(changes: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,14 +1,12 @@
 """Schema changes that lose nothing: added nullable columns and wider types."""
 
-import re
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema
 from rowtide.functions.values import decimal_digits, exact
 from rowtide.sources.envelope import expand
-from rowtide.tables import RESERVED_NAMES, TableSpec
+from rowtide.tables import COLUMN_NAME, RESERVED_NAMES, TableSpec
 
 MAX_FOLLOWED_FIELDS = 4096
 """A table with more distinct field names than this has data in its names, not a new schema."""
@@ -16,7 +14,6 @@ MAX_FOLLOWED_FIELDS = 4096
 _WIDER = {("int", "bigint"), ("int", "string"), ("bigint", "string")}
 _LONG_PRECISION = 18
 _MAX_PRECISION = 38
-_IDENTIFIER = re.compile("[A-Za-z][A-Za-z0-9_]{0,62}")
 
 
 class SchemaChangeError(ValueError):
@@ -94,7 +91,7 @@ def _describe_fields(lines: DataFrame, declared: TableSpec) -> list[Row]:
     )
     if len(fields) > MAX_FOLLOWED_FIELDS:
         raise SchemaChangeError(f"{declared.name} has more than {MAX_FOLLOWED_FIELDS} fields")
-    return sorted(field for field in fields if _IDENTIFIER.fullmatch(field.name))
+    return sorted(field for field in fields if COLUMN_NAME.fullmatch(field.name))
 
 
 def _grow_number(kind: str, field: Row) -> str:

@@ -85,9 +85,9 @@ def lookup_join(
     if not found.hot_hashes:
         return many.join(one, list(on), how)
     salts = F.expr(f"if({found.is_hot}, {share_count(many.sparkSession)}L, 1L)")
-    salted = many.withColumn("salt", F.pmod(F.xxhash64(*many.columns), salts))
-    repeated = one.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), salts))
+    repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

@@ -113,17 +113,17 @@ class Timeline:
         if not self._profile.hot_hashes:
             return self._within(rows, self._keys, measures)
         slice_number, _ = _slice_number(self._profile.cuts)
-        sliced = rows.withColumn("slice", F.expr(f"if({self._profile.is_hot}, {slice_number}, 0)"))
-        local = self._within(sliced, [*self._keys, "slice"], measures)
+        sliced = rows.withColumn("_slice", F.expr(f"if({self._profile.is_hot}, {slice_number}, 0)"))
+        local = self._within(sliced, [*self._keys, "_slice"], measures)
         carried = self._across(sliced.where(self._profile.is_hot), measures)
         answers = {
-            name: measure.combine(F.col(name), F.col("across")[name])
+            name: measure.combine(F.col(name), F.col("_across")[name])
             for name, measure in measures.items()
         }
         return (
-            local.join(carried, struct_of([*self._keys, "slice"]) == F.col("slice_id"), "left")
+            local.join(carried, struct_of([*self._keys, "_slice"]) == F.col("_slice_id"), "left")
             .withColumns(answers)
-            .drop("slice", "slice_id", "across")
+            .drop("_slice", "_slice_id", "_across")
         )
 
     def _within(
@@ -135,13 +135,14 @@ class Timeline:
     def _across(self, hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per slice of a hot key, with what the key's other slices contribute."""
         position = struct_of(self._order)
-        summaries = hot_rows.groupBy(*self._keys, "slice").agg(
+        summaries = hot_rows.groupBy(*self._keys, "_slice").agg(
             *(measure.summary(position).alias(name) for name, measure in measures.items())
         )
-        window = Window.partitionBy(*self._keys).orderBy("slice")
+        window = Window.partitionBy(*self._keys).orderBy("_slice")
         across = (each.across(F.col(name), window).alias(name) for name, each in measures.items())
         carried = summaries.select(
-            struct_of([*self._keys, "slice"]).alias("slice_id"), F.struct(*across).alias("across")
+            struct_of([*self._keys, "_slice"]).alias("_slice_id"),
+            F.struct(*across).alias("_across"),
         )
         _, slices_per_key = _slice_number(self._profile.cuts)
         at_most = len(self._profile.hot_hashes) * slices_per_key

@@ -65,7 +65,11 @@ def changelog_decode(
 def changelog_quarantine(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Check every line's envelope, key and types, and store the rejected ones with the reason."""
+    """Check every line's envelope, key and types, and store the rejected ones with the reason.
+
+    A line keeps its text, so that it can be repaired and replayed. For a value that does not fit,
+    ``bad_column`` names the first such column.
+    """
     rejects = Quarantine(spark, quarantine)
     rejects.set_aside(check_lines(Dataset(spark, data_dir).lines(), TABLES))
     return rejects.read()
@@ -77,7 +81,11 @@ def table_filter(
     db_pattern: str = "pay_(core|shard_[0-9]+)",
     table_pattern: str = "transaction|refund_[a-z]+",
 ) -> DataFrame:
-    """Pick the lines of some databases and tables out of the shared log, by whole-name patterns."""
+    """Pick the lines of some databases and tables out of the shared log, by whole-name patterns.
+
+    Names are taken from the envelope and matched with their case. Payloads pass unchanged, and
+    images are not checked.
+    """
     decoded = envelope.well_formed(Dataset(spark, data_dir).lines())
     chosen = envelope.select_tables(decoded, db_pattern, table_pattern)
     return chosen.select("line_id", "db", "table_name", "seq", "payload")
@@ -91,7 +99,11 @@ def tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_kind_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the valid lines of the registered databases into signed rows, one per image."""
+    """Turn the valid lines of the registered databases into signed rows, one per image.
+
+    An update gives ``-U`` and ``+U``, and ``key_changed`` marks both if it moves the row to another
+    key, which a consumer has to treat as a delete and an insert.
+    """
     data = Dataset(spark, data_dir)
     valid = valid_lines(data.lines(), TABLES)
     keys_only = registry.tag_source(valid, data.sources()).withColumns(
@@ -168,14 +180,22 @@ def server_time_zone(spark: SparkSession, data_dir: str, zone: str = SERVER_ZONE
 def project_columns(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = REPORTING_COLUMNS
 ) -> DataFrame:
-    """Narrow the payment changes to a sink's columns, without the updates that it cannot see."""
+    """Narrow the payment changes to a sink's columns, without the updates that it cannot see.
+
+    The default columns leave out payer data and secrets. Repeated rows appear once, and half of an
+    update is always kept.
+    """
     return changelog.project(Dataset(spark, data_dir).changes(TRANSACTION), columns)
 
 
 def bind_by_position(
     spark: SparkSession, data_dir: str, names: Sequence[str] = DISPUTE_COLUMNS
 ) -> DataFrame:
-    """Map the chargeback columns onto a sink's column list by position."""
+    """Map the chargeback columns onto a sink's column list by position.
+
+    Types and values are unchanged. Trailing columns without a name are dropped, and a list with too
+    many names is refused.
+    """
     return changelog.bind(Dataset(spark, data_dir).changes(CHARGEBACK), CHARGEBACK, names)
 
 

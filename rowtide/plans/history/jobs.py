@@ -24,18 +24,30 @@ SECRET_COLUMNS = ("codeOTP", "paymentToken", "cnic")
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the refund changes to one net insert, update or delete per key."""
+    """Collapse the refund changes to one net insert, update or delete per key.
+
+    A downstream load then applies each key once. Keys that end as they began, or that come and go
+    within the log, give no row.
+    """
     return changelog.net(Dataset(spark, data_dir).changes(REFUND_REQUESTS), REFUND_REQUESTS)
 
 
 def transaction_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store every version of every payment with the interval in which it was valid."""
+    """Store every version of every payment with the interval in which it was valid.
+
+    Each new image is a version until the key's next change. A deleted payment has no current
+    version.
+    """
     changes = Dataset(spark, data_dir).changes(TRANSACTION)
     return publish(changelog.versions(changes, TRANSACTION), target)
 
 
 def transaction_as_of(spark: SparkSession, data_dir: str, moment: datetime = MID_MAY) -> DataFrame:
-    """Rebuild the payments as they stood at a past moment."""
+    """Rebuild the payments as they stood at a past moment.
+
+    The changes committed up to and including ``moment`` are applied to the warehouse table, deletes
+    too. ``as_of_seq`` is the change that a row came from, if any.
+    """
     data = Dataset(spark, data_dir)
     so_far = data.changes(TRANSACTION).where(F.col("committed_at") <= wall_clock(moment))
     merged = merge_changes(data.warehouse(TRANSACTION), so_far, TRANSACTION)
@@ -46,13 +58,20 @@ def transaction_as_of(spark: SparkSession, data_dir: str, moment: datetime = MID
 def changelog_compact(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = MID_MAY
 ) -> DataFrame:
-    """Store the payment log with only each key's last row before a cutoff, and whole after it."""
+    """Store the payment log with only each key's last row before a cutoff, and whole after it.
+
+    This bounds the log's size while replaying it still gives the same table.
+    """
     changes = Dataset(spark, data_dir).changes(TRANSACTION)
     return publish(changelog.compact(changes, TRANSACTION, cutoff), target)
 
 
 def undo_changes(spark: SparkSession, data_dir: str, moment: datetime = MID_MAY) -> DataFrame:
-    """Produce the compensating feed that rolls the refunds back to a past moment."""
+    """Produce the compensating feed that rolls the refunds back to a past moment.
+
+    Every row committed after ``moment`` comes back with the opposite kind. Apply them per database
+    in the order of ``undo_no``.
+    """
     changes = Dataset(spark, data_dir).changes(REFUND_REQUESTS)
     since = changes.where(F.col("committed_at") > wall_clock(moment))
     return changelog.invert(since, REFUND_REQUESTS)
@@ -99,7 +118,11 @@ def refund_payment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which payment column each update changed from what to what, with secrets masked."""
+    """List which payment column each update changed from what to what, with secrets masked.
+
+    One row per changed column, with both values as text. Secrets are compared as they are and shown
+    as stars. Updates that lost an image give nothing.
+    """
 
     def shown(image: str, name: str) -> str:
         value = f"{image}.{quote(name)}"
@@ -124,7 +147,11 @@ def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how payments move between statuses and how long they stay in each."""
+    """Measure how payments move between statuses and how long they stay in each.
+
+    One row per database and pair of statuses. A stay runs from the commit that set a status to the
+    commit that set a different one; null is a status like any other.
+    """
     changes = Dataset(spark, data_dir).changes(TRANSACTION).where(f"sub = {NEW}")
     images = changes.select(*TRANSACTION.row_id, "seq", "status", "committed_at")
     timeline = Timeline(images, TRANSACTION.row_id, ["seq"])
@@ -176,7 +203,11 @@ def chargeback_daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each change of a payment's primary key through any later ones to the final key."""
+    """Follow each change of a payment's primary key through any later ones to the final key.
+
+    The warehouse keeps a stale copy under every replaced key, and children may still point to it.
+    One row per move says where the payment ended up and after how many ``hops``.
+    """
     changes = Dataset(spark, data_dir).changes(TRANSACTION)
     moves = materialize(
         changelog.updates(changes, ["transactionID"])

@@ -13,7 +13,7 @@ WITH stays AS (
 )
 SELECT dbId, from_status, to_status, count(*) AS transitions,
     count(DISTINCT transactionID) AS payments,
-    avg(micros) / 1e6 AS mean_seconds, max(micros) / 1e6 AS max_seconds
+    sum(micros) / 1e6 / count(*) AS mean_seconds, max(micros) / 1e6 AS max_seconds
 FROM moves
 WHERE micros IS NOT NULL
 GROUP BY ALL

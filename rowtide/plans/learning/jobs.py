@@ -48,7 +48,11 @@ def payment_failure_model(
 def change_volume_forecast(
     spark: SparkSession, data_dir: str, report: str | None = None
 ) -> DataFrame:
-    """Forecast the feed's last week of hourly volume from the weeks before it."""
+    """Forecast the feed's last week of hourly volume from the weeks before it.
+
+    One row per held-out hour, with the ``actual`` number of lines beside the ``forecast``, for
+    planning capacity.
+    """
     lines = Dataset(spark, data_dir).line_feed().read(spark)
     hour = period_number("committed_at", HOUR).alias("hour")
     busy_hours = materialize(lines.groupBy(hour).agg(F.count("*").alias("volume")))

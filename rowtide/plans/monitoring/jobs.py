@@ -28,7 +28,11 @@ SKETCHES_PER_MERGE = 1000
 
 
 def micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
-    """Cut each database's payment changes into write batches of a fixed size, and describe them."""
+    """Cut each database's payment changes into write batches of a fixed size, and describe them.
+
+    Distinct rows are counted off in log order, and the last batch may be short. ``key_count`` is
+    how many rows the upsert of a batch would write.
+    """
     changes = Dataset(spark, data_dir).changes(TRANSACTION).select(*CHANGE_ID, TRANSACTION.key)
     return (
         number_batches(changes, batch_size)
@@ -43,7 +47,11 @@ def micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 100) -> Da
 
 
 def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the changes, rows and keys that each delivery syncs from the main database."""
+    """Report the changes, rows and keys that each delivery syncs from the main database.
+
+    One row per table and delivery, over the valid lines above the start position. An update syncs
+    two rows, and a redelivered line counts again.
+    """
     data = Dataset(spark, data_dir)
     sources = data.main_source()
     valid = valid_lines(data.lines(), TABLES)
@@ -61,7 +69,11 @@ def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count redelivered and out-of-order lines per database and day of arrival."""
+    """Count redelivered and out-of-order lines per database and day of arrival.
+
+    A line is late if its database has already delivered a higher position. Any late line means that
+    applying changes in arrival order would be wrong.
+    """
     lines = materialize(
         well_formed(Dataset(spark, data_dir).lines()).select(
             "db", "seq", "line_id", F.to_date("received_at").alias("received_day")
@@ -124,7 +136,11 @@ def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover fields that the sources send and that the declarations would silently drop."""
+    """Discover fields that the sources send and that the declarations would silently drop.
+
+    One row per database, table and field, with the positions between which it was seen.
+    ``declared_twin`` names the column that it matches but for case.
+    """
     declared = F.expr(
         per_table(TABLES, lambda spec: f"array({', '.join(map(literal, spec.columns))})")
     )
@@ -166,7 +182,11 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the delivery delay from a mergeable sketch."""
+    """Estimate daily percentiles of the delivery delay from a mergeable sketch.
+
+    No line is decoded, so this is the cheap counterpart of :func:`replication_lag` for a dashboard.
+    The count and the maximum are exact.
+    """
     lag = micros_between("committed_at", "received_at")
     percents = (50, 90, 99)
     estimates = F.percentile_approx(lag, [p / 100 for p in percents], LAG_SKETCH_ACCURACY)

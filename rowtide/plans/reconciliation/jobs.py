@@ -21,7 +21,11 @@ from rowtide.workspace import materialize
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the inserts, updates and deletes that bring the stale payments to a full export."""
+    """Derive the inserts, updates and deletes that bring the stale payments to a full export.
+
+    This repairs a replica whose log is lost. One row per differing key of the exported databases,
+    with the values to write and, for an update, the ``changed_columns``.
+    """
     data = Dataset(spark, data_dir)
     exported = dump_position(data.sources()).isNotNull()
     pairs = side_by_side(
@@ -41,7 +45,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the replica with an export of the source at the same log position, row by row."""
+    """Compare the replica with an export of the source at the same log position, row by row.
+
+    One row per disagreement: ``missing`` from the replica, ``differs`` in the listed columns, a
+    ``kept_delete`` that the default mode leaves on purpose, or an unexplained ``extra`` row.
+    """
     replica, export = _replica_at_export(Dataset(spark, data_dir), TRANSACTION.columns)
     finding = f"""
         CASE WHEN old IS NULL THEN 'missing'
@@ -63,7 +71,11 @@ def replica_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare daily counts and sums of the mirrored replica and the source, to find bad days."""
+    """Compare daily counts and sums of the mirrored replica and the source, to find bad days.
+
+    Both sides are taken at the export's log position and grouped by database, day and currency. It
+    reads four columns where :func:`replica_reconcile` reads all.
+    """
     columns = [TRANSACTION.key, "createdDate", "currency", "amount"]
     replica, export = _replica_at_export(Dataset(spark, data_dir), columns)
     replica = replica.where(is_present()).select(*export.columns)
@@ -84,7 +96,11 @@ def control_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_deleted_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far keeping deleted rows overstates each merchant's payments."""
+    """Measure how far keeping deleted rows overstates each merchant's payments.
+
+    A ghost is a row that the source has deleted or moved to another key. One row per merchant and
+    currency that has any, with their share of its count and amount.
+    """
     data = Dataset(spark, data_dir)
     columns = [*TRANSACTION.row_id, "merchantID", "currency", "amount"]
     merged = merge_changes(
@@ -106,7 +122,11 @@ def kept_deleted_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lost changes by checking that each image of a payment continues the one before it."""
+    """Find lost changes by checking that each image of a payment continues the one before it.
+
+    A whole chain starts at the warehouse row and alternates between a new image and an identical
+    old one. One row per image that breaks it, with the ``problem``.
+    """
     data = Dataset(spark, data_dir)
     opening = data.warehouse(TRANSACTION).withColumn("sub", F.lit(NEW))
     images = opening.unionByName(data.changes(TRANSACTION), allowMissingColumns=True).select(
@@ -127,7 +147,11 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_offset_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows whose changes the start position skips, and whether a later one heals them."""
+    """List the rows whose changes the start position skips, and whether a later one heals them.
+
+    Images are whole rows, so any later change makes up for the skipped ones. Rows that are not
+    ``healed`` need a backfill.
+    """
     data = Dataset(spark, data_dir)
     sources = data.sources()
     images = expand(tag_source(valid_lines(data.lines(), TABLES), sources))
@@ -145,7 +169,11 @@ def latest_offset_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find calls, chargebacks and refunds that arrived before the insert of their payment."""
+    """Find calls, chargebacks and refunds that arrived before the insert of their payment.
+
+    Tables replicate independently, so such a row dangles in the warehouse for ``wait_us``
+    microseconds. Children whose payment never arrives are not listed.
+    """
     pointers = {link.child.name: link.column for link in LINKS if link.parent is TRANSACTION}
     payment = per_table(TABLES, lambda spec: field("after", pointers.get(spec.name, spec.key)))
     inserts = materialize(
@@ -186,7 +214,11 @@ def child_before_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find warehouse rows that point to a payment or chargeback which their database lacks."""
+    """Find warehouse rows that point to a payment or chargeback which their database lacks.
+
+    One row per dangling link. ``in_other_db`` tells that the key exists in another database, where
+    a join that forgets ``dbId`` would wrongly find it.
+    """
     data = Dataset(spark, data_dir)
     pointers = (
         data.warehouse(link.child).selectExpr(

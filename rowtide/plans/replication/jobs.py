@@ -38,7 +38,12 @@ from rowtide.workspace import scratch
 def replicate_transaction(
     spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
 ) -> DataFrame:
-    """Keep the warehouse's payments current from the main database's captured log."""
+    """Keep the warehouse's payments current from the main database's captured log.
+
+    The target starts as the warehouse table. Every image above the database's start position is
+    typed, tagged and upserted, so deleted rows stay with their last values; invalid lines are set
+    aside.
+    """
     return _replicate_main(Dataset(spark, data_dir), TRANSACTION, target, progress)
 
 
@@ -66,7 +71,11 @@ def replicate_refund_requests(
 def stream_mirror(
     spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
 ) -> DataFrame:
-    """Mirror the payments of all registered databases from captured lines, deletes included."""
+    """Mirror the payments of all registered databases from captured lines, deletes included.
+
+    A deleted key is remembered with its log position, so an older change cannot revive it however
+    late it comes.
+    """
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
     table = data.replica(TRANSACTION, target, Deletes.MIRROR)
@@ -83,7 +92,11 @@ def stream_upsert(
     spec: TableSpec = TRANSACTION,
     batch_size: int | None = None,
 ) -> DataFrame:
-    """Upsert a stream of typed change rows into a warehouse table, batch by batch."""
+    """Upsert a stream of typed change rows into a warehouse table, batch by batch.
+
+    ``spec`` gives the table, its columns and its key. Rows of every kind are upserted, and the
+    highest log position wins across batches.
+    """
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
     table = data.replica(spec, target)
@@ -109,7 +122,11 @@ def stream_schema_follow(
 
 
 def changelog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the captured log as text files, read them as a stream, and tally what they hold."""
+    """Export the captured log as text files, read them as a stream, and tally what they hold.
+
+    Returns the number of well-formed lines and their range of log positions per database, table and
+    operation, which shows what a feed carries before anything is declared for it.
+    """
     cores = spark.sparkContext.defaultParallelism
     folder = TextFeed(scratch(spark, "captured"), files_per_batch=cores)
     folder.append(Dataset(spark, data_dir).line_feed().read(spark), files=2 * cores)
@@ -154,7 +171,11 @@ def resume_exactly_once(
 
 
 def drain_on_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: deliver the API log changes in two instalments, and run to the end after each."""
+    """Drill: deliver the API log changes in two instalments, and run to the end after each.
+
+    Each run stops by itself with nothing pending, and the second builds on the first one's saved
+    progress. The target starts empty.
+    """
     changes = Dataset(spark, data_dir).changes(API_LOGS)
     inbox = ParquetFeed(scratch(spark, "inbox"), API_LOGS.change_schema)
     target, progress = scratch(spark, API_LOGS.name), scratch(spark, "progress")

@@ -5,7 +5,8 @@ WITH calls AS (
     FROM wh_api_logs
 )
 SELECT c.createdDate::DATE AS day, operatorID, ResponseCode, count(*) AS call_count,
-    count(latency) AS timed_count, avg(latency) AS mean_latency_ms, max(latency) AS max_latency_ms
+    count(latency) AS timed_count, sum(latency) / count(latency) AS mean_latency_ms,
+    max(latency) AS max_latency_ms
 FROM calls c LEFT JOIN wh_transaction p
     ON p.dbId = c.dbId AND p.transactionID = c.transaction_transactionID
 GROUP BY ALL

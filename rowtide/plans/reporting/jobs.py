@@ -37,7 +37,11 @@ PAYER_SKETCH_BITS = 13
 
 
 def payment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the four tables into one row per payment, with its calls, refunds and chargebacks."""
+    """Join the four tables into one row per payment, with its calls, refunds and chargebacks.
+
+    ``refunded_amount`` covers the refunds that were paid out, and ``disputed_amount`` all
+    chargebacks.
+    """
     data = Dataset(spark, data_dir)
     calls = _per_payment(data.warehouse(API_LOGS), "transaction_transactionID").agg(
         F.count("*").alias("call_count"),
@@ -62,7 +66,11 @@ def payment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each merchant is owed per currency and day, with a running balance."""
+    """Report what each merchant is owed per currency and day, with a running balance.
+
+    ``net`` is the day's paid payments less their fees and less the refunds paid out. Currency codes
+    are normalised, and a missing one becomes UNKNOWN.
+    """
     data = Dataset(spark, data_dir)
 
     def entries(spec: TableSpec, *figures: str) -> DataFrame:
@@ -88,7 +96,11 @@ def merchant_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_refunded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments with more refunded than collected, and the refund that crossed the line."""
+    """Find payments with more refunded than collected, and the refund that crossed the line.
+
+    Only refunds that were paid out count, in the order of their ids. A payment that is not paid has
+    collected nothing.
+    """
     data = Dataset(spark, data_dir)
     refunds = (
         data.warehouse(REFUND_REQUESTS)
@@ -123,7 +135,11 @@ def over_refunded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_payments(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """Find payments that closely follow one of the same payer, merchant, amount and currency."""
+    """Find payments that closely follow one of the same payer, merchant, amount and currency.
+
+    Each suspected double charge is listed with the paid payment directly before it. Payments
+    without a real phone number are left out.
+    """
     alike = [DB_ID, "merchantID", "mobileNo", "amount", "currency"]
     payments = (
         Dataset(spark, data_dir)
@@ -148,7 +164,11 @@ def duplicate_payments(
 
 
 def fee_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find settled payments and refunds whose payable amount is not the amount less the fee."""
+    """Find settled payments and refunds whose payable amount is not the amount less the fee.
+
+    The finding is ``mismatch`` with the exact difference, or ``incomplete`` if one of the three
+    figures is missing.
+    """
     data = Dataset(spark, data_dir)
 
     def settled(spec: TableSpec, merchant: str, payable: str) -> DataFrame:
@@ -177,7 +197,11 @@ def fee_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_response_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments whose status contradicts the operator's last answer in the call log."""
+    """Find payments whose status contradicts the operator's last answer in the call log.
+
+    Listed are paid payments with no answer or a refusal, and confirmed payments that are not marked
+    paid.
+    """
     data = Dataset(spark, data_dir)
     answered = data.warehouse(API_LOGS).where("ResponseCode IS NOT NULL")
     answers = _per_payment(answered, "transaction_transactionID").agg(
@@ -199,7 +223,11 @@ def payment_response_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_payment_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each refund's list of payment ids, flagging the entries that lead nowhere."""
+    """Resolve each refund's list of payment ids, flagging the entries that lead nowhere.
+
+    One row per distinct entry of ``payment_ids``: ``found`` in the refund's database, ``missing``
+    there, or ``unreadable`` as a number.
+    """
     data = Dataset(spark, data_dir)
     digits = F.regexp_extract("entry", r"\A[0-9]{1,18}\z", 0)
     entries = (
@@ -254,7 +282,11 @@ def chargeback_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operator_success_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report payment success rates per operator and day, per operator, and overall."""
+    """Report payment success rates per operator and day, per operator, and overall.
+
+    The rate is the paid share of the payments that have finished. ``level`` tells a subtotal from a
+    group whose operator or day is null.
+    """
     cells = (
         Dataset(spark, data_dir)
         .warehouse(TRANSACTION)
@@ -284,7 +316,11 @@ def operator_success_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each operator's response codes and latency per day, from the raw response bodies."""
+    """Report each operator's response codes and latency per day, from the raw response bodies.
+
+    A latency is an integer ``latencyMs`` in a body that is one JSON object. Calls with other bodies
+    are counted without one.
+    """
     data = Dataset(spark, data_dir)
     calls = (
         data.warehouse(API_LOGS)
@@ -311,7 +347,10 @@ def api_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_payers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Estimate each merchant's distinct payers over the trailing days, from daily sketches."""
+    """Estimate each merchant's distinct payers over the trailing days, from daily sketches.
+
+    One row per merchant and day with paid payments; a payer is a real phone number.
+    """
     daily = (
         Dataset(spark, data_dir)
         .warehouse(TRANSACTION)

@@ -23,14 +23,20 @@ from rowtide.workspace import scratch
 def stream_dedup_changes(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Archive each API log change exactly once, however late it or a copy of it arrives."""
+    """Archive each API log change exactly once, however late it or a copy of it arrives.
+
+    Feeds deliver at least once; the archive is what an audit or a replay can count on.
+    """
     folder = folder or scratch(spark, "archive")
     feed = Dataset(spark, data_dir).change_feed(API_LOGS)
     return ChangeArchive(spark, folder, API_LOGS).catch_up(feed.replay(spark, folder))
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Count inserts, updates and deletes per database, table and hour of commit."""
+    """Count inserts, updates and deletes per database, table and hour of commit.
+
+    A late line is added to the hour in which it was committed, and a redelivered one counts again.
+    """
     folder = folder or scratch(spark, "rates")
     feed = Dataset(spark, data_dir).line_feed().select("committed_at", "payload")
     return hourly_rates(feed.replay(spark, folder), folder)
@@ -80,7 +86,11 @@ def stream_api_call_bursts(
     folder: str | None = None,
     gap: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
-    """Group each payment's API calls into bursts, which shows retry storms."""
+    """Group each payment's API calls into bursts, which shows retry storms.
+
+    A burst lasts while calls come at most ``gap`` apart. A late call joins its burst and may merge
+    two.
+    """
     folder = folder or scratch(spark, "bursts")
     view = CallBursts(spark, folder, gap)
     feed = Dataset(spark, data_dir).change_feed(API_LOGS).select(*view.columns)
@@ -93,7 +103,11 @@ def stream_stuck_payments(
     folder: str | None = None,
     patience: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Raise an alert for each new payment that is neither paid nor failed in time."""
+    """Raise an alert for each new payment that is neither paid nor failed in time.
+
+    Time is the feed's own, so a replay raises the same alerts. ``finished_at`` is set if the
+    payment did finish, too late.
+    """
     folder = folder or scratch(spark, "alerts")
     view = StuckPayments(spark, folder, patience)
     feed = Dataset(spark, data_dir).change_feed(TRANSACTION).select(*view.columns)
@@ -106,7 +120,10 @@ def stream_feed_stalls(
     folder: str | None = None,
     patience: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Detect the periods in which a registered database delivered nothing."""
+    """Detect the periods in which a registered database delivered nothing.
+
+    A silence longer than ``patience`` between two arrivals points to a dead connector or link.
+    """
     data = Dataset(spark, data_dir)
     folder = folder or scratch(spark, "stalls")
     view = FeedStalls(spark, folder, data.sources(), patience)

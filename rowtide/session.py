@@ -19,3 +19,8 @@ def start_session(name: str = "rowtide", settings: Mapping[str, str] | None = No
     """The active session or a new one, with ``settings`` on top of ``SETTINGS``."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run inside this process, and so see its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -113,7 +113,8 @@ class TextFeed:
 
     def append(self, lines: DataFrame, files: int) -> None:
         """Deliver payloads unchanged as new files, except those that cannot be a line of text."""
-        single_lines = lines.where(~F.col("payload").rlike("[\r\n]"))
+        payload = F.col("payload")
+        single_lines = lines.where(~payload.contains("\n") & ~payload.contains("\r"))
         dealt = single_lines.repartition(files, "line_id").select("payload")
         dealt.write.mode("append").text(self.path)
 

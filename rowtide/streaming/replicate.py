@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +93,8 @@ def pin_start(
     if unseen and latest_in is not None:
         unseen = at_end_of_log(unseen, spread(latest_in.read(spark), by="line_id"))
     for source in unseen:
-        saved[source.db_id].create_json(asdict(source))
-    return [Source(**file.read_json()) for file in saved.values()]
+        saved[source.db_id].create_json({"start_seq": source.start_seq})
+    return [replace(source, **saved[source.db_id].read_json()) for source in sources]
 
 
 @dataclass(frozen=True)

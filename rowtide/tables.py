@@ -1,5 +1,6 @@
 """Table declarations, and the shapes that a declared table takes in feeds and in targets."""
 
+import re
 from dataclasses import dataclass, replace
 
 from rowtide.functions.sql import Schema
@@ -31,6 +32,12 @@ CHANGE_HEADER: Schema = {
     "committed_at": "timestamp_ntz",
 }
 
+COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]{0,62}")
+"""The names that every kind of target accepts."""
+
+RESERVED_NAMES = (*CHANGE_HEADER, "line_id", "rows_applied")
+"""Bookkeeping columns that travel beside the declared ones."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -43,6 +50,8 @@ class TableSpec:
     def __post_init__(self) -> None:
         if self.key not in self.types:
             raise ValueError(f"{self.name}: the key {self.key} is not a declared column")
+        if odd_names := [name for name in self.types if not COLUMN_NAME.fullmatch(name)]:
+            raise ValueError(f"{self.name}: unsupported column names {odd_names}")
         if unsupported := {kind for kind in self.types.values() if not is_supported(kind)}:
             raise ValueError(f"{self.name}: unsupported types {sorted(unsupported)}")
         names = [name.lower() for name in (*self.types, *RESERVED_NAMES)]
@@ -71,9 +80,6 @@ class TableSpec:
         return replace(self, types={**self.types, **types})
 
 
-RESERVED_NAMES = (*CHANGE_HEADER, "line_id", "rows_applied")
-"""Bookkeeping columns that travel beside the declared ones."""
-
 # The payment service's four tables. Spelling and case are the source's and differ between tables.
 
 TRANSACTION = TableSpec(

@@ -174,7 +174,7 @@ def test_the_text_search_drops_only_lines_of_other_tables(spark):
 
 @pytest.mark.parametrize(
     "types",
-    [{"a": "int"}, {"id": "double"}, {"id": "int", "ID": "int"}, {"id": "int", "dbid": "int"}],
+    [{"a": "int"}, {"id": "double"}, *({"id": "int", it: "int"} for it in ("ID", "dbid", "a.b"))],
 )
 def test_unusable_declarations_are_refused(types):
     with pytest.raises(ValueError):

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from rowtide.operators.conform import changes_to_apply, check_table
 from rowtide.operators.merge import Deletes
-from rowtide.plans.replication.jobs import stream_upsert
+from rowtide.plans.replication.jobs import stream_schema_follow, stream_upsert
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Store
 from rowtide.sinks.target import ParquetTarget
@@ -23,7 +23,7 @@ from rowtide.streaming.drills import Crash, with_crashes
 from rowtide.streaming.replicate import replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
 from rowtide.tables import CHARGEBACK
-from tests.support import NOTES, bag, change, deliver, payload, write_dataset
+from tests.support import NOTES, bag, change, deliver, line_rows, payload, write_dataset
 
 SHOP = [Source(2, "shop")]
 
@@ -152,6 +152,18 @@ def test_a_following_target_grows_with_the_feed(spark, tmp_path, inbox, launch):
     assert bag(set_aside.select("reason", "bad_column")) == bag([("bad_value", "size")])
 
 
+def test_the_followed_columns_are_reported(spark, tmp_path):
+    images = [{"chargebackId": 1, "refundMode": 2**31}, {"chargebackId": 2, "reasonCode": "fraud"}]
+    feed = line_rows(payload(n + 1, None, image, "chargeback") for n, image in enumerate(images))
+    registry = [{"dbId": 2, "db": "shop", "start_seq": 0}]
+    data_dir = write_dataset(tmp_path, change_lines=feed, source_dbs=registry)
+
+    changed = stream_schema_follow(spark, data_dir).where("NOT declared_type <=> stored_type")
+    assert bag(changed.drop("table_name")) == bag(
+        [("refundMode", "int", "bigint", 2, 1), ("reasonCode", None, "string", 2, 1)]
+    )
+
+
 def test_broker_records_become_lines(spark):
     rows = [(note(1, 1, "é").encode(), 3, 40), (None, 3, 41)]
     records = spark.createDataFrame(rows, "value binary, partition int, offset bigint")
