@@ -36,3 +36,8 @@ def struct_type(schema: Schema) -> str:
 def struct_of(names: Iterable[str]) -> Column:
     """The named columns packed into one struct."""
     return F.expr(f"struct({', '.join(map(quote, names))})")
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """``texts`` as an array literal."""
+    return f"array({', '.join(map(literal, texts))})"

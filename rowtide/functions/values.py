@@ -1,6 +1,6 @@
 """How the text of a captured value maps to a declared type.
 
-Each function takes and returns Spark SQL text. Spark's own casts are too lenient to judge a
+Each function takes and returns Spark SQL text. Spark's own casts are too lenient to check a
 value: they trim blanks, round extra decimal places and drop zone offsets.
 """
 

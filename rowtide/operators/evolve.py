@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import Schema
+from rowtide.functions.sql import Schema, literal, text_array
 from rowtide.functions.values import decimal_digits, exact
 from rowtide.sources.envelope import expand
 from rowtide.tables import COLUMN_NAME, RESERVED_NAMES, TableSpec
@@ -12,6 +12,7 @@ MAX_FOLLOWED_FIELDS = 4096
 """A table with more distinct field names than this has data in its names, not a new schema."""
 
 _WIDER = {("int", "bigint"), ("int", "string"), ("bigint", "string")}
+_INT_DIGITS = (9, 0)
 _LONG_PRECISION = 18
 _MAX_PRECISION = 38
 
@@ -68,20 +69,19 @@ def follow_fields(lines: DataFrame, declared: TableSpec, current: TableSpec) ->
 
 
 def _describe_fields(lines: DataFrame, declared: TableSpec) -> list[Row]:
-    """What the values look like, for each field that is new or could widen."""
-    numbers = [
-        name
-        for name, kind in declared.types.items()
-        if name != declared.key and (kind == "int" or decimal_digits(kind))
-    ]
-    name = F.col("name")
+    """What the values look like that are in a new field, or long enough to outgrow a number."""
+    notable = [f"NOT array_contains({text_array(declared.columns)}, name)"]
+    for name, kind in declared.types.items():
+        digits = _INT_DIGITS if kind == "int" else decimal_digits(kind)
+        if digits and name != declared.key:
+            notable.append(f"name = {literal(name)} AND length(text) > {digits[0]}")
     integer = exact("text", "bigint")
     whole_digits = r"length(regexp_extract(text, r'\A-?([0-9]+)(?:\.[0-9]+)?\z', 1))"
     fields = (
         expand(lines)
         .select(F.explode("image").alias("name", "text"))
-        .where(F.col("text").isNotNull() & (name.isin(numbers) | ~name.isin(declared.columns)))
-        .groupBy(name)
+        .where(f"text IS NOT NULL AND ({' OR '.join(notable)})")
+        .groupBy("name")
         .agg(
             F.expr(f"every(text <=> string({integer})) AS plain_integers"),
             F.expr(f"any({integer} NOT BETWEEN {-(2**31)} AND {2**31 - 1}) AS long_integers"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import micros_between
 from rowtide.functions.payments import ascii_upper
-from rowtide.functions.sql import literal
+from rowtide.functions.sql import text_array
 from rowtide.operators.changelog import number_batches
 from rowtide.operators.conform import image_key, per_table, valid_lines
 from rowtide.operators.timeline import Timeline, key_sum, max_before, running_sum
@@ -141,9 +141,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per database, table and field, with the positions between which it was seen.
     ``declared_twin`` names the column that it matches but for case.
     """
-    declared = F.expr(
-        per_table(TABLES, lambda spec: f"array({', '.join(map(literal, spec.columns))})")
-    )
+    declared = F.expr(per_table(TABLES, lambda spec: text_array(spec.columns)))
     sent = F.flatten(F.array_compact(F.array(F.map_keys("before"), F.map_keys("after"))))
     twins = F.filter(declared, lambda name: ascii_upper(name) == ascii_upper("field_name"))
     return (

@@ -254,16 +254,15 @@ def _seeded_targets(data: Dataset, root: str | None) -> list[ParquetTarget]:
 
 
 def _column_report(table: Target) -> DataFrame:
-    declared = table.declared.types
-    columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(declared.get(name)).cast("string").alias("declared_type"),
-            F.lit(kind).alias("stored_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("filled_rows"),
-        )
+    declared = {name: literal(kind) for name, kind in table.declared.types.items()}
+    columns = ", ".join(
+        f"""struct(
+            {literal(table.spec.name)} AS table_name,
+            {literal(name)} AS column_name,
+            {declared.get(name, "NULL")} AS declared_type,
+            {literal(kind)} AS stored_type,
+            count(*) AS row_count,
+            count({quote(name)}) AS filled_rows)"""
         for name, kind in table.spec.types.items()
     )
-    counted = table.read().agg(F.array(*columns).alias("columns"))
-    return counted.select(F.lit(table.spec.name).alias("table_name"), F.inline("columns"))
+    return table.read().selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
