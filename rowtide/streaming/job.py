@@ -56,15 +56,11 @@ class StreamJob:
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[StreamingQuery]:
         checkpoint = Location(self.stream.sparkSession, self.progress) / "checkpoint"
-        between_writes = Event()
-        between_writes.set()
+        just_written = Event()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            between_writes.clear()
-            try:
-                self._write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
-            finally:
-                between_writes.set()
+            self._write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
+            just_written.set()
 
         with _settings_applied(self.stream.sparkSession, self.settings):
             query = (
@@ -76,8 +72,10 @@ class StreamJob:
             )
         try:
             yield query
-            # Interrupting a write would be safe, but its work would have to be done again.
-            between_writes.wait()
+            # Interrupting a write would be safe but wasteful, so stop when idle or right after one.
+            just_written.clear()
+            while query.status["isTriggerActive"] and not just_written.wait(_POLL_SECONDS):
+                continue
         finally:
             query.stop()
 
