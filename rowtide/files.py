@@ -33,10 +33,13 @@ class Location:
         """Bytes in the file, or in everything under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder inside this one, under a name that has never been used."""
         folder = OwnFolder(self._spark, f"{self.path}/{prefix}{uuid4().hex}")
-        self._fs.mkdirs(folder._path)
+        folder.make_folder()
         return folder
 
     def read_json(self) -> Any:
@@ -48,11 +51,14 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
+        self.create(json.dumps(value).encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear with its whole content, or raise if it is already there."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.files import Location
 from rowtide.session import is_local
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -56,6 +58,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, not at some later collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
