@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import warc
+from rowtide.llm.decontamination import find_leaks
 from rowtide.llm.language import LanguageProfiles
+from rowtide.llm.language_model import train_and_score
+from rowtide.llm.mixing import mixing_decisions
+from rowtide.llm.quality import QualityModel
 from rowtide.llm.rows import in_fold, spread_small
+from rowtide.llm.secret_scan import PATTERNS, find_secrets
 from rowtide.llm.simhash import near_duplicate_groups
 from rowtide.llm.token_shards import ids_checksum, read_token_shards, write_token_shards
 from rowtide.workspace import scratch
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
+MIN_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,6 +64,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains, and where."""
+    return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what good and bad lines look like from four fifths of the labels, and score all texts."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    model = QualityModel.learn(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.assess("text").alias("it"))
+    return found.selectExpr(
+        "doc_id",
+        "held_out",
+        "it.score",
+        f"CAST(it.score >= {MIN_QUALITY}D AS int) AS predicted",
+        "it.good_share",
+        "size(it.lines) AS n_lines",
+        "size(filter(it.lines, good -> good < 0.5)) AS n_bad_lines",
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn language profiles from three quarters of the documents, and identify them all."""
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
@@ -66,5 +93,39 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "it.*")
 
 
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance the tokens of sources, languages and topics, and tell which documents are drawn."""
+    return mixing_decisions(_documents(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document holds credentials, with counts and a digest of the known forms."""
+    listed = "array_join(transform({}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')".format
+    counted = "CAST(size(filter(spans, it -> it.kind = '{0}')) AS long) AS n_{0}".format
+    known_forms = listed("filter(spans, it -> it.kind != 'random')")
+    return find_secrets(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        *map(counted, PATTERNS),
+        f"sha2({known_forms}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        counted("random"),
+    )
+
+
+def ngram_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Build a trigram model from four fifths of the documents, and score them all with it."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 1)
+    model, scores = train_and_score(docs, ~held_out, folder or scratch(spark, "ngrams"))
+    return scores.selectExpr(
+        "doc_id",
+        "NOT learned AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small(read_table(spark, data_dir, "documents"))

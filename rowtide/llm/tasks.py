@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from rowtide.files import Location
 from rowtide.workspace import scratch
@@ -29,7 +29,9 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
+def map_texts(
+    kernel: Callable[[pa.Array], pa.Array], returns: DataType | str, text: Column | str
+) -> Column:
     """Apply ``kernel``, which gives one value per text, to chunks of whole texts."""
     ship_package(SparkSession.active())
 
