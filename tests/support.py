@@ -2,8 +2,11 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from types import SimpleNamespace
 from uuid import uuid4
 
 import duckdb
@@ -119,6 +122,52 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark):
+    """Counts the rows that tasks read from files, shuffle and write, from an event log.
+
+    ``scanned`` has the rows that file scans returned, by the description of their location.
+    """
+    work = SimpleNamespace(read=0, shuffled=0, written=0, scanned=Counter())
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        _add_up(map(json.loads, (Path(folder) / "events").read_bytes().splitlines()), work)
+
+
+def _add_up(events, work):
+    locations = {}
+    for event in events:
+        nodes = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
+        for node in nodes:
+            nodes += node["children"]
+            for metric in node["metrics"]:
+                if metric["name"] == "number of output rows" and "Location" in node["metadata"]:
+                    locations[metric["accumulatorId"]] = node["metadata"]["Location"]
+        if metrics := event.get("Task Metrics"):
+            work.read += metrics["Input Metrics"]["Records Read"]
+            work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.written += metrics["Output Metrics"]["Records Written"]
+            for update in event["Task Info"]["Accumulables"]:
+                if update["ID"] in locations:
+                    work.scanned[locations[update["ID"]]] += int(update["Update"])
+
+
 def _plain(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
