@@ -26,6 +26,9 @@ _KINDS = len(_CATEGORIES) + len(string.punctuation)
 _FEATURES = _KINDS + 7
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\"”。"]
 
+_RELABELLING_STEPS = 3
+_PLAUSIBLY_GOOD = 0.3
+
 _LINES = "features array<float>, lengths array<long>"
 _ASSESSMENT = "score double, good_share double, lines array<double>"
 
@@ -53,26 +56,16 @@ class QualityModel:
 
         The sample is drawn by a hash of the id, and has at most ``max_documents`` whole documents
         and ``max_lines`` lines. Null labels are ignored, and of conflicting ones 0 counts. With no
-        labels at all, every text scores 0.5.
-
-        Only documents are labelled, so lines inherit their label. A bad document has good lines
-        too: those that a first model, which sees lines in isolation, finds good, except the worst.
+        labels at all, every text that is not empty scores 0.5.
         """
         lines, quality = _training_sample(docs, labels, max_documents, max_lines)
         known = lines.features if len(quality) else np.zeros((1, _FEATURES), np.float32)
         centre, scale = known.mean(axis=0), known.std(axis=0) + np.float32(0.05)
         features = _in_context((lines.features - centre) / scale, lines.per_text)
-
-        inherited, singly = np.repeat(quality, lines.per_text), np.ones(len(features), int)
-        own = np.ascontiguousarray(features[:, : _FEATURES + 1])
-        alone = ChainCrf.fit(own, inherited, singly).marginals(own, singly)
-        worst = np.minimum.reduceat(alone, offsets_of(lines.per_text)[:-1])
-        good = inherited | (alone > np.repeat(np.maximum(worst, 0.5), lines.per_text))
-        field = ChainCrf.fit(features, good, lines.per_text)
-
+        field = ChainCrf.fit(features, _line_labels(features, lines, quality), lines.per_text)
         shares = _good_shares(field.marginals(features, lines.per_text), lines)
-        calibration = ChainCrf.fit(_with_bias(shares), quality, singly[: len(quality)], penalty=0.01)
-        return cls(centre, scale, field, calibration)
+        curve = ChainCrf.fit(_with_bias(shares), quality, np.ones(len(quality), int), penalty=0.01)
+        return cls(centre, scale, field, curve)
 
     def assess(self, text: Column | str) -> Column:
         """A struct of ``score``, ``good_share`` and each of the ``lines``' chance of being good.
@@ -129,6 +122,21 @@ def _training_sample(
     return lines, table["good"].to_numpy()
 
 
+def _line_labels(features: np.ndarray, lines: _Lines, quality: np.ndarray) -> np.ndarray:
+    """Labels for the lines of documents that are labelled only as a whole.
+
+    All lines of a good document are good. A bad document has good lines too: those, other than its
+    worst, that look good in isolation to a model fitted to the labels of the step before.
+    """
+    own, singly = np.ascontiguousarray(features[:, : _FEATURES + 1]), np.ones(len(features), int)
+    good = inherited = np.repeat(quality, lines.per_text)
+    for _ in range(_RELABELLING_STEPS):
+        alone = ChainCrf.fit(own, good, singly).marginals(own, singly)
+        worst = np.minimum.reduceat(alone, offsets_of(lines.per_text)[:-1])
+        good = inherited | (alone > np.repeat(np.maximum(worst, _PLAUSIBLY_GOOD), lines.per_text))
+    return good
+
+
 def _describe(texts: pa.Array) -> _Lines:
     """Features of every line: its mix of characters, its shape, and how repetitive it is."""
     points, text_offsets = code_points(texts)
