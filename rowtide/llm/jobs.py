@@ -5,6 +5,7 @@ Jobs that write files put them in a scratch folder unless they are given one.
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The DuckDB SQL in ``<name>.sql``, which states a result with no regard for scale."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def export_tokens(
     docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
