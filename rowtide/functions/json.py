@@ -1,11 +1,15 @@
 """Strict JSON parsing in a single pass over the text."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema, ddl, struct_type
 
-_END = "end of text"
+_END = f"end {token_hex(16)}"
+"""Drawn anew by every process, so that no text can supply the marker itself."""
+
 _TROUBLE = "trouble"
 _UNLIMITED = str(2**31 - 1)
 _STRICT = {
