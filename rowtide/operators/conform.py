@@ -7,14 +7,42 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema, literal, quote
 from rowtide.functions.values import exact, misfit, typed
-from rowtide.sources.envelope import accepted, decode, expand, field, may_belong_to
+from rowtide.sources.envelope import (
+    ALL_FIELDS,
+    accepted,
+    decode,
+    entry,
+    expand,
+    field,
+    may_belong_to,
+    pick_fields,
+)
 from rowtide.sources.registry import Source, after_start, tag_source
 from rowtide.tables import DB_ID, LINE_ORDER, SERVER_ZONE, TableSpec
 
 
 def check_table(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Decode and :func:`validate` the lines that may be one table's, ready for :func:`conform`."""
-    return validate(decode(lines.where(may_belong_to(spec.name)), spec.columns), [spec])
+    own = lines.where(may_belong_to(spec.name))
+    if spec.followed:
+        return validate(by_column(decode(own, ALL_FIELDS), spec), [spec])
+    return validate(decode(own, spec.columns), [spec])
+
+
+def by_column(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Images of ``ALL_FIELDS``, reduced to the text of each of the table's columns.
+
+    A field that has two columns gives its times to the first and anything else to the second.
+    """
+
+    def text_of(image: str, column: str) -> str:
+        source = spec.followed.get(column, column)
+        text, twins = entry(image, source), spec.columns_of(source)
+        if len(twins) < 2:
+            return text
+        return f"if({misfit(text, 'timestamp_ntz')} = {column == twins[1]}, {text}, NULL)"
+
+    return pick_fields(decoded, lambda image: {name: text_of(image, name) for name in spec.types})
 
 
 def check_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -29,15 +57,19 @@ def valid_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return accepted(check_lines(lines, specs)).where(declared)
 
 
-def validate(decoded: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def validate(
+    decoded: DataFrame, specs: Sequence[TableSpec], read: Callable[[str, str], str] = field
+) -> DataFrame:
     """Give a ``reason`` to the well-formed lines that break their table's declaration.
 
     It is ``null_key`` if a needed image has no key, and else ``bad_value`` if a value does not fit
     its type; ``bad_column`` then names the first such column. Other tables' lines pass unjudged.
+    ``read`` gives the SQL for a field of an image.
     """
+    first_fault = per_table(specs, lambda spec: _first_fault(spec, read))
     fault = f"""
         explode(array(array_min(transform(array(before, after), image ->
-            if(reason IS NULL AND image IS NOT NULL, {per_table(specs, _first_fault)}, NULL)))))"""
+            if(reason IS NULL AND image IS NOT NULL, {first_fault}, NULL)))))"""
     return (
         decoded.withColumn("fault", F.expr(fault))
         .withColumn("reason", F.coalesce("reason", "fault.reason"))
@@ -77,11 +109,11 @@ def per_table(specs: Sequence[TableSpec], expression: Callable[[TableSpec], str]
     return f"CASE table_name {branches} END"
 
 
-def _first_fault(spec: TableSpec) -> str:
+def _first_fault(spec: TableSpec, read: Callable[[str, str], str]) -> str:
     """The first rule that ``image`` breaks, as a struct that sorts by the order of the rules."""
-    rules = [(f"{field('image', spec.key)} IS NULL", "null_key", "NULL")]
+    rules = [(f"{read('image', spec.key)} IS NULL", "null_key", "NULL")]
     rules += [
-        (misfit(field("image", name), kind), "bad_value", literal(name))
+        (misfit(read("image", name), kind), "bad_value", literal(name))
         for name, kind in _typed_columns(spec).items()
     ]
     branches = " ".join(

@@ -1,21 +1,28 @@
 """Schema changes that lose nothing: added nullable columns and wider types."""
 
-from pyspark.sql import DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema, literal, text_array
 from rowtide.functions.values import decimal_digits, exact
-from rowtide.sources.envelope import expand
-from rowtide.tables import COLUMN_NAME, RESERVED_NAMES, TableSpec
+from rowtide.operators.conform import by_column, validate
+from rowtide.sources.envelope import ALL_FIELDS, accepted, decode, entry, expand, may_belong_to
+from rowtide.tables import TableSpec
 
-MAX_FOLLOWED_FIELDS = 4096
-"""A table with more distinct field names than this has data in its names, not a new schema."""
+MAX_FOLLOWED_FIELDS = 480
+"""How many fields a table may gain: at up to two columns each, databases allow about this many."""
 
 _WIDER = {("int", "bigint"), ("int", "string"), ("bigint", "string")}
-_INT_DIGITS = (9, 0)
-_LONG_PRECISION = 18
+_TIME = "timestamp_ntz"
+_INT_DIGITS = 9
+_WHOLE_DIGIT_STEPS = (16, 20)
 _MAX_PRECISION = 38
 
+# Decimals that read the same after they have been stored and turned back into text.
+_PLAIN_DECIMAL = r"\A(?!-0\.0+\z)-?(?:0|[1-9][0-9]{0,19})\.[0-9]{1,18}\z"
+
 
 class SchemaChangeError(ValueError):
     """A change of declaration that would lose or reinterpret stored data."""
@@ -46,67 +53,120 @@ def covers(wide: TableSpec, narrow: TableSpec) -> bool:
     return True
 
 
-def follow_fields(lines: DataFrame, declared: TableSpec, current: TableSpec) -> TableSpec:
-    """``current``, grown just enough to hold the values in the table's ``lines``.
+def screen(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Decode the lines that may be a table's, and reject those that no evolution of it could take.
 
-    The lines are decoded with all their fields. A declared number column widens for a number that
-    outgrows it, but never for junk, which stays invalid. A new field becomes a ``bigint`` while all
-    its values are plain integers, and a ``string`` from then on. A field is not followed if its
-    name is no identifier, or differs only in case from a known column: that is a misspelling.
+    The verdict on a line does not depend on any other line.
+    """
+    widest = {name: _widest(spec, name) for name in _declared(spec)}
+    decoded = decode(lines.where(may_belong_to(spec.name)), ALL_FIELDS)
+    judged = validate(decoded, [TableSpec(spec.name, spec.key, widest)], read=entry)
+    most = len(widest) + MAX_FOLLOWED_FIELDS
+    return _reject_crowded(judged, F.greatest(F.size("before"), F.size("after")) > most)
+
+
+def follow_fields(
+    screened: DataFrame, spec: TableSpec, applies: Column
+) -> tuple[TableSpec, DataFrame]:
+    """``spec`` grown to hold the valid lines that ``applies`` picks, and the lines in its columns.
+
+    A declared number column widens for a number that outgrows it. A new field gets a column for its
+    first value in log order: an integer, a decimal, a time or text. If other kinds of value follow,
+    a number column becomes text and a time column gets a text column beside it, so that every value
+    reads the same however the feed is cut into batches. Once the table is full, lines that bring
+    further fields are rejected as ``too_many_fields``.
     """
-    for field in _describe_fields(lines, declared):
-        if field.name in declared.types:
-            kind = _grow_number(current.types[field.name], field)
-        elif field.name in current.types:
-            kind = current.types[field.name]
-            kind = "string" if kind == "bigint" and not field.plain_integers else kind
-        elif field.name.lower() not in map(str.lower, (*current.types, *RESERVED_NAMES)):
-            kind = "bigint" if field.plain_integers else "string"
-        else:
-            continue
-        current = current.with_types({field.name: kind})
-    return current
-
-
-def _describe_fields(lines: DataFrame, declared: TableSpec) -> list[Row]:
-    """What the values look like that are in a new field, or long enough to outgrow a number."""
-    notable = [f"NOT array_contains({text_array(declared.columns)}, name)"]
-    for name, kind in declared.types.items():
-        digits = _INT_DIGITS if kind == "int" else decimal_digits(kind)
-        if digits and name != declared.key:
-            notable.append(f"name = {literal(name)} AND length(text) > {digits[0]}")
-    integer = exact("text", "bigint")
-    whole_digits = r"length(regexp_extract(text, r'\A-?([0-9]+)(?:\.[0-9]+)?\z', 1))"
-    fields = (
-        expand(lines)
-        .select(F.explode("image").alias("name", "text"))
+    fields = _describe_fields(screened.where(applies), spec)
+    known = {*_declared(spec), *spec.followed.values()}
+    new = [field.name for field in fields if field.name not in known]
+    room = max(MAX_FOLLOWED_FIELDS - len({*spec.followed.values()}), 0)
+    if len(new) > room:
+        placed = text_array([*known, *new[:room]])
+        homeless = f"""exists(array(before, after), image -> exists(map_entries(image),
+            it -> it.value IS NOT NULL AND NOT array_contains({placed}, it.key)))"""
+        screened = _reject_crowded(screened, applies & F.expr(homeless))
+        fields = _describe_fields(screened.where(applies), spec)
+    grown = reduce(_make_room, fields, spec)
+    return grown, by_column(screened, grown)
+
+
+def _reject_crowded(lines: DataFrame, crowded: Column) -> DataFrame:
+    return lines.withColumn("reason", F.coalesce("reason", F.when(crowded, "too_many_fields")))
+
+
+def _describe_fields(lines: DataFrame, spec: TableSpec) -> list[Row]:
+    """The values that are in an undeclared field or may outgrow a number, by first appearance."""
+    declared = _declared(spec)
+    notable = [f"NOT array_contains({text_array(declared)}, name)"]
+    for name, kind in declared.items():
+        if digits := (_INT_DIGITS, 0) if kind == "int" else decimal_digits(kind):
+            too_long = f"length(text) > {digits[0]} OR text LIKE '%.{'_' * (digits[1] + 1)}%'"
+            notable.append(f"name = {literal(name)} AND ({too_long})")
+    scale = "if(contains(text, '.'), length(substring_index(text, '.', -1)), 0)"
+    kind = f"""
+        CASE WHEN text = string({exact("text", "bigint")}) THEN 'bigint'
+             WHEN text RLIKE r'{_PLAIN_DECIMAL}'
+                 THEN concat('decimal(', {_WHOLE_DIGIT_STEPS[-1]} + scale, ',', scale, ')')
+             WHEN {exact("text", _TIME)} IS NOT NULL THEN '{_TIME}'
+             ELSE 'string'
+        END"""
+    return (
+        expand(accepted(lines))
+        .selectExpr("seq", "sub", "explode(image) AS (name, text)")
         .where(f"text IS NOT NULL AND ({' OR '.join(notable)})")
+        .withColumn("scale", F.expr(scale))
+        .withColumn("kind", F.expr(kind))
         .groupBy("name")
         .agg(
-            F.expr(f"every(text <=> string({integer})) AS plain_integers"),
-            F.expr(f"any({integer} NOT BETWEEN {-(2**31)} AND {2**31 - 1}) AS long_integers"),
-            F.expr(f"collect_set(least({whole_digits}, {_MAX_PRECISION + 1})) AS whole_digits"),
+            F.expr("min(struct(seq, sub, name, kind)) AS first"),
+            F.expr("min(kind) != max(kind) AS mixed"),
+            F.expr("any(try_cast(text AS int) IS NULL) AS beyond_int"),
+            F.expr("max(length(trim(LEADING '-' FROM substring_index(text, '.', 1)))) AS whole"),
+            F.expr("max(scale) AS scale"),
         )
-        .take(MAX_FOLLOWED_FIELDS + 1)
+        .orderBy("first")
+        .take(len(declared) + MAX_FOLLOWED_FIELDS + 1)
     )
-    if len(fields) > MAX_FOLLOWED_FIELDS:
-        raise SchemaChangeError(f"{declared.name} has more than {MAX_FOLLOWED_FIELDS} fields")
-    return sorted(field for field in fields if COLUMN_NAME.fullmatch(field.name))
+
+
+def _make_room(spec: TableSpec, field: Row) -> TableSpec:
+    if field.name in _declared(spec):
+        return spec.with_types({field.name: _grow_number(spec.types[field.name], field)})
+    if not spec.columns_of(field.name):
+        spec = spec.with_field(field.name, field.first.kind)
+    column, *text_twin = spec.columns_of(field.name)
+    if text_twin or not field.mixed and field.first.kind == spec.types[column]:
+        return spec
+    if spec.types[column] == _TIME:
+        return spec.with_field(field.name, "string", suffix="_text")
+    return spec.with_types({column: "string"})
 
 
 def _grow_number(kind: str, field: Row) -> str:
     if (digits := decimal_digits(kind)) is None:
-        return "bigint" if kind == "int" and field.long_integers else kind
-    whole, scale = digits
-    needed = max((n for n in field.whole_digits if n + scale <= _MAX_PRECISION), default=0)
-    if needed <= whole:
+        return "bigint" if field.beyond_int else kind
+    whole = next(step for step in (digits[0], *_WHOLE_DIGIT_STEPS) if step >= field.whole)
+    scale = max(digits[1], field.scale)
+    return f"decimal({min(whole + scale, _MAX_PRECISION)},{scale})"
+
+
+def _widest(spec: TableSpec, name: str) -> str:
+    """The widest type that following can give a declared column. A key keeps its type."""
+    kind = spec.types[name]
+    if name == spec.key:
         return kind
-    precision = _LONG_PRECISION if needed + scale <= _LONG_PRECISION else _MAX_PRECISION
-    return f"decimal({precision},{scale})"
+    if digits := decimal_digits(kind):
+        whole = max(digits[0], min(_WHOLE_DIGIT_STEPS[-1], _MAX_PRECISION - digits[1]))
+        return f"decimal({_MAX_PRECISION},{_MAX_PRECISION - whole})"
+    return "bigint" if kind == "int" else kind
+
+
+def _declared(spec: TableSpec) -> Schema:
+    return {name: kind for name, kind in spec.types.items() if name not in spec.followed}
 
 
 def _widens(old: str, new: str) -> bool:
     before, after = decimal_digits(old), decimal_digits(new)
     if before and after:
         return after[0] >= before[0] and after[1] >= before[1]
-    return (old, new) in _WIDER
+    return (old, new) in _WIDER or bool(before) and new == "string"

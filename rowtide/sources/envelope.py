@@ -7,13 +7,13 @@ needs ``before``, and an update (``u``) needs both. Images are whole rows; a mis
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json import parse_object
-from rowtide.functions.sql import quote, struct_type
+from rowtide.functions.sql import literal, quote, struct_type
 from rowtide.tables import NEW, OLD
 
 ALL_FIELDS = None
@@ -65,6 +65,21 @@ def field(image: str, name: str) -> str:
     return f"{image}.{quote(_slot(name))}"
 
 
+def entry(image: str, name: str) -> str:
+    """SQL for the text of a field in an image that was decoded with ``ALL_FIELDS``."""
+    return f"{image}[{literal(name)}]"
+
+
+def pick_fields(decoded: DataFrame, fields: Callable[[str], Mapping[str, str]]) -> DataFrame:
+    """Turn images of ``ALL_FIELDS`` into ones for :func:`field`, given SQL for each of an image's."""
+
+    def picked(image: str) -> Column:
+        slots = (f"{sql} AS {quote(_slot(name))}" for name, sql in fields(image).items())
+        return F.expr(f"if({image} IS NULL, NULL, struct({', '.join(slots)}))")
+
+    return decoded.withColumns({image: picked(image) for image in ("before", "after")})
+
+
 def may_belong_to(table: str) -> Column:
     """False for payloads that plainly name another table; a search far cheaper than parsing.
 

@@ -1,7 +1,9 @@
 """Table declarations, and the shapes that a declared table takes in feeds and in targets."""
 
 import re
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from hashlib import sha256
 
 from rowtide.functions.sql import Schema
 from rowtide.functions.values import is_supported
@@ -32,8 +34,8 @@ CHANGE_HEADER: Schema = {
     "committed_at": "timestamp_ntz",
 }
 
-COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]{0,62}")
-"""The names that every kind of target accepts."""
+COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
+"""The names of columns. A source's field of any other name is stored under a derived one."""
 
 RESERVED_NAMES = (*CHANGE_HEADER, "line_id", "rows_applied")
 """Bookkeeping columns that travel beside the declared ones."""
@@ -41,11 +43,15 @@ RESERVED_NAMES = (*CHANGE_HEADER, "line_id", "rows_applied")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A source table: its name, primary key and typed columns in declared order."""
+    """A source table: its name, primary key and typed columns in declared order.
+
+    ``followed`` maps the columns that were added by following the feed to their source fields.
+    """
 
     name: str
     key: str
     types: Schema
+    followed: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.key not in self.types:
@@ -79,6 +85,23 @@ class TableSpec:
         """This declaration with the given columns retyped or, if they are new, appended."""
         return replace(self, types={**self.types, **types})
 
+    def columns_of(self, source_field: str) -> list[str]:
+        """The followed columns that hold a field, oldest first."""
+        return [column for column, source in self.followed.items() if source == source_field]
+
+    def with_field(self, source_field: str, kind: str, suffix: str = "") -> "TableSpec":
+        """This declaration with a new column for a field of any name.
+
+        The column has the field's name and ``suffix``. If that is no column name or is taken, even
+        in another case, its usable characters are kept and a digest of it is appended.
+        """
+        column, taken = source_field + suffix, {*map(str.lower, (*self.types, *RESERVED_NAMES))}
+        while not COLUMN_NAME.fullmatch(column) or column.lower() in taken:
+            stem = re.sub("^(?![A-Za-z])", "f_", re.sub("[^A-Za-z0-9]+", "_", column).strip("_"))
+            column = f"{stem}_{sha256(column.encode()).hexdigest()[:6]}"
+        followed = {**self.followed, column: source_field}
+        return replace(self, types={**self.types, column: kind}, followed=followed)
+
 
 # The payment service's four tables. Spelling and case are the source's and differ between tables.
 
