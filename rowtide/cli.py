@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--debezium", action="store_true", help="the feed holds Debezium's MySQL events")
     add("--target", required=True, help="a folder, or a JDBC URL")
     add("--schema", default="public", help="the schema of a JDBC target")
-    add("--progress", required=True, help="folder for checkpoints, start positions and quarantine")
+    add("--progress", required=True, help="folder for checkpoints, journals and quarantine")
     add(
         "--source",
         type=_source,
@@ -63,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--follow-schema", action="store_true", help="add and widen columns as the feed demands")
     add("--zone", default=SERVER_ZONE, help="the wall clock in which instants are stored")
     add("--interval", default="1 second", help="how often to look for new changes")
+    add("--batch-size", type=int, metavar="LINES", help="the most that a table commits at once")
+    add("--pause", type=float, default=5, metavar="SECONDS", help="before a failed table restarts")
+    add("--max-restarts", type=int, help="give a table up after so many in a row; default never")
     add("--once", action="store_true", help="catch up and stop")
 
     run = commands.add_parser("run", help="run a job on a dataset folder")
@@ -87,11 +90,13 @@ def _replicate(options: argparse.Namespace) -> None:
         from_latest=not options.from_beginning and options.format != "kafka",
         follow=options.follow_schema,
         zone=options.zone,
+        batch_size=options.batch_size,
     )
+    service = Service(jobs, options.max_restarts, options.pause)
     if options.once:
-        Service(jobs).drain()
+        service.drain()
     else:
-        _serve(Service(jobs), options.interval)
+        _serve(service, options.interval)
 
 
 def _serve(service: Service, interval: str) -> None:

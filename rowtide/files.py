@@ -26,9 +26,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
-
     def size(self) -> int:
         """Bytes in the file, or in everything under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -74,6 +71,11 @@ class OwnFolder(Location):
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return [OwnFolder(self._spark, f"{self.path}/{name}") for name in names]
 
+    def publish_as(self, name: Location) -> None:
+        """Give the finished folder the name under which readers look for it."""
+        if name.exists() or not self._fs.rename(self._path, name._path):
+            raise FileExistsError(name.path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowtide.tables import TableSpec
+
 # Status of a payment; PAID also means "paid out" for a refund.
 PAID = 2
 FAILED = 3
@@ -28,6 +30,11 @@ def has_payer() -> Column:
     return ~F.col("mobileNo").isin("", PLACEHOLDER_PHONE)
 
 
+def state_text(spec: TableSpec) -> Column:
+    """The status of a row of any of the tables as text; for a call, the operator's response."""
+    return F.col("status" if "status" in spec.types else "ResponseCode").cast("string")
+
+
 def ascii_upper(text: Column | str) -> Column:
     """``text`` with only its ASCII letters in capitals; ``upper`` would also fold look-alikes."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)

@@ -8,17 +8,20 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.clock import wall_clock
+from rowtide.functions.payments import state_text
 from rowtide.functions.sql import literal, quote
 from rowtide.operators.merge import Deletes
 from rowtide.plans.dataset import Dataset
 from rowtide.sinks.target import ParquetTarget, Target
 from rowtide.sources.feeds import Feed, ParquetFeed, TextFeed
-from rowtide.streaming.drills import Crash, with_crashes
+from rowtide.streaming.drills import Crash, Outage, with_crashes
+from rowtide.streaming.journal import Journal
 from rowtide.streaming.replicate import replicate_changes, replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
 from rowtide.streaming.views.tallies import take_stock
@@ -34,9 +37,15 @@ from rowtide.tables import (
 )
 from rowtide.workspace import scratch
 
+_DRILL_PAUSE_SECONDS = 0.01
+
 
 def replicate_transaction(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Keep the warehouse's payments current from the main database's captured log.
 
@@ -44,28 +53,40 @@ def replicate_transaction(
     typed, tagged and upserted, so deleted rows stay with their last values; invalid lines are set
     aside.
     """
-    return _replicate_main(Dataset(spark, data_dir), TRANSACTION, target, progress)
+    return _replicate_main(Dataset(spark, data_dir), TRANSACTION, target, progress, batch_size)
 
 
 def replicate_api_logs(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Keep the warehouse's API call log current from the main database's captured log."""
-    return _replicate_main(Dataset(spark, data_dir), API_LOGS, target, progress)
+    return _replicate_main(Dataset(spark, data_dir), API_LOGS, target, progress, batch_size)
 
 
 def replicate_chargeback(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Keep the warehouse's chargebacks current from the main database's captured log."""
-    return _replicate_main(Dataset(spark, data_dir), CHARGEBACK, target, progress)
+    return _replicate_main(Dataset(spark, data_dir), CHARGEBACK, target, progress, batch_size)
 
 
 def replicate_refund_requests(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Keep the warehouse's refund requests current from the main database's captured log."""
-    return _replicate_main(Dataset(spark, data_dir), REFUND_REQUESTS, target, progress)
+    return _replicate_main(Dataset(spark, data_dir), REFUND_REQUESTS, target, progress, batch_size)
 
 
 def stream_mirror(
@@ -106,18 +127,24 @@ def stream_upsert(
 
 
 def stream_schema_follow(
-    spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    progress: str | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Replicate all tables while adding and widening columns as the running feed demands.
 
-    Returns one row per column of the final targets: its declared and stored type, and how many of
-    the table's rows have a value in it.
+    Returns one row per column of the final targets: the field that it holds, its declared and
+    stored type, and how many of the table's rows have a value in it.
     """
     data = Dataset(spark, data_dir)
     progress = progress or scratch(spark, "progress")
-    tables = _seeded_targets(data, target)
-    feed = data.line_feed().in_batches(spark, progress)
-    Service(replicate_tables(spark, feed, tables, progress, data.sources(), follow=True)).drain()
+    feed, tables = data.line_feed(), _seeded_targets(data, target)
+    jobs = replicate_tables(
+        spark, feed, tables, progress, data.sources(), follow=True, batch_size=batch_size
+    )
+    Service(jobs).drain()
     return reduce(DataFrame.union, map(_column_report, tables))
 
 
@@ -138,21 +165,48 @@ def multi_table_replicate(
     data_dir: str,
     target: str | None = None,
     progress: str | None = None,
-    crashes: Sequence[Crash] = (Crash.BEFORE_COMMIT,),
+    batch_size: int | None = None,
+    pause_seconds: float = 5,
+    crashes: Sequence[Crash] = (),
 ) -> DataFrame:
     """Replicate all four tables side by side, restarting any that fails while the others go on.
 
-    As a drill, the last table's job is put through ``crashes``; pass none for an ordinary run.
+    The feed is read once for all of them. For a drill, the last table is put through ``crashes``.
     """
     data = Dataset(spark, data_dir)
-    tables = _seeded_targets(data, target)
+    feed, tables, sources = data.line_feed(), _seeded_targets(data, target), data.main_source()
     progress = progress or scratch(spark, "progress")
-    jobs = replicate_tables(spark, data.line_feed(), tables, progress, data.main_source())
+    jobs = replicate_tables(spark, feed, tables, progress, sources, batch_size=batch_size)
     jobs[-1] = with_crashes(jobs[-1], crashes)
-    Service(jobs, pause_seconds=0).drain()
+    Service(jobs, pause_seconds=pause_seconds).drain()
     return all_rows(tables)
 
 
+def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: replicate all four tables while one of them fails once and is restarted."""
+    return multi_table_replicate(
+        spark, data_dir, pause_seconds=_DRILL_PAUSE_SECONDS, crashes=[Crash.BEFORE_COMMIT]
+    )
+
+
+def outage_drill(
+    spark: SparkSession, data_dir: str, batches: int = 5, refusals: int = 10
+) -> DataFrame:
+    """Drill: run the service in bounded batches while the chargebacks' target refuses writes.
+
+    A batch is at most one of ``batches`` equal shares of the feed. Returns what each table's journal
+    then says, and the size of its target.
+    """
+    data, progress = Dataset(spark, data_dir), scratch(spark, "progress")
+    feed, tables = data.line_feed(), _seeded_targets(data, None)
+    failing = [Outage(it, refusals) if it.spec == CHARGEBACK else it for it in tables]
+    size = max(ceil(feed.read(spark).count() / batches), 1)
+    jobs = replicate_tables(spark, feed, failing, progress, data.main_source(), batch_size=size)
+    Service(jobs, pause_seconds=_DRILL_PAUSE_SECONDS).drain()
+    journals = {job.name: job.journal for job in jobs}
+    return reduce(DataFrame.union, (_run_report(it, journals[it.spec.name]) for it in tables))
+
+
 def resume_exactly_once(
     spark: SparkSession, data_dir: str, target: str | None = None, progress: str | None = None
 ) -> DataFrame:
@@ -166,7 +220,7 @@ def resume_exactly_once(
     feed = data.change_feed(REFUND_REQUESTS).in_batches(spark, progress)
     job = replicate_changes(spark, feed, table, progress)
     crashing = with_crashes(job, [Crash.BEFORE_COMMIT, Crash.AFTER_COMMIT])
-    Service([crashing], max_restarts=2, pause_seconds=0).drain()
+    Service([crashing], pause_seconds=_DRILL_PAUSE_SECONDS).drain()
     return table.read_with_counts()
 
 
@@ -225,26 +279,29 @@ def all_rows(tables: list[Target]) -> DataFrame:
 
     def brief(table: Target) -> DataFrame:
         spec = table.spec
-        return table.read().selectExpr(
-            f"{literal(spec.name)} AS table_name",
-            f"{quote(spec.key)} AS row_key",
+        return table.read().select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).alias("row_key"),
             DB_ID,
             *(
-                name if name in spec.types else f"NULL AS {name}"
+                name if name in spec.types else F.lit(None).alias(name)
                 for name in ("createdDate", "updatedDate", "amount")
             ),
-            f"string({'status' if 'status' in spec.types else 'ResponseCode'}) AS state",
+            state_text(spec).alias("state"),
         )
 
     return reduce(DataFrame.union, map(brief, tables))
 
 
 def _replicate_main(
-    data: Dataset, spec: TableSpec, target: str | None, progress: str | None
+    data: Dataset, spec: TableSpec, target: str | None, progress: str | None, batch_size: int | None
 ) -> DataFrame:
-    table = data.replica(spec, target)
+    """A run with a ``batch_size`` needs its own ``progress`` folder, as does a run without one."""
+    feed, table = data.line_feed(), data.replica(spec, target)
     progress = progress or scratch(data.spark, "progress")
-    replicate_lines(data.spark, data.line_feed(), table, progress, data.main_source()).drain()
+    if batch_size is not None:
+        feed = feed.in_batches(data.spark, progress, batch_size)
+    replicate_lines(data.spark, feed, table, progress, data.main_source()).drain()
     return table.read()
 
 
@@ -253,12 +310,26 @@ def _seeded_targets(data: Dataset, root: str | None) -> list[ParquetTarget]:
     return [data.replica(spec, f"{root}/{spec.name}") for spec in TABLES]
 
 
+def _run_report(table: Target, journal: Journal) -> DataFrame:
+    return journal.summary().select(
+        F.lit(table.spec.name).alias("table_name"),
+        "line_count",
+        "rows_synced",
+        table.read().agg(F.count("*")).scalar().alias("target_rows"),
+        "failures",
+        "last_error",
+        "batch_count",
+        "largest_batch",
+    )
+
+
 def _column_report(table: Target) -> DataFrame:
     declared = {name: literal(kind) for name, kind in table.declared.types.items()}
     columns = ", ".join(
         f"""struct(
             {literal(table.spec.name)} AS table_name,
             {literal(name)} AS column_name,
+            {literal(table.spec.followed.get(name, name))} AS source_field,
             {declared.get(name, "NULL")} AS declared_type,
             {literal(kind)} AS stored_type,
             count(*) AS row_count,

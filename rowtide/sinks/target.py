@@ -85,11 +85,10 @@ class ParquetTarget:
         return cls(spark, root, TableSpec(**saved), deletes)
 
     def write(self, changes: DataFrame, batch: Batch | None = None) -> int:
-        if self._store.has_applied(batch) or changes.isEmpty():
+        if self._store.has_applied(batch) or not (synced := changes.count()):
             return 0
         with self._store.commit(batch) as commit:
-            winners = self._rows.add(with_bookkeeping(changes, self.spec))
-            synced = winners.agg(F.sum("rows_applied")).first()[0]
+            self._rows.add(with_bookkeeping(changes, self.spec))
             commit.notes["rows_synced_last"] = synced
         return synced
 

@@ -5,11 +5,12 @@ from dataclasses import dataclass, field, replace
 from math import ceil
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import Location
 from rowtide.functions.sql import Schema, ddl
+from rowtide.workspace import cached
 
 LINE_SCHEMA: Schema = {
     "line_id": "bigint",
@@ -27,7 +28,8 @@ BYTES_PER_BATCH = 64 * 2**30
 MIN_STEPS = 3
 """Into how many micro-batches the replay of a smaller backlog is divided."""
 
-_MIN_PIECE_BYTES = 2**18
+_MIN_FILES_PER_BATCH = 8
+_ROWS_PER_FILE = 250_000
 
 
 class Feed(Protocol):
@@ -61,36 +63,68 @@ class ParquetFeed:
         """The feed narrowed to ``columns``; a micro-batch cannot be pruned after it is read."""
         return replace(self, schema={name: self.schema[name] for name in columns})
 
-    def in_batches(self, spark: SparkSession, folder: str, batch_size: int | None = None) -> Self:
-        """This feed, read ``batch_size`` rows at a time or else in a few equal batches.
+    def in_batches(self, spark: SparkSession, folder: str, batch_size: int | None = None) -> Feed:
+        """This feed, read at most ``batch_size`` rows at a time or else in a few batches.
 
-        The size is approximate, since Spark never splits a file between micro-batches. For that
-        reason a feed archived as a single file is cut into several under ``folder``, in stored
-        order and only on the first call. A folder of files is read in place.
+        Spark never splits a file between micro-batches, so files of more than half a batch are cut
+        into pieces under ``folder``, each only once. All others are read in place. The size in
+        bytes that tells the two kinds apart is fixed on the first call: a later file is cut unless
+        it is as small as one that fitted then.
         """
-        place = Location(spark, self.path)
-        if batch_size is None:
-            steps = max(MIN_STEPS, ceil(place.size() / BYTES_PER_BATCH))
-        else:
-            steps = max(1, ceil(self.read(spark).count() / batch_size))
-        feed = self._cut(spark, steps, folder) if place.is_file() else self
-        files = len(feed.read(spark).inputFiles())
-        return replace(feed, files_per_batch=ceil(files / steps) or None)
+        sizes = self.read(spark).groupBy("_metadata.file_path", "_metadata.file_size").count()
+        with cached(sizes) as files:
+            rows, size = files.selectExpr("nvl(sum(count), 0)", "nvl(sum(file_size), 0)").first()
+            steps = max(MIN_STEPS, ceil(size / BYTES_PER_BATCH))
+            batch_size = batch_size or _even_batch_size(rows, steps)
+            saved = Location(spark, folder) / "cut_from.json"
+            if not saved.exists():
+                saved.create_json(_oversized_from(files, batch_size))
+            cut_from = saved.read_json()
+            in_place = F.col("file_size") < cut_from
+            largest, to_cut = files.select(
+                F.max(F.when(in_place, F.col("count"))), F.count_if(~in_place)
+            ).first()
+
+        # A batch takes from both kinds at once.
+        share = max(batch_size // 2, 1) if largest and to_cut else batch_size
+        piece_rows, pieces = file_layout(share)
+        whole_files = max(share // largest, 1) if largest else None
+        batched = _CutFeed(replace(self, files_per_batch=whole_files), folder, cut_from, pieces)
+        batched.cut(spark, piece_rows)
+        return batched
 
     def replay(self, spark: SparkSession, folder: str) -> DataFrame:
         """The feed as a stream, :meth:`in_batches`."""
         return self.in_batches(spark, folder).stream(spark)
 
-    def _cut(self, spark: SparkSession, steps: int, folder: str) -> Self:
-        finished = Location(spark, folder) / "pieces.json"
-        if not finished.exists():
-            worthwhile = Location(spark, self.path).size() // (steps * _MIN_PIECE_BYTES)
-            pieces = steps * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-            rows, copy = self.read(spark), Location(spark, folder).new_folder("pieces-")
-            writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / pieces))
-            writer.mode("append").parquet(copy.path)
-            finished.create_json(copy.path)
-        return replace(self, path=finished.read_json())
+
+@dataclass(frozen=True)
+class _CutFeed:
+    """``feed``, with its files of at least ``cut_from`` bytes replaced by pieces in ``folder``."""
+
+    feed: ParquetFeed
+    folder: str
+    cut_from: int
+    pieces_per_batch: int
+
+    def cut(self, spark: SparkSession, piece_rows: int) -> None:
+        """Cut the large files that have not been cut yet."""
+        files = replace(self.feed, files_per_batch=None).stream(spark)
+        writer = files.where(self._is_large).writeStream.trigger(availableNow=True)
+        options = {"checkpointLocation": f"{self.folder}/cutting", "maxRecordsPerFile": piece_rows}
+        writer.start(f"{self.folder}/pieces", "parquet", **options).awaitTermination()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.feed.read(spark)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = spark.readStream.options(**_batch_limit(self.pieces_per_batch))
+        pieces = reader.schema(ddl(self.feed.schema)).parquet(f"{self.folder}/pieces")
+        return self.feed.stream(spark).where(~self._is_large).union(pieces)
+
+    @property
+    def _is_large(self) -> Column:
+        return F.col("_metadata.file_size") >= self.cut_from
 
 
 @dataclass(frozen=True)
@@ -152,6 +186,14 @@ class KafkaFeed:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topics, **self.options}
 
 
+def file_layout(batch_size: int) -> tuple[int, int]:
+    """Rows per file and files per batch that keep a batch within ``batch_size`` rows."""
+    if batch_size < 1:
+        raise ValueError("a batch holds at least one row")
+    files = min(max(batch_size // _ROWS_PER_FILE, _MIN_FILES_PER_BATCH), batch_size)
+    return batch_size // files, files
+
+
 def broker_lines(records: DataFrame) -> DataFrame:
     """Kafka records as lines. Records without a value only steer log compaction and are skipped."""
     return records.where("value IS NOT NULL").selectExpr(
@@ -161,6 +203,19 @@ def broker_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def _even_batch_size(rows: int, steps: int) -> int:
+    """A size that divides ``rows`` into ``steps`` batches of whole files."""
+    size = max(ceil(rows / steps), 1)
+    return size + -size % file_layout(size)[1]
+
+
+def _oversized_from(files: DataFrame, batch_size: int) -> int:
+    """The size in bytes below which files are known to hold at most half a batch."""
+    fits, size = F.col("count") <= ceil(batch_size / 2), F.col("file_size")
+    beyond_fitting = F.coalesce(F.max(F.when(fits, size)) + 1, F.lit(0))
+    return files.select(F.least(beyond_fitting, F.min(F.when(~fits, size)))).first()[0]
+
+
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     if files_per_batch is None:
         return {"maxBytesPerTrigger": BYTES_PER_BATCH}

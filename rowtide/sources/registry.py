@@ -50,8 +50,12 @@ def is_from(sources: Sequence[Source], table: str) -> Column:
 
 def tag_source(decoded: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """Keep the lines whose ``db`` is exactly one of ``sources``, and add its ``dbId``."""
-    db_id = _by("db", {literal(source.db): source.db_id for source in sources})
-    return decoded.withColumn(DB_ID, db_id).where(f"{DB_ID} IS NOT NULL")
+    return decoded.withColumn(DB_ID, source_id(sources)).where(f"{DB_ID} IS NOT NULL")
+
+
+def source_id(sources: Sequence[Source]) -> Column:
+    """The ``dbId`` of a decoded line; null unless its ``db`` is exactly one of ``sources``."""
+    return _by("db", {literal(source.db): source.db_id for source in sources})
 
 
 def after_start(sources: Sequence[Source]) -> Column:

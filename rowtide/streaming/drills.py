@@ -1,4 +1,4 @@
-"""Recovery drills: make a job fail at the two moments that matter, to prove that it resumes."""
+"""Recovery drills: make a job or its target fail, to prove that it resumes."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,6 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 
 from rowtide.sinks.store import Batch
+from rowtide.sinks.target import Target
 from rowtide.streaming.job import StreamJob
 
 
@@ -21,6 +22,27 @@ class DrillFailure(RuntimeError):
     """A failure that a drill asked for."""
 
 
+class TargetUnavailable(DrillFailure):
+    """A write that a drill refused."""
+
+
+class Outage:
+    """``target``, but for refusing its first ``refusals`` writes."""
+
+    def __init__(self, target: Target, refusals: int):
+        self._target = target
+        self._refusals = refusals
+
+    def write(self, changes: DataFrame, batch: Batch | None = None) -> int:
+        if self._refusals > 0:
+            self._refusals -= 1
+            raise TargetUnavailable(self._target.spec.name)
+        return self._target.write(changes, batch)
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._target, name)
+
+
 def with_crashes(job: StreamJob, crashes: Sequence[Crash | None]) -> StreamJob:
     """``job``, with its nth attempt at a write ending in the nth of ``crashes``."""
     planned = iter(crashes)

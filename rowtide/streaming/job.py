@@ -6,11 +6,14 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from threading import Event, Lock
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.files import Location
 from rowtide.sinks.store import Batch
+from rowtide.streaming.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +28,8 @@ class StreamJob:
     After a failure Spark repeats the last batch under the same number. ``write`` makes that exactly
     once by committing a batch whole and ignoring one that it has committed. An error in ``write``
     stops the job and is raised to its caller. If ``write`` returns a number of rows, that is logged
-    per batch and added to ``rows_synced``.
+    per batch and added to ``rows_synced``. A failure is logged, and noted in ``journal``, by its
+    class alone, since messages may quote rows. ``after`` names a job whose output this one reads.
     """
 
     name: str
@@ -34,6 +38,8 @@ class StreamJob:
     progress: str
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    journal: Journal | None = None
+    after: str | None = None
     rows_synced: int = field(default=0, init=False)
 
     def drain(self) -> None:
@@ -53,13 +59,24 @@ class StreamJob:
             self.rows_synced += synced
             log.info("%s: %d rows synced in batch %d", self.name, synced, batch.number)
 
+    def _report(self, error: Exception, batch_number: int | None) -> None:
+        place = "between batches" if batch_number is None else f"in batch {batch_number}"
+        log.error("%s: failed %s with %s", self.name, place, _error_class(error))
+        if self.journal:
+            self.journal.failed(batch_number, _error_class(error))
+
     @contextmanager
     def _started(self, **trigger: object) -> Iterator[StreamingQuery]:
         checkpoint = Location(self.stream.sparkSession, self.progress) / "checkpoint"
-        just_written = Event()
+        just_written, reported = Event(), Event()
 
         def write_batch(rows: DataFrame, number: int) -> None:
-            self._write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
+            try:
+                self._write(rows, Batch((checkpoint / "metadata").read_json()["id"], number))
+            except Exception as error:
+                reported.set()
+                self._report(error, number)
+                raise
             just_written.set()
 
         with _settings_applied(self.stream.sparkSession, self.settings):
@@ -76,10 +93,21 @@ class StreamJob:
             just_written.clear()
             while query.status["isTriggerActive"] and not just_written.wait(_POLL_SECONDS):
                 continue
+        except StreamingQueryException as error:
+            if not reported.is_set():
+                self._report(error, None)
+            raise
         finally:
             query.stop()
 
 
+def _error_class(error: BaseException) -> str:
+    if isinstance(error, Py4JJavaError):
+        return error.java_exception.getClass().getName()
+    condition = error.getCondition() if isinstance(error, PySparkException) else None
+    return condition or type(error).__name__
+
+
 @contextmanager
 def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, and has no other way to get its own."""

@@ -1,7 +1,9 @@
 """Replication of one table: from a feed of changes to a target that stays current."""
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +11,24 @@ from pyspark.sql import functions as F
 
 from rowtide.files import Location
 from rowtide.operators.conform import changes_to_apply, check_table
-from rowtide.operators.evolve import follow_fields
+from rowtide.operators.evolve import follow_fields, screen
 from rowtide.operators.skew import spread
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Batch
 from rowtide.sinks.target import Target
-from rowtide.sources.envelope import ALL_FIELDS, may_belong_to, well_formed
 from rowtide.sources.feeds import Feed
-from rowtide.sources.registry import Source, after_start, at_end_of_log, is_from, tag_source
+from rowtide.sources.registry import Source, after_start, at_end_of_log, is_from, source_id
 from rowtide.streaming.job import StreamJob
-from rowtide.tables import SERVER_ZONE
+from rowtide.streaming.journal import Journal
+from rowtide.streaming.routing import LINE_COLUMNS, Router
+from rowtide.tables import DB_ID, SERVER_ZONE
 from rowtide.workspace import cached
 
 log = logging.getLogger(__name__)
 
+ROUTING = "_routing"
+"""The name of the job that deals the feed out, and of its folder among the tables' progress."""
+
 
 def replicate_changes(spark: SparkSession, feed: Feed, target: Target, progress: str) -> StreamJob:
     """A job that upserts a feed of typed change rows into ``target``."""
@@ -44,16 +50,18 @@ def replicate_lines(
 
     Each of ``sources`` starts after its ``start_seq`` or, with ``from_latest``, after whatever the
     feed holds when the source is first seen. Malformed lines, and this table's invalid ones, go to
-    the :class:`Quarantine` at ``<progress>/quarantine``.
+    the :class:`Quarantine` at ``<progress>/quarantine``, and batches and failures are recorded in
+    the :class:`Journal` at ``<progress>/journal``.
 
     With ``follow`` the target gains new fields and wider number types as they appear in the feed;
     otherwise such fields are dropped and such lines rejected.
     """
     sources = pin_start(spark, progress, sources, feed if from_latest else None)
     quarantine = Quarantine(spark, f"{progress}/quarantine")
-    writer = LineWriter(target, quarantine, sources, follow, zone)
-    lines = feed.stream(spark).select("line_id", "batch_id", "payload")
-    return StreamJob(target.spec.name, lines, writer.write, progress)
+    journal = Journal(spark, f"{progress}/journal")
+    writer = LineWriter(target, quarantine, sources, follow, zone, journal)
+    lines = feed.stream(spark).select(*LINE_COLUMNS)
+    return StreamJob(target.spec.name, lines, writer.write, progress, journal=journal)
 
 
 def replicate_tables(
@@ -66,18 +74,24 @@ def replicate_tables(
     from_latest: bool = False,
     follow: bool = False,
     zone: str = SERVER_ZONE,
+    batch_size: int | None = None,
 ) -> list[StreamJob]:
-    """A :func:`replicate_lines` job per target, for a :class:`~rowtide.streaming.service.Service`.
+    """The jobs of a :class:`~rowtide.streaming.service.Service` that replicates ``targets``.
 
-    All start at the same positions, and each saves its own progress in ``<progress>/<table>``.
+    The first reads the feed, once, and deals its lines out under ``progress``. A
+    :func:`replicate_lines` job per target follows, which applies at most ``batch_size`` lines at a
+    time. All start at the same positions, and each saves its progress in ``<progress>/<table>``. A
+    table that is added later gets the lines from then on.
     """
     sources = pin_start(spark, progress, sources, feed if from_latest else None)
-    return [
-        replicate_lines(
-            spark, feed, target, f"{progress}/{target.spec.name}", sources, follow=follow, zone=zone
-        )
-        for target in targets
-    ]
+    names = [target.spec.name for target in targets]
+    router = Router(f"{progress}/routed-lines", names, batch_size)
+    jobs = [StreamJob(ROUTING, feed.stream(spark), router.write, f"{progress}/{ROUTING}")]
+    for name, target in zip(names, targets):
+        own = router.feed(name), target, f"{progress}/{name}"
+        job = replicate_lines(spark, *own, sources, follow=follow, zone=zone)
+        jobs.append(replace(job, after=ROUTING))
+    return jobs
 
 
 def pin_start(
@@ -106,35 +120,40 @@ class LineWriter:
     sources: Sequence[Source]
     follow: bool = False
     zone: str = SERVER_ZONE
+    journal: Journal | None = None
 
     def write(self, lines: DataFrame, batch: Batch | None = None) -> int:
-        """Apply ``lines`` and return the number of rows synced."""
-        lines = spread(lines, by="line_id")
-        if self.follow:
-            self._follow_schema(lines)
-        spec = self.target.spec
-        with cached(self._check(lines)) as checked:
-            all_lines, bad_lines = checked.selectExpr("count(*)", "count(reason)").first()
+        """Apply ``lines``, parsing each once, and return the number of rows synced."""
+        picked_up = time.monotonic()
+        with self._checked(spread(lines, by="line_id")) as checked:
+            applied = F.col("reason").isNull() & after_start(self.sources)
+            bad_lines, good_lines, updates = checked.select(
+                F.count("reason"), F.count_if(applied), F.count_if(applied & (F.col("op") == "u"))
+            ).first()
+            spec = self.target.spec
             if bad_lines:
                 self.quarantine.set_aside(checked, batch)
                 log.warning("%s: %d lines set aside", spec.name, bad_lines)
-            if bad_lines == all_lines:
+            if not good_lines:
                 return 0
             changes = changes_to_apply(checked, spec, self.sources, self.zone)
-            return self.target.write(changes, batch)
-
-    def _check(self, lines: DataFrame) -> DataFrame:
-        """Every line that is or might be this table's; only rejected ones keep their text."""
-        return (
-            check_table(lines, self.target.spec)
-            .where(F.coalesce(is_from(self.sources, self.target.spec.name), F.lit(True)))
-            .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        )
-
-    def _follow_schema(self, lines: DataFrame) -> None:
-        table = self.target.spec.name
-        decoded = well_formed(lines.where(may_belong_to(table)), ALL_FIELDS)
-        wanted = tag_source(decoded, self.sources).where(
-            after_start(self.sources) & (F.col("table_name") == table)
-        )
-        self.target.evolve(follow_fields(wanted, self.target.declared, self.target.spec))
+            synced = self.target.write(changes, batch)
+        if self.journal and batch:
+            seconds = time.monotonic() - picked_up
+            self.journal.committed(batch, good_lines, good_lines + updates, seconds)
+        return synced
+
+    @contextmanager
+    def _checked(self, lines: DataFrame) -> Iterator[DataFrame]:
+        """Every line that is or might be this table's, with a following target evolved for them."""
+        spec = self.target.spec
+        judged = (screen if self.follow else check_table)(lines, spec)
+        own = judged.where(F.coalesce(is_from(self.sources, spec.name), F.lit(True)))
+        own = own.withColumn(DB_ID, source_id(self.sources))
+        if not self.follow:
+            own = own.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        with cached(own) as checked:
+            if self.follow:
+                grown, checked = follow_fields(checked, spec, after_start(self.sources))
+                self.target.evolve(grown)
+            yield checked

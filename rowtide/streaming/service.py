@@ -1,6 +1,7 @@
 """Several stream jobs side by side in one application, each failing and restarting on its own."""
 
 import logging
+import math
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -17,17 +18,23 @@ log = logging.getLogger(__name__)
 HEALTHY_SECONDS = 600
 """A job that ran for this long before it failed starts counting its failures afresh."""
 
+MAX_BACKOFF = 12
+"""The pause doubles with each failure in a row, up to this many times its first length."""
+
 
 class Service:
     """Runs ``jobs`` at once, and restarts a failed one from its saved progress.
 
-    A job is given up after ``max_restarts`` restarts in a row that soon fail again. The others go
-    on, and its error is raised when they have finished.
+    Restarts go on without limit, first after ``pause_seconds`` and then less often. A job is given
+    up only if it fails once it has been asked to stop, or after ``max_restarts`` restarts in a row
+    if that is set. The others go on, and its error is raised when they have finished.
     """
 
-    def __init__(self, jobs: Sequence[StreamJob], max_restarts: int = 5, pause_seconds: float = 5):
-        self._jobs = jobs
-        self._max_restarts = max_restarts
+    def __init__(
+        self, jobs: Sequence[StreamJob], max_restarts: int | None = None, pause_seconds: float = 5
+    ):
+        self._jobs = sorted(jobs, key=lambda job: job.after is not None)
+        self._max_restarts = math.inf if max_restarts is None else max_restarts
         self._pause_seconds = pause_seconds
         self._stop = {job.name: Event() for job in jobs}
         self._runs: dict[str, Future] = {}
@@ -35,7 +42,7 @@ class Service:
 
     def drain(self) -> None:
         """Catch every job up with what has been delivered, and return."""
-        self._launch(StreamJob.drain)
+        self._launch(self._drain)
         self.wait()
 
     @contextmanager
@@ -61,6 +68,11 @@ class Service:
             run.result()
         return True
 
+    def _drain(self, job: StreamJob) -> None:
+        if job.after is not None:
+            wait([self._runs[job.after]])
+        job.drain()
+
     def _launch(self, run: Callable[[StreamJob], None]) -> None:
         pool = ThreadPoolExecutor(len(self._jobs), thread_name_prefix="rowtide")
         for job in self._jobs:
@@ -71,16 +83,17 @@ class Service:
     def _keep_running(self, job: StreamJob, run: Callable[[StreamJob], None]) -> None:
         failures = 0
         while True:
-            began = time.monotonic()
+            began, last_try = time.monotonic(), self._stop[job.name].is_set()
             try:
                 run(job)
                 log.info("%s: stopped with %d rows synced", job.name, job.rows_synced)
                 return
             except StreamingQueryException:
                 failures = 1 if time.monotonic() - began > HEALTHY_SECONDS else failures + 1
-                if failures > self._max_restarts:
+                if last_try or failures > self._max_restarts:
                     log.error("%s: given up after %d failures in a row", job.name, failures)
                     raise
-            log.warning("%s: failed, restarting in %s s", job.name, self._pause_seconds)
+            pause = self._pause_seconds * min(2 ** (failures - 1), MAX_BACKOFF)
+            log.warning("%s: restarting in %g s", job.name, pause)
             self.restarts[job.name] += 1
-            self._stop[job.name].wait(self._pause_seconds)
+            self._stop[job.name].wait(pause)

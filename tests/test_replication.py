@@ -12,14 +12,22 @@ from pyspark.errors import StreamingQueryException
 
 from rowtide.operators.conform import changes_to_apply, check_table
 from rowtide.operators.merge import Deletes
-from rowtide.plans.replication.jobs import stream_schema_follow, stream_upsert
+from rowtide.plans.dataset import Dataset
+from rowtide.plans.replication.jobs import (
+    all_rows,
+    live_replica,
+    outage_drill,
+    stream_schema_follow,
+    stream_upsert,
+)
 from rowtide.sinks.quarantine import Quarantine
 from rowtide.sinks.store import Store
 from rowtide.sinks.target import ParquetTarget
 from rowtide.sources.debezium import DebeziumFeed
-from rowtide.sources.feeds import TextFeed, broker_lines
+from rowtide.sources.feeds import ParquetFeed, TextFeed, broker_lines
 from rowtide.sources.registry import Source
 from rowtide.streaming.drills import Crash, with_crashes
+from rowtide.streaming.job import StreamJob
 from rowtide.streaming.replicate import replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
 from rowtide.tables import CHARGEBACK
@@ -32,6 +40,13 @@ def note(seq, key, text="a", **more):
     return payload(seq, after={"id": key, "text": text, **more})
 
 
+def wait_for_rows(target):
+    deadline = time.monotonic() + 120
+    while target.read().isEmpty():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.fixture
 def inbox(tmp_path):
     folder = tmp_path / "inbox"
@@ -104,26 +119,90 @@ def test_a_running_service_picks_up_deliveries_and_drains_when_stopped(inbox, la
     job, target = launch()
     with Service([job]).running("100 milliseconds"):
         deliver(inbox, [note(1, 1)])
-        deadline = time.monotonic() + 120
-        while target.read().isEmpty():
-            assert time.monotonic() < deadline
-            time.sleep(0.2)
+        wait_for_rows(target)
         deliver(inbox, [note(2, 2)])
         deliver(inbox, [note(3, 3)])
     assert bag(target.read_with_counts()) == bag([(key, "a", 2, 1) for key in (1, 2, 3)])
 
 
+def test_a_live_table_outlasts_ten_failures_and_logs_each_cause(inbox, launch, caplog):
+    deliver(inbox, [note(1, 1, "private")])
+    job, target = launch()
+    service = Service([with_crashes(job, [Crash.BEFORE_COMMIT] * 10)], pause_seconds=0.01)
+    with caplog.at_level(logging.INFO, "rowtide"), service.running("100 milliseconds"):
+        wait_for_rows(target)
+    assert caplog.messages.count("notes: failed in batch 0 with DrillFailure") == 10
+    assert "notes: restarting in 0.12 s" in caplog.messages and "private" not in caplog.text
+
+
+def test_a_service_that_is_stopped_during_an_outage_raises(inbox, launch):
+    deliver(inbox, [note(1, 1)])
+    broken = with_crashes(launch()[0], [Crash.BEFORE_COMMIT] * 99)
+    with pytest.raises(StreamingQueryException), Service([broken]).running():
+        pass
+
+
+def test_a_live_replica_applies_what_comes_after_its_start(spark, tmp_path, inbox):
+    def dispute(seq, key):
+        return payload(seq, after={"chargebackId": key, "status": "OPEN"}, table="chargeback")
+
+    tables = {
+        "source_dbs": [{"dbId": 2, "db": "shop", "start_seq": 0}],
+        "wh_chargeback": [{"chargebackId": 1, "dbId": 2, "status": "WON"}],
+    }
+    deliver(inbox, [dispute(10, 1)])
+    with live_replica(Dataset(spark, write_dataset(tmp_path, **tables)), TextFeed(str(inbox))) as live:
+        deliver(inbox, [dispute(9, 2), dispute(11, 3), payload(12, None, {"logId": 4}, "api_logs")])
+    assert bag(all_rows(live).select("row_key", "state")) == bag([(1, "WON"), (3, "OPEN"), (4, None)])
+
+
+def test_the_journal_counts_retried_batches_once_and_every_failure(spark, tmp_path):
+    image = {"chargebackId": 1}
+    updates = [payload(seq, image, image, "chargeback", "pay_core") for seq in (1, 2, 3, 3, 4, 5)]
+    others = [payload(seq, None, {"logId": seq}, "api_logs", "pay_core") for seq in (6, 7, 8)]
+    # The line that is not JSON is made up for the test.
+    feed, registry = line_rows([*updates, *others, "junk"]), {"db": "pay_core", "start_seq": 1}
+    data_dir = write_dataset(tmp_path, change_lines=feed, source_dbs=[{"dbId": 2, **registry}])
+
+    summary = outage_drill(spark, data_dir)
+    assert bag(summary.drop("batch_count")) == bag(
+        [
+            ("transaction", 0, 0, 0, 0, None, 0),
+            ("api_logs", 3, 3, 3, 0, None, 2),
+            ("chargeback", 5, 10, 1, 10, "TargetUnavailable", 2),
+            ("refund_requests", 0, 0, 0, 0, None, 0),
+        ]
+    )
+
+
+@pytest.mark.parametrize("file_rows", [[900], [10] * 30, [700, *[10] * 20]])
+def test_batches_keep_their_size_whatever_the_files(spark, tmp_path, file_rows):
+    feed, batches = ParquetFeed(f"{tmp_path}/feed", {"id": "bigint"}), []
+
+    def catch_up(*new_files):
+        for number, rows in new_files:
+            feed.append(spark.range(1000 * number, 1000 * number + rows, 1, 1))
+        stream = feed.in_batches(spark, f"{tmp_path}/progress", batch_size=160).stream(spark)
+        StreamJob("feed", stream, lambda rows, _: batches.append(rows.collect()), tmp_path).drain()
+
+    catch_up(*enumerate(file_rows))
+    assert bool(list(tmp_path.glob("progress/pieces/*-c001*"))) == (max(file_rows) > 160)
+    catch_up((99, 800))
+    assert max(map(len, batches)) <= 160
+    assert bag(sum(batches, [])) == bag(feed.read(spark))
+
+
 def test_tables_fail_and_restart_independently(spark, tmp_path, inbox):
     names = ["steady", "flaky", "broken"]
     deliver(inbox, [payload(1, after={"id": 1}, table=name) for name in names])
     targets = [ParquetTarget(spark, tmp_path / name, replace(NOTES, name=name)) for name in names]
     feed = TextFeed(str(inbox))
-    steady, flaky, broken = replicate_tables(spark, feed, targets, f"{tmp_path}/progress", SHOP)
+    routing, steady, flaky, broken = replicate_tables(spark, feed, targets, f"{tmp_path}/at", SHOP)
     crashing = [
         with_crashes(flaky, [Crash.AFTER_COMMIT]),
         with_crashes(broken, [Crash.BEFORE_COMMIT] * 9),
     ]
-    service = Service([*crashing, steady], max_restarts=2, pause_seconds=0)
+    service = Service([*crashing, steady, routing], max_restarts=2, pause_seconds=0)
 
     with pytest.raises(StreamingQueryException, match="broken"):
         service.drain()
@@ -137,16 +216,20 @@ def test_a_following_target_grows_with_the_feed(spark, tmp_path, inbox, launch):
     deliver(inbox, [note(1, 1, size=1, price="1.50", code=7, TEXT="twin", unused=None)])
     job, target = launch(declared, follow=True)
     job.drain()
-    assert target.spec == declared.with_types({"code": "bigint"})
+    assert target.spec == declared.with_field("TEXT", "string").with_field("code", "bigint")
+    followed = target.spec
 
     deliver(inbox, [note(2, 2, size=2**40, price="123.45", code="07"), note(3, 3, size="junk")])
     job, target = launch(declared, follow=True)
     job.drain()
-    assert target.spec == declared.with_types(
+    assert target.spec == followed.with_types(
         {"size": "bigint", "price": "decimal(18,2)", "code": "string"}
     )
     assert bag(target.read()) == bag(
-        [(1, "a", 1, Decimal("1.50"), "7", 2), (2, "a", 2**40, Decimal("123.45"), "07", 2)]
+        [
+            (1, "a", 1, Decimal("1.50"), "twin", "7", 2),
+            (2, "a", 2**40, Decimal("123.45"), None, "07", 2),
+        ]
     )
     set_aside = Quarantine(spark, f"{tmp_path}/progress/quarantine").read()
     assert bag(set_aside.select("reason", "bad_column")) == bag([("bad_value", "size")])
@@ -159,7 +242,7 @@ def test_the_followed_columns_are_reported(spark, tmp_path):
     data_dir = write_dataset(tmp_path, change_lines=feed, source_dbs=registry)
 
     changed = stream_schema_follow(spark, data_dir).where("NOT declared_type <=> stored_type")
-    assert bag(changed.drop("table_name")) == bag(
+    assert bag(changed.drop("table_name", "source_field")) == bag(
         [("refundMode", "int", "bigint", 2, 1), ("reasonCode", None, "string", 2, 1)]
     )
 
