@@ -49,9 +49,9 @@ def changelog_decode(
 
     An image is its fields that are not null, as text, sorted by name. Other lines are set aside.
     """
-    lines = Dataset(spark, data_dir).lines()
-    Quarantine(spark, quarantine).set_aside(envelope.decode(lines))
-    return envelope.well_formed(lines, envelope.ALL_FIELDS).select(
+    decoded = envelope.decode(Dataset(spark, data_dir).lines(), envelope.ALL_FIELDS)
+    well_formed = Quarantine(spark, quarantine).sift(decoded)
+    return well_formed.select(
         "line_id",
         "db",
         "table_name",
@@ -127,33 +127,36 @@ def schema_conform(spark: SparkSession, data_dir: str, quarantine: str | None =
     Malformed lines, and payments without a key or with a value that does not fit, are set aside.
     """
     data = Dataset(spark, data_dir)
-    checked = check_table(data.lines(), TRANSACTION)
-    Quarantine(spark, quarantine).set_aside(checked)
+    valid = Quarantine(spark, quarantine).sift(check_table(data.lines(), TRANSACTION))
     header = ["line_id", "sub", "seq", "op"]
-    images = conform(registry.tag_source(checked, data.sources()), TRANSACTION, [*header, DB_ID])
+    images = conform(registry.tag_source(valid, data.sources()), TRANSACTION, [*header, DB_ID])
     return images.select(*header, *TRANSACTION.target_schema)
 
 
 def key_constraint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per database and table, how well the feed honours the declared primary key.
 
-    Images without a key are what validation rejects. Uniqueness is only trusted, so the keys that
-    were inserted at more than one log position are counted too.
+    Validation rejects ``keyless_images``, whose key is absent or null, and ``unfit_keys``, images
+    whose key is no 64-bit integer. Uniqueness is only trusted, so the keys that were inserted at
+    more than one log position are counted too.
     """
     decoded = envelope.well_formed(Dataset(spark, data_dir).lines(), [spec.key for spec in TABLES])
     declared = decoded.where(F.col("table_name").isin([spec.name for spec in TABLES]))
     inserted_at = F.when(F.col("op") == "c", F.col("seq"))
+    sent_key = F.expr(per_table(TABLES, lambda spec: envelope.field("image", spec.key)))
     keys = (
         envelope.expand(declared)
         .groupBy("db", "table_name", image_key("image", TABLES).alias("row_key"))
         .agg(
             F.count("*").alias("images"),
+            F.count(sent_key).alias("keyed_images"),
             (F.min(inserted_at) < F.max(inserted_at)).alias("reinserted"),
         )
     )
     return keys.groupBy("db", "table_name").agg(
         F.expr("sum(images) AS image_count"),
-        F.expr("sum(if(row_key IS NULL, images, 0)) AS keyless_images"),
+        F.expr("sum(images - keyed_images) AS keyless_images"),
+        F.expr("sum(if(row_key IS NULL, keyed_images, 0)) AS unfit_keys"),
         F.expr("count(row_key) AS key_count"),
         F.expr("count_if(reinserted AND row_key IS NOT NULL) AS reinserted_keys"),
     )

@@ -1,12 +1,13 @@
 """The table in which rejected lines wait, unchanged and with a reason, to be repaired."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema
 from rowtide.sinks.parquet import Table
 from rowtide.sinks.store import Batch, Store
 from rowtide.sources.envelope import rejected
-from rowtide.workspace import scratch
+from rowtide.workspace import materialize, scratch
 
 QUARANTINE_SCHEMA: Schema = {
     "line_id": "bigint",
@@ -33,5 +34,13 @@ class Quarantine:
         with self._store.commit(batch):
             self._lines.add(rejected(checked))
 
+    def sift(self, checked: DataFrame) -> DataFrame:
+        """Set the rejected lines aside and return the others, computing ``checked`` only once."""
+        marked = checked.withColumn("valid", F.isnull("reason").cast("int"))
+        sorted_out = marked.withColumn("payload", F.expr("if(valid = 0, payload, NULL)"))
+        stored = materialize(sorted_out, split_by="valid")
+        self.set_aside(stored.where("valid = 0"))
+        return stored.where("valid = 1").drop("valid", "payload")
+
     def read(self) -> DataFrame:
         return self._lines.read()

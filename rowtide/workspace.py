@@ -36,15 +36,16 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts lineage as a reliable checkpoint does, and also gives later steps column pruning and
-    a true size to choose their joins by.
+    a true size to choose their joins by. A filter on ``split_by``, which becomes the last column,
+    reads only the rows that it keeps.
     """
     spark = rows.sparkSession
     path = f"{scratch(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
