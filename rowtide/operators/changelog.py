@@ -54,7 +54,8 @@ def number_batches(changes: DataFrame, batch_size: int) -> DataFrame:
     """Each distinct row with the ``batch_no`` it has when its database's log is cut evenly."""
     if batch_size < 1:
         raise ValueError("a batch holds at least one row")
-    numbered = Timeline(changes, [DB_ID], LOG_ORDER).annotate(changes.distinct(), nth=row_number())
+    timeline = Timeline(changes, [DB_ID], LOG_ORDER)
+    numbered = timeline.annotate(changes, copies=True, nth=row_number())
     return numbered.withColumn("batch_no", F.expr(f"(nth - 1) div {batch_size}")).drop("nth")
 
 
@@ -96,7 +97,8 @@ def versions(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Every new image as a numbered version, valid until the key's next row of any kind."""
     is_new = F.col("sub") == NEW
     ordered = Timeline(changes, spec.row_id, LOG_ORDER).annotate(
-        changes.distinct(),
+        changes,
+        copies=True,
         version_no=running_sum(is_new.cast("int")),
         successor=next_row("seq", "committed_at"),
     )
@@ -116,6 +118,6 @@ def invert(changes: DataFrame, spec: TableSpec) -> DataFrame:
     backwards = changes.selectExpr("*", "~seq AS seq_back", "~sub AS sub_back")
     timeline = Timeline(backwards, [DB_ID], ["seq_back", "sub_back"])
     opposite = F.expr("decode(row_kind, '+I', '-D', '-D', '+I', '+U', '-U', '-U', '+U')")
-    return timeline.annotate(backwards.distinct(), undo_no=row_number()).select(
+    return timeline.annotate(backwards, copies=True, undo_no=row_number()).select(
         DB_ID, "undo_no", opposite.alias("undo_kind"), *LOG_ORDER, *spec.columns
     )

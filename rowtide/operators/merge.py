@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.sql import quote, struct_of
 from rowtide.operators.pruning import matching, without
 from rowtide.tables import LOG_ORDER, NEW, TableSpec
+from rowtide.workspace import materialize
 
 
 class Deletes(StrEnum):
@@ -78,7 +79,7 @@ def apply_changes(
 
 def upsert_with_outcome(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """``table`` after ``changes`` with deleted rows kept, and the ``outcome`` for each row."""
-    winners = latest_per_key(changes, spec.row_id).select(*table.columns)
+    winners = materialize(latest_per_key(changes, spec.row_id).select(*table.columns))
     outcome = """
         CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
     touched = side_by_side(matching(table, winners, spec.row_id), winners, spec)

@@ -27,6 +27,8 @@ class Profile:
     key_hash: str
     hot_hashes: list[int]
     cuts: dict[str, list[int]]
+    has_hot_position: bool
+    """Whether a single value of the first ordinal fills more than a share."""
 
     @property
     def is_hot(self) -> str:
@@ -62,6 +64,7 @@ def profile(rows: DataFrame, keys: Sequence[str], ordinals: Sequence[str] = ())
             name: sorted({min(int(value), 2**63 - 1) for value in values})
             for name, values in zip(ordinals, cuts)
         },
+        has_hot_position=any(len(set(values)) < len(values) for values in cuts[:1]),
     )
 
 

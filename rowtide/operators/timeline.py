@@ -108,14 +108,29 @@ class Timeline:
         self._order = list(order)
         self._profile = profile(rows, keys, order)
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure. No two rows of a key may tie in the order."""
+    def annotate(self, rows: DataFrame, copies: bool = False, **measures: Measure) -> DataFrame:
+        """Add one column per measure. No two different rows of a key may tie in the order.
+
+        With ``copies``, repeated rows count once. They are dropped after the window's own shuffle,
+        unless one position has so many that they must be thinned out before it.
+        """
+        if copies and self._profile.has_hot_position:
+            rows, copies = rows.distinct(), False
+
+        def gathered(some: DataFrame, groups: Sequence[str]) -> DataFrame:
+            return some.repartition(*groups).distinct() if copies else some
+
         if not self._profile.hot_hashes:
-            return self._within(rows, self._keys, measures)
+            return self._within(gathered(rows, self._keys), self._keys, measures)
         slice_number, _ = _slice_number(self._profile.cuts)
         sliced = rows.withColumn("_slice", F.expr(f"if({self._profile.is_hot}, {slice_number}, 0)"))
-        local = self._within(sliced, [*self._keys, "_slice"], measures)
-        carried = self._across(sliced.where(self._profile.is_hot), measures)
+        slices = [*self._keys, "_slice"]
+        local = self._within(gathered(sliced, slices), slices, measures)
+        hot_rows = sliced.where(self._profile.is_hot)
+        if copies:
+            # Unlike ``distinct``, this leaves the columns that no measure needs unread.
+            hot_rows = hot_rows.repartition(*slices).dropDuplicates([*slices, *self._order])
+        carried = self._across(hot_rows, measures)
         answers = {
             name: measure.combine(F.col(name), F.col("_across")[name])
             for name, measure in measures.items()

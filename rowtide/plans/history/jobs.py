@@ -11,6 +11,7 @@ from rowtide.functions.sql import literal, quote
 from rowtide.operators import changelog
 from rowtide.operators.graph import follow_chains
 from rowtide.operators.merge import is_present, merge_changes
+from rowtide.operators.skew import lookup_join
 from rowtide.operators.timeline import Timeline, last_before, previous_row
 from rowtide.plans.dataset import Dataset
 from rowtide.sinks.parquet import publish
@@ -81,7 +82,8 @@ def refund_payment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each new refund with its payment as it stood at that point of the log.
 
     Refunds are sorted in among their payment's states and pick up the one before them, so the work
-    is linear where a range join would pair every refund with every change.
+    is linear where a range join would pair every refund with every change. Payments without a
+    refund are dropped first.
     """
     data = Dataset(spark, data_dir)
     states = data.warehouse(TRANSACTION).unionByName(
@@ -94,9 +96,12 @@ def refund_payment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     refunds = refunds.selectExpr(
         DB_ID, "transactionId AS payment", "seq", f"{OLD - 1} AS sub", "id", "amount"
     )
-    events = states.unionByName(refunds, allowMissingColumns=True)
-    ordered = Timeline(events, [DB_ID, "payment"], LOG_ORDER).annotate(
-        events.distinct(), found=last_before(F.col("state"))
+    payment = [DB_ID, "payment"]
+    refunded = materialize(refunds.select(*payment).distinct())
+    relevant = lookup_join(states, refunded, payment, "semi")
+    events = materialize(relevant.unionByName(refunds, allowMissingColumns=True))
+    ordered = Timeline(events, payment, LOG_ORDER).annotate(
+        events, copies=True, found=last_before(F.col("state"))
     )
     found_in = f"""
         CASE WHEN found IS NULL THEN 'none'
@@ -155,8 +160,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = Dataset(spark, data_dir).changes(TRANSACTION).where(f"sub = {NEW}")
     images = changes.select(*TRANSACTION.row_id, "seq", "status", "committed_at")
     timeline = Timeline(images, TRANSACTION.row_id, ["seq"])
-    stays = timeline.annotate(images.distinct(), previous=previous_row("status")).where(
-        "previous IS NULL OR NOT status <=> previous.status"
+    stays = materialize(
+        timeline.annotate(images, copies=True, previous=previous_row("status"))
+        .where("previous IS NULL OR NOT status <=> previous.status")
+        .drop("previous")
     )
     moves = timeline.annotate(stays, origin=previous_row("status", "committed_at"))
     seconds = seconds_between("origin.committed_at", "committed_at")

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from rowtide.files import Location
-from rowtide.plans.decoding.jobs import bind_by_position, row_kind_expand, schema_conform
+from rowtide.plans.catalog import all_jobs
+from rowtide.plans.decoding.jobs import bind_by_position, row_kind_expand
 from rowtide.plans.merging.jobs import latest_per_key, multi_source_merge
 from rowtide.plans.reporting.jobs import fee_reconcile
 from rowtide.workspace import materialize, scratch, scratch_scope
-from tests.support import plan_of
+from tests.support import measured, plan_of
 
 
 @pytest.fixture
@@ -17,9 +18,31 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("job", [schema_conform, row_kind_expand])
-def test_each_line_is_parsed_once(spark, data_dir, job):
-    assert plan_of(job(spark, data_dir)).count("from_json(") == 1
+def test_a_line_is_parsed_once_per_scan(spark, data_dir):
+    assert plan_of(row_kind_expand(spark, data_dir)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "job", ["changelog_decode", "schema_conform", "multi_table_replicate", "stream_schema_follow"]
+)
+def test_the_whole_job_reads_the_feed_once(spark, data_dir, job):
+    with measured(spark) as work:
+        all_jobs()[job](spark, data_dir).write.format("noop").mode("append").save()
+    read = sum(rows for location, rows in work.scanned.items() if "change_lines" in location)
+    assert read == spark.read.parquet(f"{data_dir}/change_lines.parquet").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles_per_row"),
+    [("transaction_history", 1.2), ("status_transitions", 1.4), ("refund_payment_as_of", 0.4)],
+)
+def test_history_jobs_shuffle_little(spark, data_root, job, shuffles_per_row):
+    data_dir = str(data_root / "sf0.1")
+    with measured(spark) as work:
+        all_jobs()[job](spark, data_dir).write.format("noop").mode("append").save()
+    changes = spark.read.parquet(f"{data_dir}/transaction_changes.parquet").count()
+    assert work.shuffled < shuffles_per_row * changes
+    assert sum(n for at, n in work.scanned.items() if "transaction_changes" in at) <= 3 * changes
 
 
 def test_the_latest_row_is_reduced_before_its_only_shuffle(spark, data_dir):
