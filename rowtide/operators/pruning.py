@@ -1,38 +1,54 @@
 """Keeping the untouched bulk of a large table out of a join with a batch of changes.
 
-Sources hand out keys in rising order and mostly change recent rows, so a batch's keys lie in a few
-ranges. As a filter those ranges reach the Parquet scan, which skips the row groups outside them.
-The ranges only narrow a join down and never decide a match, so results stay exact.
+A batch's keys are covered by ranges, database by database. As a filter those reach the Parquet scan,
+which skips the row groups and pages outside them. That pays where keys are clustered, as recent
+ones are, and for any keys in a table that is sorted into small pages. The ranges only narrow a join
+down and never decide a match, so results stay exact.
 """
 
 from collections.abc import Sequence
 from heapq import nlargest
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import quote
 from rowtide.operators.sizes import MIB, estimated_bytes, fits_broadcast
+from rowtide.tables import DB_ID
 
 MIN_TABLE_BYTES = 256 * MIB
-"""A smaller table is read faster than the ranges are worked out."""
+"""A smaller table that is not sorted is read faster than the ranges are worked out."""
 
-BLOCK_BITS = 18
+BLOCK_BITS = (6, 18)
 MAX_BLOCKS = 100_000
-"""Keys are gathered as blocks of neighbours. A batch that touches more has no useful ranges."""
+"""Keys are gathered as small blocks of neighbours, or else large ones, up to this many."""
 
-MAX_RANGES = 32
+MAX_RANGES = 512
+MIN_GAP = 256
+"""Fewer keys than this between two ranges would hardly fill a page, so the ranges are joined."""
 
 
-def near(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """A part of ``table`` that includes every row whose ``key`` occurs in ``changed``."""
-    return table.where(_in_ranges(changed, key)) if _is_prunable(table, key) else table
+class _Range(NamedTuple):
+    db_id: int
+    low: int
+    high: int
+    since: int
+
+
+def near(table: DataFrame, changed: DataFrame, key: str, since: str | None = None) -> DataFrame:
+    """A part of ``table`` that includes every row whose ``dbId`` and ``key`` occur in ``changed``.
+
+    If both have a column ``since``, only the rows from the changed key's value of it on are needed.
+    """
+    return table.where(_in_ranges(changed, key, since)) if _has_ranges(table, key) else table
 
 
 def matching(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose ``keys`` occur in ``changed``."""
-    found = near(table, changed, keys[0]).join(changed.select(*keys), list(keys), "semi")
+    candidates = near(table, changed, keys[0]) if _is_worth_pruning(table, keys) else table
+    found = candidates.join(changed.select(*keys), list(keys), "semi")
     return found.select(*map(quote, table.columns))
 
 
@@ -46,33 +62,64 @@ def without(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFr
     def unmatched(rows: DataFrame) -> DataFrame:
         return rows.join(changed, list(keys), "anti").select(*map(quote, table.columns))
 
-    if not _is_prunable(table, keys[0]) or fits_broadcast(changed):
+    if not _is_worth_pruning(table, keys) or fits_broadcast(changed):
         return unmatched(table)
     in_ranges = _in_ranges(changed, keys[0])
     return table.where(~in_ranges).union(unmatched(table.where(in_ranges)))
 
 
-def _is_prunable(table: DataFrame, key: str) -> bool:
-    is_integer = dict(table.dtypes)[key] in ("int", "bigint")
-    return is_integer and estimated_bytes(table) >= MIN_TABLE_BYTES
+def _has_ranges(table: DataFrame, key: str) -> bool:
+    return DB_ID in table.columns and dict(table.dtypes)[key] in ("int", "bigint")
 
 
-def _in_ranges(changed: DataFrame, key: str) -> Column:
+def _is_worth_pruning(table: DataFrame, keys: Sequence[str]) -> bool:
+    large = estimated_bytes(table) >= MIN_TABLE_BYTES
+    return large and DB_ID in keys and _has_ranges(table, keys[0])
+
+
+def _in_ranges(changed: DataFrame, key: str, since: str | None = None) -> Column:
     """Ranges that cover the changed keys and leave out the widest gaps between them."""
-    blocks = (
-        changed.dropna(subset=[key])
-        .groupBy(F.shiftright(key, BLOCK_BITS))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        .take(MAX_BLOCKS + 1)
-    )
-    if not 0 < len(blocks) <= MAX_BLOCKS:
-        return F.lit(bool(blocks))
-    blocks.sort()
-    after_gaps = nlargest(
-        MAX_RANGES - 1, range(1, len(blocks)), key=lambda at: blocks[at].low - blocks[at - 1].high
-    )
-    ranges = (
-        f"{quote(key)} >= {blocks[start].low}L AND {quote(key)} <= {blocks[end - 1].high}L"
-        for start, end in pairwise([0, *sorted(after_gaps), len(blocks)])
+    if (blocks := _blocks(changed, key, since)) is None:
+        return F.lit(True)
+    gaps = {
+        at: after.low - before.high if after.db_id == before.db_id else 2**64
+        for at, (before, after) in enumerate(pairwise(blocks), 1)
+    }
+    cuts = [at for at in nlargest(MAX_RANGES - 1, gaps, key=gaps.get) if gaps[at] > MIN_GAP]
+    runs = (blocks[start:end] for start, end in pairwise([0, *sorted(cuts), len(blocks)]))
+    ranges = [
+        run[0]._replace(high=run[-1].high, since=min(block.since for block in run))
+        for run in filter(None, runs)
+    ]
+    databases = (
+        f"{DB_ID} = {db_id}L AND ({_any_of(list(own), key, since)})"
+        for db_id, own in groupby(ranges, lambda each: each.db_id)
     )
-    return F.expr(" OR ".join(ranges))
+    return F.expr(" OR ".join(databases) or "false")
+
+
+def _blocks(changed: DataFrame, key: str, since: str | None) -> list[_Range] | None:
+    """The changed keys in sorted blocks; None if they are too scattered for any ranges to help."""
+    for bits in BLOCK_BITS:
+        blocks = (
+            changed.dropna(subset=[DB_ID, key])
+            .groupBy(DB_ID, F.shiftright(key, bits))
+            .agg(F.min(key), F.max(key), F.min(since or F.lit(0)))
+            .take(MAX_BLOCKS + 1)
+        )
+        if len(blocks) <= MAX_BLOCKS and len({block[0] for block in blocks}) <= MAX_RANGES:
+            return sorted(_Range(db_id, *bounds) for db_id, _, *bounds in blocks)
+    return None
+
+
+def _any_of(ranges: Sequence[_Range], key: str, since: str | None) -> str:
+    """SQL for being in one of the sorted ``ranges``, nested so that a row is tested on only a few."""
+    if len(ranges) == 1:
+        inside = f"{quote(key)} >= {ranges[0].low}L AND {quote(key)} <= {ranges[0].high}L"
+        return f"{inside} AND {quote(since)} >= {ranges[0].since}L" if since else inside
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below, above = (_any_of(half, key, since) for half in (lower, upper))
+    if len(ranges) <= 8:
+        return f"({below}) OR ({above})"
+    pivot = f"{upper[0].low}L"
+    return f"{quote(key)} < {pivot} AND ({below}) OR {quote(key)} >= {pivot} AND ({above})"

@@ -15,14 +15,21 @@ from rowtide.workspace import scratch
 MAX_PARTS = 16
 """A table is compacted when it has more parts than this, which bounds the cost of reading it."""
 
+PAGE_ROWS = 128
+"""A sorted table has Parquet pages this small, as a page is the least that a search can read."""
+
 
 class Table:
-    """A table to which rows are appended. Methods that change it need an open commit."""
+    """A table to which rows are appended. Methods that change it need an open commit.
+
+    A table that is searched should be ``sorted_by`` the columns that it is searched on.
+    """
 
-    def __init__(self, store: Store, name: str, schema: Schema):
+    def __init__(self, store: Store, name: str, schema: Schema, sorted_by: Sequence[str] = ()):
         self.store = store
         self.name = name
         self.schema = schema
+        self.sorted_by = sorted_by
 
     @property
     def parts(self) -> list[Part]:
@@ -32,19 +39,33 @@ class Table:
     def read(self) -> DataFrame:
         return self._stored()
 
-    def search(self, wanted: DataFrame) -> DataFrame:
-        """Every stored row, superseded or not, that matches one of the distinct rows ``wanted``."""
-        candidates = near(self._stored(), wanted, wanted.columns[0])
-        return lookup_join(candidates, wanted, wanted.columns, "semi")
+    def search(self, wanted: DataFrame, since: str | None = None) -> DataFrame:
+        """Every stored row, superseded or not, that matches one of the distinct rows ``wanted``.
+
+        The column ``since`` is not matched: it gives the least value that a stored row may have.
+        """
+        keys = [name for name in wanted.columns if name != since]
+        candidates = near(self._stored(), wanted, keys[0], since)
+        if since is None:
+            return lookup_join(candidates, wanted, keys, "semi")
+        bounded = lookup_join(candidates, wanted.withColumnRenamed(since, "_since"), keys, "inner")
+        return bounded.where(f"{quote(since)} >= _since").drop("_since")
 
     def adopt(self, path: str, schema: Schema) -> None:
         """Start from an existing Parquet table, which is read in place and never written to."""
         existing = Location(self.store.spark, path)
         self.parts[:] = [Part(existing.qualified(), schema, existing.size())]
 
+    def load(self, path: str, schema: Schema) -> None:
+        """Start from a sorted copy of the table's columns of an existing Parquet table."""
+        self.adopt(path, schema)
+        rows = self._stored()
+        self.clear()
+        self._write(rows.repartitionByRange(*self.sorted_by))
+
     def add(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new part, whatever the table's size, and return them as stored."""
-        added = self.store.write(self.name, self._reduce(rows.select(*map(quote, self.schema))))
+        added = self._write(self._reduce(rows.select(*map(quote, self.schema))))
         if len(self.parts) > MAX_PARTS:
             self.compact(_worth_compacting(self.parts))
         return self.store.scan(added, self.schema)
@@ -62,7 +83,16 @@ class Table:
         start = -newest if newest else 0
         rows = self.store.scan(self.parts[start:], self.schema)
         del self.parts[start:]
-        self.store.write(self.name, self._gather(rows))
+        if self.sorted_by:
+            self._write(self._reduce(rows).repartitionByRange(*self.sorted_by))
+        else:
+            self._write(self._gather(rows))
+
+    def _write(self, rows: DataFrame) -> list[Part]:
+        if not self.sorted_by:
+            return self.store.write(self.name, rows)
+        in_order = rows.sortWithinPartitions(*self.sorted_by)
+        return self.store.write(self.name, in_order, page_rows=PAGE_ROWS)
 
     def _stored(self) -> DataFrame:
         return self.store.scan(self.parts, self.schema)
@@ -92,8 +122,9 @@ class KeyedTable(Table):
         keys: Sequence[str],
         order: Sequence[str],
         counters: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(store, name, schema)
+        super().__init__(store, name, schema, sorted_by)
         self.keys = list(keys)
         self.order = order
         self.counters = counters
@@ -113,11 +144,9 @@ class KeyedTable(Table):
             recent = self._reduce(recent)
         return unrivalled.union(recent)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``: distinct values of some or all of the keys."""
-        if set(wanted.columns) < set(self.keys):
-            return self._reduce(self.search(wanted))
-        return self._reduce(matching(self._stored(), wanted, self.keys))
+    def lookup(self, wanted: DataFrame, since: str | None = None) -> DataFrame:
+        """The current rows that a :meth:`search` on some or all of the keys finds."""
+        return self._reduce(self.search(wanted, since))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order, self.counters)

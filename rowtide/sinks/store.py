@@ -71,8 +71,18 @@ class Store:
 
     @property
     def state(self) -> Commit:
-        """The latest commit or, for the thread that is building one, the commit so far."""
-        return getattr(self._open, "commit", None) or self._latest()
+        """The latest commit or, for a thread that is building or has pinned one, that commit."""
+        own = vars(self._open)
+        return own.get("commit") or own.get("pinned") or self._latest()
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Have all tables that the block opens show the same commit."""
+        self._open.pinned = self._latest()
+        try:
+            yield
+        finally:
+            self._open.pinned = None
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.state.batches.get(batch.stream_id, -1) >= batch.number
@@ -91,12 +101,15 @@ class Store:
         self._save(commit)
         self.sweep()
 
-    def write(self, table: str, rows: DataFrame, split_by: str | None = None) -> list[Part]:
+    def write(
+        self, table: str, rows: DataFrame, split_by: str | None = None, page_rows: int = 20_000
+    ) -> list[Part]:
         """Add ``rows`` to ``table`` in the open commit: as one part, or one per ``split_by``."""
         if getattr(self._open, "commit", None) is None:
             raise RuntimeError("tables change only inside Store.commit()")
         folder = (self._root / table).new_folder("part=" if split_by else "part-")
-        rows.write.parquet(folder.path, mode="append", partitionBy=split_by)
+        writer = rows.write.option("parquet.page.row.count.limit", page_rows)
+        writer.parquet(folder.path, mode="append", partitionBy=split_by)
         folders = folder.subfolders() if split_by else [folder]
         self._own_folders.update((each.path, each) for each in folders)
         schema = {name: kind for name, kind in rows.dtypes if name != split_by}

@@ -1,6 +1,7 @@
 """Stored results that a stream keeps current, one micro-batch at a time.
 
 Changes arrive days late and must still count, so no view uses a watermark. State that grows with
-the data lives in Parquet beside the result and is committed with it; a batch writes only the rows
-that it changes.
+the data lives in Parquet beside the result and is committed with it. It is sorted by key in small
+pages, so a batch reads only the pages of the keys that it touches, from its earliest change on, and
+appends those keys' new state.
 """

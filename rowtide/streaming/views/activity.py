@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.clock import seconds_between
+from rowtide.functions.clock import epoch_micros, seconds_between
 from rowtide.functions.payments import SUCCESS_CODE
 from rowtide.operators.skew import spread
 from rowtide.operators.spells import merge_spells
@@ -38,8 +38,10 @@ class CallBursts(View):
         self._gap = gap
         calls = {name: API_LOGS.change_schema[name] for name in self.columns}
         self._calls = SeenChanges(self.store, "calls", calls)
-        bursts = {**_PAYMENT, **_SPAN, **_CALLS}
-        self._bursts = ResultTable(self.store, "bursts", bursts, [*TRANSACTION.row_id, "first_at"])
+        # Bursts are known by when they end, so that those which no call can reach stay unread.
+        bursts = {**_PAYMENT, **_SPAN, **_CALLS, "ends": "bigint"}
+        keys = [*TRANSACTION.row_id, "ends"]
+        self._bursts = ResultTable(self.store, "bursts", bursts, keys, [*_PAYMENT, "ends"])
 
     def update(self, rows: DataFrame) -> None:
         calls = rows.where("row_kind = '+I' AND transaction_transactionID IS NOT NULL")
@@ -51,18 +53,15 @@ class CallBursts(View):
             "1L AS call_count",
             f"if(ResponseCode != '{SUCCESS_CODE}', 1L, 0L) AS error_count",
         )
-        reach = arrived.groupBy(*_PAYMENT).agg((F.min("first_at") - self._gap).alias("reach"))
-        nearby = (
-            self._bursts.lookup(reach.select(*TRANSACTION.row_id))
-            .join(reach, list(_PAYMENT))
-            .where("last_at >= reach")
-            .drop("reach")
-        )
-        merged = merge_spells(nearby.unionByName(arrived), list(_PAYMENT), self._gap, list(_CALLS))
-        self._bursts.swap(nearby, merged)
+        reach = F.min(epoch_micros("first_at")) - self._gap // timedelta(microseconds=1)
+        touched = arrived.groupBy(*TRANSACTION.row_id).agg(reach.alias("ends"))
+        nearby = self._bursts.lookup(touched, since="ends")
+        spells = nearby.drop("ends").unionByName(arrived)
+        merged = merge_spells(spells, list(_PAYMENT), self._gap, list(_CALLS))
+        self._bursts.swap(nearby, merged.withColumn("ends", epoch_micros("last_at")))
 
     def read(self) -> DataFrame:
-        return self._bursts.read()
+        return self._bursts.read().drop("ends")
 
 
 class FeedStalls(View):

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import epoch_micros
 from rowtide.functions.payments import FAILED, PAID
-from rowtide.operators.pruning import near
+from rowtide.operators.merge import latest_per_key
 from rowtide.operators.skew import lookup_join
-from rowtide.sinks.parquet import KeyedTable, Table
+from rowtide.sinks.parquet import Table
 from rowtide.streaming.views.base import ResultTable, View
 from rowtide.tables import CHANGE_HEADER, DB_ID, NEW, TRANSACTION
 from rowtide.workspace import materialize
@@ -22,48 +22,54 @@ _FINISH = {"finished_at": "timestamp_ntz"}
 class StuckPayments(View):
     """New payments that are neither paid nor failed within ``patience`` of their first insert.
 
-    An alert is stored as soon as a payment lacks a timely finish, and shown once the feed's clock,
-    its latest commit time, reaches the deadline. So passing time rewrites nothing, and a finish
-    that arrives late withdraws the alert.
+    Each payment's start and earliest finish are stored, and it is shown as an alert once the feed's
+    clock, its latest commit time, reaches the deadline. So passing time rewrites nothing, and a
+    finish that arrives late withdraws the alert. All finishes are logged too, but a payment's are
+    read again only when its first insert arrives or is replaced by an earlier one.
     """
 
     columns = (*CHANGE_HEADER, "transactionID", "merchantID", "status")
 
     def __init__(self, spark: SparkSession, root: str, patience: timedelta):
         super().__init__(spark, root)
-        keys = TRANSACTION.row_id
+        keys, by_key = TRANSACTION.row_id, [DB_ID, TRANSACTION.key]
         self._deadline = F.col("started_at") + patience
-        starts = {**_START, "start_seq": "bigint", "earliness": "bigint"}
-        self._starts = KeyedTable(self.store, "starts", starts, keys, order=["earliness"])
-        self._finishes = Table(self.store, "finishes", {**_KEY, "seq": "bigint", **_FINISH})
-        self._alerts = ResultTable(self.store, "alerts", {**_START, **_FINISH}, keys)
+        payments = {**_START, **_FINISH, "start_seq": "bigint"}
+        self._payments = ResultTable(self.store, "payments", payments, keys, by_key)
+        finishes = {**_KEY, "seq": "bigint", **_FINISH}
+        self._finishes = Table(self.store, "finishes", finishes, [*by_key, "seq"])
 
     def update(self, rows: DataFrame) -> None:
         keys = TRANSACTION.row_id
-        inserts = rows.where("row_kind = '+I'").selectExpr(
-            "*", "committed_at AS started_at", "seq AS start_seq", "~seq AS earliness"
-        )
-        outcomes = rows.where(f"sub = {NEW} AND status IN ({PAID}, {FAILED})").selectExpr(
-            *keys, "seq", "committed_at AS finished_at"
+        is_insert, is_finish = "row_kind = '+I'", f"sub = {NEW} AND status IN ({PAID}, {FAILED})"
+        inserts = rows.where(is_insert).selectExpr(
+            *keys, "merchantID", "committed_at AS started_at", "seq AS start_seq", "false AS known"
         )
-        touched = self._starts.add(inserts).select(*keys)
-        touched = touched.union(self._finishes.add(outcomes.distinct()).select(*keys))
-        started = materialize(self._starts.lookup(touched.distinct()))
-        finishes = near(self._finishes.read(), started, TRANSACTION.key)
-        finished = (
+        outcomes = rows.where(is_finish).selectExpr(*keys, "seq", "committed_at AS finished_at")
+        touched = rows.where(f"{is_insert} OR {is_finish}").select(*keys).distinct()
+        known = self._payments.lookup(touched).withColumn("known", F.lit(True))
+        starts = known.unionByName(inserts, allowMissingColumns=True)
+        ranked = starts.withColumn("earliness", F.bitwise_not("start_seq"))
+        started = materialize(latest_per_key(ranked, keys, ["earliness", "known"]))
+
+        new_starts = started.where("NOT known").selectExpr(*keys, "start_seq AS seq")
+        finishes = outcomes.unionByName(self._finishes.search(new_starts, since="seq"))
+        soonest = (
             lookup_join(finishes, started.select(*keys, "start_seq"), keys, "inner")
             .where("seq >= start_seq")
             .groupBy(*keys)
-            .agg(F.min("finished_at").alias("finished_at"))
+            .agg(F.min("finished_at").alias("soonest"))
         )
-        overdue = F.coalesce(F.col("finished_at") > self._deadline, F.lit(True))
-        self._alerts.restate(started.join(finished, keys, "left"), stands=overdue)
+        folded = started.join(soonest, keys, "left")
+        self._payments.restate(folded.withColumn("finished_at", F.least("finished_at", "soonest")))
+        self._finishes.add(outcomes.distinct())
         self._advance_clock(rows)
 
     def read(self) -> DataFrame:
         clock = F.lit(self.store.state.notes.get("clock"))
-        alerts = self._alerts.read().withColumn("deadline", self._deadline)
-        return alerts.where(epoch_micros("deadline") <= clock).drop("deadline")
+        payments = self._payments.read().withColumn("deadline", self._deadline)
+        overdue = payments.where("finished_at IS NULL OR finished_at > deadline")
+        return overdue.where(epoch_micros("deadline") <= clock).drop("deadline", "start_seq")
 
     def _advance_clock(self, rows: DataFrame) -> None:
         notes = self.store.state.notes

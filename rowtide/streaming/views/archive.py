@@ -1,9 +1,9 @@
 """From at-least-once delivery to each change exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.sql import Schema
+from rowtide.operators.pruning import near
 from rowtide.sinks.parquet import Table
 from rowtide.sinks.store import Store
 from rowtide.streaming.views.base import View
@@ -13,23 +13,18 @@ from rowtide.tables import CHANGE_ID, TableSpec
 class SeenChanges(Table):
     """Change rows, each stored once. The table is its own memory of what has been delivered.
 
-    A copy has the commit time of its original. Files are ordered by the day of commit, so a batch
-    is checked against only its own days, however old the table is and however late a copy comes.
+    It is sorted by log position, so a batch is checked against only the pages around its own
+    positions, however old the table is and however late a copy comes.
     """
 
     def __init__(self, store: Store, name: str, schema: Schema):
-        super().__init__(store, name, {**schema, "committed_day": "date"})
+        super().__init__(store, name, schema, sorted_by=CHANGE_ID)
 
     def add_unseen(self, changes: DataFrame) -> DataFrame:
         """Append the rows that are delivered for the first time, and return them."""
-        changes = changes.withColumn("committed_day", F.to_date("committed_at"))
-        days = changes.agg(F.collect_set("committed_day")).first()[0]
-        seen = self.read().where(F.col("committed_day").isin(days))
-        unseen = changes.distinct().join(seen, list(CHANGE_ID), "anti")
-        return self.add(unseen.sortWithinPartitions("committed_day"))
-
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", "committed_day").sortWithinPartitions("committed_day")
+        ids = changes.select(*CHANGE_ID)
+        seen = near(self.read(), ids, "seq").join(ids, list(CHANGE_ID), "semi")
+        return self.add(changes.distinct().join(seen, list(CHANGE_ID), "anti"))
 
 
 class ChangeArchive(View):
@@ -43,4 +38,4 @@ class ChangeArchive(View):
         self._changes.add_unseen(rows)
 
     def read(self) -> DataFrame:
-        return self._changes.read().drop("committed_day")
+        return self._changes.read()

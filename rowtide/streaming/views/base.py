@@ -10,7 +10,7 @@ from rowtide.functions.sql import Schema
 from rowtide.sinks.parquet import KeyedTable
 from rowtide.sinks.store import Batch, Store
 from rowtide.streaming.job import StreamJob
-from rowtide.tables import LOG_ORDER, TableSpec
+from rowtide.tables import DB_ID, LOG_ORDER, TableSpec
 from rowtide.workspace import scratch_scope
 
 
@@ -48,16 +48,23 @@ class View(ABC):
 class ResultTable:
     """Derived rows, unique on ``keys``, that later commits may restate or withdraw."""
 
-    def __init__(self, store: Store, name: str, schema: Schema, keys: Sequence[str]):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        sorted_by: Sequence[str] = (),
+    ):
         stamps = {"revision": "bigint", "stands": "boolean"}
         self._columns = list(schema)
-        self._rows = KeyedTable(store, name, {**schema, **stamps}, keys, order=list(stamps))
+        self._rows = KeyedTable(store, name, {**schema, **stamps}, keys, [*stamps], (), sorted_by)
 
     def read(self) -> DataFrame:
         return self._standing(self._rows.read())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        return self._standing(self._rows.lookup(wanted))
+    def lookup(self, wanted: DataFrame, since: str | None = None) -> DataFrame:
+        return self._standing(self._rows.lookup(wanted, since))
 
     def restate(self, rows: DataFrame, stands: Column | None = None) -> None:
         """Put ``rows`` in place of those with their keys; withdraw those where not ``stands``."""
@@ -81,4 +88,4 @@ class ResultTable:
 def row_states(store: Store, spec: TableSpec, columns: Sequence[str]) -> KeyedTable:
     """The latest log position and ``columns`` of every row of a source table."""
     schema = {name: spec.change_schema[name] for name in (*spec.row_id, *LOG_ORDER, *columns)}
-    return KeyedTable(store, spec.name, schema, spec.row_id, LOG_ORDER)
+    return KeyedTable(store, spec.name, schema, spec.row_id, LOG_ORDER, sorted_by=[DB_ID, spec.key])

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import struct_of
-from rowtide.operators.skew import lookup_join
+from rowtide.operators.merge import latest_per_key
 from rowtide.operators.timeline import Timeline, next_row, previous_row
 from rowtide.sinks.parquet import KeyedTable
 from rowtide.streaming.views.base import ResultTable, View
-from rowtide.tables import LOG_ORDER, NEW, TableSpec
+from rowtide.tables import DB_ID, LOG_ORDER, NEW, TableSpec
 from rowtide.workspace import materialize
 
 
@@ -18,8 +18,9 @@ class PeriodHistory(View):
     """The periods in which each row of a table kept the same values of ``tracked``.
 
     Every step of a key is stored, since a late change can turn a step that altered nothing into the
-    start of a period. A batch rebuilds a key only from the period that its earliest change can
-    affect, so changes that come in order cost the same however long the history is.
+    start of a period. A batch reads a key's steps only from its earliest change on, and takes what
+    came before from the period that was running then. Periods are known by where they end, so the
+    earlier ones stay unread too.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, tracked: Sequence[str]):
@@ -31,32 +32,30 @@ class PeriodHistory(View):
         steps = {name: types[name] for name in self.columns}
         periods = {
             **{name: types[name] for name in self._keys},
-            **dict.fromkeys(["from_seq", "to_seq"], "bigint"),
+            **dict.fromkeys(["from_seq", "to_seq", "until"], "bigint"),
             **{name: types[name] for name in tracked},
             **dict.fromkeys(["valid_from", "valid_to"], "timestamp_ntz"),
         }
-        self._steps = KeyedTable(self.store, "steps", steps, [*self._keys, "seq"], ["sub"])
-        self._periods = ResultTable(self.store, "periods", periods, [*self._keys, "from_seq"])
-
-    def update(self, rows: DataFrame) -> None:
-        arrived = self._steps.add(rows)
-        earliest = arrived.groupBy(*self._keys).agg(F.min("seq").alias("earliest"))
-        touched = earliest.select(*self._keys)
-        stale = materialize(
-            lookup_join(self._periods.lookup(touched), earliest, self._keys, "inner").where(
-                "to_seq IS NULL OR to_seq >= earliest"
-            )
+        by_key = [DB_ID, spec.key]
+        self._steps = KeyedTable(
+            self.store, "steps", steps, [*self._keys, "seq"], ["sub"], sorted_by=[*by_key, "seq"]
         )
-        restart = (
-            earliest.union(stale.select(*self._keys, "from_seq"))
-            .groupBy(*self._keys)
-            .agg(F.min("earliest").alias("restart"))
+        self._periods = ResultTable(
+            self.store, "periods", periods, [*self._keys, "until"], sorted_by=[*by_key, "until"]
         )
-        steps = lookup_join(self._steps.lookup(touched), restart, self._keys, "inner")
-        self._periods.swap(stale, self._periods_of(materialize(steps.where("seq >= restart"))))
+
+    def update(self, rows: DataFrame) -> None:
+        earliest = self._steps.add(rows).groupBy(*self._keys).agg(F.min("seq").alias("seq"))
+        just_before = earliest.selectExpr(*self._keys, "nvl(try_subtract(seq, 1), seq) AS until")
+        stale = materialize(self._periods.lookup(just_before, since="until"))
+        as_step = ["from_seq AS seq", f"{NEW} AS sub", "valid_from AS committed_at"]
+        openings = stale.selectExpr(*self._keys, *as_step, *self._tracked)
+        steps = self._steps.search(earliest, since="seq").unionByName(openings)
+        settled = materialize(latest_per_key(steps, [*self._keys, "seq"], ["sub"]))
+        self._periods.swap(stale, self._periods_of(settled))
 
     def read(self) -> DataFrame:
-        return self._periods.read()
+        return self._periods.read().drop("until")
 
     def _periods_of(self, steps: DataFrame) -> DataFrame:
         """A step's state is its tracked values, or null once the key is gone."""
@@ -73,6 +72,7 @@ class PeriodHistory(View):
                 "state.*",
                 "seq AS from_seq",
                 "successor.seq AS to_seq",
+                f"coalesce(successor.seq - 1, {2**63 - 1}L) AS until",
                 "committed_at AS valid_from",
                 "successor.committed_at AS valid_to",
             )

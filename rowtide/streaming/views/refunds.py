@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.sql import struct_of
 from rowtide.operators.merge import is_present
 from rowtide.operators.skew import lookup_join
+from rowtide.sinks.parquet import KeyedTable
 from rowtide.streaming.views.base import ResultTable, View, row_states
 from rowtide.tables import DB_ID, REFUND_REQUESTS, TRANSACTION
 from rowtide.workspace import materialize
@@ -27,7 +28,8 @@ class RefundsWithPayments(View):
     """One row per existing refund, with its payment if that exists.
 
     Spark's stream-stream join only ever appends. Here the latest state of both sides is stored, and
-    a batch rejoins just the refunds that changed or whose payment did.
+    a batch rejoins just the refunds that changed or whose payment did. Those are found in a table of
+    every link that a refund has had; one that is out of date only costs a needless rejoin.
     """
 
     def __init__(self, spark: SparkSession, root: str, refund_seed: str, payment_seed: str):
@@ -35,13 +37,18 @@ class RefundsWithPayments(View):
         facts = ["status", "amount"]
         self._refunds = row_states(self.store, REFUND_REQUESTS, ["transactionId", *facts])
         self._payments = row_states(self.store, TRANSACTION, ["merchantID", *facts])
+        links = {name: self._refunds.schema[name] for name in (*_LINK, "id", "seq")}
+        self._links = KeyedTable(
+            self.store, "links", links, [*_LINK, "id"], ["seq"], sorted_by=[*_LINK[::-1], "id"]
+        )
         self._joined = ResultTable(self.store, "joined", _JOINED, REFUND_REQUESTS.row_id)
         self.refund_columns = list(self._refunds.schema)
         self.payment_columns = list(self._payments.schema)
         if self.store.state.version == 0:
             with self.store.commit():
-                self._refunds.adopt(refund_seed, REFUND_REQUESTS.target_schema)
-                self._payments.adopt(payment_seed, TRANSACTION.target_schema)
+                self._refunds.load(refund_seed, REFUND_REQUESTS.target_schema)
+                self._links.load(refund_seed, REFUND_REQUESTS.target_schema)
+                self._payments.load(payment_seed, TRANSACTION.target_schema)
                 self._rejoin(self._refunds.read(), self._payments.read())
 
     def interleave(self, refund_changes: DataFrame, payment_changes: DataFrame) -> DataFrame:
@@ -54,7 +61,8 @@ class RefundsWithPayments(View):
         refund_key = REFUND_REQUESTS.row_id
         refunds = self._refunds.add(rows.where("refund IS NOT NULL").select("refund.*"))
         payments = self._payments.add(rows.where("payment IS NOT NULL").select("payment.*"))
-        of_those_payments = self._refunds.search(_by_link(payments).select(*_LINK))
+        of_those_payments = self._links.search(_by_link(payments).select(*_LINK))
+        self._links.add(refunds.where("transactionId IS NOT NULL"))
         touched = refunds.select(*refund_key).union(of_those_payments.select(*refund_key))
         affected = materialize(self._refunds.lookup(touched.distinct()))
         wanted = affected.select(*_LINK).distinct().toDF(*TRANSACTION.row_id)

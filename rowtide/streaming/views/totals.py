@@ -29,7 +29,7 @@ class MerchantTotals(View):
         self.columns = list(self._payments.schema)
         if self.store.state.version == 0:
             with self.store.commit():
-                self._payments.adopt(seed, TRANSACTION.target_schema)
+                self._payments.load(seed, TRANSACTION.target_schema)
                 self._count(self._payments.read().withColumn("sign", F.lit(1)))
 
     def update(self, rows: DataFrame) -> None:

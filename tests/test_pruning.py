@@ -2,9 +2,12 @@ import pytest
 
 from rowtide.operators import pruning
 from rowtide.operators.pruning import matching, near, without
-from tests.support import bag, frame, plan_of
+from rowtide.plans.catalog import all_jobs
+from rowtide.plans.statements import statement
+from tests.awkward import awkward_tables
+from tests.support import bag, frame, plan_of, query, write_dataset
 
-STEP = 2**pruning.BLOCK_BITS
+STEP = 2 ** pruning.BLOCK_BITS[-1]
 KEYS = [-(2**63), *range(0, 2000 * STEP, STEP), 2**63 - 1]
 SCHEMA = {"id": "bigint", "dbId": "bigint"}
 
@@ -32,5 +35,15 @@ def test_pruned_joins_equal_plain_ones(table, monkeypatch, keys, max_blocks):
 
 def test_recent_keys_and_a_few_old_ones_leave_the_bulk_unread(table):
     part = near(table, changed(table, [None, KEYS[3], KEYS[900], *KEYS[-60:]]), "id")
-    assert part.count() == 2 * 62
-    assert "PushedFilters: [Or(" in plan_of(part)
+    assert part.count() == 62
+    assert "EqualTo(dbId,1), Or(" in plan_of(part)
+
+
+@pytest.mark.parametrize("job", ["upsert", "apply_mirror", "stream_upsert", "stream_stuck_payments"])
+def test_whole_jobs_give_the_same_rows_as_if_their_tables_were_large(
+    spark_at_scale, tmp_path, monkeypatch, job
+):
+    monkeypatch.setattr(pruning, "MIN_TABLE_BYTES", 0)
+    data_dir = write_dataset(tmp_path, **awkward_tables())
+    expected = query(data_dir, statement(job)).fetchall()
+    assert bag(all_jobs()[job](spark_at_scale, data_dir)) == bag(expected)
