@@ -16,6 +16,7 @@ AREAS = (
     "reconciliation",
     "monitoring",
     "views",
+    "stewardship",
     "reporting",
     "learning",
 )
