@@ -1,5 +1,7 @@
 """NumPy helpers for many short sequences that are stored end to end."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -19,6 +21,11 @@ def places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def steps(count: int, size: int) -> Iterator[slice]:
+    """``count`` positions, ``size`` at a time, which bounds the temporary arrays of each step."""
+    return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     heads = np.ones(len(values), bool)

@@ -33,8 +33,8 @@ class ChainCrf:
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             model = cls(parameters[:-4], parameters[-4:].reshape(2, 2))
-            steps = model.transitions
-            own, forward, backward = model._messages(features, lengths)
+            steps, own = model.transitions, model.evidence(features)
+            forward, backward = model._messages(own, lengths)
             log_partition = (
                 np.logaddexp(forward[inner] + steps[1, 0], steps[0, 0]).sum()
                 + np.logaddexp(forward[last], 0).sum()
@@ -56,14 +56,20 @@ class ChainCrf:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position, by the forward-backward algorithm."""
-        own, forward, backward = self._messages(features, lengths)
-        return _probability(forward + backward - own)
+        return self.marginals_given(self.evidence(features), lengths)
 
-    def _messages(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each position's log-odds alone, with all before it, and with all after it."""
-        own = (features @ self.weights.astype(features.dtype)).astype(np.float64)
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """Each position's log-odds from its features alone."""
+        return (features @ self.weights.astype(features.dtype)).astype(np.float64)
+
+    def marginals_given(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        forward, backward = self._messages(evidence, lengths)
+        return _probability(forward + backward - evidence)
+
+    def _messages(self, own: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each position's log-odds given itself and all before it, and itself and all after it."""
         backward = _sweep(own[::-1], lengths[::-1], self.transitions.T)[::-1]
-        return own, _sweep(own, lengths, self.transitions), backward
+        return _sweep(own, lengths, self.transitions), backward
 
 
 def _sweep(own: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rowtide.llm.arrays import offsets_of
+from rowtide.llm.arrays import offsets_of, steps
 from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages
 from rowtide.llm.rows import row_key, unused_name
 from rowtide.llm.tasks import map_texts, whole_text
@@ -47,13 +47,15 @@ class LeakRules:
 
     It is a candidate from ``min_cosine`` on. It is a leak if it has ``min_overlap`` of the item's
     words in order, or only ``min_paraphrase_overlap`` of them but ``min_answer_overlap`` of the
-    answer's. Items under ``min_words`` occur in any text by chance, and match nothing.
+    answer's. So is an excerpt that repeats ``min_run`` words without a change. Items under
+    ``min_words`` occur in any text by chance, and match nothing.
     """
 
     min_cosine: float = 0.4
     min_overlap: float = 0.6
     min_paraphrase_overlap: float = 0.4
     min_answer_overlap: float = 0.8
+    min_run: int = 13
     min_words: int = 5
 
 
@@ -134,10 +136,10 @@ class _Searcher:
             norms = np.linalg.norm(vectors, axis=1).clip(1e-6)
             # A short query fills only part of a passage, which bounds the cosine that it can reach.
             limits = (rules.min_cosine * np.sqrt(found.length / PASSAGE_WORDS)).astype(np.float32)
-            for start in range(0, len(usable), _QUERIES_PER_STEP):
-                step = usable[start : start + _QUERIES_PER_STEP]
-                units = vectors[step] / norms[step, None]
-                self._queries.append((found.text[step], units, norms[step], limits[step]))
+            for step in steps(len(usable), _QUERIES_PER_STEP):
+                rows = usable[step]
+                units = vectors[rows] / norms[rows, None]
+                self._queries.append((found.text[rows], units, norms[rows], limits[rows]))
 
     def search(self, texts: pa.Array) -> pa.Array:
         points, text_offsets = code_points(texts)
@@ -150,7 +152,7 @@ class _Searcher:
             if evidence := self._check(item, found.hashes[around].tolist()):
                 start, stop = found.starts[first], found.starts[end - 1] + found.lengths[end - 1]
                 place = {"start": start - text_offsets[text], "end": stop - text_offsets[text]}
-                leaks[text].append({"item_id": self._ids[item], "cosine": cosine} | place | evidence)
+                leaks[text].append(dict(place, item_id=self._ids[item], cosine=cosine, **evidence))
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _candidates(self, found: Words) -> Iterator[tuple[int, int, int, int, float]]:
@@ -174,14 +176,17 @@ class _Searcher:
     def _check(self, item: int, stretch: list[int]) -> dict | None:
         rules, wanted = self._rules, self._words[item].tolist()
         overlap = common_subsequence(wanted, stretch) / len(wanted)
-        if overlap < min(rules.min_overlap, rules.min_paraphrase_overlap):
-            return None
         answer = self._answers[item].tolist() or wanted[3 * len(wanted) // 4 :]
         has_answer = common_subsequence(answer, stretch) >= rules.min_answer_overlap * len(answer)
-        leaked = has_answer or overlap >= rules.min_overlap
+        needed = rules.min_paraphrase_overlap if has_answer else rules.min_overlap
+        leaked = overlap >= needed or _runs(wanted, rules.min_run) & _runs(stretch, rules.min_run)
         return {"overlap": overlap, "has_answer": has_answer} if leaked else None
 
 
+def _runs(sequence: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(sequence[start:] for start in range(length))))
+
+
 def _merge_stretches(hits: Iterator[tuple[int, int, int, int, float]]) -> list[list]:
     """Join the touching passages of a text that are near the same item."""
     stretches = []

@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 
-from rowtide.llm.arrays import offsets_of
+from rowtide.llm.arrays import offsets_of, steps
 
 _HEADER_WORDS = 3
 _VALUES_PER_STEP = 2**16
@@ -27,17 +27,16 @@ class EliasFano:
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         """The bytes for non-negative, non-decreasing ``values`` below 2^56."""
-        values = values.astype("<i8", copy=False)
+        values = np.ascontiguousarray(values, "<i8")
         largest = int(values.max(initial=0))
         width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
         bits = np.zeros(((largest >> width) + len(values)) // 64 * 64 + 128, bool)
         bits[(values >> width) + np.arange(len(values))] = True
         header = np.array([len(values), width, len(bits) // 64], "<u8").view(np.uint8)
         parts = [header, np.packbits(bits, bitorder="little")]
-        for start in range(0, len(values), _VALUES_PER_STEP):
-            step = np.ascontiguousarray(values[start : start + _VALUES_PER_STEP]).view(np.uint8)
-            lows = np.unpackbits(step, bitorder="little").reshape(-1, 64)[:, :width]
-            parts.append(np.packbits(lows, bitorder="little"))
+        for step in steps(len(values), _VALUES_PER_STEP):
+            spelled = np.unpackbits(values[step].view(np.uint8), bitorder="little")
+            parts.append(np.packbits(spelled.reshape(-1, 64)[:, :width], bitorder="little"))
         return np.concatenate([*parts, np.zeros(8 + -sum(map(len, parts)) % 8, np.uint8)])
 
     def __len__(self) -> int:

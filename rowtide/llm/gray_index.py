@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import run_heads
+from rowtide.llm.arrays import run_heads, steps
 from rowtide.llm.tasks import Batches, map_batches
 from rowtide.workspace import materialize
 
@@ -167,9 +167,7 @@ class GrayIndex:
                 continue
             a = (a[close, None] * _NODE_FAN_OUT + left_child).ravel()
             b = (b[close, None] * _NODE_FAN_OUT + right_child).ravel()
-            for start in range(0, len(a), _PAIRS_PER_STEP):
-                step = slice(start, start + _PAIRS_PER_STEP)
-                pending.append((height - 1, a[step], b[step]))
+            pending += [(height - 1, a[step], b[step]) for step in steps(len(a), _PAIRS_PER_STEP)]
 
 
 def gray_rank(code: Column) -> Column:

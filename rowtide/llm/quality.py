@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import offsets_of, owners, places, run_heads, scramble
+from rowtide.llm.arrays import offsets_of, owners, run_heads, scramble, steps
 from rowtide.llm.crf import ChainCrf
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.text import categories, code_points, words
@@ -26,6 +26,7 @@ _KINDS = len(_CATEGORIES) + len(string.punctuation)
 _FEATURES = _KINDS + 7
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\"”。"]
 
+_LINES_PER_STEP = 2**13
 _RELABELLING_STEPS = 3
 _PLAUSIBLY_GOOD = 0.3
 
@@ -61,7 +62,7 @@ class QualityModel:
         lines, quality = _training_sample(docs, labels, max_documents, max_lines)
         known = lines.features if len(quality) else np.zeros((1, _FEATURES), np.float32)
         centre, scale = known.mean(axis=0), known.std(axis=0) + np.float32(0.05)
-        features = _in_context((lines.features - centre) / scale, lines.per_text)
+        features = _in_context(lines, slice(0, len(lines.lengths)), centre, scale)
         field = ChainCrf.fit(features, _line_labels(features, lines, quality), lines.per_text)
         shares = _good_shares(field.marginals(features, lines.per_text), lines)
         curve = ChainCrf.fit(_with_bias(shares), quality, np.ones(len(quality), int), penalty=0.01)
@@ -77,13 +78,17 @@ class QualityModel:
 
     def _assess(self, texts: pa.Array) -> pa.Array:
         lines = _describe(texts)
-        features = _in_context((lines.features - self.centre) / self.scale, lines.per_text)
-        marginals = self.field.marginals(features, lines.per_text)
+        evidence = [
+            self.field.evidence(_in_context(lines, step, self.centre, self.scale))
+            for step in steps(len(lines.lengths), _LINES_PER_STEP)
+        ]
+        marginals = self.field.marginals_given(np.concatenate(evidence), lines.per_text)
         shares = _good_shares(marginals, lines)
         scores = self.calibration.marginals(_with_bias(shares), np.ones(len(texts), int))
         scores[np.bincount(owners(lines.per_text), lines.lengths) == 0] = 0
         per_line = pa.ListArray.from_arrays(offsets_of(lines.per_text), marginals)
-        return pa.StructArray.from_arrays([scores, shares, per_line], ["score", "good_share", "lines"])
+        assessed = {"score": scores, "good_share": shares, "lines": per_line}
+        return pa.record_batch(assessed).to_struct_array()
 
 
 def _training_sample(
@@ -145,9 +150,12 @@ def _describe(texts: pa.Array) -> _Lines:
     lengths, text_of = np.diff(offsets) - 1, owners(per_text)
 
     kinds = _character_kinds().take(points)
-    cells = np.repeat(np.arange(len(lengths)) * _KINDS, lengths + 1) + kinds
-    counts = np.bincount(cells, minlength=len(lengths) * _KINDS).reshape(-1, _KINDS)
-    counts[:, _character_kinds()[ord("\n")]] -= 1
+    features = np.empty((len(lengths), _FEATURES), np.float32)
+    for step in steps(len(lengths), _LINES_PER_STEP):
+        cells = owners(lengths[step] + 1) * _KINDS + kinds[offsets[step.start] : offsets[step.stop]]
+        counts = np.bincount(cells, minlength=len(lengths[step]) * _KINDS).reshape(-1, _KINDS)
+        counts[:, _character_kinds()[ord("\n")]] -= 1
+        features[step, :_KINDS] = np.sqrt(counts / np.maximum(lengths[step], 1)[:, None])
 
     found = words(points, offsets)
     line_of, word_counts = owners(found.per_text), np.maximum(found.per_text, 1)
@@ -157,9 +165,8 @@ def _describe(texts: pa.Array) -> _Lines:
     np.add.at(content, line_of, found.hashes)
     _, same, copies = np.unique(content, return_inverse=True, return_counts=True)
 
-    features = np.column_stack(
+    features[:, _KINDS:] = np.column_stack(
         [
-            np.sqrt(counts / np.maximum(lengths, 1)[:, None]),
             np.log1p(lengths),
             np.log1p(np.bincount(line_of, found.lengths, len(lengths)) / word_counts),
             repeats / word_counts,
@@ -169,7 +176,7 @@ def _describe(texts: pa.Array) -> _Lines:
             np.log(np.diff(text_offsets))[text_of],
         ]
     )
-    return _Lines(features.astype(np.float32), lengths, per_text)
+    return _Lines(features, lengths, per_text)
 
 
 def _describe_as_lists(texts: pa.Array) -> pa.Array:
@@ -177,7 +184,7 @@ def _describe_as_lists(texts: pa.Array) -> pa.Array:
     offsets = offsets_of(lines.per_text)
     features = pa.ListArray.from_arrays(offsets * _FEATURES, lines.features.ravel())
     lengths = pa.ListArray.from_arrays(offsets, lines.lengths)
-    return pa.StructArray.from_arrays([features, lengths], ["features", "lengths"])
+    return pa.record_batch({"features": features, "lengths": lengths}).to_struct_array()
 
 
 @cache
@@ -189,12 +196,15 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _in_context(features: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """A line's features, then those of the lines before and after it, or zeros at a text's ends."""
-    own = _with_bias(features)
-    has_previous = (places(per_text) > 0)[:, None]
-    previous, following = np.roll(own, 1, 0) * has_previous, np.roll(own * has_previous, -1, 0)
-    return np.hstack([own, previous, following])
+def _in_context(lines: _Lines, step: slice, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The scaled features of some lines and of the lines beside them; zeros beyond a text's ends."""
+    at, ends = np.arange(step.start, step.stop), np.cumsum(lines.per_text)
+    text_of, parts = np.searchsorted(ends, at, "right"), []
+    for beside in (at, at - 1, at + 1):
+        same_text = (beside >= 0) & (np.searchsorted(ends, beside, "right") == text_of)
+        scaled = (lines.features.take(beside, axis=0, mode="clip") - centre) / scale
+        parts.append(_with_bias(scaled) * same_text[:, None])
+    return np.hstack(parts)
 
 
 def _with_bias(features: np.ndarray) -> np.ndarray:

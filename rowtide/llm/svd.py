@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from rowtide.llm.arrays import steps
 from rowtide.llm.tasks import Batches, map_batches
 from rowtide.workspace import short_lived_shuffles
 
 _SLABS = 256
+_ENTRIES = pa.list_(pa.float32())
 _ROWS_PER_STEP = 64
 
 
@@ -33,8 +35,7 @@ def randomised_svd(
 def sparse_product(columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Sparse rows times a dense matrix, in steps that fit the CPU's cache."""
     product = np.empty((len(columns), 1, dense.shape[1]), dense.dtype)
-    for start in range(0, len(columns), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
+    for step in steps(len(columns), _ROWS_PER_STEP):
         np.matmul(values[step, None], dense.take(columns[step], axis=0), out=product[step])
     return product[:, 0]
 
@@ -57,13 +58,13 @@ def _multiply_rows(dense: Broadcast, batches: Batches) -> Batches:
         for direction, weights in enumerate(sparse_product(columns, values, dense.value).T):
             spread = (values * weights[:, None]).ravel()
             total[:, direction] += np.bincount(columns.ravel(), spread, len(total))
-    entries = pa.array(np.array_split(total.ravel(), _SLABS), pa.list_(pa.float32()))
+    entries = pa.array(np.array_split(total.ravel(), _SLABS), _ENTRIES)
     yield pa.record_batch({"slab": np.arange(_SLABS, dtype=np.int32), "entries": entries})
 
 
 def _add_slabs(slabs: pa.Table) -> pa.Table:
     total = _as_matrix(slabs["entries"].combine_chunks()).sum(axis=0)
-    return pa.table({"slab": slabs["slab"][:1], "entries": pa.array([total], pa.list_(pa.float32()))})
+    return pa.table({"slab": slabs["slab"][:1], "entries": pa.array([total], _ENTRIES)})
 
 
 def _as_matrix(rows: pa.ListArray) -> np.ndarray:

@@ -21,7 +21,8 @@ def labellings(model, features):
 
 def test_marginals_equal_those_of_enumerating_all_labellings():
     dice, lengths = np.random.default_rng(0), np.array([1, 6, 2, 4])
-    model, features = ChainCrf(dice.normal(size=3), dice.normal(size=(2, 2))), dice.normal(size=(13, 3))
+    model = ChainCrf(dice.normal(size=3), dice.normal(size=(2, 2)))
+    features = dice.normal(size=(13, 3))
     chains = (labellings(model, chain) for chain in np.split(features, np.cumsum(lengths)[:-1]))
     expected = np.concatenate([chances @ paths for paths, chances in chains])
     assert model.marginals(features, lengths) == pytest.approx(expected)
@@ -38,7 +39,7 @@ def test_fitting_finds_the_most_likely_parameters():
         return np.log(chances).sum() - parameters @ parameters / 2
 
     best = np.append(fitted.weights, fitted.transitions)
-    assert all(objective(best + step) < objective(best) for step in 0.05 * dice.normal(size=(20, 6)))
+    assert all(objective(best + step) < objective(best) for step in dice.normal(0, 0.05, (20, 6)))
 
 
 def test_bad_lines_are_found_from_labels_of_whole_documents(spark):
@@ -47,7 +48,10 @@ def test_bad_lines_are_found_from_labels_of_whole_documents(spark):
     def junk():
         return " ".join(f"{word.upper()}$$" for word in writer.words(20))
 
-    texts = [writer.text(5) if n % 3 else f"{writer.text(1)}\n{junk()}\n{junk()}" for n in range(150)]
+    def spoilt():
+        return f"{writer.text(1)}\n{junk()}\n{junk()}"
+
+    texts = [writer.text(5) if n % 3 else spoilt() for n in range(150)]
     labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(150)], LABELS)
     model = QualityModel.learn(corpus(spark, texts), labels, max_documents=120, max_lines=450)
 
@@ -55,6 +59,9 @@ def test_bad_lines_are_found_from_labels_of_whole_documents(spark):
     (found,) = corpus(spark, ["\n".join(lines)]).select(model.assess("text")).first()
     assert [chance > 0.5 for chance in found.lines] == [True, False, False, True, True]
     assert found.good_share == pytest.approx(np.average(found.lines, weights=list(map(len, lines))))
+    many = corpus(spark, ["\n".join(writer.line(15) if n % 50 else junk() for n in range(20_000))])
+    chances = np.array(many.select(model.assess("text")["lines"]).first()[0]).reshape(-1, 50)
+    assert (chances.argmin(axis=1) == 0).all()
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
@@ -63,7 +70,9 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert (judged.predicted == judged.quality).groupby(judged.quality).mean().min() >= 0.9
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (3, 0), (5, 0), (5, 1), (None, 1), (6, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 1)], [(1, 1), (3, 0), (5, 0), (5, 1), (None, 1), (6, None)]]
+)
 def test_odd_rows_get_a_score_whatever_the_labels(spark, odd_docs, no_docs, labels):
     model = QualityModel.learn(odd_docs, spark.createDataFrame(labels, LABELS))
     scored = odd_docs.select("text", model.assess("text")["score"]).collect()
