@@ -20,7 +20,7 @@ from rowtide.llm.rows import in_fold, spread_small
 from rowtide.llm.secret_scan import PATTERNS, find_secrets
 from rowtide.llm.simhash import near_duplicate_groups
 from rowtide.llm.token_shards import ids_checksum, read_token_shards, write_token_shards
-from rowtide.workspace import scratch
+from rowtide.workspace import scratch, scratch_scope
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
@@ -60,8 +60,9 @@ def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None)
 def warc_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each page as it is read back."""
     folder = folder or scratch(spark, "archives")
-    streams = warc.write_archives(read_table(spark, data_dir, "pages"), scratch(spark, "streams"))
-    warc.normalise_archives(streams, folder)
+    pages = read_table(spark, data_dir, "pages")
+    with scratch_scope():
+        warc.normalise_archives(warc.write_archives(pages, scratch(spark, "streams")), folder)
     return warc.describe_pages(warc.read_archives(warc.read_index(spark, folder), folder))
 
 
@@ -76,7 +77,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what good and bad lines look like from four fifths of the labels, and score all texts."""
+    """Learn to tell good lines from bad with four fifths of the labels, and score all texts."""
     docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
     model = QualityModel.learn(docs, read_table(spark, data_dir, "labels").where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.assess("text").alias("it"))
@@ -106,7 +107,7 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where every document holds credentials, with counts and a digest of the known forms."""
-    listed = "array_join(transform({}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')".format
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     counted = "CAST(size(filter(spans, it -> it.kind = '{0}')) AS long) AS n_{0}".format
     known_forms = listed("filter(spans, it -> it.kind != 'random')")
     return find_secrets(_documents(spark, data_dir)).selectExpr(

@@ -179,7 +179,7 @@ def mixing_decisions(
     and text share one draw.
     """
     sampled = mixture.sample(describe(docs, mixture, topic))
-    return sampled.select("document.doc_id", *mixture.margins, "n_tokens", "probability", "selected")
+    return sampled.select("document.doc_id", "*").drop("document")
 
 
 def mix(docs: DataFrame, mixture: Mixture = BALANCED, topic: Column | None = None) -> DataFrame:
@@ -187,8 +187,9 @@ def mix(docs: DataFrame, mixture: Mixture = BALANCED, topic: Column | None = Non
     key = unused_name(docs, "document")
     given = [name for name in mixture.margins if name != "topic"]
     selected = mixture.sample(describe(docs, mixture, topic)).where("selected")
+    wanted = selected.select(F.struct("document", *given).alias(key))
     keyed = docs.withColumn(key, F.struct(row_key().alias("document"), *given))
-    return keyed.join(selected.select(F.struct("document", *given).alias(key)), key, "semi").drop(key)
+    return keyed.join(wanted, key, "semi").drop(key)
 
 
 def _level(axis: int) -> Column:

@@ -54,8 +54,8 @@ def compare_versions(docs: DataFrame, versions: Mapping[str, str]) -> DataFrame:
     label, ``<label>_fingerprint`` and ``near_<label>``, replacing any columns of those names.
     """
     hashed = {f"{label}_fingerprint": piecewise_hash(text) for label, text in versions.items()}
-    scores = {f"near_{label}": likeness("fingerprint", f"{label}_fingerprint") for label in versions}
-    return docs.withColumns({"fingerprint": piecewise_hash("text"), **hashed}).withColumns(scores)
+    near = {f"near_{label}": likeness("fingerprint", f"{label}_fingerprint") for label in versions}
+    return docs.withColumns({"fingerprint": piecewise_hash("text"), **hashed}).withColumns(near)
 
 
 def _parts(fingerprint: Column | str) -> tuple[Column, Column, Column]:

@@ -51,7 +51,7 @@ def symbol_uniformity(values: Sequence[int], symbols: int) -> float:
 
 
 def class_uniformity(token: str, alphabet: str) -> float:
-    """The same test on capitals, small letters and other symbols, where short strings have power."""
+    """The same test on capitals, small letters and the rest, which short strings can fail."""
     seen, sizes = (Counter((c.isupper(), c.islower()) for c in text) for text in (token, alphabet))
     expected = {kind: len(token) * size / len(alphabet) for kind, size in sizes.items()}
     statistic = sum((seen[kind] - count) ** 2 / count for kind, count in expected.items())

@@ -42,7 +42,9 @@ _BANDS_PER_DOUBLING = 2
 
 _SPAN = {"start": pa.int64(), "kind": pa.int32(), "end": pa.int64()}
 _TESTED = {**_SPAN, "stratum": pa.string(), "grade": pa.int32(), "decoys": pa.list_(pa.int32())}
-_FINDINGS = pa.struct({"matches": pa.list_(pa.struct(_SPAN)), "tested": pa.list_(pa.struct(_TESTED))})
+_FINDINGS = pa.struct(
+    {"matches": pa.list_(pa.struct(_SPAN)), "tested": pa.list_(pa.struct(_TESTED))}
+)
 
 
 def find_secrets(
@@ -55,8 +57,8 @@ def find_secrets(
     the decoys say, a candidate is dropped if it is less random than all but ``miss_rate`` of random
     strings; where there are no decoys, that alone decides. Null and empty texts have no spans.
     """
-    scanned = docs.select("doc_id", map_texts(_scan, from_arrow_type(_FINDINGS), "text").alias("it"))
-    findings = materialize(scanned.select("doc_id", "it.*"))
+    scanned = map_texts(_scan, from_arrow_type(_FINDINGS), "text").alias("it")
+    findings = materialize(docs.select("doc_id", scanned).select("doc_id", "it.*"))
     limits = _grade_limits(findings.select(F.inline("tested")), false_discovery_rate)
     limit_of = F.create_map(*(F.lit(part) for entry in limits for part in entry))
     limit_of = limit_of.cast("map<string, int>")

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.tasks import Batches, chunks, map_batches, ship_package, whole_text
 from rowtide.llm.tokenizing import Encoder
-from rowtide.operators.sizes import MIB, estimated_bytes
+from rowtide.operators.sizes import MIB
 
 SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 
 MAX_SHARDS = 2**20
 """Beyond this many, shards grow instead. It bounds the table of shard starts that is broadcast."""
 
-_INPUT_BYTES_PER_SHARD = 64 * MIB
+_TEXT_BYTES_PER_SHARD = 128 * MIB
 _TEXT_BYTES_PER_STEP = 4 * MIB
 
 
@@ -61,16 +61,18 @@ def write_token_shards(
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to a new ``folder`` in id order.
 
-    ``tokenizer_file`` is read by this process only. By default there is a shard per 64 MiB of
-    input, and at least one per core. A null or empty text is just the end id. Null ids come first,
+    ``tokenizer_file`` is read by this process only. By default there is a shard per 128 MiB of
+    text, and at least one per core. A null or empty text is just the end id. Null ids come first,
     and rows that share an id are all written, ordered by a hash of their text.
     """
     context = docs.sparkSession.sparkContext
-    by_size = max(estimated_bytes(docs) // _INPUT_BYTES_PER_SHARD + 1, context.defaultParallelism)
+    if shards is None:
+        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = max(text_bytes // _TEXT_BYTES_PER_SHARD + 1, context.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
     ordered = (
         docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-        .repartitionByRange(min(shards or by_size, MAX_SHARDS), *order)
+        .repartitionByRange(min(shards, MAX_SHARDS), *order)
         .sortWithinPartitions(*order)
     )
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -42,7 +42,8 @@ def test_likeness_falls_as_more_is_edited(spark):
     for lines in range(5, 200, 5):
         text, other = writer.text(lines), writer.text(lines)
         middle = len(text) // 2
-        rows.append((text, f"New. {text[:middle]}!{text[middle:]}", text[:middle] + other[middle:], other))
+        touched = f"New. {text[:middle]}!{text[middle:]}"
+        rows.append((text, touched, text[:middle] + other[middle:], other))
     versions = spark.createDataFrame(rows, "text string, touched string, half string, other string")
     scores = compare_versions(versions, {name: name for name in versions.columns[1:]}).toPandas()
     assert scores.near_touched.min() > 0.85

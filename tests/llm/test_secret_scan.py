@@ -13,8 +13,9 @@ from rowtide.llm.secret_scan import find_secrets
 from tests.llm.support import Writer, by_id, corpus, odd_rows, with_clashes
 from tests.support import bag
 
+KEY_WORDS = "(password|passwd|secret|token|api_?key)"
 FORMS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ai){KEY_WORDS}["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]

@@ -76,7 +76,7 @@ def test_stripes_are_read_in_parallel_and_pruned_by_metadata(spark, tokenizer_fi
     splitting.conf.set("spark.sql.files.maxPartitionBytes", path.stat().st_size // 4)
     assert splitting.read.orc(folder).selectExpr("spark_partition_id()").distinct().count() > 2
 
-    assert "EqualTo(doc_id,5000)" in plan_of(read_token_shards(spark, folder).where("doc_id = 5000"))
+    assert "EqualTo(doc_id,50)" in plan_of(read_token_shards(spark, folder).where("doc_id = 50"))
     for doc_id, most_rows in [(5000, 1000), (5001, 0)]:
         with measured(spark) as work:
             spark.read.orc(folder).where(f"doc_id = {doc_id}").collect()
