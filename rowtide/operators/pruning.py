@@ -1,9 +1,9 @@
 """Keeping the untouched bulk of a large table out of a join with a batch of changes.
 
-A batch's keys are covered by ranges, database by database. As a filter those reach the Parquet scan,
-which skips the row groups and pages outside them. That pays where keys are clustered, as recent
-ones are, and for any keys in a table that is sorted into small pages. The ranges only narrow a join
-down and never decide a match, so results stay exact.
+A batch's keys are covered by ranges, database by database. As a filter those reach the Parquet
+scan, which skips the row groups and pages outside them. That pays where keys are clustered, as
+recent ones are, and for any keys in a table that is sorted into small pages. The ranges only narrow
+a join down and never decide a match, so results stay exact.
 """
 
 from collections.abc import Sequence
@@ -113,7 +113,7 @@ def _blocks(changed: DataFrame, key: str, since: str | None) -> list[_Range] | N
 
 
 def _any_of(ranges: Sequence[_Range], key: str, since: str | None) -> str:
-    """SQL for being in one of the sorted ``ranges``, nested so that a row is tested on only a few."""
+    """SQL for being in one of the sorted ``ranges``, nested so that a row meets only a few."""
     if len(ranges) == 1:
         inside = f"{quote(key)} >= {ranges[0].low}L AND {quote(key)} <= {ranges[0].high}L"
         return f"{inside} AND {quote(since)} >= {ranges[0].since}L" if since else inside

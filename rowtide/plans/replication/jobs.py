@@ -194,8 +194,8 @@ def outage_drill(
 ) -> DataFrame:
     """Drill: run the service in bounded batches while the chargebacks' target refuses writes.
 
-    A batch is at most one of ``batches`` equal shares of the feed. Returns what each table's journal
-    then says, and the size of its target.
+    A batch is at most one of ``batches`` equal shares of the feed. Returns what each table's
+    journal then says, and the size of its target.
     """
     data, progress = Dataset(spark, data_dir), scratch(spark, "progress")
     feed, tables = data.line_feed(), _seeded_targets(data, None)

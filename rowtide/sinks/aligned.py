@@ -16,8 +16,8 @@ class AlignedTables:
     """Tables that all stand at one log position per database, its cut.
 
     The cut is the highest position that every table's feed has reached. Changes beyond it are held
-    back until a later run moves it. Deleted rows stay with their last values. To read several tables
-    while a run may commit, open them inside ``store.pinned()``.
+    back until a later run moves it. Deleted rows stay with their last values. To read several
+    tables while a run may commit, open them inside ``store.pinned()``.
     """
 
     def __init__(self, spark: SparkSession, root: str, specs: Sequence[TableSpec]):

@@ -71,7 +71,7 @@ def entry(image: str, name: str) -> str:
 
 
 def pick_fields(decoded: DataFrame, fields: Callable[[str], Mapping[str, str]]) -> DataFrame:
-    """Turn images of ``ALL_FIELDS`` into ones for :func:`field`, given SQL for each of an image's."""
+    """Turn images of ``ALL_FIELDS`` into ones for :func:`field`, given the SQL of each field."""
 
     def picked(image: str) -> Column:
         slots = (f"{sql} AS {quote(_slot(name))}" for name, sql in fields(image).items())

@@ -28,8 +28,8 @@ class RefundsWithPayments(View):
     """One row per existing refund, with its payment if that exists.
 
     Spark's stream-stream join only ever appends. Here the latest state of both sides is stored, and
-    a batch rejoins just the refunds that changed or whose payment did. Those are found in a table of
-    every link that a refund has had; one that is out of date only costs a needless rejoin.
+    a batch rejoins just the refunds that changed or whose payment did. Those are found in a table
+    of every link that a refund has had; one that is out of date only costs a needless rejoin.
     """
 
     def __init__(self, spark: SparkSession, root: str, refund_seed: str, payment_seed: str):

@@ -25,20 +25,20 @@ def target(spark, tmp_path):
 
 
 def apply(spark, target, images, batch_size=100, follow=True):
-    """Insert ``images``; return each stored row's fields that are not null, and what was refused."""
+    """Insert ``images``; return the stored rows' fields that are not null, and the refusals."""
     quarantine = Quarantine(spark)
     writer = LineWriter(target, quarantine, [Source(2, "shop")], follow)
     for batch in batched((payload(n, after=image) for n, image in enumerate(images)), batch_size):
         writer.write(lines(spark, batch))
     fields = [target.spec.followed.get(name, name) for name in target.spec.columns]
     rows = target.read().orderBy("id").collect()
-    stored = [{name: value for name, value in zip(fields, row) if value is not None} for row in rows]
+    stored = [{name: it for name, it in zip(fields, row) if it is not None} for row in rows]
     return stored, bag(quarantine.read().select("reason"))
 
 
 def test_fields_of_any_name_reach_every_kind_of_target(spark, target):
-    names = ["n" * 64, "n" * 200, "_note", "3ds", "seq", "committed_at", "dbId", "TEXT", "a.b`'c", ""]
-    image = {"id": 1, **{name: f"in {name}" for name in [*names, "é", "É", "code", "Code"]}}
+    names = ["n" * 64, "n" * 200, "_note", "3ds", "seq", "committed_at", "dbId", "TEXT", "a.b`'c"]
+    image = {"id": 1, **{name: f"in {name}" for name in [*names, "", "é", "É", "code", "Code"]}}
     with embedded_database(spark) as database:
         for each in (target, JdbcTarget(spark, database, "public", PRICED)):
             assert apply(spark, each, [image]) == ([image], bag([]))
@@ -77,7 +77,8 @@ def test_types_and_values_do_not_depend_on_the_batches(spark, target, batch_size
     assert apply(spark, target, images, batch_size)[0] == [
         {"id": 1, "price": 1.5, "at": datetime(2024, 1, 2, 1), "fee": Decimal("0.1")}
         | {"v": "1.10", "n": "7"},
-        {"id": 2, "price": Decimal("1.234"), "at": datetime(2024, 1, 1, 20), "fee": -12, "v": "1.5"},
+        {"id": 2, "price": Decimal("1.234"), "at": datetime(2024, 1, 1, 20), "fee": -12}
+        | {"v": "1.5"},
         {"id": 3, "price": 123, "at": "soon", "n": "07"},
     ]
     assert target.spec.types == PRICED.types | {

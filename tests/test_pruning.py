@@ -39,7 +39,9 @@ def test_recent_keys_and_a_few_old_ones_leave_the_bulk_unread(table):
     assert "EqualTo(dbId,1), Or(" in plan_of(part)
 
 
-@pytest.mark.parametrize("job", ["upsert", "apply_mirror", "stream_upsert", "stream_stuck_payments"])
+@pytest.mark.parametrize(
+    "job", ["upsert", "apply_mirror", "stream_upsert", "stream_stuck_payments"]
+)
 def test_whole_jobs_give_the_same_rows_as_if_their_tables_were_large(
     spark_at_scale, tmp_path, monkeypatch, job
 ):

@@ -151,9 +151,11 @@ def test_a_live_replica_applies_what_comes_after_its_start(spark, tmp_path, inbo
         "wh_chargeback": [{"chargebackId": 1, "dbId": 2, "status": "WON"}],
     }
     deliver(inbox, [dispute(10, 1)])
-    with live_replica(Dataset(spark, write_dataset(tmp_path, **tables)), TextFeed(str(inbox))) as live:
+    data = Dataset(spark, write_dataset(tmp_path, **tables))
+    with live_replica(data, TextFeed(str(inbox))) as live:
         deliver(inbox, [dispute(9, 2), dispute(11, 3), payload(12, None, {"logId": 4}, "api_logs")])
-    assert bag(all_rows(live).select("row_key", "state")) == bag([(1, "WON"), (3, "OPEN"), (4, None)])
+    states = all_rows(live).select("row_key", "state")
+    assert bag(states) == bag([(1, "WON"), (3, "OPEN"), (4, None)])
 
 
 def test_the_journal_counts_retried_batches_once_and_every_failure(spark, tmp_path):

@@ -22,7 +22,10 @@ def changes(numbers, spec, **values):
     """An insert for each number ``n``, committed at minute ``2 * n``, with ``values`` as SQL."""
     header = {"seq": "n", "sub": "1", "row_kind": "'+I'", "dbId": "1"}
     given = {**header, "committed_at": "timestamp_seconds(120 * n)", **values}
-    columns = (f"cast({given.get(it, 'NULL')} AS {kind}) AS {it}" for it, kind in spec.change_schema.items())
+    columns = (
+        f"cast({given.get(name, 'NULL')} AS {kind}) AS {name}"
+        for name, kind in spec.change_schema.items()
+    )
     return numbers.toDF("n").selectExpr(*columns)
 
 
@@ -66,7 +69,8 @@ def test_late_copies_are_checked_against_a_small_part_of_the_archive(spark, tmp_
 
 
 def test_scattered_payments_read_a_small_part_of_the_totals_state(spark, tmp_path, scattered):
-    view = MerchantTotals(spark, tmp_path, seed(spark, tmp_path, TRANSACTION, transactionID="n", status="2"))
+    paid = seed(spark, tmp_path, TRANSACTION, transactionID="n", status="2")
+    view = MerchantTotals(spark, tmp_path, paid)
     with measured(spark) as work:
         view.write(changes(scattered, TRANSACTION, transactionID="n", status="3"))
     assert work.read < STORED / 10 and view.read().first().paid_count == STORED - 100
