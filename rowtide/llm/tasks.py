@@ -4,6 +4,7 @@ import io
 from collections.abc import Callable, Iterator
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -22,6 +23,7 @@ CHUNK_BYTES = 2**18
 """Text handled at once: enough to amortise Python, and little enough to stay in the CPU's cache."""
 
 _ARCHIVE = "rowtide-code.zip"
+_shipping = Lock()
 
 
 def whole_text(text: Column | str) -> Column:
@@ -63,15 +65,18 @@ def ship_package(spark: SparkSession) -> None:
 
     A package that was itself loaded from an archive has been shipped by ``--py-files`` already.
     """
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            # An empty context has no scratch scope, so the folder lasts as long as the application.
+            location = Location(spark, Context().run(scratch, spark, "code")) / _ARCHIVE
+            location.create(_zipped(package))
+            context.addPyFile(location.qualified())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    # An empty context has no scratch scope, so the folder lasts as long as the application.
-    location = Location(spark, Context().run(scratch, spark, "code")) / _ARCHIVE
-    location.create(content.getvalue())
-    context.addPyFile(location.qualified())
+    return content.getvalue()

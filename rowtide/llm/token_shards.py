@@ -1,9 +1,9 @@
 """Token ids in ORC files, sorted by document and indexed for selective reads.
 
-Each file is one shard, which covers a range of ``doc_id``. ORC stores the ids with integer
+Each file in ``<folder>/ids`` is a shard with one range of ``doc_id``. ORC stores it with integer
 run-length encoding, in stripes that Spark reads in parallel. Every stripe has a row index and a
 Bloom filter on ``doc_id``, so a read that filters on it skips files, stripes and row groups from
-their metadata alone.
+their metadata alone. ``<folder>/starts``, written last, says how many ids precede each shard.
 """
 
 import os
@@ -77,7 +77,12 @@ def write_token_shards(
     )
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     encoded = map_batches(ordered, partial(_encode_shard, definition, end_id), SCHEMA)
-    encoded.write.options(**layout.options()).orc(folder)
+    encoded.write.options(**layout.options()).orc(f"{folder}/ids")
+
+    stored = docs.sparkSession.read.schema(SCHEMA).orc(f"{folder}/ids")
+    sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
+    sizes.select("shard", before.alias("shard_start")).write.orc(f"{folder}/starts")
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +90,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it. Filters on ``doc_id`` reach the files.
     """
-    rows = spark.read.schema(SCHEMA).orc(folder)
-    sizes = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    through = F.sum("size").over(Window.orderBy("shard"))
-    starts = sizes.select("shard", (through - F.col("size")).alias("shard_start"))
+    rows = spark.read.schema(SCHEMA).orc(f"{folder}/ids")
+    starts = spark.read.schema("shard int, shard_start long").orc(f"{folder}/starts")
     return rows.join(F.broadcast(starts), "shard").selectExpr(
         "doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids"
     )
