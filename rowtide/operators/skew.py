@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.sql import quote
@@ -74,13 +74,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    salt_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Join ``many`` to a table that has one row per key, without sending a hot key to one task.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A table under the session's broadcast
     threshold is left for Spark to broadcast. Beyond it, the rows of each hot key are salted by
-    their content, and only those keys' rows of ``one`` are repeated per salt. Hot keys are looked
-    for in ``skewed_like``, if that is given as a cheaper stand-in for ``many``.
+    ``salt_by`` or else by all their content, and only those keys' rows of ``one`` are repeated per
+    salt. Hot keys are looked for in ``skewed_like``, if that is given as a cheaper stand-in.
     """
     if fits_broadcast(one):
         return many.join(one, list(on), how)
@@ -88,7 +89,7 @@ def lookup_join(
     if not found.hot_hashes:
         return many.join(one, list(on), how)
     salts = F.expr(f"if({found.is_hot}, {share_count(many.sparkSession)}L, 1L)")
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), salts))
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*(salt_by or many.columns)), salts))
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
