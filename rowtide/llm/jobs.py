@@ -8,7 +8,6 @@ import os
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.llm import warc
 from rowtide.llm.decontamination import find_leaks

@@ -197,7 +197,7 @@ def _character_kinds() -> np.ndarray:
 
 
 def _in_context(lines: _Lines, step: slice, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """The scaled features of some lines and of the lines beside them; zeros beyond a text's ends."""
+    """The scaled features of some lines and of those beside them; zeros beyond a text's ends."""
     at, ends = np.arange(step.start, step.stop), np.cumsum(lines.per_text)
     text_of, parts = np.searchsorted(ends, at, "right"), []
     for beside in (at, at - 1, at + 1):

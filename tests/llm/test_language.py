@@ -1,8 +1,6 @@
 from collections import Counter
 from itertools import groupby
 
-import pytest
-
 from rowtide.llm import language
 from rowtide.llm.jobs import language_id
 from rowtide.llm.language import LanguageProfiles, keep_identified
