@@ -7,6 +7,7 @@ and gets back a few bytes for each. An n-gram's shard depends on its first word,
 frequent words on the second too, which keeps shards even.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -21,12 +22,15 @@ from rowtide.llm.storage import new_folder
 from rowtide.llm.tasks import Batches, map_batches
 from rowtide.llm.trie import CODE_VALUES, Trie, quantise, write_trie
 from rowtide.llm.word_blocks import (
+    Block,
     build_vocabulary,
     cut_blocks,
     encode_blocks,
     pack,
+    pack_rising,
     store_blocks,
     unpack,
+    unpack_rising,
 )
 from rowtide.workspace import scratch, scratch_scope, short_lived_shuffles
 
@@ -78,8 +82,8 @@ class NgramModel:
 
         Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token,
         which is all that a null or empty text has. ``score`` is the log10 probability of the text,
-        and ``base_score`` that under the unigram model. All unknown words count as one word. A model
-        that has learned nothing gives every text a probability of 1.
+        and ``base_score`` that under the unigram model. All unknown words count as one word. A
+        model that has learned nothing gives every text a probability of 1.
         """
         spark = docs.sparkSession
         path = f"{scratch(spark, 'scores')}/rows"
@@ -115,61 +119,55 @@ class NgramModel:
             .applyInArrow(lambda asked: self._answer(asked), "asker long, shard long, codes binary")
         )
         both = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-        both.applyInArrow(lambda block, told: self._add_up(block, told), _SCORES).write.parquet(path)
+        scores = both.applyInArrow(lambda block, told: self._add_up(block, told), _SCORES)
+        scores.write.parquet(path)
         return blocks.sparkSession.read.schema(_SCORES).parquet(path)
 
     def _parcels(self, counted: bool, batches: Batches) -> Batches:
         """Each block's distinct n-grams by shard, with a last row of counts if ``counted``."""
         for batch in batches:
             for row in range(len(batch)):
-                block = batch.slice(row, 1).to_pylist()[0]
-                grams, shards, gram_of = self._route(self._windows(block))
+                block = Block.of(batch.slice(row, 1))
+                windows, shards, distinct, gram_of = self._route(block)
+                grams, shards = block.ids[windows.take(distinct, axis=1)], shards[distinct]
                 if counted:
                     grams = np.vstack([grams, np.bincount(gram_of).astype(np.uint32)])
                 starts = np.flatnonzero(run_heads(shards))
                 yield pa.record_batch(
                     {
-                        "block": np.full(len(starts), block["block"]),
+                        "block": np.full(len(starts), batch["block"][row].as_py()),
                         "shard": shards[starts].astype(np.int64),
-                        "grams": [_pack_sorted(part) for part in np.hsplit(grams, starts[1:])],
+                        "grams": [pack_rising(part) for part in np.hsplit(grams, starts[1:])],
                     }
                 )
 
-    def _windows(self, block: dict) -> np.ndarray:
-        """For each token, a column of ids: the token before it, itself, and those after it.
+    def _route(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's window and shard, the distinct windows in order, and which each token's is.
 
-        The end token also stands before the first word of a text, and pads the last windows.
+        A window is a column of the token before, the token itself, and those after it. The end
+        token also stands before the first word of a text, and pads its last windows.
         """
-        ids = unpack(block["lexicon"])[0][unpack(block["tokens"])[0]]
-        last = offsets_of(block["lengths"])[1:] - 1
-        rows = [np.roll(ids, 1), ids]
-        while len(rows) < self.order:
-            rows.append(np.roll(rows[-1], -1))
-            rows[-1][last] = ids[-1]
-        return np.stack(rows)
-
-    def _route(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct windows by shard and in order, their shards, and which each window is."""
-        grams, gram_of = _distinct_columns(windows)
-        salt = np.where(grams[0] < len(self.split_counts), grams[1], 0)
-        shards = scramble(scramble(grams[0]) + salt) % self.shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        moved_to = np.empty_like(order)
-        moved_to[order] = np.arange(len(order))
-        return grams.take(order, axis=1), shards[order], moved_to[gram_of]
+        windows, last = [np.roll(block.tokens, 1), block.tokens], np.cumsum(block.lengths) - 1
+        while len(windows) < self.order:
+            windows.append(np.roll(windows[-1], -1))
+            windows[-1][last] = block.tokens[-1]
+        home, shift = (scramble(block.ids).view(np.uint32) % self.shards).reshape(-1, 2).T
+        is_split = windows[0] < np.searchsorted(block.ids, len(self.split_counts))
+        shards = (home[windows[0]] + shift[windows[1]] * is_split) % self.shards
+        return np.stack(windows), shards, *_distinct_columns([shards, *windows])
 
     def _write_shard(self, shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        sent = (_unpack_sorted(parcel.as_py()) for parcel in parcels["grams"])
+        sent = (unpack_rising(parcel.as_py()) for parcel in parcels["grams"])
         counted = np.hstack([np.zeros((self.order + 1, 0), np.uint8), *sent])
-        grams, gram_of = _distinct_columns(counted[:-1])
-        counts = np.bincount(gram_of, counted[-1])
+        distinct, gram_of = _distinct_columns(counted[:-1])
+        grams, counts = counted[:-1].take(distinct, axis=1), np.bincount(gram_of, counted[-1])
         path, split_counts = self._shard_path(shard["id"][0].as_py()), np.array(self.split_counts)
         split, followers = write_trie(path, grams, counts, self.discount, split_counts)
         return pa.table({"id": split, "n": followers})
 
     def _answer(self, parcels: pa.Table) -> pa.Table:
         trie = Trie(self._shard_path(parcels["shard"][0].as_py()))
-        asked = [_unpack_sorted(parcel.as_py()) for parcel in parcels["grams"]]
+        asked = [unpack_rising(parcel.as_py()) for parcel in parcels["grams"]]
         ends = np.cumsum([grams.shape[1] for grams in asked])
         steps = np.hsplit(np.hstack(asked), range(_GRAMS_PER_STEP, ends[-1], _GRAMS_PER_STEP))
         codes = np.hsplit(np.hstack([trie.look_up(step) for step in steps]), ends[:-1])
@@ -178,25 +176,25 @@ class NgramModel:
         )
 
     def _add_up(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = blocks.to_pylist()[0]
-        windows, starts = self._windows(block), offsets_of(block["lengths"])[:-1]
+        block = Block.of(blocks)
+        windows, _, _, gram_of = self._route(block)
         told = np.hstack([unpack(codes.as_py()) for codes in answers.sort_by("shard")["codes"]])
-        codes = told.take(self._route(windows)[2], axis=1)
-        split = windows[0] < len(self.split_backoffs)
-        codes[0, split] = np.array(self.split_backoffs)[windows[0, split]]
+        codes, previous = told.take(gram_of, axis=1), block.ids[windows[0]]
+        split = np.flatnonzero(previous < len(self.split_backoffs))
+        codes[0, split] = np.array(self.split_backoffs)[previous[split]]
 
-        counts = unpack(block["lexicon"])[1][unpack(block["tokens"])[0]]
+        counts, starts = block.counts[block.tokens], offsets_of(block.lengths)[:-1]
         chance = base = (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
-        place = places(block["lengths"])
+        place = places(block.lengths)
         for back, (backoff, own) in enumerate(zip(codes[::2], codes[1::2])):
             # The window that holds a token's longer history began ``back`` tokens earlier.
             mixed = CODE_VALUES[np.roll(own, back)] + CODE_VALUES[np.roll(backoff, back)] * chance
             chance = np.where(place >= back, mixed, chance)
         return pa.table(
             {
-                "doc_id": pa.array(block["doc_ids"], pa.int64()),
-                "learned": np.full(len(starts), block["learn"]),
-                "n_tokens": block["lengths"],
+                "doc_id": blocks["doc_ids"][0].values,
+                "learned": np.full(len(starts), blocks["learn"][0].as_py()),
+                "n_tokens": block.lengths,
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(base), starts),
                 "score": np.add.reduceat(np.log10(chance.clip(max=1)), starts),
@@ -245,28 +243,31 @@ def _read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("word binary, count long, id long").parquet(f"{folder}/vocabulary")
 
 
-def _distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in lexical order, and which of them each column is."""
-    keys = np.zeros(matrix.shape[1], np.int64)
-    for row in matrix:
-        radix = int(row.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * radix >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * radix + row.astype(np.int64)
-    distinct, inverse = np.unique(keys, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[inverse] = np.arange(len(inverse))
-    return matrix.take(examples, axis=1), inverse
-
-
-def _pack_sorted(grams: np.ndarray) -> bytes:
-    """Pack n-grams whose first words rise, and so are cheaper as differences."""
-    steps = grams.copy()
-    steps[0, 1:] = np.diff(grams[0])
-    return pack(steps)
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    steps = unpack(packed)
-    firsts = np.cumsum(steps[0])
-    return np.vstack([firsts.astype(np.min_scalar_type(firsts[-1])), steps[1:]])
+def _distinct_columns(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct column occurs, in lexical order, and which of them each column is."""
+    room = 64 - len(rows[0]).bit_length()
+    keys = np.zeros(len(rows[0]), np.uint64)
+    for row in rows:
+        if _bits(keys) + _bits(row) > room:
+            keys = _distinct_keys(keys)[1].astype(np.uint64)
+        keys <<= _bits(row)
+        keys |= row
+    return _distinct_keys(keys)
+
+
+def _distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that leave room are sorted with their positions in the low bits, which is fast."""
+    position_bits = len(keys).bit_length()
+    if _bits(keys) + position_bits > 64:
+        return np.unique(keys, return_index=True, return_inverse=True)[1:]
+    marked = keys << position_bits | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    order = (marked & (2**position_bits - 1)).view(np.int64)
+    heads = run_heads(marked >> position_bits)
+    inverse = np.empty(len(keys), np.int32)
+    inverse[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return order[heads], inverse
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

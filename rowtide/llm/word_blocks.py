@@ -5,6 +5,7 @@ list of distinct words, so a frequent word meets the vocabulary once per block,
 """
 
 import io
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,20 @@ _LARGE_ROWS = {
 }
 
 
+class Block(NamedTuple):
+    """An encoded block: each text's number of tokens, the tokens, and their lexicon."""
+
+    lengths: np.ndarray
+    tokens: np.ndarray
+    ids: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.Table | pa.RecordBatch) -> "Block":
+        tokens, lexicon = unpack(row["tokens"][0].as_py()), unpack_rising(row["lexicon"][0].as_py())
+        return cls(row["lengths"][0].values.to_numpy(), tokens[0], *lexicon)
+
+
 def cut_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """Split texts at ASCII white space, with A-Z lower-cased; ``learn`` is constant in a block."""
     rows = docs.select(F.col("doc_id").cast("long"), whole_text("text"), learn.eqNullSafe(True))
@@ -63,26 +78,34 @@ def build_vocabulary(blocks: DataFrame) -> DataFrame:
     parts = ranked.groupBy("part").agg(F.count("*").alias("size"), F.min("place").alias("first"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     shifts = parts.select("part", (before - F.col("first")).alias("shift"))
-    return ranked.join(F.broadcast(shifts), "part").selectExpr("word", "count", "place + shift AS id")
+    shifted = ranked.join(F.broadcast(shifts), "part")
+    return shifted.selectExpr("word", "count", "place + shift AS id")
 
 
 def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
-    """Replace each block's words by a ``lexicon`` of their ids and counts in ``vocabulary``."""
+    """Replace each block's words by a ``lexicon`` of their ids and counts in ``vocabulary``.
+
+    The lexicon is in order of id and ends with the unknown word, so tokens sort as their ids do.
+    """
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     known = slots.join(vocabulary, "word").selectExpr("block AS owner", "slot", "id", "count")
 
     def attach(block: pa.Table, entries: pa.Table) -> pa.Table:
-        lexicon = np.zeros((2, block["distinct_words"][0].as_py()), np.int64)
-        lexicon[0] = unknown_id
-        lexicon[:, entries["slot"].to_numpy()] = entries["id"], entries["count"]
-        return block.drop("distinct_words").append_column("lexicon", pa.array([pack(lexicon)]))
+        slot, *facts = (entries[name].to_numpy() for name in ("slot", "id", "count"))
+        by_id = np.argsort(facts[0])
+        renumbered = np.full(block["distinct_words"][0].as_py(), len(by_id), np.uint32)
+        renumbered[slot[by_id]] = np.arange(len(by_id))
+        tokens = pack(renumbered[unpack(block["tokens"][0].as_py())])
+        lexicon = pack_rising(np.column_stack([np.stack(facts)[:, by_id], [unknown_id, 0]]))
+        kept = block.drop(["distinct_words", "tokens"])
+        return kept.append_column("tokens", [[tokens]]).append_column("lexicon", [[lexicon]])
 
     texts = blocks.withColumn("distinct_words", F.size("uses")).drop("words", "uses")
     return texts.groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(attach, _ENCODED)
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress rows of non-negative integers, each byte position with an entropy code of its own."""
+    """Compress rows of non-negative integers, with an entropy code for each byte position."""
     narrow = matrix.astype(np.min_scalar_type(matrix.max(initial=0)).newbyteorder("<"), order="C")
     packed = io.BytesIO()
     packed.write(bytes([len(narrow), narrow.itemsize]))
@@ -101,6 +124,19 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes.swapaxes(0, 1), axis=-1).view(f"<u{width}")[..., 0]
 
 
+def pack_rising(matrix: np.ndarray) -> bytes:
+    """:func:`pack` for a matrix whose first row never falls, and so is cheaper as differences."""
+    steps = matrix.copy()
+    steps[0, 1:] = np.diff(matrix[0])
+    return pack(steps)
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    steps = unpack(packed)
+    first = np.cumsum(steps[0])
+    return np.vstack([first.astype(np.min_scalar_type(first[-1])), steps[1:]])
+
+
 def _cut(batches: Batches) -> Batches:
     for batch in batches:
         for learn in (True, False):

@@ -35,8 +35,8 @@ class PlainModel:
         self.totals = {context: after.total() for context, after in self.followers.items()}
 
     def steps(self, text):
-        tokens = [b"", *(text or "").encode().lower().split(), b""]
-        return [(tuple(tokens[max(n - self.order + 1, 0) : n]), tokens[n]) for n in range(1, len(tokens))]
+        tokens = (b"", *(text or "").encode().lower().split(), b"")
+        return [(tokens[max(n - self.order + 1, 0) : n], tokens[n]) for n in range(1, len(tokens))]
 
     def chance(self, history, token):
         after = self.followers[history]
@@ -79,7 +79,17 @@ def test_elias_fano_is_as_compact_as_promised():
 @given(NUMBERS)
 @settings(deadline=None, database=None)
 def test_packed_numbers_come_back(values):
-    assert unpack(pack(np.array([values, values[::-1]], np.int64))).tolist() == [values, values[::-1]]
+    rows = [values, values[::-1]]
+    assert unpack(pack(np.array(rows, np.int64))).tolist() == rows
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**58)] * 3), max_size=30))
+@settings(deadline=None, database=None)
+def test_n_grams_sort_as_tuples_however_large_their_ids(grams):
+    columns = np.array(grams, np.uint64).reshape(-1, 3).T
+    distinct, gram_of = language_model._distinct_columns(columns)
+    assert [grams[at] for at in distinct] == sorted(set(grams))
+    assert [grams[at] for at in distinct[gram_of]] == grams
 
 
 def test_quantised_probabilities_still_add_up_to_one():
@@ -111,7 +121,8 @@ def test_a_stored_model_scores_new_texts_after_it_is_moved(spark, tmp_path):
     NgramModel.train(corpus(spark, texts), f"{tmp_path}/first")
     (tmp_path / "first").rename(tmp_path / "moved")
     asked = ["The cat sat on the dog", "dog the on sat cat the", "zebra"]
-    scores = NgramModel.open(spark, f"{tmp_path}/moved").score(corpus(spark, asked)).orderBy("doc_id")
+    moved = NgramModel.open(spark, f"{tmp_path}/moved")
+    scores = moved.score(corpus(spark, asked)).orderBy("doc_id")
     plain = PlainModel(texts, 3, stored=as_stored)
     assert [row.score for row in scores.collect()] == pytest.approx(list(map(plain.score, asked)))
 
