@@ -1,6 +1,6 @@
 """NumPy helpers for many short sequences that are stored end to end."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -41,3 +41,33 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed ^= mixed >> 27
     mixed *= np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def distinct_columns(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct column occurs, in lexical order, and which of them each column is."""
+    room = 64 - len(rows[0]).bit_length()
+    keys = np.zeros(len(rows[0]), np.uint64)
+    for row in rows:
+        if _bits(keys) + _bits(row) > room:
+            keys = _distinct_keys(keys)[1].astype(np.uint64)
+        keys <<= _bits(row)
+        keys |= row
+    return _distinct_keys(keys)
+
+
+def _distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that leave room are sorted with their positions in the low bits, which is fast."""
+    position_bits = len(keys).bit_length()
+    if _bits(keys) + position_bits > 64:
+        return np.unique(keys, return_index=True, return_inverse=True)[1:]
+    marked = keys << position_bits | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    order = (marked & (2**position_bits - 1)).view(np.int64)
+    heads = run_heads(marked >> position_bits)
+    inverse = np.empty(len(keys), np.int32)
+    inverse[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return order[heads], inverse
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

@@ -3,13 +3,12 @@
 The model has every n-gram of its training texts, smoothed by interpolated absolute discounting (Ney
 et al., 1994) down to a unigram model with half a count added. It grows with the corpus, so it is
 never broadcast. Each block of documents sends its distinct n-grams to the shards that hold them,
-and gets back a few bytes for each. An n-gram's shard depends on its first word, and for the most
-frequent words on the second too, which keeps shards even.
+and gets back a few bytes for each.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.files import Location
-from rowtide.llm.arrays import offsets_of, places, run_heads, scramble
+from rowtide.llm.arrays import distinct_columns, offsets_of, places, run_heads, scramble
+from rowtide.llm.packing import Parcels
+from rowtide.llm.split_contexts import SplitContexts
 from rowtide.llm.storage import new_folder
-from rowtide.llm.tasks import Batches, map_batches
-from rowtide.llm.trie import CODE_VALUES, Trie, quantise, write_trie
-from rowtide.llm.word_blocks import (
-    Block,
-    build_vocabulary,
-    cut_blocks,
-    encode_blocks,
-    pack,
-    pack_rising,
-    store_blocks,
-    unpack,
-    unpack_rising,
-)
+from rowtide.llm.tasks import Batches, chunks, map_batches
+from rowtide.llm.trie import CODE_VALUES, Trie, write_trie
+from rowtide.llm.word_blocks import Block, build_vocabulary, cut_blocks, encode_blocks, store_blocks
 from rowtide.workspace import scratch, scratch_scope, short_lived_shuffles
 
 SHARD_TOKENS = 2**20
 
-MAX_SPLIT_WORDS = 2**20
-"""Bounds the table of words that are spread over shards, which every task holds."""
-
-_SPLIT_WORDS_PER_SHARD = 64
-_GRAMS_PER_STEP = 2**15
+_PACKED_BYTES_PER_STEP = 2**17
 _MANIFEST = "model.json"
-_PARCELS = "block long, shard long, grams binary"
+_PARCELS = "block long, shard long, size long, content binary"
+_ANSWERS = "asker long, shard long, size long, content binary"
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -50,10 +38,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``folder``, of ``tokens`` training tokens of which ``words`` are distinct.
-
-    The most frequent words lie in several shards, so their counts and back-off codes are kept here.
-    """
+    """A model in ``folder``, of ``tokens`` training tokens of which ``words`` are distinct."""
 
     folder: str
     order: int
@@ -61,8 +46,7 @@ class NgramModel:
     tokens: int
     words: int
     shards: int
-    split_counts: list[int]
-    split_backoffs: list[int]
+    split: SplitContexts
 
     @classmethod
     def train(
@@ -75,7 +59,9 @@ class NgramModel:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "NgramModel":
         location = Location(spark, folder)
-        return cls(**(location / _MANIFEST).read_json() | {"folder": location.qualified()})
+        saved = (location / _MANIFEST).read_json()
+        split = SplitContexts(**saved["split"])
+        return cls(**saved | {"folder": location.qualified(), "split": split})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -97,27 +83,21 @@ class NgramModel:
         """Write every shard, and then the manifest."""
         spark = blocks.sparkSession
         parcels = map_batches(blocks, partial(self._parcels, True), _PARCELS)
-        written = (
+        followers = (
             spark.range(self.shards)
             .groupBy("id")
             .cogroup(parcels.groupBy("shard"))
-            .applyInArrow(lambda shard, sent: self._write_shard(shard, sent), "id long, n long")
+            .applyInArrow(lambda shard, sent: self._write_shard(shard, sent), "number long, n long")
         )
-        followers = written.groupBy("id").agg(F.sum("n").alias("n")).toArrow().sort_by("id")
-        weights = self.discount * followers["n"].to_numpy() / np.array(self.split_counts)
-        model = replace(self, split_backoffs=quantise(weights).tolist())
+        model = replace(self, split=self.split.with_backoffs(followers, self.discount))
         (Location(spark, self.folder) / _MANIFEST).create_json(asdict(model))
         return model
 
     def _score(self, blocks: DataFrame, path: str) -> DataFrame:
-        # A small model is asked by several tasks per shard, so that none gets too many questions.
-        tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
-        lane = F.pmod(F.xxhash64("block"), tokens // (2 * SHARD_TOKENS * self.shards) + 1)
-        answers = (
-            map_batches(blocks, partial(self._parcels, False), _PARCELS)
-            .groupBy("shard", lane)
-            .applyInArrow(lambda asked: self._answer(asked), "asker long, shard long, codes binary")
-        )
+        # Parcels are answered one by one, so a shard that is asked much can be shared among tasks.
+        asked = map_batches(blocks, partial(self._parcels, False), _PARCELS)
+        by_shard = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
+        answers = map_batches(by_shard, self._answer, _ANSWERS)
         both = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
         scores = both.applyInArrow(lambda block, told: self._add_up(block, told), _SCORES)
         scores.write.parquet(path)
@@ -125,63 +105,55 @@ class NgramModel:
 
     def _parcels(self, counted: bool, batches: Batches) -> Batches:
         """Each block's distinct n-grams by shard, with a last row of counts if ``counted``."""
-        for batch in batches:
-            for row in range(len(batch)):
-                block = Block.of(batch.slice(row, 1))
-                windows, shards, distinct, gram_of = self._route(block)
-                grams, shards = block.ids[windows.take(distinct, axis=1)], shards[distinct]
-                if counted:
-                    grams = np.vstack([grams, np.bincount(gram_of).astype(np.uint32)])
-                starts = np.flatnonzero(run_heads(shards))
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(starts), batch["block"][row].as_py()),
-                        "shard": shards[starts].astype(np.int64),
-                        "grams": [pack_rising(part) for part in np.hsplit(grams, starts[1:])],
-                    }
-                )
-
-    def _route(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's window and shard, the distinct windows in order, and which each token's is.
-
-        A window is a column of the token before, the token itself, and those after it. The end
-        token also stands before the first word of a text, and pads its last windows.
-        """
-        windows, last = [np.roll(block.tokens, 1), block.tokens], np.cumsum(block.lengths) - 1
-        while len(windows) < self.order:
-            windows.append(np.roll(windows[-1], -1))
-            windows[-1][last] = block.tokens[-1]
+        for block in Block.each_in(batches):
+            grams, shards, gram_of = self._route(block)
+            if counted:
+                grams = np.vstack([grams, np.bincount(gram_of).astype(np.uint32)])
+            starts = np.flatnonzero(run_heads(shards))
+            parcels = self._gram_parcels(counted).cut(grams, np.diff(starts, append=len(shards)))
+            sender, receivers = np.full(len(starts), block.number), shards[starts].astype(np.int64)
+            yield pa.record_batch({"block": sender, "shard": receivers, **parcels})
+
+    def _route(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's distinct n-grams by shard and in order, their shards, and each token's one."""
+        windows = block.windows(self.order)
+        grams = block.ids[windows]
         home, shift = (scramble(block.ids).view(np.uint32) % self.shards).reshape(-1, 2).T
-        is_split = windows[0] < np.searchsorted(block.ids, len(self.split_counts))
-        shards = (home[windows[0]] + shift[windows[1]] * is_split) % self.shards
-        return np.stack(windows), shards, *_distinct_columns([shards, *windows])
+        shards = home[windows[0]]
+        for following, numbers in zip(windows[1:], self.split.numbers(grams[:-1])):
+            shards += shift[following] * (numbers >= 0)
+        shards %= self.shards
+        distinct, gram_of = distinct_columns([shards, *windows])
+        return grams.take(distinct, axis=1), shards[distinct], gram_of
 
     def _write_shard(self, shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        sent = (unpack_rising(parcel.as_py()) for parcel in parcels["grams"])
-        counted = np.hstack([np.zeros((self.order + 1, 0), np.uint8), *sent])
-        distinct, gram_of = _distinct_columns(counted[:-1])
+        counted = self._gram_parcels(counted=True).join(parcels)
+        distinct, gram_of = distinct_columns(counted[:-1])
         grams, counts = counted[:-1].take(distinct, axis=1), np.bincount(gram_of, counted[-1])
-        path, split_counts = self._shard_path(shard["id"][0].as_py()), np.array(self.split_counts)
-        split, followers = write_trie(path, grams, counts, self.discount, split_counts)
-        return pa.table({"id": split, "n": followers})
+        split = self.split.numbers(grams[:-1]), np.array(self.split.counts)
+        path = self._shard_path(shard["id"][0].as_py())
+        followers = write_trie(path, grams, counts, self.discount, *split)
+        return pa.table({"number": np.flatnonzero(followers), "n": followers[followers > 0]})
 
-    def _answer(self, parcels: pa.Table) -> pa.Table:
-        trie = Trie(self._shard_path(parcels["shard"][0].as_py()))
-        asked = [unpack_rising(parcel.as_py()) for parcel in parcels["grams"]]
-        ends = np.cumsum([grams.shape[1] for grams in asked])
-        steps = np.hsplit(np.hstack(asked), range(_GRAMS_PER_STEP, ends[-1], _GRAMS_PER_STEP))
-        codes = np.hsplit(np.hstack([trie.look_up(step) for step in steps]), ends[:-1])
-        return pa.table(
-            {"asker": parcels["block"], "shard": parcels["shard"], "codes": list(map(pack, codes))}
-        )
+    def _answer(self, batches: Batches) -> Batches:
+        open_trie = lru_cache(maxsize=1)(lambda shard: Trie(self._shard_path(shard)))
+        for batch in batches:
+            starts = np.flatnonzero(run_heads(batch["shard"].to_numpy())).tolist()
+            starts += [step.start for step in chunks(batch["content"], _PACKED_BYTES_PER_STEP)]
+            for start, end in pairwise(sorted({*starts, len(batch)})):
+                asked = batch[start:end]
+                grams = self._gram_parcels(counted=False).join(asked)
+                codes = open_trie(asked["shard"][0].as_py()).look_up(grams)
+                told = self._code_parcels().cut(codes, asked["size"].to_numpy())
+                yield pa.record_batch({"asker": asked["block"], "shard": asked["shard"], **told})
 
     def _add_up(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block.of(blocks)
-        windows, _, _, gram_of = self._route(block)
-        told = np.hstack([unpack(codes.as_py()) for codes in answers.sort_by("shard")["codes"]])
-        codes, previous = told.take(gram_of, axis=1), block.ids[windows[0]]
-        split = np.flatnonzero(previous < len(self.split_backoffs))
-        codes[0, split] = np.array(self.split_backoffs)[previous[split]]
+        (block,) = Block.each_in([blocks])
+        grams, _, gram_of = self._route(block)
+        told = self._code_parcels().join(answers.sort_by("shard"))
+        for backoffs, numbers in zip(told[::2], self.split.numbers(grams[:-1])):
+            backoffs[numbers >= 0] = np.array(self.split.backoffs)[numbers[numbers >= 0]]
+        codes = told.take(gram_of, axis=1)
 
         counts, starts = block.counts[block.tokens], offsets_of(block.lengths)[:-1]
         chance = base = (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
@@ -201,6 +173,13 @@ class NgramModel:
             }
         )
 
+    def _gram_parcels(self, counted: bool) -> Parcels:
+        dtype = np.dtype(np.uint32 if self.words < 2**32 else np.uint64)
+        return Parcels(self.order + counted, dtype, rising=True)
+
+    def _code_parcels(self) -> Parcels:
+        return Parcels(2 * (self.order - 1), np.dtype(np.uint8))
+
     def _shard_path(self, shard: int) -> str:
         return f"{self.folder}/shards/{shard:06d}.arrow"
 
@@ -233,41 +212,10 @@ def _train(
         words, tokens = vocabulary.selectExpr("count(*)", "nvl(sum(count), 0)").first()
         encoded = store_blocks(encode_blocks(blocks, vocabulary, words), path)
     shards = max(tokens // SHARD_TOKENS + 1, spark.sparkContext.defaultParallelism)
-    split = vocabulary.where(F.col("id") < min(_SPLIT_WORDS_PER_SHARD * shards, MAX_SPLIT_WORDS))
-    split_counts = split.select("id", "count").toArrow().sort_by("id")["count"].to_pylist()
-    planned = NgramModel(folder, order, discount, tokens, words, shards, split_counts, [])
+    split = SplitContexts.find(encoded.where("learn"), order, tokens, words, shards)
+    planned = NgramModel(folder, order, discount, tokens, words, shards, split)
     return planned._build(encoded.where("learn")), encoded
 
 
 def _read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("word binary, count long, id long").parquet(f"{folder}/vocabulary")
-
-
-def _distinct_columns(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct column occurs, in lexical order, and which of them each column is."""
-    room = 64 - len(rows[0]).bit_length()
-    keys = np.zeros(len(rows[0]), np.uint64)
-    for row in rows:
-        if _bits(keys) + _bits(row) > room:
-            keys = _distinct_keys(keys)[1].astype(np.uint64)
-        keys <<= _bits(row)
-        keys |= row
-    return _distinct_keys(keys)
-
-
-def _distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that leave room are sorted with their positions in the low bits, which is fast."""
-    position_bits = len(keys).bit_length()
-    if _bits(keys) + position_bits > 64:
-        return np.unique(keys, return_index=True, return_inverse=True)[1:]
-    marked = keys << position_bits | np.arange(len(keys), dtype=np.uint64)
-    marked.sort()
-    order = (marked & (2**position_bits - 1)).view(np.int64)
-    heads = run_heads(marked >> position_bits)
-    inverse = np.empty(len(keys), np.int32)
-    inverse[order] = np.cumsum(heads, dtype=np.int32) - 1
-    return order[heads], inverse
-
-
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()

@@ -27,7 +27,7 @@ class Words(NamedTuple):
     per_text: np.ndarray
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without a copy, and the offsets of the texts in them."""
     wide = texts.cast(pa.large_binary())
     _, offsets, data = wide.buffers()

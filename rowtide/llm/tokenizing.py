@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import offsets_of
-from rowtide.llm.text import utf8_bytes
+from rowtide.llm.text import flat_bytes
 
 _IDS = pa.list_(pa.int32())
 _CACHE_BYTES = 48 * 2**20
@@ -45,7 +45,7 @@ class Encoder:
         if not self._by_pieces:
             encoded = pa.array([self._ids_of(text.as_py()) for text in texts], _IDS)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        data, offsets = utf8_bytes(texts)
+        data, offsets = flat_bytes(texts)
         is_cut = np.append(self._word_starts(data, offsets), False)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -77,7 +77,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Encode many pieces per call, and share the ids out by the bytes that they stand for."""
-        data, offsets = utf8_bytes(pieces)
+        data, offsets = flat_bytes(pieces)
         can_follow = self._word_starts(data, offsets)[offsets[:-1]]
         can_follow[::_PIECES_PER_CALL] = False
         runs = np.split(data, offsets[:-1][~can_follow][1:])

@@ -29,13 +29,19 @@ def quantise(values: np.ndarray) -> np.ndarray:
 
 
 def write_trie(
-    path: str, grams: np.ndarray, counts: np.ndarray, discount: float, split_counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    path: str,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    discount: float,
+    split: list[np.ndarray],
+    split_counts: np.ndarray,
+) -> np.ndarray:
     """Store distinct, sorted n-grams, one per column of ``grams``, with absolute discounting.
 
-    The n-grams of a word with an id below ``len(split_counts)`` lie in several shards, so its count
-    is taken from there. Returns those words, and how many distinct words follow each in this shard.
+    Some contexts continue in other shards. ``split`` has, for each length, the place of an n-gram's
+    context in ``split_counts``, or -1. Returns each one's number of children that are not split.
     """
+    split, own_followers = [*split, np.full(len(counts), -1)], np.zeros(len(split_counts), np.int64)
     fields, opens_node = {}, np.zeros(len(counts), bool)
     context_starts, context_counts = np.zeros(min(len(counts), 1), int), None
     for level, ids in enumerate(grams):
@@ -46,16 +52,15 @@ def write_trie(
         followers = np.diff(pointers)
         bases = offsets_of(node_ids[pointers[1:] - 1] + 1)[:-1]
         fields[f"words{level}"] = EliasFano.encode(np.repeat(bases, followers) + node_ids)
-        if level == 0:
-            split = node_ids[node_ids < len(split_counts)]
-            node_counts[: len(split)] = split_counts[split]
-        else:
+        is_split = split[level][starts] >= 0
+        node_counts[is_split] = split_counts[split[level][starts[is_split]]]
+        if level:
             shares = (node_counts - discount) / np.repeat(context_counts, followers)
             fields[f"pointers{level}"] = EliasFano.encode(pointers)
             fields[f"probabilities{level}"] = quantise(shares)
             fields[f"backoffs{level}"] = quantise(discount * followers / context_counts)
-        if level == 1:
-            split_followers = followers[: len(split)]
+            parents = split[level - 1][starts[~is_split]]
+            own_followers += np.bincount(parents[parents >= 0], minlength=len(split_counts))
         context_starts, context_counts = starts, node_counts
 
     record = pa.record_batch(
@@ -63,7 +68,7 @@ def write_trie(
     )
     with create_file(path) as file, pa.ipc.new_file(file, record.schema) as writer:
         writer.write(record)
-    return split, split_followers
+    return own_followers
 
 
 class Trie:

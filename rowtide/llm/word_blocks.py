@@ -4,16 +4,16 @@ A block is one row that holds a few MiB of whole documents. Its tokens point int
 list of distinct words, so a frequent word meets the vocabulary once per block, not once per use.
 """
 
-import io
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.llm.packing import pack, pack_rising, unpack, unpack_rising
 from rowtide.llm.tasks import Batches, chunks, map_batches, whole_text
 from rowtide.operators.sizes import MIB
 from rowtide.workspace import materialize
@@ -39,15 +39,30 @@ _LARGE_ROWS = {
 class Block(NamedTuple):
     """An encoded block: each text's number of tokens, the tokens, and their lexicon."""
 
+    number: int
     lengths: np.ndarray
     tokens: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, row: pa.Table | pa.RecordBatch) -> "Block":
-        tokens, lexicon = unpack(row["tokens"][0].as_py()), unpack_rising(row["lexicon"][0].as_py())
-        return cls(row["lengths"][0].values.to_numpy(), tokens[0], *lexicon)
+    def each_in(cls, batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator["Block"]:
+        for batch in batches:
+            columns = batch.select(["block", "lengths", "tokens", "lexicon"]).columns
+            for number, lengths, tokens, lexicon in zip(*columns):
+                unpacked = *unpack(tokens.as_py()), *unpack_rising(lexicon.as_py())
+                yield cls(number.as_py(), lengths.values.to_numpy(), *unpacked)
+
+    def windows(self, length: int) -> np.ndarray:
+        """For each token, a column that starts with the token before it.
+
+        The end token also stands before the first word of a text, and pads its last windows.
+        """
+        rows, last = [np.roll(self.tokens, 1), self.tokens], np.cumsum(self.lengths) - 1
+        while len(rows) < length:
+            rows.append(np.roll(rows[-1], -1))
+            rows[-1][last] = self.tokens[-1]
+        return np.stack(rows[:length])
 
 
 def cut_blocks(docs: DataFrame, learn: Column) -> DataFrame:
@@ -104,39 +119,6 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
     return texts.groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(attach, _ENCODED)
 
 
-def pack(matrix: np.ndarray) -> bytes:
-    """Compress rows of non-negative integers, with an entropy code for each byte position."""
-    narrow = matrix.astype(np.min_scalar_type(matrix.max(initial=0)).newbyteorder("<"), order="C")
-    packed = io.BytesIO()
-    packed.write(bytes([len(narrow), narrow.itemsize]))
-    with zstandard.ZstdCompressor(1).stream_writer(packed, narrow.nbytes, closefd=False) as writer:
-        for row in narrow:
-            for plane in row.view(np.uint8).reshape(-1, narrow.itemsize).T:
-                writer.write(plane.tobytes())
-                writer.flush()
-    return packed.getvalue()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The matrix that was packed, in the narrowest unsigned type."""
-    rows, width = packed[:2]
-    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(rows, width, -1)
-    return np.stack(planes.swapaxes(0, 1), axis=-1).view(f"<u{width}")[..., 0]
-
-
-def pack_rising(matrix: np.ndarray) -> bytes:
-    """:func:`pack` for a matrix whose first row never falls, and so is cheaper as differences."""
-    steps = matrix.copy()
-    steps[0, 1:] = np.diff(matrix[0])
-    return pack(steps)
-
-
-def unpack_rising(packed: bytes) -> np.ndarray:
-    steps = unpack(packed)
-    first = np.cumsum(steps[0])
-    return np.vstack([first.astype(np.min_scalar_type(first[-1])), steps[1:]])
-
-
 def _cut(batches: Batches) -> Batches:
     for batch in batches:
         for learn in (True, False):

@@ -6,17 +6,19 @@ from zlib import crc32
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rowtide.llm import language_model
+from rowtide.llm import split_contexts
+from rowtide.llm.arrays import distinct_columns
 from rowtide.llm.elias_fano import EliasFano
 from rowtide.llm.jobs import ngram_scores, statement
 from rowtide.llm.language_model import NgramModel, train_and_score
+from rowtide.llm.packing import Parcels, pack, unpack
 from rowtide.llm.trie import CODE_VALUES, quantise
-from rowtide.llm.word_blocks import pack, unpack
 from tests.llm.support import Writer, corpus, odd_rows, with_clashes
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**50), max_size=300)
@@ -83,11 +85,18 @@ def test_packed_numbers_come_back(values):
     assert unpack(pack(np.array(rows, np.int64))).tolist() == rows
 
 
+@pytest.mark.parametrize("sizes", [[], [1, 2], [600, 700], [3, 600, 1, 512, 511]])
+def test_large_and_small_parcels_come_back(sizes):
+    matrix = np.arange(3 * sum(sizes)).reshape(3, -1) ** 2
+    parcels = Parcels(3, np.dtype(np.uint32), rising=True)
+    assert np.array_equal(parcels.join(pa.table(parcels.cut(matrix, np.array(sizes, int)))), matrix)
+
+
 @given(st.lists(st.tuples(*[st.integers(0, 3) | st.integers(0, 2**58)] * 3), max_size=30))
 @settings(deadline=None, database=None)
 def test_n_grams_sort_as_tuples_however_large_their_ids(grams):
     columns = np.array(grams, np.uint64).reshape(-1, 3).T
-    distinct, gram_of = language_model._distinct_columns(columns)
+    distinct, gram_of = distinct_columns(columns)
     assert [grams[at] for at in distinct] == sorted(set(grams))
     assert [grams[at] for at in distinct[gram_of]] == grams
 
@@ -102,12 +111,13 @@ def test_quantised_probabilities_still_add_up_to_one():
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_scores_equal_a_plain_models_on_odd_rows(spark_at_scale, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(language_model, "_SPLIT_WORDS_PER_SHARD", 2)
+    monkeypatch.setattr(split_contexts, "_WORDS_PER_SHARD", 2)
     writer = Writer()
     rows = [*odd_rows(), *((n, writer.text(), None, "ab"[n % 2]) for n in range(100, 300))]
     rows.append((300, "again and " * 5000, None, "a"))
     docs = with_clashes(corpus(spark_at_scale, rows))
-    _, scores = train_and_score(docs, F.col("source") == "a", f"{tmp_path}/model", order)
+    model, scores = train_and_score(docs, F.col("source") == "a", f"{tmp_path}/model", order)
+    assert len(model.split.longer) >= order - 2
 
     plain = PlainModel([row[1] for row in rows if row[3] == "a"], order, stored=as_stored)
     expected = sorted((str(row[0]), plain.score(row[1])) for row in rows)
@@ -116,6 +126,14 @@ def test_scores_equal_a_plain_models_on_odd_rows(spark_at_scale, tmp_path, monke
     assert [score for _, score in found] == pytest.approx([score for _, score in expected])
 
 
+def test_what_follows_one_very_common_pair_is_spread_over_all_shards(spark, tmp_path):
+    texts = [" ".join(f"of the {n}-{k}" for k in range(100)) for n in range(300)]
+    model = NgramModel.train(corpus(spark, texts), f"{tmp_path}/model")
+    shards = (pa.ipc.open_file(path).get_batch(0) for path in tmp_path.glob("model/shards/*.arrow"))
+    trigrams = [len(EliasFano(shard["words2"].values.to_numpy())) for shard in shards]
+    assert len(trigrams) == model.shards and max(trigrams) < 1.2 * np.mean(trigrams)
+
+
 def test_a_stored_model_scores_new_texts_after_it_is_moved(spark, tmp_path):
     texts = ["the cat sat on the mat", "the dog sat on the cat"]
     NgramModel.train(corpus(spark, texts), f"{tmp_path}/first")
