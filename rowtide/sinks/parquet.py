@@ -146,7 +146,11 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame, since: str | None = None) -> DataFrame:
         """The current rows that a :meth:`search` on some or all of the keys finds."""
-        return self._reduce(self.search(wanted, since))
+        if since is not None or set(wanted.columns) < set(self.keys):
+            return self._reduce(self.search(wanted, since))
+        # A part has each whole key only once, so there is no hot one to look for.
+        candidates = near(self._stored(), wanted, self.keys[0])
+        return self._reduce(candidates.join(wanted, self.keys, "semi"))
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order, self.counters)
