@@ -7,6 +7,7 @@ least out of place.
 
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import owners, places, run_heads
 from rowtide.llm.tasks import Batches, chunks, map_batches, map_texts, whole_text
 from rowtide.llm.text import code_points, folding
+from rowtide.operators.skew import lookup_join
+from rowtide.workspace import materialize
 
 UNDETERMINED = "und"
 
 MAX_PROFILE_ENTRIES = 4_000_000
-"""The bound on all profiles together, which every task holds: 2,000 languages by default."""
+"""The bound on all profiles together, which every task holds: over 1,000 languages by default."""
 
+_BUCKETS = 64
 _GRAM_BITS = 40
 _GRAM_MASK = 2**_GRAM_BITS - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,21 +59,17 @@ class LanguageProfiles:
             partial(_count_by_language, longest_gram),
             "lang string, gram long, n long",
         )
-        by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-        entries = (
-            counts.groupBy("lang", "gram")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("rank", F.row_number().over(by_frequency))
-            .where(F.col("rank") <= language_size)
-            .limit(MAX_PROFILE_ENTRIES + 1)
-            .toArrow()
-            .sort_by("gram")
-        )
+        totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        entries = _contenders(totals, language_size).limit(MAX_PROFILE_ENTRIES + 1).toArrow()
         if len(entries) > MAX_PROFILE_ENTRIES:
             raise ValueError("there are too many languages for this language_size")
+        entries = entries.sort_by("gram").sort_by([("lang", "ascending"), ("n", "descending")])
         languages, language_of = np.unique(entries["lang"].to_numpy(), return_inverse=True)
-        grams, ranks = entries["gram"].to_numpy(), entries["rank"].to_numpy() - 1
-        return cls([*languages], grams, language_of, ranks, longest_gram, language_size, text_size)
+        grams, ranks = entries["gram"].to_numpy(), places(np.bincount(language_of))
+        order = np.argsort(grams)
+        kept = order[ranks[order] < language_size]
+        sizes = longest_gram, language_size, text_size
+        return cls([*languages], grams[kept], language_of[kept], ranks[kept], *sizes)
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the nearest language, ``lang_pred``, and a ``score`` from 0 to 1.
@@ -119,6 +119,27 @@ def keep_identified(
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
+def _contenders(totals: DataFrame, size: int) -> DataFrame:
+    """Each language's ``size`` most frequent n-grams and some more, without sorting a language.
+
+    N-grams are ranked within hash buckets. If each bucket has a full share of ``size`` at or above
+    some count, no n-gram below that count can be in the profile.
+    """
+    in_bucket = Window.partitionBy("lang", F.col("gram") % _BUCKETS).orderBy(F.desc("standing"))
+    ranked = materialize(
+        totals.withColumn("standing", F.struct("n", (-F.col("gram")).alias("tie")))
+        .withColumn("place", F.row_number().over(in_bucket))
+        .where(F.col("place") <= size)
+    )
+    bars = (
+        ranked.where(F.col("place") == ceil(size / _BUCKETS))
+        .groupBy("lang")
+        .agg(F.when(F.count("*") == _BUCKETS, F.min("standing")).alias("bar"))
+    )
+    compared = lookup_join(ranked, materialize(bars), ["lang"])
+    return compared.where("bar IS NULL OR standing >= bar").select("lang", "gram", "n")
+
+
 def _count_by_language(longest_gram: int, batches: Batches) -> Batches:
     for batch in batches:
         labels = batch["lang"].dictionary_encode()
