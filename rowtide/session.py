@@ -24,3 +24,8 @@ def start_session(name: str = "rowtide", settings: Mapping[str, str] | None = No
 def is_local(spark: SparkSession) -> bool:
     """Whether tasks run inside this process, and so see its memory and its disk."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def is_stopped(spark: SparkSession) -> bool:
+    context = spark.sparkContext._jsc
+    return context is None or context.sc().isStopped()

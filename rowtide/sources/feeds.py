@@ -68,8 +68,8 @@ class ParquetFeed:
 
         Spark never splits a file between micro-batches, so files of more than half a batch are cut
         into pieces under ``folder``, each only once. All others are read in place. The size in
-        bytes that tells the two kinds apart is fixed on the first call: a later file is cut unless
-        it is as small as one that fitted then.
+        bytes that tells the two kinds apart is fixed on the first call: a later file is cut, by the
+        next call, unless it is as small as one that fitted then.
         """
         sizes = self.read(spark).groupBy("_metadata.file_path", "_metadata.file_size").count()
         with cached(sizes) as files:

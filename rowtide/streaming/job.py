@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from threading import Event, Lock
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,9 @@ from rowtide.streaming.journal import Journal
 
 log = logging.getLogger(__name__)
 
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+"""How a job fails, whether as it starts or later."""
+
 _POLL_SECONDS = 0.2
 _settings_lock = Lock()
 
@@ -79,31 +82,36 @@ class StreamJob:
                 raise
             just_written.set()
 
-        with _settings_applied(self.stream.sparkSession, self.settings):
-            query = (
-                self.stream.writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", checkpoint.path)
-                .foreachBatch(write_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         try:
-            yield query
-            # Interrupting a write would be safe but wasteful, so stop when idle or right after one.
-            just_written.clear()
-            while query.status["isTriggerActive"] and not just_written.wait(_POLL_SECONDS):
-                continue
-        except StreamingQueryException as error:
+            with _settings_applied(self.stream.sparkSession, self.settings):
+                query = writer.foreachBatch(write_batch).start(checkpointLocation=checkpoint.path)
+            with _stopping(query, just_written):
+                yield query
+        except SPARK_ERRORS as error:
             if not reported.is_set():
                 self._report(error, None)
             raise
-        finally:
-            query.stop()
+
+
+@contextmanager
+def _stopping(query: StreamingQuery, just_written: Event) -> Iterator[None]:
+    """Interrupting a write would be safe but wasteful, so stop when idle or right after one."""
+    try:
+        yield
+        just_written.clear()
+        while query.status["isTriggerActive"] and not just_written.wait(_POLL_SECONDS):
+            continue
+    finally:
+        query.stop()
 
 
 def _error_class(error: BaseException) -> str:
     if isinstance(error, Py4JJavaError):
-        return error.java_exception.getClass().getName()
+        root = error.java_exception
+        while (cause := root.getCause()) is not None:
+            root = cause
+        return root.getClass().getName()
     condition = error.getCondition() if isinstance(error, PySparkException) else None
     return condition or type(error).__name__
 

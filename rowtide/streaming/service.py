@@ -9,9 +9,8 @@ from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from threading import Event
 
-from pyspark.errors import StreamingQueryException
-
-from rowtide.streaming.job import StreamJob
+from rowtide.session import is_stopped
+from rowtide.streaming.job import SPARK_ERRORS, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +25,8 @@ class Service:
     """Runs ``jobs`` at once, and restarts a failed one from its saved progress.
 
     Restarts go on without limit, first after ``pause_seconds`` and then less often. A job is given
-    up only if it fails once it has been asked to stop, or after ``max_restarts`` restarts in a row
-    if that is set. The others go on, and its error is raised when they have finished.
+    up only if it fails once it or Spark has been asked to stop, or after ``max_restarts`` restarts
+    in a row if that is set. The others go on, and its error is raised when they have finished.
     """
 
     def __init__(
@@ -88,9 +87,9 @@ class Service:
                 run(job)
                 log.info("%s: stopped with %d rows synced", job.name, job.rows_synced)
                 return
-            except StreamingQueryException:
+            except SPARK_ERRORS:
                 failures = 1 if time.monotonic() - began > HEALTHY_SECONDS else failures + 1
-                if last_try or failures > self._max_restarts:
+                if last_try or failures > self._max_restarts or is_stopped(job.stream.sparkSession):
                     log.error("%s: given up after %d failures in a row", job.name, failures)
                     raise
             pause = self._pause_seconds * min(2 ** (failures - 1), MAX_BACKOFF)

@@ -27,7 +27,7 @@ from rowtide.sources.debezium import DebeziumFeed
 from rowtide.sources.feeds import ParquetFeed, TextFeed, broker_lines
 from rowtide.sources.registry import Source
 from rowtide.streaming.drills import Crash, with_crashes
-from rowtide.streaming.job import StreamJob
+from rowtide.streaming.job import SPARK_ERRORS, StreamJob
 from rowtide.streaming.replicate import replicate_lines, replicate_tables
 from rowtide.streaming.service import Service
 from rowtide.tables import CHARGEBACK
@@ -135,6 +135,14 @@ def test_a_live_table_outlasts_ten_failures_and_logs_each_cause(inbox, launch, c
     assert "notes: restarting in 0.12 s" in caplog.messages and "private" not in caplog.text
 
 
+def test_a_table_that_cannot_even_start_is_tried_again(tmp_path, launch):
+    job, _ = launch()
+    (tmp_path / "progress/checkpoint").write_text("a file where a folder should be")
+    with pytest.raises(SPARK_ERRORS):
+        Service([job], max_restarts=2, pause_seconds=0).drain()
+    assert job.journal.summary().first().failures == 3
+
+
 def test_a_service_that_is_stopped_during_an_outage_raises(inbox, launch):
     deliver(inbox, [note(1, 1)])
     broken = with_crashes(launch()[0], [Crash.BEFORE_COMMIT] * 99)
