@@ -14,12 +14,8 @@ def row_key() -> Column:
 
     It is never null, so it can be joined on, and it sorts by id with null ids last.
     """
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        doc_id.isNull().alias("anonymous"),
-        doc_id.alias("doc_id"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return key.cast("struct<anonymous boolean, doc_id long, text_hash long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

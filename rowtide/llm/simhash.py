@@ -56,8 +56,8 @@ def drop_near_duplicates(
     key = unused_name(docs, "document")
     groups = _leaders(_hashed(docs, shingle_words), max_distance)
     leaders = groups.where("first = leader").select(F.col("leader").alias(key))
-    kept = docs.withColumn(key, row_key()).join(leaders, key, "semi")
-    return kept.dropDuplicates([key]).drop(key)
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(leaders, key, "semi").drop(key)
 
 
 def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:
