@@ -13,13 +13,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rowtide.llm.arrays import offsets_of, steps
 from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages
-from rowtide.llm.rows import row_key, unused_name
+from rowtide.llm.rows import row_key
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.text import Words, code_points, words
 from rowtide.operators.sizes import MIB
@@ -68,17 +68,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where no answer is given, the
     last quarter of the item's words stands for it. Null and empty texts match nothing.
     """
-    rows = docs.select(row_key().alias("document"))
-    return rows.join(_leaks(docs, benchmark, rules), "document", "left").selectExpr(
+    scans = [
+        materialize(docs.select(row_key().alias("document"), leaks.alias("leaks")))
+        for leaks in _searches(docs, benchmark, rules)
+    ]
+    merged = (
+        reduce(DataFrame.union, scans)
+        .select("document", F.explode("leaks").alias("leak"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    )
+    everyone = scans[0].select("document").join(merged, "document", "left")
+    return everyone.selectExpr(
         "document.doc_id", "leaks IS NOT NULL AS contaminated", "nvl(leaks, array()) AS leaks"
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    key = unused_name(docs, "document")
-    leaky = _leaks(docs, benchmark, rules).select(F.col("document").alias(key))
-    return docs.withColumn(key, row_key()).join(leaky, key, "anti").drop(key)
+    kept = docs
+    for block, leaks in enumerate(_searches(docs, benchmark, rules)):
+        kept = (materialize(kept) if block else kept).where(F.size(leaks) == 0)
+    return kept
 
 
 def common_subsequence(wanted: Sequence[int], stretch: Sequence[int]) -> int:
@@ -92,22 +103,16 @@ def common_subsequence(wanted: Sequence[int], stretch: Sequence[int]) -> int:
     return len(wanted) - row.bit_count()
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row for each distinct ``document`` that has ``leaks``."""
+def _searches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
+    """For each block of the benchmark, the list of its items' leaks in a document's text."""
     space = LatentSpace.fit(docs, benchmark)
-    found = []
     for items in _blocks(benchmark):
         searcher = docs.sparkSession.sparkContext.broadcast(_Searcher(space, items, rules))
-        leaks = map_texts(partial(_search, searcher), from_arrow_type(pa.list_(_LEAK)), "text")
-        rows = docs.select(row_key().alias("document"), leaks.alias("leaks"))
-        found.append(materialize(rows).select("document", F.explode("leaks").alias("leak")))
-        searcher.destroy()
-    merged = reduce(DataFrame.unionByName, found).groupBy("document")
-    return merged.agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+        yield map_texts(partial(_search, searcher), from_arrow_type(pa.list_(_LEAK)), "text")
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    answer = "answer" if "answer" in benchmark.columns else F.lit("")
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text"), whole_text(answer))
     items = materialize(items.toDF("item_id", "text", "answer").distinct())
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 64)).first()[0]
