@@ -60,18 +60,15 @@ class Mixture:
     max_sweeps: int = 200
     seed: int = 0
 
-    def sample(self, described: DataFrame) -> DataFrame:
-        """Add each row's ``probability``, and whether it is ``selected``.
-
-        ``described`` has the margins' columns, ``n_tokens``, and a ``document`` whose hash is the
-        random draw, so that neither partitioning nor a retry changes the sample.
-        """
-        cell = F.array(*(F.col(name).cast("string") for name in self.margins))
-        rows = described.select("document", *self.margins, "n_tokens", cell.alias("cell"))
-        cells = materialize(rows.groupBy("cell").agg(F.expr("nvl(sum(n_tokens), 0) AS tokens")))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "document"), 11) / 2**53
-        weighted = lookup_join(rows, self.rake(cells), ["cell"]).drop("cell")
-        return weighted.withColumn("selected", draw < F.col("probability"))
+    def calibrate(self, described: DataFrame) -> DataFrame:
+        """:meth:`rake` for a table of documents, each with its ``cell`` and ``n_tokens``."""
+        cells = described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
+        return self.rake(materialize(cells))
+
+    def draws(self, document: Column, probability: Column) -> Column:
+        """Whether a document is drawn. Its hash decides, whatever the partitioning or retries."""
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), document), 11) / 2**53
+        return uniform < probability
 
     def rake(self, cells: DataFrame) -> DataFrame:
         """The ``probability`` of each ``cell``, a list of levels, given the ``tokens`` in it."""
@@ -156,40 +153,43 @@ BALANCED = Mixture(
 """Flattens all three margins, so that no large source, language or topic crowds out the others."""
 
 
-def describe(docs: DataFrame, mixture: Mixture, topic: Column | None = None) -> DataFrame:
-    """What :meth:`Mixture.sample` needs to know of each document. Tokens are words.
-
-    For a corpus without ``topic`` labels, documents are put into ``TOPICS`` groups by the hash of
-    their key word: the most frequent word of five letters or more. Without one the topic is null.
-    """
-    counted = map_texts(_tokens_and_topics, "n_tokens long, topic int", "text")
-    levels = {name: F.col(name) for name in mixture.margins}
-    if "topic" in levels:
-        levels["topic"] = counted["topic"] if topic is None else topic
-    columns = {"document": row_key(), **levels, "n_tokens": counted["n_tokens"]}
-    return materialize(docs.select(*(column.alias(name) for name, column in columns.items())))
-
-
 def mixing_decisions(
     docs: DataFrame, mixture: Mixture = BALANCED, topic: Column | None = None
 ) -> DataFrame:
     """Each row's ``doc_id``, levels, ``n_tokens``, ``probability`` and whether it is ``selected``.
 
-    A text without words weighs nothing and has the probability of its cell. Rows with the same id
-    and text share one draw.
+    Tokens are words. A text without any weighs nothing and has the probability of its cell. Rows
+    with the same id and text share one draw.
+
+    For a corpus without ``topic`` labels, documents are put into ``TOPICS`` groups by the hash of
+    their key word: the most frequent word of five letters or more. Without one the topic is null.
     """
-    sampled = mixture.sample(describe(docs, mixture, topic))
-    return sampled.select("document.doc_id", "*").drop("document")
+    described = materialize(docs.select(row_key().alias("document"), *_describe(mixture, topic)))
+    return lookup_join(described, mixture.calibrate(described), ["cell"]).select(
+        "document.doc_id",
+        *(F.col("cell")[axis].alias(name) for axis, name in enumerate(mixture.margins)),
+        "n_tokens",
+        "probability",
+        mixture.draws(F.col("document"), F.col("probability")).alias("selected"),
+    )
 
 
 def mix(docs: DataFrame, mixture: Mixture = BALANCED, topic: Column | None = None) -> DataFrame:
     """The rows that :func:`mixing_decisions` selects, with all their columns."""
-    key = unused_name(docs, "document")
-    given = [name for name in mixture.margins if name != "topic"]
-    selected = mixture.sample(describe(docs, mixture, topic)).where("selected")
-    wanted = selected.select(F.struct("document", *given).alias(key))
-    keyed = docs.withColumn(key, F.struct(row_key().alias("document"), *given))
-    return keyed.join(wanted, key, "semi").drop(key)
+    cell, n_tokens = _describe(mixture, topic)
+    key, chance = unused_name(docs, "cell"), unused_name(docs, "probability")
+    chances = mixture.calibrate(docs.select(cell, n_tokens)).toDF(key, chance)
+    weighted = lookup_join(docs.withColumn(key, cell), chances, [key], salt_by=[row_key()])
+    return weighted.where(mixture.draws(row_key(), F.col(chance))).drop(key, chance)
+
+
+def _describe(mixture: Mixture, topic: Column | None) -> tuple[Column, Column]:
+    """A document's ``cell`` and ``n_tokens``."""
+    counted = map_texts(_tokens_and_topics, "n_tokens long, topic int", "text")
+    topic = counted["topic"] if topic is None else topic
+    levels = (topic if name == "topic" else F.col(name) for name in mixture.margins)
+    cell = F.array(*(level.cast("string") for level in levels))
+    return cell.alias("cell"), counted["n_tokens"].alias("n_tokens")
 
 
 def _level(axis: int) -> Column:
