@@ -49,7 +49,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a task that needs this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def frugally(batches: Batches) -> Batches:
+        # Arrow keeps what it frees for later, which adds up in workers that live on between tasks.
+        for result in task(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(frugally, schema)
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
