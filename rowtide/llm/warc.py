@@ -192,13 +192,13 @@ def _page_record(row: dict, captured_at: str) -> Record:
     }
     if page == original:
         return Record.of(fields, _HTTP_HEADER % row["size"] + row["payload"])
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, row["sha1"]),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": captured_at,
     }
-    return Record.of(fields | reference, _HTTP_HEADER % row["size"])
+    return Record.of(fields | pointer, _HTTP_HEADER % row["size"])
 
 
 def _record_id(page: dict, sha1: str) -> str:
