@@ -11,6 +11,7 @@ import numpy as np
 from rowtide.llm.arrays import offsets_of, steps
 
 _HEADER_WORDS = 3
+_HALVINGS_PER_PASS = 3
 _VALUES_PER_STEP = 2**16
 
 
@@ -45,24 +46,29 @@ class EliasFano:
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return (self._ones.select(positions) - positions) << self._width | self._low(positions)
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that is not below each target, and whether it is equal.
+    def successor(
+        self, targets: np.ndarray, start: np.ndarray | int = 0, stop: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The first position with a value that is not below each target, and whether it is equal.
 
-        Clear bits close the buckets of values with the same high part, which are then bisected.
+        Only positions from ``start`` to before ``stop`` count. Clear bits close the buckets of
+        values with the same high part, and the target's bucket is bisected.
         """
         bucket = np.minimum(targets >> self._width, self._zeros.count - 1)
         low = targets & ((1 << self._width) - 1)
         first = (self._zeros.select(np.maximum(bucket - 1, 0)) - bucket + 1) * (bucket > 0)
         end = self._zeros.select(bucket) - bucket
-        last = end.copy()
-        open_ = np.flatnonzero(first < last)
-        while len(open_):
-            left, right = first[open_], last[open_]
-            middle = (left + right) >> 1
-            below = self._low(middle) < low[open_]
-            first[open_] = left = np.where(below, middle + 1, left)
-            last[open_] = right = np.where(below, right, middle)
-            open_ = open_[left < right]
+        first, end = first.clip(start, stop), end.clip(start, stop)
+        wide = np.flatnonzero(end - first > 1)
+        left, size, wanted = first[wide], (end - first)[wide], low[wide]
+        while len(wide):
+            for _ in range(_HALVINGS_PER_PASS):
+                half = size >> 1
+                left += half * (self._low(left + half) < wanted)
+                size -= half
+            first[wide], going = left, np.flatnonzero(size > 1)
+            wide, left, size, wanted = wide[going], left[going], size[going], wanted[going]
+        first += (first < end) & (self._low(first) < low)
         return first, (first < end) & (self._low(first) == low)
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
@@ -79,14 +85,28 @@ class EliasFano:
 
 
 class _SetBits:
-    """Finds the n-th set bit of a vector of 64-bit words."""
+    """Finds the n-th set bit of a vector of 64-bit words, given where every fourth one is."""
 
     def __init__(self, words: np.ndarray):
         self._words = words
         self._before = offsets_of(np.bitwise_count(words))
         self.count = int(self._before[-1])
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+        self._samples = np.flatnonzero(bits)[::4].astype(np.min_scalar_type(len(bits)))
+        self._windows = np.ndarray(words.nbytes, "<u8", np.pad(words, (0, 1)), strides=(1,))
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
+        sampled, skip = self._samples[ranks >> 2], ranks.astype(np.uint8) & 3
+        window = self._windows[sampled >> 3] >> (sampled & 7)
+        for cleared in range(3):
+            window &= window - (skip > cleared)
+        positions = np.bitwise_count(~window & (window - 1)).astype(np.int64) + sampled
+        if len(far := np.flatnonzero(window == 0)):
+            positions[far] = self._count_up_to(ranks[far])
+        return positions
+
+    def _count_up_to(self, ranks: np.ndarray) -> np.ndarray:
+        """The slower way, for a bit that lies more than a word beyond its sample."""
         index = np.searchsorted(self._before, ranks, "right") - 1
         word, skip = self._words[index], (ranks - self._before[index]).astype(np.uint8)
         bit = np.zeros(len(ranks), np.uint8)

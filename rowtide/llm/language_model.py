@@ -116,14 +116,12 @@ class NgramModel:
 
     def _route(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's distinct n-grams by shard and in order, their shards, and each token's one."""
-        windows = block.windows(self.order)
-        grams = block.ids[windows]
-        home, shift = (scramble(block.ids).view(np.uint32) % self.shards).reshape(-1, 2).T
-        shards = home[windows[0]]
-        for following, numbers in zip(windows[1:], self.split.numbers(grams[:-1])):
-            shards += shift[following] * (numbers >= 0)
+        grams = block.windows(self.order, block.ids)
+        shards, *hashes = block.windows(self.order, scramble(block.ids).astype(np.uint32))
+        for following, numbers in zip(hashes, self.split.numbers(grams[:-1])):
+            shards += following * (numbers >= 0)
         shards %= self.shards
-        distinct, gram_of = distinct_columns([shards, *windows])
+        distinct, gram_of = distinct_columns([shards, *block.windows(self.order)])
         return grams.take(distinct, axis=1), shards[distinct], gram_of
 
     def _write_shard(self, shard: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -155,13 +153,13 @@ class NgramModel:
             backoffs[numbers >= 0] = np.array(self.split.backoffs)[numbers[numbers >= 0]]
         codes = told.take(gram_of, axis=1)
 
-        counts, starts = block.counts[block.tokens], offsets_of(block.lengths)[:-1]
+        counts, starts = block.counts.take(block.tokens), offsets_of(block.lengths)[:-1]
         chance = base = (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         place = places(block.lengths)
-        for back, (backoff, own) in enumerate(zip(codes[::2], codes[1::2])):
+        for back, level in enumerate(np.vsplit(codes, self.order - 1)):
             # The window that holds a token's longer history began ``back`` tokens earlier.
-            mixed = CODE_VALUES[np.roll(own, back)] + CODE_VALUES[np.roll(backoff, back)] * chance
-            chance = np.where(place >= back, mixed, chance)
+            backoff, own = CODE_VALUES.take(np.roll(level, back, axis=1))
+            chance = np.where(place >= back, own + backoff * chance, chance)
         return pa.table(
             {
                 "doc_id": blocks["doc_ids"][0].values,

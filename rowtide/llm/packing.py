@@ -59,7 +59,7 @@ def pack(matrix: np.ndarray) -> bytes:
     with zstandard.ZstdCompressor(1).stream_writer(packed, narrow.nbytes, closefd=False) as writer:
         for row in narrow:
             for plane in row.view(np.uint8).reshape(-1, narrow.itemsize).T:
-                writer.write(plane.tobytes())
+                writer.write(plane.copy())
                 writer.flush()
     return packed.getvalue()
 

@@ -85,7 +85,7 @@ class SplitContexts:
     def _count(self, length: int, batches: Batches) -> Batches:
         totals = np.zeros(self.words + len(self.longer), np.int64)
         for block in Block.each_in(batches):
-            for numbers in self.numbers(block.ids[block.windows(length)]):
+            for numbers in self.numbers(block.windows(length, block.ids)):
                 totals += np.bincount(numbers + 1, minlength=len(totals) + 1)[1:]
         yield pa.record_batch({"number": np.flatnonzero(totals), "n": totals[totals > 0]})
 

@@ -91,15 +91,16 @@ class Trie:
         codes = np.zeros((len(grams) - 1, 2, grams.shape[1]), np.uint8)
         codes[:, 1] = ABSENT
         grams = grams.astype(np.int64)
-        opens = run_heads(grams[0])
-        roots = self._fields["words0"].successor(grams[0, opens])
-        nodes, found = (result[np.cumsum(opens) - 1] for result in roots)
-        alive = np.arange(grams.shape[1])
+        firsts, run = _runs(grams[0])
+        roots, found = self._fields["words0"].successor(firsts)
+        alive = np.flatnonzero(found[run])
+        nodes = roots[run[alive]]
         for level in range(1, len(grams)):
-            alive, contexts = alive[found], nodes[found]
-            nodes, found = self._children(level, contexts, grams[level, alive])
-            codes[level - 1, 0, alive] = self._fields[f"backoffs{level}"][contexts]
-            codes[level - 1, 1, alive[found]] = self._fields[f"probabilities{level}"][nodes[found]]
+            backoffs, probabilities = codes[level - 1]
+            backoffs[alive] = self._fields[f"backoffs{level}"][nodes]
+            nodes, found = self._children(level, nodes, grams[level][alive])
+            alive, nodes = alive[found], nodes[found]
+            probabilities[alive] = self._fields[f"probabilities{level}"][nodes]
         return codes.reshape(2 * len(codes), -1)
 
     def _children(
@@ -107,9 +108,13 @@ class Trie:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Search for each id relative to its context's base. A run of one context is read once."""
         pointers, words = self._fields[f"pointers{level}"], self._fields[f"words{level}"]
-        opens = run_heads(contexts)
-        run = np.cumsum(opens) - 1
-        first, end = pointers[contexts[opens]], pointers[contexts[opens] + 1]
+        contexts, run = _runs(contexts)
+        first, end = pointers[contexts], pointers[contexts + 1]
         base = (words[np.maximum(first - 1, 0)] + 1) * (first > 0)
-        nodes, equal = words.successor(base[run] + ids)
-        return nodes, equal & (nodes < end[run])
+        return words.successor(base[run] + ids, first[run], end[run])
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ones, and the run that each value is in."""
+    heads = run_heads(values)
+    return values.compress(heads), np.cumsum(heads) - 1

@@ -23,6 +23,7 @@ END = ""
 
 BLOCK_BYTES = 8 * MIB
 
+_HASHED_WORDS_PER_TASK = 2**19
 _TEXTS = "learn boolean, doc_ids array<long>, lengths array<long>, tokens binary"
 _BLOCKS = f"{_TEXTS}, words array<binary>, uses array<long>"
 _ENCODED = f"block long, {_TEXTS}, lexicon binary"
@@ -53,16 +54,18 @@ class Block(NamedTuple):
                 unpacked = *unpack(tokens.as_py()), *unpack_rising(lexicon.as_py())
                 yield cls(number.as_py(), lengths.values.to_numpy(), *unpacked)
 
-    def windows(self, length: int) -> np.ndarray:
-        """For each token, a column that starts with the token before it.
+    def windows(self, length: int, of: np.ndarray | None = None) -> np.ndarray:
+        """For each token, a column of tokens from the one before it on, looked up in ``of``.
 
         The end token also stands before the first word of a text, and pads its last windows.
         """
-        rows, last = [np.roll(self.tokens, 1), self.tokens], np.cumsum(self.lengths) - 1
-        while len(rows) < length:
-            rows.append(np.roll(rows[-1], -1))
-            rows[-1][last] = self.tokens[-1]
-        return np.stack(rows[:length])
+        values = self.tokens if of is None else of.take(self.tokens)
+        rows, last = np.empty((length, len(values)), values.dtype), np.cumsum(self.lengths) - 1
+        rows[0, 0], rows[0, 1:], rows[1:2] = values[-1], values[:-1], values
+        for row in range(2, length):
+            rows[row, :-1] = rows[row - 1, 1:]
+            rows[row, last] = values[-1]
+        return rows
 
 
 def cut_blocks(docs: DataFrame, learn: Column) -> DataFrame:
@@ -97,12 +100,16 @@ def build_vocabulary(blocks: DataFrame) -> DataFrame:
     return shifted.selectExpr("word", "count", "place + shift AS id")
 
 
-def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
+def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
     """Replace each block's words by a ``lexicon`` of their ids and counts in ``vocabulary``.
 
-    The lexicon is in order of id and ends with the unknown word, so tokens sort as their ids do.
+    The lexicon is in order of id, so tokens sort as their ids do. It ends with the unknown word,
+    whose id is the vocabulary's ``size``.
     """
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= partitions * _HASHED_WORDS_PER_TASK:
+        vocabulary = vocabulary.hint("shuffle_hash")
     known = slots.join(vocabulary, "word").selectExpr("block AS owner", "slot", "id", "count")
 
     def attach(block: pa.Table, entries: pa.Table) -> pa.Table:
@@ -111,7 +118,7 @@ def encode_blocks(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) ->
         renumbered = np.full(block["distinct_words"][0].as_py(), len(by_id), np.uint32)
         renumbered[slot[by_id]] = np.arange(len(by_id))
         tokens = pack(renumbered[unpack(block["tokens"][0].as_py())])
-        lexicon = pack_rising(np.column_stack([np.stack(facts)[:, by_id], [unknown_id, 0]]))
+        lexicon = pack_rising(np.column_stack([np.stack(facts)[:, by_id], [size, 0]]))
         kept = block.drop(["distinct_words", "tokens"])
         return kept.append_column("tokens", [[tokens]]).append_column("lexicon", [[lexicon]])
 

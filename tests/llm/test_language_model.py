@@ -69,6 +69,17 @@ def test_elias_fano_reads_back_and_finds_successors(values, others):
     positions, equal = coded.successor(targets)
     assert positions.tolist() == np.searchsorted(values, targets).tolist()
     assert equal.tolist() == np.isin(targets, values).tolist()
+    start, stop = len(values) // 3, len(values) // 2
+    positions, equal = coded.successor(targets, start, np.full(len(targets), stop))
+    assert positions.tolist() == (start + np.searchsorted(values[start:stop], targets)).tolist()
+    assert equal.tolist() == np.isin(targets, values[start:stop]).tolist()
+
+
+def test_elias_fano_crosses_long_gaps_and_crowded_buckets():
+    values = np.concatenate([np.arange(1001), 2**40 + np.arange(1001) * 3])
+    coded, everywhere = EliasFano(EliasFano.encode(values)), np.arange(len(values))
+    assert np.array_equal(coded[everywhere], values)
+    assert np.array_equal(coded.successor(values + 1)[0], everywhere + 1)
 
 
 def test_elias_fano_is_as_compact_as_promised():
