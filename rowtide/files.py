@@ -39,6 +39,14 @@ class Location:
         folder.make_folder()
         return folder
 
+    def hand_files_to(self, folder: "Location") -> None:
+        """Move the files of this folder, if it exists, into another under the same names."""
+        if self.exists():
+            folder.make_folder()
+            for entry in self._fs.listStatus(self._path):
+                if not self._fs.rename(entry.getPath(), (folder / entry.getPath().getName())._path):
+                    raise OSError(f"cannot move a file from {self.path} to {folder.path}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:

@@ -28,21 +28,22 @@ class Router:
     batch_size: int | None = None
 
     def write(self, lines: DataFrame, batch: Batch) -> None:
-        """A batch appears by one rename, and is not written again if it is there."""
+        """Split a batch once, and hand its files over; a replay hands over those that are left."""
         root = Location(lines.sparkSession, self.folder)
-        finished = root / f"batch-{batch.stream_id}-{batch.number:012d}"
-        if finished.exists():
-            return
-        routes = F.array(*(F.when(may_belong_to(table), _route(table)) for table in self.tables))
-        routed = lines.select(*LINE_COLUMNS, F.explode(F.array_compact(routes)).alias("route"))
-        draft = root.new_folder("draft-")
-        writer = routed.write.option("maxRecordsPerFile", self._layout[0])
-        writer.parquet(draft.path, mode="append", partitionBy="route")
-        draft.publish_as(finished)
+        finished = root / f"batches/{batch.stream_id}-{batch.number:012d}"
+        if not finished.exists():
+            routes = F.array(*(F.when(may_belong_to(name), _route(name)) for name in self.tables))
+            routed = lines.select(*LINE_COLUMNS, F.explode(F.array_compact(routes)).alias("route"))
+            draft = (root / "batches").new_folder("draft-")
+            writer = routed.write.option("maxRecordsPerFile", self._layout[0])
+            writer.parquet(draft.path, mode="append", partitionBy="route")
+            draft.publish_as(finished)
+        for route in map(_route, self.tables):
+            (finished / f"route={route}").hand_files_to(root / f"tables/to-{route}")
 
     def feed(self, table: str) -> ParquetFeed:
-        """The lines that may be one table's."""
-        path = f"{self.folder}/batch-*/route={_route(table)}"
+        """The lines that may be one table's, in a single folder so that they are cheap to list."""
+        path = f"{self.folder}/tables/to-{_route(table)}"
         return ParquetFeed(path, files_per_batch=self._layout[1]).select(*LINE_COLUMNS)
 
     @property
