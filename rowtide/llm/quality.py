@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import offsets_of, owners, run_heads, scramble, steps
+from rowtide.llm.arrays import offsets_of, owners, places, run_heads, scramble, steps
 from rowtide.llm.crf import ChainCrf
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.text import categories, code_points, words
@@ -27,6 +27,7 @@ _FEATURES = _KINDS + 7
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\"”。"]
 
 _LINES_PER_STEP = 2**13
+_TRAINING_CHAIN_LINES = 512
 _RELABELLING_STEPS = 3
 _PLAUSIBLY_GOOD = 0.3
 
@@ -63,7 +64,10 @@ class QualityModel:
         known = lines.features if len(quality) else np.zeros((1, _FEATURES), np.float32)
         centre, scale = known.mean(axis=0), known.std(axis=0) + np.float32(0.05)
         features = _in_context(lines, slice(0, len(lines.lengths)), centre, scale)
-        field = ChainCrf.fit(features, _line_labels(features, lines, quality), lines.per_text)
+        # Every step of fitting takes as long as the longest chain, so a long text gives several.
+        starts = np.flatnonzero(places(lines.per_text) % _TRAINING_CHAIN_LINES == 0)
+        chains = np.diff(starts, append=len(features))
+        field = ChainCrf.fit(features, _line_labels(features, lines, quality), chains)
         shares = _good_shares(field.marginals(features, lines.per_text), lines)
         curve = ChainCrf.fit(_with_bias(shares), quality, np.ones(len(quality), int), penalty=0.01)
         return cls(centre, scale, field, curve)

@@ -71,7 +71,7 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(1, 1)], [(1, 1), (3, 0), (5, 0), (5, 1), (None, 1), (6, None)]]
+    "labels", [[], [(1, 1)], [(1, 1), (2**63 - 1, 1), (3, 0), (5, 0), (5, 1), (None, 1), (6, None)]]
 )
 def test_odd_rows_get_a_score_whatever_the_labels(spark, odd_docs, no_docs, labels):
     model = QualityModel.learn(odd_docs, spark.createDataFrame(labels, LABELS))
