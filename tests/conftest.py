@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from rowtide.plans.catalog import all_jobs
 from rowtide.session import start_session
+from tests.support import bag, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,14 @@ def spark_at_scale(spark):
 def data_root():
     """The folder that holds the sample datasets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Runs a job on the given tables, and returns the named columns."""
+
+    def runner(job, columns, *arguments, **tables):
+        data_dir = write_dataset(tmp_path_factory.mktemp("data"), **tables)
+        return bag(all_jobs()[job](spark, data_dir, *arguments).select(*columns.split()))
+
+    return runner

@@ -23,6 +23,8 @@ NOTES = TableSpec("notes", "id", {"id": "bigint", "text": "string"})
 """A minimal table for tests of the machinery."""
 
 NOON = datetime(2024, 5, 1, 12)
+TICK = timedelta(microseconds=1)
+SHOP = [{"dbId": 1, "db": "shop", "start_seq": 5, "dump_seq": 5}]
 
 DATASET_SCHEMAS = {
     "change_lines": LINE_SCHEMA,
@@ -77,6 +79,15 @@ def change(seq, row_kind, dbId=1, committed_at=None, **values):
     }
 
 
+def payment(seq, kind, key=1, at=None, **values):
+    return change(seq, kind, 1, at, transactionID=key, **values)
+
+
+def stored(key, **values):
+    """A payment as the warehouse holds it."""
+    return {"transactionID": key, "dbId": 1, **values}
+
+
 def payload(seq, before=None, after=None, table="notes", db="shop"):
     """An envelope whose operation follows from the images given."""
     op = "c" if before is None else "d" if after is None else "u"
@@ -84,6 +95,10 @@ def payload(seq, before=None, after=None, table="notes", db="shop"):
     return json.dumps(envelope)
 
 
+def insert(seq, table, **image):
+    return payload(seq, after=image, table=table)
+
+
 def line_rows(payloads):
     return [
         {"line_id": n, "batch_id": 0, "committed_at": NOON, "received_at": NOON, "payload": text}
