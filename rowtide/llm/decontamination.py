@@ -1,14 +1,15 @@
 """Finding benchmark items that have leaked into a corpus, word for word or paraphrased.
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
-semantic space. Where one is close, the words around it are checked against the whole item by their
-longest common subsequence, and for the item's answer.
+semantic space. Where one is close, the words around it are checked against the whole item: by how
+rare those in common are, by their longest common subsequence, and for the item's answer.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rowtide.llm.arrays import offsets_of, steps
-from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages
+from rowtide.llm.arrays import offsets_of, owners, places, run_heads, steps
+from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages, terms_of
 from rowtide.llm.rows import row_key
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.text import Words, code_points, words
@@ -29,6 +30,8 @@ BLOCK_BYTES = 8 * MIB
 """The benchmark is broadcast in blocks of about this much text, with one corpus scan for each."""
 
 _QUERIES_PER_STEP = 512
+_LOOKUPS_PER_STEP = 2**18
+_ROUNDING = 1e-3
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -47,19 +50,29 @@ class LeakRules:
 
     It is a candidate from ``min_cosine`` on. It is a leak if it has ``min_overlap`` of the item's
     words in order, or only ``min_paraphrase_overlap`` of them but ``min_answer_overlap`` of the
-    answer's. So is an excerpt that repeats ``min_run`` words without a change. Items under
-    ``min_words`` occur in any text by chance, and match nothing.
+    answer's. Common words line up like that by chance, so the words that it shares with the item
+    must also carry ``min_paraphrase_overlap`` of the item's weight, and ``min_weight`` at least.
+    The weight of some words is minus the logarithm of the chance that a passage has them all.
+
+    A stretch that repeats the whole item or ``min_run`` of its words without a change is a leak
+    however common they are. Items under ``min_words`` occur in any text, and match nothing.
     """
 
     min_cosine: float = 0.4
     min_overlap: float = 0.6
     min_paraphrase_overlap: float = 0.4
     min_answer_overlap: float = 0.8
+    min_weight: float = 16.0
     min_run: int = 13
     min_words: int = 5
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    space: LatentSpace | None = None,
+) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks``.
 
     A leak has the ``item_id``, the code points from ``start`` to ``end`` that were retrieved, their
@@ -67,10 +80,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where no answer is given, the
     last quarter of the item's words stands for it. Null and empty texts match nothing.
+
+    Pass a ``space`` to choose its rank or sample size, or to reuse it on further documents.
     """
     scans = [
         materialize(docs.select(row_key().alias("document"), leaks.alias("leaks")))
-        for leaks in _searches(docs, benchmark, rules)
+        for leaks in _searches(docs, benchmark, rules, space)
     ]
     merged = (
         reduce(DataFrame.union, scans)
@@ -84,10 +99,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    space: LatentSpace | None = None,
+) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
     kept = docs
-    for block, leaks in enumerate(_searches(docs, benchmark, rules)):
+    for block, leaks in enumerate(_searches(docs, benchmark, rules, space)):
         kept = (materialize(kept) if block else kept).where(F.size(leaks) == 0)
     return kept
 
@@ -103,9 +123,11 @@ def common_subsequence(wanted: Sequence[int], stretch: Sequence[int]) -> int:
     return len(wanted) - row.bit_count()
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
+def _searches(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules, space: LatentSpace | None
+) -> Iterator[Column]:
     """For each block of the benchmark, the list of its items' leaks in a document's text."""
-    space = LatentSpace.fit(docs, benchmark)
+    space = space or LatentSpace.fit(docs, benchmark)
     for items in _blocks(benchmark):
         searcher = docs.sparkSession.sparkContext.broadcast(_Searcher(space, items, rules))
         yield map_texts(partial(_search, searcher), from_arrow_type(pa.list_(_LEAK)), "text")
@@ -125,6 +147,30 @@ def _search(searcher: Broadcast, texts: pa.Array) -> pa.Array:
     return searcher.value.search(texts)
 
 
+class _Hits(NamedTuple):
+    """Stretches of words, from ``first`` to ``end``, each near an item."""
+
+    text: np.ndarray
+    item: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    cosine: np.ndarray
+
+    def merged(self, item_words: np.ndarray) -> "_Hits":
+        """Join the touching stretches of a text that are near the same item, up to its length.
+
+        In a much longer stretch, the words of any item can be found in order.
+        """
+        order = np.lexsort((self.first, self.item))
+        text, item, first, end, cosine = (column[order] for column in self)
+        opens = run_heads(text) | run_heads(item) | (first > np.roll(end, 1))
+        into_run = first - first[opens][np.cumsum(opens) - 1]
+        piece = into_run // np.maximum(item_words[item], PASSAGE_WORDS)
+        heads = np.flatnonzero(opens | run_heads(piece))
+        greatest = (np.maximum.reduceat(column, heads) for column in (end, cosine))
+        return _Hits(text[heads], item[heads], first[heads], *greatest)
+
+
 class _Searcher:
     """A block of benchmark items, ready to be looked for in texts."""
 
@@ -134,6 +180,12 @@ class _Searcher:
         self._words, self._answers = (
             np.split(found.hashes, offsets_of(found.per_text)[1:-1]) for found in (asked, answers)
         )
+        self._reach = asked.per_text + answers.per_text
+        marked = (owners(it.per_text) << 32 | terms_of(it.hashes) for it in (asked, answers))
+        item_of, self._terms = np.divmod(np.union1d(*marked), 2**32)
+        self._term_offsets = np.searchsorted(item_of, np.arange(len(items) + 1))
+        self._reworded_weight, run_weight = np.transpose([*map(self._least_weights, self._words)])
+        self._least_weight = np.minimum(self._reworded_weight, run_weight - _ROUNDING)
         self._queries = []
         for found in passages(asked):
             usable = np.flatnonzero(asked.per_text[found.text] >= rules.min_words)
@@ -149,19 +201,33 @@ class _Searcher:
     def search(self, texts: pa.Array) -> pa.Array:
         points, text_offsets = code_points(texts)
         found = words(points, text_offsets)
-        bounds = offsets_of(found.per_text)
-        leaks = [[] for _ in range(len(texts))]
-        for text, item, first, end, cosine in _merge_stretches(self._candidates(found)):
-            reach = len(self._words[item]) + len(self._answers[item])
-            around = slice(max(first - reach, bounds[text]), min(end + reach, bounds[text + 1]))
-            if evidence := self._check(item, found.hashes[around].tolist()):
+        leaks, previous = [[] for _ in range(len(texts))], None
+        for (text, item, first, end, cosine), around, weight in self._suspects(found):
+            if evidence := self._check(item, around.tolist(), weight):
                 start, stop = found.starts[first], found.starts[end - 1] + found.lengths[end - 1]
                 place = {"start": start - text_offsets[text], "end": stop - text_offsets[text]}
-                leaks[text].append(dict(place, item_id=self._ids[item], cosine=cosine, **evidence))
+                leak = dict(place, item_id=self._ids[item], cosine=cosine, **evidence)
+                if previous == (text, item) and leak["start"] <= leaks[text][-1]["end"]:
+                    leak = _joined(leaks[text].pop(), leak)
+                leaks[text].append(leak)
+                previous = text, item
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _candidates(self, found: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """The text, item, first word, end word and cosine of each passage that is near a query.
+    def _suspects(self, found: Words) -> Iterator[tuple[list, np.ndarray, float]]:
+        """The hits that could be leaks, with the words around them and the shared weight."""
+        if not (candidates := list(self._candidates(found))):
+            return
+        hits = _Hits(*map(np.concatenate, zip(*candidates))).merged(self._reach)
+        bounds, reach = offsets_of(found.per_text), self._reach[hits.item]
+        low = np.maximum(hits.first - reach, bounds[hits.text])
+        high = np.minimum(hits.end + reach, bounds[hits.text + 1])
+        weight = self._shared_weights(found, hits.item, low, high)
+        for at in np.flatnonzero(weight >= self._least_weight[hits.item]):
+            hit = [column[at].item() for column in hits]
+            yield hit, found.hashes[low[at] : high[at]], weight[at]
+
+    def _candidates(self, found: Words) -> Iterator[_Hits]:
+        """The passages that are near a query.
 
         A passage that barely projects into the space points anywhere, so its length there counts as
         no less than the query's.
@@ -176,28 +242,47 @@ class _Searcher:
                 near = cosines >= limits[queries]
                 rows, firsts = rows[near], some.first_word[rows[near]]
                 hits = some.text[rows], items[queries[near]], firsts, firsts + some.length[rows]
-                yield from zip(*(part.tolist() for part in (*hits, cosines[near].clip(max=1))))
-
-    def _check(self, item: int, stretch: list[int]) -> dict | None:
+                if len(rows):
+                    yield _Hits(*hits, cosines[near].clip(max=1))
+
+    def _shared_weights(
+        self, found: Words, items: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """The weight of each item's terms that occur among the words from ``low`` to ``high``."""
+        postings = np.sort(terms_of(found.hashes) << 32 | np.arange(len(found.hashes)))
+        postings = np.append(postings, np.iinfo(np.int64).max)
+        sizes, weight = np.diff(self._term_offsets)[items], np.zeros(len(items))
+        for step in steps(len(items), _LOOKUPS_PER_STEP // sizes.max() + 1):
+            hit = owners(sizes[step])
+            terms = self._terms[self._term_offsets[items[step]][hit] + places(sizes[step])]
+            following = postings[np.searchsorted(postings, terms << 32 | low[step][hit])]
+            occurs = following < (terms << 32 | high[step][hit])
+            weight[step] = np.bincount(hit, self._space.idf[terms] * occurs)
+        return weight
+
+    def _least_weights(self, wanted: np.ndarray) -> tuple[float, float]:
+        """The weight that a leak shares with an item at least: if reworded, and if a run of it."""
+        rules, idf, terms = self._rules, self._space.idf, terms_of(wanted).tolist()
+        runs = _runs(terms, min(rules.min_run, len(terms)))
+        whole, *of_runs = (idf[list(set(part))].sum() for part in (terms, *runs))
+        return max(rules.min_paraphrase_overlap * whole, rules.min_weight), min(of_runs, default=0)
+
+    def _check(self, item: int, stretch: list[int], weight: float) -> dict | None:
         rules, wanted = self._rules, self._words[item].tolist()
-        overlap = common_subsequence(wanted, stretch) / len(wanted)
+        common, run = common_subsequence(wanted, stretch), min(rules.min_run, len(wanted))
         answer = self._answers[item].tolist() or wanted[3 * len(wanted) // 4 :]
         has_answer = common_subsequence(answer, stretch) >= rules.min_answer_overlap * len(answer)
         needed = rules.min_paraphrase_overlap if has_answer else rules.min_overlap
-        leaked = overlap >= needed or _runs(wanted, rules.min_run) & _runs(stretch, rules.min_run)
-        return {"overlap": overlap, "has_answer": has_answer} if leaked else None
+        reworded = common / len(wanted) >= needed and weight >= self._reworded_weight[item]
+        leaked = reworded or common >= run and _runs(wanted, run) & _runs(stretch, run)
+        return {"overlap": common / len(wanted), "has_answer": has_answer} if leaked else None
 
 
 def _runs(sequence: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(sequence[start:] for start in range(length))))
 
 
-def _merge_stretches(hits: Iterator[tuple[int, int, int, int, float]]) -> list[list]:
-    """Join the touching passages of a text that are near the same item."""
-    stretches = []
-    for text, item, first, end, cosine in sorted(hits):
-        if stretches and stretches[-1][:2] == [text, item] and first <= stretches[-1][3]:
-            stretches[-1][3:] = end, max(cosine, stretches[-1][4])
-        else:
-            stretches.append([text, item, first, end, cosine])
-    return stretches
+def _joined(leak: dict, following: dict) -> dict:
+    """Two overlapping sightings of one item as one leak, with the best evidence of both."""
+    grown = ("end", "cosine", "overlap", "has_answer")
+    return leak | {name: max(leak[name], following[name]) for name in grown}
