@@ -5,10 +5,11 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from rowtide.functions.sql import quote
 from rowtide.llm.gray_index import GrayIndex
 from rowtide.llm.rows import row_key, unused_name
 from rowtide.llm.tasks import map_texts
@@ -52,12 +53,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row, with the smallest id, of each of the :func:`near_duplicate_groups`."""
-    key = unused_name(docs, "document")
+    """Keep exactly one row, with the smallest id, of each of the :func:`near_duplicate_groups`.
+
+    Of rows that share this id, a hash of the text decides, and then the other columns as JSON. The
+    same row stays however the table is partitioned and however often a task is retried.
+    """
+    key, place = unused_name(docs, "document"), unused_name(docs, "place")
     groups = _leaders(_hashed(docs, shingle_words), max_distance)
     leaders = groups.where("first = leader").select(F.col("leader").alias(key))
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(leaders, key, "semi").drop(key)
+    rest = F.to_json(F.struct(*map(quote, docs.drop("text").columns)))
+    # Spark applies the filter on the place before the shuffle too, so repeated rows collapse early.
+    distinct = (
+        docs.withColumn(key, row_key())
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
+        .where(F.col(place) == 1)
+    )
+    return distinct.join(leaders, key, "semi").drop(key, place)
 
 
 def _hashed(docs: DataFrame, shingle_words: int) -> DataFrame:

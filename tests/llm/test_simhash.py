@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from rowtide.llm.gray_index import GrayIndex, gray_rank
 from rowtide.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import Writer, corpus, odd_rows, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def plain_simhash(text):
@@ -82,3 +82,11 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark_at_scale):
 
 def test_no_documents_give_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
+
+
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark_at_scale):
+    rows = [(1, "the very same words", "north", source) for source in "cabd"]
+    for ordered in (rows, rows[::-1]):
+        kept = drop_near_duplicates(corpus(spark_at_scale, ordered))
+        assert kept.collect() == [rows[1]]
+        assert "Partial" in plan_of(kept)
