@@ -1,8 +1,9 @@
 """Finding benchmark items that have leaked into a corpus, word for word or paraphrased.
 
 Every passage of every document is compared by cosine with the benchmark's passages in a latent
-semantic space. Where one is close, the words around it are checked against the whole item: by how
-rare those in common are, by their longest common subsequence, and for the item's answer.
+semantic space, and every run of its words is looked up among the benchmark's. Where a passage is
+close or shares a run, the words around it are checked against the whole item: by how rare those in
+common are, by their longest common subsequence, and for the item's answer.
 """
 
 from collections import defaultdict
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rowtide.llm.arrays import offsets_of, owners, places, run_heads, steps
 from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages, terms_of
+from rowtide.llm.quotes import QuoteIndex
 from rowtide.llm.rows import row_key
 from rowtide.llm.tasks import map_texts, whole_text
 from rowtide.llm.text import Words, code_points, words
@@ -55,7 +57,8 @@ class LeakRules:
     The weight of some words is minus the logarithm of the chance that a passage has them all.
 
     A stretch that repeats the whole item or ``min_run`` of its words without a change is a leak
-    however common they are. Items under ``min_words`` occur in any text, and match nothing.
+    however common they are, and whatever its cosine. Items under ``min_words`` occur in any text,
+    and match nothing.
     """
 
     min_cosine: float = 0.4
@@ -186,7 +189,8 @@ class _Searcher:
         self._term_offsets = np.searchsorted(item_of, np.arange(len(items) + 1))
         self._reworded_weight, run_weight = np.transpose([*map(self._least_weights, self._words)])
         self._least_weight = np.minimum(self._reworded_weight, run_weight - _ROUNDING)
-        self._queries = []
+        self._quotes = QuoteIndex(asked, rules.min_run, rules.min_words)
+        self._queries, done = [], 0
         for found in passages(asked):
             usable = np.flatnonzero(asked.per_text[found.text] >= rules.min_words)
             vectors = space.embed(found)
@@ -196,7 +200,10 @@ class _Searcher:
             for step in steps(len(usable), _QUERIES_PER_STEP):
                 rows = usable[step]
                 units = vectors[rows] / norms[rows, None]
-                self._queries.append((found.text[rows], units, norms[rows], limits[rows]))
+                self._queries.append(
+                    (done + rows, found.text[rows], units, norms[rows], limits[rows])
+                )
+            done += len(found.text)
 
     def search(self, texts: pa.Array) -> pa.Array:
         points, text_offsets = code_points(texts)
@@ -227,23 +234,30 @@ class _Searcher:
             yield hit, found.hashes[low[at] : high[at]], weight[at]
 
     def _candidates(self, found: Words) -> Iterator[_Hits]:
-        """The passages that are near a query.
+        """The passages that are near a query, or that quote it.
 
         A passage that barely projects into the space points anywhere, so its length there counts as
         no less than the query's.
         """
+        (quoting, quoted), done = self._quotes.find(found), 0
         for some in passages(found):
             vectors = self._space.embed(some)
             lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            for items, units, norms, limits in self._queries:
+            here = (quoting >= done) & (quoting < done + len(vectors))
+            for numbers, items, units, norms, limits in self._queries:
                 along = vectors @ units.T
-                rows, queries = np.divmod(np.flatnonzero(along >= limits * norms), len(units))
+                own = here & (quoted >= numbers[0]) & (quoted <= numbers[-1])
+                quotes = np.zeros(along.shape, bool)
+                quotes[quoting[own] - done, np.searchsorted(numbers, quoted[own])] = True
+                possible = quotes | (along >= limits * norms)
+                rows, queries = np.divmod(np.flatnonzero(possible), len(units))
                 cosines = along[rows, queries] / np.maximum(lengths[rows], norms[queries])
-                near = cosines >= limits[queries]
+                near = quotes[rows, queries] | (cosines >= limits[queries])
                 rows, firsts = rows[near], some.first_word[rows[near]]
                 hits = some.text[rows], items[queries[near]], firsts, firsts + some.length[rows]
                 if len(rows):
                     yield _Hits(*hits, cosines[near].clip(max=1))
+            done += len(vectors)
 
     def _shared_weights(
         self, found: Words, items: np.ndarray, low: np.ndarray, high: np.ndarray
