@@ -1,6 +1,7 @@
 """A battery of tests of whether a string looks drawn at random from its encoding's alphabet."""
 
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Sequence
@@ -22,12 +23,12 @@ ALPHABETS = {
 def infer_encoding(token: str) -> str | None:
     """The narrowest encoding that can spell ``token``.
 
-    None for a number or a plain word, which show no sign of being encoded, and for a mix of symbols
-    that no encoding has.
+    None for numbers and plain words, alone or joined by separators, which show no sign of being
+    encoded, and for a mix of symbols that no encoding has.
     """
     symbols = set(token)
     fitting = (name for name, alphabet in ALPHABETS.items() if symbols.issubset(alphabet))
-    plain = token.isdigit() or token.isalpha() and token[1:].islower()
+    plain = all(re.fullmatch("[0-9]*|[A-Za-z][a-z]*", it) for it in re.split("[+/_-]", token))
     return None if plain else next(fitting, None)
 
 

@@ -6,12 +6,16 @@ those tests more often than long ones, and a corpus has very many of them. So ea
 matched by decoys: stretches of its document's other text, of the same length and alphabet. Per
 encoding and band of lengths, the decoys of the whole corpus show how often ordinary text earns each
 grade, and the Benjamini-Hochberg procedure picks the grades to report.
+
+A run that fits no encoding or is not random as a whole, such as a path, is split at its separators,
+and its parts are candidates.
 """
 
 import math
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,11 +38,19 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-_CANDIDATE = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+MIN_SYMBOLS = 16
+"""The shortest candidate. The shorter a string, the less the tests can tell a key from a name."""
+
+_CANDIDATE, *_PARTS = (
+    f"([A-Za-z0-9{separators}]{{{MIN_SYMBOLS},}})={{0,2}}"
+    for separators in ("+/_-", "_-", "+/", "")
+)
+_WORD = r"[+/_-]?(?<![A-Za-z0-9])[A-Za-z][a-z]{2,}(?![A-Za-z0-9])[+/_-]?"
 _DECOYS = 4
 _GRADES_PER_DECADE = 10
 _WORST_GRADE = 12 * _GRADES_PER_DECADE
 _BANDS_PER_DOUBLING = 2
+_SHORT_SYMBOLS = 20
 
 _SPAN = {"start": pa.int64(), "kind": pa.int32(), "end": pa.int64()}
 _TESTED = {**_SPAN, "stratum": pa.string(), "grade": pa.int32(), "decoys": pa.list_(pa.int32())}
@@ -57,8 +69,8 @@ def find_secrets(
     the decoys say, a candidate is dropped if it is less random than all but ``miss_rate`` of random
     strings; where there are no decoys, that alone decides. Null and empty texts have no spans.
     """
-    scanned = map_texts(_scan, from_arrow_type(_FINDINGS), "text").alias("it")
-    findings = materialize(docs.select("doc_id", scanned).select("doc_id", "it.*"))
+    scanned = map_texts(partial(_scan, _grade(miss_rate)), from_arrow_type(_FINDINGS), "text")
+    findings = materialize(docs.select("doc_id", scanned.alias("it")).select("doc_id", "it.*"))
     limits = _grade_limits(findings.select(F.inline("tested")), false_discovery_rate)
     limit_of = F.create_map(*(F.lit(part) for entry in limits for part in entry))
     limit_of = limit_of.cast("map<string, int>")
@@ -93,7 +105,7 @@ def _grade_limits(tested: DataFrame, false_discovery_rate: float) -> list[tuple[
     return tally.select("stratum", allowed.alias("grade")).groupBy("stratum").max("grade").collect()
 
 
-def _scan(texts: pa.Array) -> pa.Array:
+def _scan(passing: int, texts: pa.Array) -> pa.Array:
     """Arrow's automata pick out the few texts in which Python needs to look for each pattern."""
     findings = [{"matches": [], "tested": []} for _ in range(len(texts))]
     for kind, (pattern, least) in enumerate(PATTERNS.values()):
@@ -104,7 +116,7 @@ def _scan(texts: pa.Array) -> pa.Array:
                 if len(match.groups()[-1]) >= least
             ]
     for row in _rows_with(texts, _CANDIDATE):
-        findings[row]["tested"] = list(_test_candidates(texts[row].as_py()))
+        findings[row]["tested"] = list(_test_candidates(texts[row].as_py(), passing))
     return pa.array(findings, _FINDINGS)
 
 
@@ -112,30 +124,73 @@ def _rows_with(texts: pa.Array, pattern: str) -> list[int]:
     return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
 
 
-def _test_candidates(text: str) -> Iterator[dict]:
+def _test_candidates(text: str, passing: int) -> Iterator[dict]:
     @cache
     def ordinary(encoding: str) -> str:
         return re.sub(f"[^{re.escape(ALPHABETS[encoding])}]+", "", re.sub(_CANDIDATE, "", text))
 
     used = 0
-    for match in re.finditer(_CANDIDATE, text):
-        token = match[1]
-        if (encoding := infer_encoding(token)) is None:
-            continue
+    for first, end, token, encoding, grade in _candidates(text, passing):
         room = len(ordinary(encoding)) - len(token) + 1
         starts = [(used + n * len(token)) % room for n in range(_DECOYS)] if room > 0 else []
         used += _DECOYS * len(token)
         decoys = (ordinary(encoding)[start : start + len(token)] for start in starts)
         yield {
-            "start": match.start(),
+            "start": first,
             "kind": KINDS.index("random"),
-            "end": match.end(),
-            "stratum": f"{encoding}/{int(_BANDS_PER_DOUBLING * math.log2(len(token)))}",
-            "grade": _grade(battery(token, encoding)),
+            "end": end,
+            "stratum": f"{encoding}/{_band(len(token))}",
+            "grade": grade,
             "decoys": [_grade(battery(decoy, encoding)) for decoy in decoys],
         }
 
 
+class _Candidate(NamedTuple):
+    start: int
+    end: int
+    token: str
+    encoding: str
+    grade: int
+
+
+def _candidates(text: str, passing: int) -> Iterator[_Candidate]:
+    """Every run that fits an encoding, and the parts of those that earn no ``passing`` grade."""
+    for run in re.finditer(_CANDIDATE, text):
+        if whole := _graded(run):
+            yield whole
+        if not run[1].isalnum() and (whole is None or whole.grade > passing):
+            yield from _parts(run, passing)
+
+
+def _parts(run: re.Match, passing: int) -> Iterator[_Candidate]:
+    """What lies between a run's words and separators.
+
+    A key may itself hold either sort of separator, so the run is split in every way. Of parts that
+    overlap, the longest with a ``passing`` grade is taken.
+    """
+    rest = re.sub(_WORD, lambda word: " " * len(word[0]), run[0])
+    matches = {it.span(): it for part in _PARTS for it in re.finditer(part, rest)}
+    parts = filter(None, (_graded(it, run.start()) for it in matches.values() if it[1] != run[1]))
+    taken = bytearray(len(rest))
+    for part in sorted(parts, key=lambda it: (it.grade > passing, -len(it.token))):
+        place = slice(part.start - run.start(), part.end - run.start())
+        if not any(taken[place]):
+            taken[place] = b"\1" * (part.end - part.start)
+            yield part
+
+
+def _graded(match: re.Match, offset: int = 0) -> _Candidate | None:
+    if (encoding := infer_encoding(match[1])) is None:
+        return None
+    grade = _grade(battery(match[1], encoding))
+    return _Candidate(offset + match.start(), offset + match.end(), match[1], encoding, grade)
+
+
+def _band(length: int) -> int:
+    """Short strings have a band of their own, so that they do not set the limit for longer ones."""
+    return 0 if length < _SHORT_SYMBOLS else int(_BANDS_PER_DOUBLING * math.log2(length))
+
+
 def _grade(p_value: float) -> int:
     """A p-value on a logarithmic scale of whole numbers, on which 0 is the most random."""
     return min(int(-_GRADES_PER_DECADE * math.log10(max(p_value, 1e-300))), _WORST_GRADE)

@@ -99,6 +99,27 @@ def test_random_tokens_are_found_and_long_names_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def test_short_keys_are_found(spark):
+    writer, dice = Writer(), random.Random(3)
+    keys = [random_token(dice, "base62", n) for n in range(16, 20) for _ in range(25)]
+    names = ["internationalisation", "responsibilities", "well-known-author", "4111111111111111"]
+    found = random_spans(spark, [f"{writer.text()} {it} {writer.text()}" for it in keys + names])
+    assert sum(spans == [key] for spans, key in zip(found, keys)) >= 0.93 * len(keys)
+    assert not any(found[len(keys) :])
+
+
+def test_keys_inside_paths_are_found(spark):
+    writer, dice = Writer(), random.Random(4)
+    paths = [("hooks/my-team/{}/send_message", encoding) for encoding in ALPHABETS] * 10
+    paths += [("usr/local/share/applications/settings/{}", "hex")] * 20
+    keys = [random_token(dice, encoding, 40) for _, encoding in paths]
+    runs = [path.format(key) for (path, _), key in zip(paths, keys)]
+    runs += ["hooks/my-team/AbstractSingletonProxyFactoryBeanDefinition/release_notes_and_history"]
+    found = random_spans(spark, [f"{writer.text()} {it} {writer.text()}" for it in runs])
+    assert sum(spans == [key] for spans, key in zip(found, keys)) >= 0.93 * len(keys)
+    assert not found[-1]
+
+
 def test_nothing_is_reported_where_ordinary_text_looks_just_as_random(spark):
     dice = random.Random(2)
     dumps = [" ".join(random_token(dice, "hex", 2) for _ in range(200)) for _ in range(100)]
