@@ -20,6 +20,7 @@ from rowtide.llm.tasks import map_texts
 WINDOW_BYTES = 7
 MIN_BLOCK = 3
 SIGNATURE_LENGTH = 64
+"""The length that the block size aims at. A text with more pieces has a longer signature."""
 
 _BASE64 = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _SYMBOLS = np.frombuffer(_BASE64.encode(), np.uint8)
@@ -81,7 +82,7 @@ def _fingerprint(data: bytes) -> str:
     block = MIN_BLOCK
     while block * SIGNATURE_LENGTH < len(data):
         block *= 2
-    while block > MIN_BLOCK and len(_cuts(rolling, block)) < SIGNATURE_LENGTH // 2:
+    while block > MIN_BLOCK and len(_pieces(rolling, block)) <= SIGNATURE_LENGTH // 2:
         block //= 2
     return f"{block}:{_signature(rolling, block)}:{_signature(rolling, 2 * block)}"
 
@@ -91,7 +92,20 @@ def _cuts(rolling: np.ndarray, block: int) -> np.ndarray:
     return np.flatnonzero(rolling[:-1] < 2**64 // block) + 1
 
 
+def _pieces(rolling: np.ndarray, block: int) -> np.ndarray:
+    """The hash of every piece, to the end of the text.
+
+    A repeated line that holds a trigger would outweigh all other text. So where there are too many
+    pieces, neighbours that all repeat earlier ones are hashed as one. A new piece is never joined.
+    """
+    hashes = np.add.reduceat(rolling, np.append(0, _cuts(rolling, block)))
+    if len(hashes) <= SIGNATURE_LENGTH:
+        return hashes
+    new = np.zeros(len(hashes), bool)
+    new[np.unique(hashes, return_index=True)[1]] = True
+    return np.add.reduceat(hashes, np.flatnonzero(new | np.roll(new, 1)))
+
+
 def _signature(rolling: np.ndarray, block: int) -> str:
-    """One symbol per piece. The last symbol of a full signature covers all the rest of the text."""
-    starts = np.append(0, _cuts(rolling, block)[: SIGNATURE_LENGTH - 1])
-    return _SYMBOLS[np.add.reduceat(rolling, starts) % 64].tobytes().decode()
+    """One symbol per piece."""
+    return _SYMBOLS[_pieces(rolling, block) % 64].tobytes().decode()

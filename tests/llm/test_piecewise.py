@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import numpy as np
 import pytest
 
@@ -20,8 +22,12 @@ def plain_fingerprint(text):
         sums = [0]
         for place, value in enumerate(rolling, 1):
             sums[-1] += value
-            if value < 2**64 // block and place < len(rolling) and len(sums) < 64:
+            if value < 2**64 // block and place < len(rolling):
                 sums.append(0)
+        if len(sums) > 64:
+            first = {total: n for n, total in reversed([*enumerate(sums)])}
+            runs = groupby(enumerate(sums), lambda it: it[0] if first[it[1]] == it[0] else None)
+            sums = [sum(total for _, total in run) for _, run in runs]
         return "".join(piecewise._BASE64[total % 64] for total in sums) if rolling else ""
 
     block = next(3 << n for n in range(64) if (3 << n) * 64 >= len(rolling))
@@ -57,6 +63,18 @@ def test_the_end_of_a_long_text_counts(spark):
     assert docs.select(piecewise_hash("text")).distinct().count() > 1
 
 
+def test_a_repetitive_head_does_not_hide_the_body(spark):
+    writer, rows = Writer(), []
+    for _ in range(60):
+        head, body, other = f"{writer.line(5)}\n" * 100, writer.text(50), writer.text(50)
+        rows.append((head + body, f"{head}{body[:2000]}!{body[2000:]}", head + other))
+    versions = spark.createDataFrame(rows, "text string, touched string, other string")
+    scores = compare_versions(versions, {name: name for name in versions.columns[1:]}).toPandas()
+    assert scores.near_other.max() < 0.35
+    assert scores.near_touched.min() > 0.85
+    assert scores.fingerprint.tolist() == [*map(plain_fingerprint, scores.text)]
+
+
 @pytest.mark.parametrize(
     ("first", "second", "expected"),
     [
