@@ -31,7 +31,7 @@ def plain_fingerprint(text):
         return "".join(piecewise._BASE64[total % 64] for total in sums) if rolling else ""
 
     block = next(3 << n for n in range(64) if (3 << n) * 64 >= len(rolling))
-    while block > 3 and len(pieces(block)) <= 32:
+    while block > 3 and sum(value < 2**64 // block for value in rolling[:-1]) < 32:
         block //= 2
     return f"{block}:{pieces(block)}:{pieces(2 * block)}"
 
