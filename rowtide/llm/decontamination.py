@@ -84,7 +84,7 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where no answer is given, the
     last quarter of the item's words stands for it. Null and empty texts match nothing.
 
-    Pass a ``space`` to choose its rank or sample size, or to reuse it on further documents.
+    Pass a ``space`` to choose its rank, or to reuse it on further documents.
     """
     scans = [
         materialize(docs.select(row_key().alias("document"), leaks.alias("leaks")))

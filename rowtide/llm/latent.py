@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of, owners, places, steps
-from rowtide.llm.svd import randomised_svd, sparse_product
+from rowtide.llm.svd import SparseRows, randomised_svd, sparse_product
 from rowtide.llm.tasks import Batches, chunks, map_batches, whole_text
-from rowtide.llm.text import Words, code_points, words
+from rowtide.llm.text import Words, code_points, flat_bytes, words
 from rowtide.workspace import materialize, scratch_scope
 
 PASSAGE_WORDS = 32
@@ -28,7 +28,8 @@ MIN_RANK, MAX_RANK = 96, 384
 _PADDING = TERMS
 _QUERIES_PER_DIMENSION = 4
 _PASSAGES_PER_STEP = 4096
-_FIT_PASSAGES_PER_TASK = 2**13
+_MIN_PASSAGES_PER_TASK, _MAX_PASSAGES_PER_TASK = 2**13, 2**21
+_PACKED = np.dtype([("terms", "<u2", PASSAGE_WORDS), ("counts", "u1", PASSAGE_WORDS)])
 
 
 class Passages(NamedTuple):
@@ -43,11 +44,12 @@ class Passages(NamedTuple):
     terms: np.ndarray
     counts: np.ndarray
 
-    def tf_idf(self, idf: np.ndarray) -> np.ndarray:
-        """The weight of each slot, with logarithmic term frequencies and unit length."""
-        frequency = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.float32)
-        weights = frequency[self.counts] * idf[self.terms]
-        return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
+
+def tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The weight of each slot of passages, with logarithmic term frequencies and unit length."""
+    frequency = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.float32)
+    weights = frequency.take(counts) * idf.take(terms)
+    return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -102,31 +104,52 @@ class LatentSpace:
     ) -> "LatentSpace":
         """Weigh terms by all passages of ``docs``, and factorise a TF-IDF matrix of passages.
 
-        It has every passage of ``queries``, and at most ``fit_passages`` from ``docs``, drawn by
-        hash. Those of the queries are scaled to make up ``query_share`` of its squared norm: left
-        as a minority, they would lose the rare words that tell them apart. They lose them in too
-        few dimensions as well, so the default ``rank`` grows with their number.
+        It has every passage of ``docs`` and of ``queries``; a task multiplies at most
+        ``fit_passages`` of them at a time. Those of the queries are scaled to make up
+        ``query_share`` of its squared norm: left as a minority, they would lose the rare words that
+        tell them apart. They lose them in too few dimensions as well, so the default ``rank`` grows
+        with their number.
         """
-        corpus, asked = (rows.select(whole_text("text").alias("text")) for rows in (docs, queries))
-        frequencies, corpus_size = _passage_frequencies(corpus)
-        _, query_size = _passage_frequencies(asked)
-        rank = rank or min(max(query_size // _QUERIES_PER_DIMENSION, MIN_RANK), MAX_RANK)
-        idf = np.log((corpus_size + 2) / (frequencies + 1)).astype(np.float32)
-        matrix = _sample(corpus, corpus_size, fit_passages, idf, 1 - query_share).unionByName(
-            _matrix(asked, idf, query_share / max(query_size, 1))
-        )
-        tasks = (min(corpus_size, fit_passages) + query_size) // _FIT_PASSAGES_PER_TASK + 1
         with scratch_scope():
-            _, basis = randomised_svd(materialize(matrix.repartition(tasks)), TERMS, rank)
+            corpus, asked = _stored_passages(docs), _stored_passages(queries)
+            frequencies, corpus_size = _passage_frequencies(corpus)
+            query_size = asked.count()
+            rank = rank or min(max(query_size // _QUERIES_PER_DIMENSION, MIN_RANK), MAX_RANK)
+            idf = np.log((corpus_size + 2) / (frequencies + 1)).astype(np.float32)
+            guide = _matrix(asked, query_size, query_share)
+            matrix = _matrix(corpus, corpus_size, 1 - query_share).unionByName(guide)
+            read = partial(_vectors, idf, fit_passages)
+            _, basis = randomised_svd(matrix, TERMS, rank, read=read, guide=guide)
         return cls(idf, basis)
 
     def embed(self, found: Passages) -> np.ndarray:
-        return sparse_product(found.terms, found.tf_idf(self.idf), self.basis)
+        return sparse_product(found.terms, tf_idf(found.terms, found.counts, self.idf), self.basis)
+
+
+def _stored_passages(rows: DataFrame) -> DataFrame:
+    """A compact table of every ``passage``, so that no pass of the fit splits the texts again."""
+    texts = rows.select(whole_text("text").alias("text"))
+    return materialize(map_batches(texts, _pack_passages, "passage binary"))
+
+
+def _pack_passages(batches: Batches) -> Batches:
+    for found in _all_passages(batches):
+        packed = np.empty(len(found.text), _PACKED)
+        packed["terms"], packed["counts"] = found.terms, found.counts
+        buffers = [None, pa.py_buffer(packed.view(np.uint8))]
+        rows = pa.Array.from_buffers(pa.binary(_PACKED.itemsize), len(packed), buffers)
+        yield pa.record_batch({"passage": rows.cast(pa.binary())})
+
 
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and counts of stored passages."""
+    packed = flat_bytes(batch["passage"])[0].view(_PACKED)
+    return packed["terms"], packed["counts"]
 
-def _passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+
+def _passage_frequencies(stored: DataFrame) -> tuple[np.ndarray, int]:
     """In how many passages each term occurs, and how many passages there are."""
-    partial_counts = map_batches(texts, _count_passages, "term long, n long")
+    partial_counts = map_batches(stored, _count_passages, "term long, n long")
     table = partial_counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     totals = np.bincount(table["term"].to_numpy(), table["n"].to_numpy(), TERMS + 1)
     return totals[:TERMS], int(totals[TERMS])
@@ -135,33 +158,28 @@ def _passage_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def _count_passages(batches: Batches) -> Batches:
     """Counts by term; the one after the last term is that of all passages."""
     totals = np.zeros(TERMS + 1, np.int64)
-    for found in _all_passages(batches):
-        totals[:TERMS] += np.bincount(found.terms[found.counts > 0], minlength=TERMS)
-        totals[TERMS] += len(found.text)
+    for terms, counts in map(_unpacked, batches):
+        totals[:TERMS] += np.bincount(terms[counts > 0], minlength=TERMS)
+        totals[TERMS] += len(terms)
     yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
 
-def _sample(texts: DataFrame, size: int, limit: int, idf: np.ndarray, share: float) -> DataFrame:
-    """At most ``limit`` of the ``size`` passages' vectors, whose squares add up to ``share``."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    chosen = texts.where(draw * size < 2 * limit)
-    vectors = _matrix(chosen, idf, share / max(min(size, limit), 1))
-    return vectors.orderBy(F.xxhash64("columns")).limit(limit)
-
+def _matrix(stored: DataFrame, size: int, share: float) -> DataFrame:
+    """``size`` passages, with the ``scale`` at which their vectors' squares add up to ``share``.
 
-def _matrix(texts: DataFrame, idf: np.ndarray, squared_norm: float) -> DataFrame:
-    """The vector of every passage, each scaled to ``squared_norm``."""
-    task = partial(_vectors, idf, squared_norm**0.5)
-    return map_batches(texts, task, "columns array<int>, values array<float>")
+    Each task shuffles a matrix as large as the basis, so it gets enough rows to be worth that.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(size // _MIN_PASSAGES_PER_TASK + 1, cores)
+    scaled = stored.withColumn("scale", F.lit((share / max(size, 1)) ** 0.5).cast("float"))
+    return scaled.coalesce(max(busy_cores, size // _MAX_PASSAGES_PER_TASK + 1))
 
 
-def _vectors(idf: np.ndarray, scale: float, batches: Batches) -> Batches:
-    for found in _all_passages(batches):
-        offsets = np.arange(len(found.text) + 1) * PASSAGE_WORDS
-        rows = {"columns": found.terms, "values": found.tf_idf(idf) * scale}
-        yield pa.record_batch(
-            {name: pa.ListArray.from_arrays(offsets, slots.ravel()) for name, slots in rows.items()}
-        )
+def _vectors(idf: np.ndarray, at_once: int, batches: Batches) -> SparseRows:
+    for batch in batches:
+        (terms, counts), scale = _unpacked(batch), batch["scale"].to_numpy()
+        for step in steps(len(batch), at_once):
+            yield terms[step], tf_idf(terms[step], counts[step], idf) * scale[step, None]
 
 
 def _all_passages(batches: Batches) -> Iterator[Passages]:

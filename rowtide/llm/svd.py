@@ -1,5 +1,6 @@
 """Randomised singular value decomposition (Halko, Martinsson and Tropp, 2011) on Spark."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -7,57 +8,116 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rowtide.llm.arrays import steps
+from rowtide.llm.arrays import offsets_of, steps
 from rowtide.llm.tasks import Batches, map_batches
 from rowtide.workspace import short_lived_shuffles
 
+SparseRows = Iterator[tuple[np.ndarray, np.ndarray]]
+"""Blocks of rows, each as a matrix of their columns and one of their values."""
+
 _SLABS = 256
 _ENTRIES = pa.list_(pa.float32())
-_ROWS_PER_STEP = 64
+_VALUES_PER_STEP = 2**10
+_LENGTH_RATIO = 1.25
+_UNGUIDED_SHARE = 1e-3
 
 
 def randomised_svd(
-    matrix: DataFrame, width: int, rank: int, oversampling: int = 8, power_steps: int = 1
+    matrix: DataFrame,
+    width: int,
+    rank: int,
+    oversampling: int = 8,
+    power_steps: int = 1,
+    read: Callable[[Batches], SparseRows] | None = None,
+    guide: DataFrame | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``rank`` largest singular values of a sparse matrix, and its right singular vectors.
 
-    Every row lists equally many ``columns``, all below ``width``, and their ``values``. Rows stay
-    on the executors; only matrices of ``width`` by ``rank + oversampling`` travel.
+    Every row lists equally many ``columns``, all below ``width``, and their ``values``, or is
+    stored in a form that ``read`` turns into those. Rows stay on the executors; only matrices of
+    ``width`` by ``rank + oversampling`` travel.
+
+    The power steps aim random probes, and one pass then multiplies every row by them. Where a few
+    rows carry most of the norm, give them as ``guide``: they aim the probes about as well alone.
     """
-    basis = np.random.default_rng(0).standard_normal((width, rank + oversampling), np.float32)
+    read, guide = read or _listed_rows, matrix if guide is None else guide
+    probes = np.random.default_rng(0).standard_normal((width, rank + oversampling), np.float32)
+    if not power_steps:
+        probes = np.linalg.qr(probes).Q
     with short_lived_shuffles(matrix.sparkSession):
-        for _ in range(power_steps + 1):
-            basis = np.linalg.qr(_gram_product(matrix, basis)).Q
-        squares, rotation = np.linalg.eigh(basis.T @ _gram_product(matrix, basis))
-    return np.sqrt(squares[::-1][:rank].clip(0)), basis @ rotation[:, ::-1][:, :rank].copy()
+        for _ in range(power_steps):
+            aimed = _gram_product(guide, read, probes)
+            # Probes beyond the guide's own rank stay random, so that they meet all other rows.
+            trace = _UNGUIDED_SHARE * np.linalg.norm(aimed) / np.linalg.norm(probes) or 1
+            probes = np.linalg.qr(aimed + trace * probes).Q
+        return _nystrom(probes, _gram_product(matrix, read, probes), rank)
+
+
+def _nystrom(probes: np.ndarray, product: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decomposition from AᵀA times orthonormal ``probes`` (Tropp et al., 2017).
+
+    A shift of the size of the rounding errors keeps it stable where the matrix has a low rank.
+    """
+    shift = np.finfo(np.float32).eps * (np.linalg.norm(product) or 1)
+    shifted = product + shift * probes
+    weights, rotation = np.linalg.eigh(probes.T @ shifted)
+    root = shifted @ (rotation / np.sqrt(weights.clip(shift)))
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    return np.sqrt((values[:rank] ** 2 - shift).clip(0)), vectors[:, :rank].copy()
 
 
 def sparse_product(columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Sparse rows times a dense matrix, in steps that fit the CPU's cache."""
     product = np.empty((len(columns), 1, dense.shape[1]), dense.dtype)
-    for step in steps(len(columns), _ROWS_PER_STEP):
+    for step in steps(len(columns), max(_VALUES_PER_STEP // max(columns.shape[1], 1), 1)):
         np.matmul(values[step, None], dense.take(columns[step], axis=0), out=product[step])
     return product[:, 0]
 
 
-def _gram_product(matrix: DataFrame, dense: np.ndarray) -> np.ndarray:
+def _transposed(columns: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of sparse rows as sparse rows themselves: their numbers, rows and values.
+
+    Columns of about the same length come together, so that few zeros pad them to one length.
+    """
+    filled = np.flatnonzero(values != 0)
+    numbers = columns.take(filled)
+    in_order = filled[np.argsort(numbers, kind="stable")]
+    rows, weights = in_order // columns.shape[1], values.take(in_order)
+    lengths = np.bincount(numbers)
+    starts, used = offsets_of(lengths), np.flatnonzero(lengths)
+    grades = (np.log(lengths[used]) / np.log(_LENGTH_RATIO)).astype(np.uint8)
+    for grade in np.flatnonzero(np.bincount(grades)).tolist():
+        alike = used[grades == grade]
+        slots = np.arange(lengths[alike].max())
+        at, own = starts[alike, None] + slots, slots < lengths[alike, None]
+        yield alike, rows.take(at, mode="clip"), weights.take(at, mode="clip") * own
+
+
+def _gram_product(
+    matrix: DataFrame, read: Callable[[Batches], SparseRows], dense: np.ndarray
+) -> np.ndarray:
     """AᵀA times ``dense``. Tasks multiply their rows, and their results are summed slab by slab."""
     shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(dense))
     schema = "slab int, entries array<float>"
-    slabs = map_batches(matrix, partial(_multiply_rows, shared), schema)
+    slabs = map_batches(matrix, partial(_multiply_rows, shared, read), schema)
     total = slabs.groupBy("slab").applyInArrow(_add_slabs, schema).toArrow().sort_by("slab")
     shared.destroy()
     entries = total["entries"].combine_chunks().flatten().to_numpy()
     return entries.reshape(dense.shape) if len(entries) else np.zeros_like(dense)
 
 
-def _multiply_rows(dense: Broadcast, batches: Batches) -> Batches:
+def _listed_rows(batches: Batches) -> SparseRows:
+    return ((_as_matrix(batch["columns"]), _as_matrix(batch["values"])) for batch in batches)
+
+
+def _multiply_rows(
+    dense: Broadcast, read: Callable[[Batches], SparseRows], batches: Batches
+) -> Batches:
     total = np.zeros_like(dense.value)
-    for batch in batches:
-        columns, values = (_as_matrix(batch[name]) for name in ("columns", "values"))
-        for direction, weights in enumerate(sparse_product(columns, values, dense.value).T):
-            spread = (values * weights[:, None]).ravel()
-            total[:, direction] += np.bincount(columns.ravel(), spread, len(total))
+    for columns, values in read(batches):
+        projected = sparse_product(columns, values, dense.value)
+        for numbers, rows, weights in _transposed(columns, values):
+            total[numbers] += sparse_product(rows, weights, projected)
     entries = pa.array(np.array_split(total.ravel(), _SLABS), _ENTRIES)
     yield pa.record_batch({"slab": np.arange(_SLABS, dtype=np.int32), "entries": entries})
 

@@ -49,6 +49,26 @@ def test_every_benchmark_passage_takes_part_in_the_fit(spark):
     assert np.linalg.norm(space.embed(asked), axis=1) == pytest.approx(1, abs=0.01)
 
 
+def test_every_corpus_passage_takes_part_in_the_fit(spark):
+    texts = [" ".join(f"d{m}w{n}" for n in range(20)) for m in range(12)]
+    queries = corpus(spark, ["one short question of its own"])
+    space = LatentSpace.fit(corpus(spark, texts), queries, rank=16, fit_passages=4)
+    (found,) = latent.passages(words(*code_points(pa.array(texts))))
+    assert np.linalg.norm(space.embed(found), axis=1) == pytest.approx(1, abs=0.01)
+
+
+def test_the_svd_takes_rare_common_and_repeated_columns(spark):
+    dice = np.random.default_rng(2)
+    columns = dice.zipf(1.5, (3000, 6)) % 50
+    values = dice.normal(size=columns.shape) * (dice.random(columns.shape) < 0.8)
+    dense = np.zeros((len(columns), 60))
+    np.add.at(dense, (np.arange(len(columns))[:, None], columns), values)
+    rows = list(zip(columns.tolist(), values.tolist()))
+    matrix = spark.createDataFrame(rows, "columns array<int>, values array<float>")
+    found, _ = randomised_svd(matrix.repartition(2), width=60, rank=45)
+    assert found == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:45], rel=1e-3)
+
+
 def test_the_job_finds_every_copied_item_and_little_else(spark, sample_dir):
     def plain(name):
         rows = read_table(spark, sample_dir, name).collect()
