@@ -74,8 +74,9 @@ def pick_fields(decoded: DataFrame, fields: Callable[[str], Mapping[str, str]])
     """Turn images of ``ALL_FIELDS`` into ones for :func:`field`, given the SQL of each field."""
 
     def picked(image: str) -> Column:
-        slots = (f"{sql} AS {quote(_slot(name))}" for name, sql in fields(image).items())
-        return F.expr(f"if({image} IS NULL, NULL, struct({', '.join(slots)}))")
+        slots = ", ".join(f"{sql} AS {quote(_slot(name))}" for name, sql in fields("it").items())
+        # Outside a lambda, all lookups become one method that is too long for the JVM to compile.
+        return F.expr(f"transform(array({image}), it -> if(it IS NULL, NULL, struct({slots})))[0]")
 
     return decoded.withColumns({image: picked(image) for image in ("before", "after")})
 

@@ -22,7 +22,7 @@ from rowtide.streaming.job import StreamJob
 from rowtide.streaming.journal import Journal
 from rowtide.streaming.routing import LINE_COLUMNS, Router
 from rowtide.tables import DB_ID, SERVER_ZONE
-from rowtide.workspace import cached
+from rowtide.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +152,7 @@ class LineWriter:
         own = own.withColumn(DB_ID, source_id(self.sources))
         if not self.follow:
             own = own.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        with cached(own) as checked:
+        with staged(own) as checked:
             if self.follow:
                 grown, checked = follow_fields(checked, spec, after_start(self.sources))
                 self.target.evolve(grown)
