@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.sql import Schema
 from rowtide.sinks.parquet import Table
 from rowtide.sinks.store import Batch, Store
-from rowtide.sources.envelope import rejected
+from rowtide.sources.envelope import accepted, rejected
 from rowtide.workspace import materialize, scratch
 
 QUARANTINE_SCHEMA: Schema = {
@@ -35,12 +35,14 @@ class Quarantine:
             self._lines.add(rejected(checked))
 
     def sift(self, checked: DataFrame) -> DataFrame:
-        """Set the rejected lines aside and return the others, computing ``checked`` only once."""
-        marked = checked.withColumn("valid", F.isnull("reason").cast("int"))
-        sorted_out = marked.withColumn("payload", F.expr("if(valid = 0, payload, NULL)"))
-        stored = materialize(sorted_out, split_by="valid")
-        self.set_aside(stored.where("valid = 0"))
-        return stored.where("valid = 1").drop("valid", "payload")
+        """Set the rejected lines aside and return the others, computing ``checked`` only once.
+
+        Both kinds are stored together: to write them apart, each task would sort all its lines.
+        """
+        rejected_text = F.expr("if(reason IS NULL, NULL, payload)")
+        stored = materialize(checked.withColumn("payload", rejected_text))
+        self.set_aside(stored)
+        return accepted(stored).drop("payload")
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -75,3 +75,9 @@ def test_following_the_schema_reads_parsed_lines_in_small_pieces(run_on_long_lin
     rows, work = run_on_long_lines("stream_schema_follow", "column_name", "filled_rows")
     assert {row for row in rows if row[1]} == {("transactionID", LINES), ("merchantUrl", LINES)}
     assert work.task_input < UNPACKED_BYTES / 4
+
+
+def test_setting_lines_aside_does_not_hold_the_others_in_memory(run_on_long_lines):
+    rows, work = run_on_long_lines("changelog_decode", "line_id", "new_image.value")
+    assert rows == bag([(key, (long_text(key), str(key))) for key in range(LINES)])
+    assert work.task_memory < UNPACKED_BYTES / 4
