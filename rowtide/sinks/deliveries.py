@@ -13,7 +13,7 @@ from rowtide.sinks.target import POSITION
 from rowtide.sources.envelope import MALFORMED, decode, rejected
 from rowtide.sources.registry import Source, is_from, tag_source
 from rowtide.tables import DB_ID, LINE_ORDER, TableSpec
-from rowtide.workspace import cached
+from rowtide.workspace import staged
 
 _FAILURE = {"batch_id": "bigint", "bad_lines": "bigint", "line_id": "bigint", "reason": "string"}
 
@@ -38,7 +38,7 @@ class DeliveryTable:
         spec = self._spec
         checked = validate(decode(lines, spec.columns), [spec]).drop("payload")
         relevant = is_from(self._sources, spec.name) | F.col("reason").isin(*MALFORMED)
-        with cached(checked.where(relevant)) as judged, self._store.commit():
+        with staged(checked.where(relevant)) as judged, self._store.commit():
             failed = self._failures.add(_first_faults(judged)).select("batch_id")
             tagged = tag_source(judged, self._sources)
             images = conform(tagged, spec, [DB_ID, *POSITION, "batch_id"])

@@ -81,3 +81,9 @@ def test_setting_lines_aside_does_not_hold_the_others_in_memory(run_on_long_line
     rows, work = run_on_long_lines("changelog_decode", "line_id", "new_image.value")
     assert rows == bag([(key, (long_text(key), str(key))) for key in range(LINES)])
     assert work.task_memory < UNPACKED_BYTES / 4
+
+
+def test_whole_deliveries_are_applied_from_small_pieces(run_on_long_lines):
+    rows, work = run_on_long_lines("atomic_batch_write", "transactionID", "seq")
+    assert rows == bag([(key, key + 1) for key in range(LINES)])
+    assert work.task_input < UNPACKED_BYTES / 4
