@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.files import Location
+from rowtide.session import setting
 from rowtide.sinks.store import Batch
 from rowtide.sources.envelope import may_belong_to
 from rowtide.sources.feeds import ParquetFeed, file_layout
+from rowtide.workspace import PIECE_BYTES
 
 LINE_COLUMNS = ("line_id", "batch_id", "payload")
 
+MAX_OPEN_FILES = 32
+"""With fewer tables than this, a task writes to all of them at once and need not sort its lines."""
+
 
 @dataclass(frozen=True)
 class Router:
@@ -29,14 +34,17 @@ class Router:
 
     def write(self, lines: DataFrame, batch: Batch) -> None:
         """Split a batch once, and hand its files over; a replay hands over those that are left."""
-        root = Location(lines.sparkSession, self.folder)
+        spark = lines.sparkSession
+        root = Location(spark, self.folder)
         finished = root / f"batches/{batch.stream_id}-{batch.number:012d}"
         if not finished.exists():
             routes = F.array(*(F.when(may_belong_to(name), _route(name)) for name in self.tables))
             routed = lines.select(*LINE_COLUMNS, F.explode(F.array_compact(routes)).alias("route"))
             draft = (root / "batches").new_folder("draft-")
-            writer = routed.write.option("maxRecordsPerFile", self._layout[0])
-            writer.parquet(draft.path, mode="append", partitionBy="route")
+            sizes = {"maxRecordsPerFile": self._layout[0], "parquet.block.size": PIECE_BYTES}
+            writer = routed.write.options(**sizes)
+            with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+                writer.parquet(draft.path, mode="append", partitionBy="route")
             draft.publish_as(finished)
         for route in map(_route, self.tables):
             (finished / f"route={route}").hand_files_to(root / f"tables/to-{route}")

@@ -7,9 +7,11 @@ from rowtide.files import Location
 from rowtide.plans.catalog import all_jobs
 from rowtide.session import scan_task_bytes
 from rowtide.sinks.quarantine import Quarantine
+from rowtide.sinks.store import Batch
 from rowtide.sinks.target import ParquetTarget
 from rowtide.sources.registry import Source
 from rowtide.streaming.replicate import LineWriter
+from rowtide.streaming.routing import Router
 from rowtide.tables import TableSpec
 from rowtide.workspace import staged
 from tests.support import bag, line_rows, lines, measured, payload, write_dataset
@@ -87,3 +89,19 @@ def test_whole_deliveries_are_applied_from_small_pieces(run_on_long_lines):
     rows, work = run_on_long_lines("atomic_batch_write", "transactionID", "seq")
     assert rows == bag([(key, key + 1) for key in range(LINES)])
     assert work.task_input < UNPACKED_BYTES / 4
+
+
+def test_tables_side_by_side_read_parsed_lines_in_small_pieces(run_on_long_lines):
+    rows, work = run_on_long_lines("multi_table_replicate", "table_name", "row_key")
+    assert rows == bag([("transaction", key) for key in range(LINES)])
+    assert work.task_input < UNPACKED_BYTES / 4
+
+
+def test_lines_are_dealt_to_their_tables_without_being_held_in_memory(spark, tmp_path):
+    router = Router(str(tmp_path), ["even", "odd"])
+    texts = [payload(n, None, {"text": long_text(n)}, router.tables[n % 2]) for n in range(LINES)]
+    with measured(spark) as work:
+        router.write(lines(spark, texts).coalesce(1), Batch("stream", 0))
+    for first, table in enumerate(router.tables):
+        assert bag(router.feed(table).read(spark).select("payload")) == bag([*zip(texts[first::2])])
+    assert work.task_memory < UNPACKED_BYTES / 4
