@@ -105,3 +105,9 @@ def test_lines_are_dealt_to_their_tables_without_being_held_in_memory(spark, tmp
     for first, table in enumerate(router.tables):
         assert bag(router.feed(table).read(spark).select("payload")) == bag([*zip(texts[first::2])])
     assert work.task_memory < UNPACKED_BYTES / 4
+
+
+def test_a_single_table_reads_parsed_lines_in_small_pieces(run_on_long_lines):
+    rows, work = run_on_long_lines("replicate_transaction", "transactionID", "merchantUrl")
+    assert rows == bag([(key, long_text(key)) for key in range(LINES)])
+    assert work.task_input < UNPACKED_BYTES / 4
