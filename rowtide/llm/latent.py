@@ -28,6 +28,7 @@ MIN_RANK, MAX_RANK = 96, 384
 _PADDING = TERMS
 _QUERIES_PER_DIMENSION = 4
 _PASSAGES_PER_STEP = 4096
+_PASSAGES_PER_ROW = 8
 _MIN_PASSAGES_PER_TASK, _MAX_PASSAGES_PER_TASK = 2**13, 2**21
 _PACKED = np.dtype([("terms", "<u2", PASSAGE_WORDS), ("counts", "u1", PASSAGE_WORDS)])
 
@@ -113,13 +114,13 @@ class LatentSpace:
         with scratch_scope():
             corpus, asked = _stored_passages(docs), _stored_passages(queries)
             frequencies, corpus_size = _passage_frequencies(corpus)
-            query_size = asked.count()
+            query_size = asked.agg(F.sum("size")).first()[0] or 0
             rank = rank or min(max(query_size // _QUERIES_PER_DIMENSION, MIN_RANK), MAX_RANK)
             idf = np.log((corpus_size + 2) / (frequencies + 1)).astype(np.float32)
-            guide = _matrix(asked, query_size, query_share)
-            matrix = _matrix(corpus, corpus_size, 1 - query_share).unionByName(guide)
+            matrix = _matrix(corpus, corpus_size, 1 - query_share)
+            matrix = matrix.unionByName(_matrix(asked, query_size, query_share))
             read = partial(_vectors, idf, fit_passages)
-            _, basis = randomised_svd(matrix, TERMS, rank, read=read, guide=guide)
+            _, basis = randomised_svd(matrix, TERMS, rank, read=read)
         return cls(idf, basis)
 
     def embed(self, found: Passages) -> np.ndarray:
@@ -127,23 +128,27 @@ class LatentSpace:
 
 
 def _stored_passages(rows: DataFrame) -> DataFrame:
-    """A compact table of every ``passage``, so that no pass of the fit splits the texts again."""
+    """A compact table of all ``passages``, so that no pass of the fit splits the texts again.
+
+    A row holds ``size`` of them, which share what it costs Spark to hand a row to Python.
+    """
     texts = rows.select(whole_text("text").alias("text"))
-    return materialize(map_batches(texts, _pack_passages, "passage binary"))
+    return materialize(map_batches(texts, _pack_passages, "passages binary, size long"))
 
 
 def _pack_passages(batches: Batches) -> Batches:
     for found in _all_passages(batches):
         packed = np.empty(len(found.text), _PACKED)
         packed["terms"], packed["counts"] = found.terms, found.counts
-        buffers = [None, pa.py_buffer(packed.view(np.uint8))]
-        rows = pa.Array.from_buffers(pa.binary(_PACKED.itemsize), len(packed), buffers)
-        yield pa.record_batch({"passage": rows.cast(pa.binary())})
+        bounds = np.append(np.arange(0, len(packed), _PASSAGES_PER_ROW), len(packed))
+        buffers = map(pa.py_buffer, (bounds * _PACKED.itemsize, packed.view(np.uint8)))
+        rows = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *buffers])
+        yield pa.record_batch({"passages": rows.cast(pa.binary()), "size": np.diff(bounds)})
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The terms and counts of stored passages."""
-    packed = flat_bytes(batch["passage"])[0].view(_PACKED)
+    packed = flat_bytes(batch["passages"])[0].view(_PACKED)
     return packed["terms"], packed["counts"]
 
 
@@ -177,8 +182,9 @@ def _matrix(stored: DataFrame, size: int, share: float) -> DataFrame:
 
 def _vectors(idf: np.ndarray, at_once: int, batches: Batches) -> SparseRows:
     for batch in batches:
-        (terms, counts), scale = _unpacked(batch), batch["scale"].to_numpy()
-        for step in steps(len(batch), at_once):
+        terms, counts = _unpacked(batch)
+        scale = np.repeat(batch["scale"].to_numpy(), batch["size"].to_numpy())
+        for step in steps(len(terms), at_once):
             yield terms[step], tf_idf(terms[step], counts[step], idf) * scale[step, None]
 
 

@@ -19,7 +19,6 @@ _SLABS = 256
 _ENTRIES = pa.list_(pa.float32())
 _VALUES_PER_STEP = 2**10
 _LENGTH_RATIO = 1.25
-_UNGUIDED_SHARE = 1e-3
 
 
 def randomised_svd(
@@ -29,7 +28,6 @@ def randomised_svd(
     oversampling: int = 8,
     power_steps: int = 1,
     read: Callable[[Batches], SparseRows] | None = None,
-    guide: DataFrame | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``rank`` largest singular values of a sparse matrix, and its right singular vectors.
 
@@ -37,19 +35,16 @@ def randomised_svd(
     stored in a form that ``read`` turns into those. Rows stay on the executors; only matrices of
     ``width`` by ``rank + oversampling`` travel.
 
-    The power steps aim random probes, and one pass then multiplies every row by them. Where a few
-    rows carry most of the norm, give them as ``guide``: they aim the probes about as well alone.
+    The power steps aim random probes, and a last pass multiplies the matrix by them. Every pass
+    takes every row, since a direction that the probes were not aimed at is lost however strong.
     """
-    read, guide = read or _listed_rows, matrix if guide is None else guide
+    read = read or _listed_rows
     probes = np.random.default_rng(0).standard_normal((width, rank + oversampling), np.float32)
     if not power_steps:
         probes = np.linalg.qr(probes).Q
     with short_lived_shuffles(matrix.sparkSession):
         for _ in range(power_steps):
-            aimed = _gram_product(guide, read, probes)
-            # Probes beyond the guide's own rank stay random, so that they meet all other rows.
-            trace = _UNGUIDED_SHARE * np.linalg.norm(aimed) / np.linalg.norm(probes) or 1
-            probes = np.linalg.qr(aimed + trace * probes).Q
+            probes = np.linalg.qr(_gram_product(matrix, read, probes)).Q
         return _nystrom(probes, _gram_product(matrix, read, probes), rank)
 
 

@@ -57,6 +57,14 @@ def test_every_corpus_passage_takes_part_in_the_fit(spark):
     assert np.linalg.norm(space.embed(found), axis=1) == pytest.approx(1, abs=0.01)
 
 
+def test_the_main_topic_of_the_corpus_is_learned_though_no_item_has_its_words(spark):
+    items = [" ".join(f"i{m}w{n}" for n in range(5)) for m in range(200)]
+    topic = "this footer closes every page"
+    space = LatentSpace.fit(corpus(spark, [topic] * 50), corpus(spark, items), rank=16)
+    (found,) = latent.passages(words(*code_points(pa.array([topic]))))
+    assert abs(space.embed(found)[0, 0]) == pytest.approx(1, abs=0.01)
+
+
 def test_the_svd_takes_rare_common_and_repeated_columns(spark):
     dice = np.random.default_rng(2)
     columns = dice.zipf(1.5, (3000, 6)) % 50
