@@ -33,6 +33,20 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def by_length(lengths: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """A length and the numbers of sequences that have it, for about ``size`` elements at a time.
+
+    Such sequences fill a matrix without padding. Empty ones are left out.
+    """
+    counts = np.bincount(lengths)
+    order = np.argsort(lengths.astype(np.min_scalar_type(len(counts))), kind="stable")
+    bounds = offsets_of(counts)
+    for length in (np.flatnonzero(counts[1:]) + 1).tolist():
+        alike = order[bounds[length] : bounds[length + 1]]
+        for step in steps(len(alike), max(size // length, 1)):
+            yield length, alike[step]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed unsigned 64-bit hash of each integer (the SplitMix64 output function)."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rowtide.llm.arrays import offsets_of, owners, places, run_heads, steps
-from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, passages, terms_of
+from rowtide.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, passages, terms_of
 from rowtide.llm.quotes import QuoteIndex
 from rowtide.llm.rows import row_key
 from rowtide.llm.tasks import map_texts, whole_text
@@ -31,7 +31,8 @@ from rowtide.workspace import materialize
 BLOCK_BYTES = 8 * MIB
 """The benchmark is broadcast in blocks of about this much text, with one corpus scan for each."""
 
-_QUERIES_PER_STEP = 512
+_QUERIES_PER_STEP = 64
+_QUOTES_PER_STEP = 2**12
 _LOOKUPS_PER_STEP = 2**18
 _ROUNDING = 1e-3
 _LEAK = pa.struct(
@@ -174,6 +175,40 @@ class _Hits(NamedTuple):
         return _Hits(text[heads], item[heads], first[heads], *greatest)
 
 
+class _Queries(NamedTuple):
+    """Passages of items: their direction and length in the space, and the cosine that is near."""
+
+    item: np.ndarray
+    unit: np.ndarray
+    norm: np.ndarray
+    limit: np.ndarray
+
+    def cosines(self, queries: np.ndarray, along: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The cosines of vectors that reach so far ``along`` some of the queries.
+
+        A passage that barely projects into the space points anywhere, so its length there counts as
+        no less than the query's.
+        """
+        return along / np.maximum(lengths, self.norm[queries])
+
+    def near(self, vectors: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every pair of a vector and a query that are near each other, with its cosine.
+
+        No vector reaches further along a query than it is long, so shorter ones need no product.
+        """
+        by_length, needed = np.argsort(lengths), self.limit * self.norm
+        vectors, lengths, by_need = vectors[by_length], lengths[by_length], np.argsort(needed)
+        for step in steps(len(by_need), _QUERIES_PER_STEP):
+            some = by_need[step]
+            first = np.searchsorted(lengths, needed[some[0]] - _ROUNDING)
+            along = vectors[first:] @ self.unit[some].T
+            rows, columns = np.divmod(np.flatnonzero(along >= needed[some]), len(some))
+            queries = some[columns]
+            cosines = self.cosines(queries, along[rows, columns], lengths[first + rows])
+            near = cosines >= self.limit[queries]
+            yield by_length[first + rows[near]], queries[near], cosines[near]
+
+
 class _Searcher:
     """A block of benchmark items, ready to be looked for in texts."""
 
@@ -190,20 +225,16 @@ class _Searcher:
         self._reworded_weight, run_weight = np.transpose([*map(self._least_weights, self._words)])
         self._least_weight = np.minimum(self._reworded_weight, run_weight - _ROUNDING)
         self._quotes = QuoteIndex(asked, rules.min_run, rules.min_words)
-        self._queries, done = [], 0
-        for found in passages(asked):
-            usable = np.flatnonzero(asked.per_text[found.text] >= rules.min_words)
-            vectors = space.embed(found)
-            norms = np.linalg.norm(vectors, axis=1).clip(1e-6)
-            # A short query fills only part of a passage, which bounds the cosine that it can reach.
-            limits = (rules.min_cosine * np.sqrt(found.length / PASSAGE_WORDS)).astype(np.float32)
-            for step in steps(len(usable), _QUERIES_PER_STEP):
-                rows = usable[step]
-                units = vectors[rows] / norms[rows, None]
-                self._queries.append(
-                    (done + rows, found.text[rows], units, norms[rows], limits[rows])
-                )
-            done += len(found.text)
+        parts = [self._as_queries(found, asked.per_text) for found in passages(asked)]
+        self._queries = _Queries(*map(np.concatenate, zip(*parts))) if parts else None
+
+    def _as_queries(self, found: Passages, item_words: np.ndarray) -> _Queries:
+        vectors = self._space.embed(found)
+        norms = np.linalg.norm(vectors, axis=1).clip(1e-6)
+        # A short query fills only part of a passage, which bounds the cosine that it can reach.
+        limits = (self._rules.min_cosine * np.sqrt(found.length / PASSAGE_WORDS)).astype(np.float32)
+        limits[item_words[found.text] < self._rules.min_words] = np.inf
+        return _Queries(found.text, vectors / norms[:, None], norms, limits)
 
     def search(self, texts: pa.Array) -> pa.Array:
         points, text_offsets = code_points(texts)
@@ -234,29 +265,24 @@ class _Searcher:
             yield hit, found.hashes[low[at] : high[at]], weight[at]
 
     def _candidates(self, found: Words) -> Iterator[_Hits]:
-        """The passages that are near a query, or that quote it.
-
-        A passage that barely projects into the space points anywhere, so its length there counts as
-        no less than the query's.
-        """
+        """The passages that are near a query, or that quote it. One that is both comes twice."""
+        if self._queries is None:
+            return
         (quoting, quoted), done = self._quotes.find(found), 0
         for some in passages(found):
             vectors = self._space.embed(some)
             lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-            here = (quoting >= done) & (quoting < done + len(vectors))
-            for numbers, items, units, norms, limits in self._queries:
-                along = vectors @ units.T
-                own = here & (quoted >= numbers[0]) & (quoted <= numbers[-1])
-                quotes = np.zeros(along.shape, bool)
-                quotes[quoting[own] - done, np.searchsorted(numbers, quoted[own])] = True
-                possible = quotes | (along >= limits * norms)
-                rows, queries = np.divmod(np.flatnonzero(possible), len(units))
-                cosines = along[rows, queries] / np.maximum(lengths[rows], norms[queries])
-                near = quotes[rows, queries] | (cosines >= limits[queries])
-                rows, firsts = rows[near], some.first_word[rows[near]]
-                hits = some.text[rows], items[queries[near]], firsts, firsts + some.length[rows]
-                if len(rows):
-                    yield _Hits(*hits, cosines[near].clip(max=1))
+            pairs = list(self._queries.near(vectors, lengths))
+            here = np.flatnonzero((quoting >= done) & (quoting < done + len(vectors)))
+            for step in steps(len(here), _QUOTES_PER_STEP):
+                rows, queries = quoting[here[step]] - done, quoted[here[step]]
+                along = np.einsum("ij,ij->i", vectors[rows], self._queries.unit[queries])
+                pairs.append((rows, queries, self._queries.cosines(queries, along, lengths[rows])))
+            rows, queries, cosines = map(np.concatenate, zip(*pairs))
+            firsts, items = some.first_word[rows], self._queries.item[queries]
+            hits = some.text[rows], items, firsts, firsts + some.length[rows]
+            if len(rows):
+                yield _Hits(*hits, cosines.clip(max=1))
             done += len(vectors)
 
     def _shared_weights(

@@ -7,17 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import offsets_of, owners, places, steps
-from rowtide.llm.svd import SparseRows, randomised_svd, sparse_product
+from rowtide.llm.arrays import offsets_of, owners, places, run_heads, steps
+from rowtide.llm.svd import SparseRows, grouped_sums, randomised_svd
 from rowtide.llm.tasks import Batches, chunks, map_batches, whole_text
 from rowtide.llm.text import Words, code_points, flat_bytes, words
 from rowtide.workspace import materialize, scratch_scope
 
 PASSAGE_WORDS = 32
-STRIDE_WORDS = 16
+STRIDE_WORDS = PASSAGE_WORDS // 2
 
 TERMS = 2**15
 """Words are hashed to this many terms, which bounds the model whatever the vocabulary."""
@@ -28,62 +29,137 @@ MIN_RANK, MAX_RANK = 96, 384
 _PADDING = TERMS
 _QUERIES_PER_DIMENSION = 4
 _PASSAGES_PER_STEP = 4096
-_PASSAGES_PER_ROW = 8
+_PASSAGES_PER_ROW = 24
+_PASSAGES_PER_PRODUCT = 48
 _MIN_PASSAGES_PER_TASK, _MAX_PASSAGES_PER_TASK = 2**13, 2**21
-_PACKED = np.dtype([("terms", "<u2", PASSAGE_WORDS), ("counts", "u1", PASSAGE_WORDS)])
+_STORED_TERM = np.dtype("<u2")
+_FREQUENCY = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.float32)
 
 
 class Passages(NamedTuple):
-    """For each passage: its text, its first word among all, its length, and its sparse vector.
+    """For each passage: its text, its first word among all, its length, and its words' terms.
 
-    ``terms`` and ``counts`` have a slot per word. A repeated term is counted in its last slot.
+    ``terms`` has a slot per word, in order. Those after the end of a short passage are padding.
     """
 
     text: np.ndarray
     first_word: np.ndarray
     length: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
 
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The terms that a passage repeats: all earlier slots, and each one's last slot and count.
 
-def tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The weight of each slot of passages, with logarithmic term frequencies and unit length."""
-    frequency = np.append(0, 1 + np.log(np.arange(1, PASSAGE_WORDS + 1))).astype(np.float32)
-    weights = frequency.take(counts) * idf.take(terms)
-    return weights / np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
+        Slots are numbered through all passages.
+        """
+        keys = np.sort(self.terms << 8 | np.arange(PASSAGE_WORDS, dtype=np.int32), axis=1).ravel()
+        terms = keys >> 8
+        again = (terms[:-1] == terms[1:]) & (terms[1:] != _PADDING)
+        again[PASSAGE_WORDS - 1 :: PASSAGE_WORDS] = False
+        earlier = np.flatnonzero(again)
+        heads = np.flatnonzero(np.diff(earlier, prepend=-2) > 1)
+        counts = np.diff(heads, append=len(earlier)) + 1
+        last = earlier[heads] + counts - 1
+        return *(at - at % PASSAGE_WORDS + (keys[at] & 255) for at in (earlier, last)), counts
+
+
+class _TfIdfRows:
+    """The vectors of passages, with logarithmic term frequencies and a length of ``scale``.
+
+    Neighbours share a half, so the halves are kept end to end, and a product takes each word once
+    although two passages hold it. Every two halves in succession make a row. ``of_passages`` lists
+    the passages' rows; those between two texts are zero.
+    """
+
+    def __init__(self, found: Passages, idf: np.ndarray, scale: np.ndarray | float = 1.0):
+        rows = self.of_passages = np.arange(len(found.text)) + np.cumsum(run_heads(found.text)) - 1
+        self._halves = np.empty((rows[-1] + 2, STRIDE_WORDS), _STORED_TERM)
+        self._halves[rows], self._halves[rows + 1] = np.hsplit(found.terms, 2)
+        self._idf = np.append(idf, np.float32(0))
+
+        earlier, last, counts = found.repeats()
+        weights, frequency = self._idf.take(found.terms), _FREQUENCY.take(counts)
+        excess = (counts.astype(np.float32) - frequency) * weights.take(last)
+        self._excess = rows[last // PASSAGE_WORDS], found.terms.take(last), excess
+        weights.ravel()[earlier] = 0
+        weights.ravel()[last] *= frequency
+
+        self._factors = np.zeros((rows[-1] + 1, 1), np.float32)
+        self._factors[rows, 0] = scale / np.sqrt(np.einsum("ij,ij->i", weights, weights))
+        self._weights = np.zeros((rows[-1] + 1, PASSAGE_WORDS), np.float32)
+        self._weights[rows] = weights
+        self._weights *= self._factors
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        product = np.empty((len(self._weights), dense.shape[1]), dense.dtype)
+        return self._multiply(self._weights, dense, product)
+
+    def add_gram_product(self, dense: np.ndarray, total: np.ndarray) -> None:
+        """Summing by halves counts a repeated term in full, so the excess is taken off first."""
+        of_halves = np.empty((len(self._halves) + 1, dense.shape[1]), dense.dtype)
+        of_halves[[0, -1]] = 0
+        of_rows = self._multiply(self._weights * self._factors, dense, of_halves[1:-1])
+        for terms, sums in grouped_sums(of_rows, *self._excess):
+            total[terms] -= sums
+        of_halves.ravel()[: -dense.shape[1]] += of_halves[1:].ravel()
+        used = np.flatnonzero(self._halves != _PADDING)
+        for terms, sums in grouped_sums(of_halves, used // STRIDE_WORDS, self._halves.take(used)):
+            sums *= self._idf.take(terms)[:, None]
+            sums += total.take(terms, axis=0)
+            total[terms] = sums
+
+    def _multiply(self, weights: np.ndarray, dense: np.ndarray, product: np.ndarray) -> np.ndarray:
+        width = dense.shape[1]
+        taken = np.empty((_PASSAGES_PER_PRODUCT + 1, STRIDE_WORDS, width), dense.dtype)
+        by_word = taken.reshape(-1, width)
+        windows = sliding_window_view(by_word, (PASSAGE_WORDS, width))[::STRIDE_WORDS, 0]
+        for step in steps(len(product), _PASSAGES_PER_PRODUCT):
+            halves = self._halves[step.start : step.stop + 1]
+            dense.take(halves, axis=0, out=taken[: len(halves)], mode="clip")
+            np.matmul(weights[step, None], windows[: len(halves) - 1], out=product[step, None])
+        return product
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % TERMS).view(np.int64)
+    return (hashes & (TERMS - 1)).view(np.int64)
 
 
 def passages(found: Words) -> Iterator[Passages]:
     """Overlapping passages that cover every word of the texts, a bounded number at a time."""
-    per_text = _passages_per_text(found)
-    offsets, texts = offsets_of(found.per_text), owners(per_text)
-    firsts = offsets[texts] + places(per_text) * STRIDE_WORDS
-    lengths = np.minimum(offsets[texts + 1] - firsts, PASSAGE_WORDS)
-    padded = np.pad(terms_of(found.hashes).astype(np.int32), (0, PASSAGE_WORDS))
-    windows = np.lib.stride_tricks.sliding_window_view(padded, PASSAGE_WORDS)
-    for step in steps(len(texts), _PASSAGES_PER_STEP):
-        used = np.arange(PASSAGE_WORDS) < lengths[step, None]
-        terms = np.sort(np.where(used, windows[firsts[step]], _PADDING), axis=1)
-        run_ends = np.flatnonzero(np.diff(terms, axis=1, append=-1))
-        counts = np.zeros(terms.shape, np.uint8)
-        counts.ravel()[run_ends] = np.diff(run_ends, prepend=-1)
-        yield Passages(texts[step], firsts[step], lengths[step], terms * used, counts * used)
+    return _passages(terms_of(found.hashes), found.per_text, _PASSAGES_PER_STEP)
+
+
+def _passages(terms: np.ndarray, per_text: np.ndarray, at_once: int) -> Iterator[Passages]:
+    texts, firsts, lengths = _stretches(per_text, 1)
+    padded = np.pad(terms.astype(_STORED_TERM, copy=False), (0, PASSAGE_WORDS))
+    windows = sliding_window_view(padded, PASSAGE_WORDS)
+    for step in steps(len(texts), at_once):
+        slots, length = windows[firsts[step]].astype(np.int32), lengths[step]
+        short = np.flatnonzero(length < PASSAGE_WORDS)
+        used = np.arange(PASSAGE_WORDS) < length[short, None]
+        slots[short] = np.where(used, slots[short], _PADDING)
+        yield Passages(texts[step], firsts[step], length, slots)
+
+
+def _stretches(per_text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every ``size`` passages of a text, or its last few: the text, first word and length."""
+    counts = -(-_passage_counts(per_text) // size)
+    offsets, texts = offsets_of(per_text), owners(counts)
+    firsts = offsets[texts] + places(counts) * (size * STRIDE_WORDS)
+    longest = (size - 1) * STRIDE_WORDS + PASSAGE_WORDS
+    return texts, firsts, np.minimum(offsets[texts + 1] - firsts, longest)
 
 
 def passage_numbers(found: Words, positions: np.ndarray) -> np.ndarray:
     """For the word at each position, the number of the last of :func:`passages` that holds it."""
-    offsets, per_text = offsets_of(found.per_text), _passages_per_text(found)
+    offsets, per_text = offsets_of(found.per_text), _passage_counts(found.per_text)
     texts = np.searchsorted(offsets, positions, "right") - 1
     within = np.minimum((positions - offsets[texts]) // STRIDE_WORDS, per_text[texts] - 1)
     return offsets_of(per_text)[texts] + within
 
 
-def _passages_per_text(found: Words) -> np.ndarray:
-    strides = -(-found.per_text // STRIDE_WORDS)
+def _passage_counts(word_counts: np.ndarray) -> np.ndarray:
+    strides = -(-word_counts // STRIDE_WORDS)
     return np.maximum(strides - PASSAGE_WORDS // STRIDE_WORDS + 1, strides > 0)
 
 
@@ -124,32 +200,35 @@ class LatentSpace:
         return cls(idf, basis)
 
     def embed(self, found: Passages) -> np.ndarray:
-        return sparse_product(found.terms, tf_idf(found.terms, found.counts, self.idf), self.basis)
+        rows = _TfIdfRows(found, self.idf)
+        return rows.times(self.basis).take(rows.of_passages, axis=0)
 
 
 def _stored_passages(rows: DataFrame) -> DataFrame:
     """A compact table of all ``passages``, so that no pass of the fit splits the texts again.
 
-    A row holds ``size`` of them, which share what it costs Spark to hand a row to Python.
+    A row holds the terms of ``size`` neighbours, each word's once. They share what it costs Spark
+    to hand a row to Python.
     """
     texts = rows.select(whole_text("text").alias("text"))
     return materialize(map_batches(texts, _pack_passages, "passages binary, size long"))
 
 
 def _pack_passages(batches: Batches) -> Batches:
-    for found in _all_passages(batches):
-        packed = np.empty(len(found.text), _PACKED)
-        packed["terms"], packed["counts"] = found.terms, found.counts
-        bounds = np.append(np.arange(0, len(packed), _PASSAGES_PER_ROW), len(packed))
-        buffers = map(pa.py_buffer, (bounds * _PACKED.itemsize, packed.view(np.uint8)))
-        rows = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *buffers])
-        yield pa.record_batch({"passages": rows.cast(pa.binary()), "size": np.diff(bounds)})
+    for found in _all_words(batches):
+        _, firsts, lengths = _stretches(found.per_text, _PASSAGES_PER_ROW)
+        terms = terms_of(found.hashes).astype(_STORED_TERM)
+        packed = terms.take(np.repeat(firsts, lengths) + places(lengths))
+        buffers = map(pa.py_buffer, (offsets_of(lengths) * packed.itemsize, packed.view(np.uint8)))
+        rows = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, *buffers])
+        sizes = _passage_counts(lengths)
+        yield pa.record_batch({"passages": rows.cast(pa.binary()), "size": sizes})
 
 
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The terms and counts of stored passages."""
-    packed = flat_bytes(batch["passages"])[0].view(_PACKED)
-    return packed["terms"], packed["counts"]
+def _unpacked(batch: pa.RecordBatch, at_once: int) -> Iterator[Passages]:
+    """Stored passages, each with the number of its row as its text."""
+    packed, offsets = flat_bytes(batch["passages"])
+    return _passages(packed.view(_STORED_TERM), np.diff(offsets) // _STORED_TERM.itemsize, at_once)
 
 
 def _passage_frequencies(stored: DataFrame) -> tuple[np.ndarray, int]:
@@ -163,9 +242,12 @@ def _passage_frequencies(stored: DataFrame) -> tuple[np.ndarray, int]:
 def _count_passages(batches: Batches) -> Batches:
     """Counts by term; the one after the last term is that of all passages."""
     totals = np.zeros(TERMS + 1, np.int64)
-    for terms, counts in map(_unpacked, batches):
-        totals[:TERMS] += np.bincount(terms[counts > 0], minlength=TERMS)
-        totals[TERMS] += len(terms)
+    for batch in batches:
+        for found in _unpacked(batch, _PASSAGES_PER_STEP):
+            earlier, _, _ = found.repeats()
+            totals[:TERMS] += np.bincount(found.terms.ravel(), minlength=TERMS)[:TERMS]
+            totals[:TERMS] -= np.bincount(found.terms.take(earlier), minlength=TERMS)
+            totals[TERMS] += len(found.text)
     yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
 
@@ -182,13 +264,12 @@ def _matrix(stored: DataFrame, size: int, share: float) -> DataFrame:
 
 def _vectors(idf: np.ndarray, at_once: int, batches: Batches) -> SparseRows:
     for batch in batches:
-        terms, counts = _unpacked(batch)
-        scale = np.repeat(batch["scale"].to_numpy(), batch["size"].to_numpy())
-        for step in steps(len(terms), at_once):
-            yield terms[step], tf_idf(terms[step], counts[step], idf) * scale[step, None]
+        scale = batch["scale"].to_numpy()
+        for found in _unpacked(batch, at_once):
+            yield _TfIdfRows(found, idf, scale[found.text])
 
 
-def _all_passages(batches: Batches) -> Iterator[Passages]:
+def _all_words(batches: Batches) -> Iterator[Words]:
     for batch in batches:
         for rows in chunks(batch["text"]):
-            yield from passages(words(*code_points(batch["text"][rows])))
+            yield words(*code_points(batch["text"][rows]))

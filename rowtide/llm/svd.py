@@ -2,23 +2,32 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rowtide.llm.arrays import offsets_of, steps
+from rowtide.llm.arrays import by_length, offsets_of, steps
 from rowtide.llm.tasks import Batches, map_batches
 from rowtide.workspace import short_lived_shuffles
 
-SparseRows = Iterator[tuple[np.ndarray, np.ndarray]]
-"""Blocks of rows, each as a matrix of their columns and one of their values."""
-
 _SLABS = 256
 _ENTRIES = pa.list_(pa.float32())
 _VALUES_PER_STEP = 2**10
-_LENGTH_RATIO = 1.25
+_LARGE_GROUP_SHARE = 1 / 16
+_LARGE_GROUPS_PER_STEP = 48
+
+
+class RowBlock(Protocol):
+    """Some rows of a sparse matrix, in whatever form multiplies fastest."""
+
+    def add_gram_product(self, dense: np.ndarray, total: np.ndarray) -> None:
+        """Add AᵀA times ``dense`` to ``total``, where A is these rows."""
+
+
+SparseRows = Iterator[RowBlock]
 
 
 def randomised_svd(
@@ -69,23 +78,49 @@ def sparse_product(columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -
     return product[:, 0]
 
 
-def _transposed(columns: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The columns of sparse rows as sparse rows themselves: their numbers, rows and values.
+def grouped_sums(
+    dense: np.ndarray, rows: np.ndarray, groups: np.ndarray, weights: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some groups at a time, with the sums of those ``rows`` of ``dense`` that belong to them.
 
-    Columns of about the same length come together, so that few zeros pad them to one length.
+    Each group comes once. Large ones are summed by a dense product, which reads ``dense`` in order;
+    the others together with those of their size.
     """
-    filled = np.flatnonzero(values != 0)
-    numbers = columns.take(filled)
-    in_order = filled[np.argsort(numbers, kind="stable")]
-    rows, weights = in_order // columns.shape[1], values.take(in_order)
-    lengths = np.bincount(numbers)
-    starts, used = offsets_of(lengths), np.flatnonzero(lengths)
-    grades = (np.log(lengths[used]) / np.log(_LENGTH_RATIO)).astype(np.uint8)
-    for grade in np.flatnonzero(np.bincount(grades)).tolist():
-        alike = used[grades == grade]
-        slots = np.arange(lengths[alike].max())
-        at, own = starts[alike, None] + slots, slots < lengths[alike, None]
-        yield alike, rows.take(at, mode="clip"), weights.take(at, mode="clip") * own
+    members = rows if weights is None else np.arange(len(rows))
+    sizes, bits = np.bincount(groups), int(members.max(initial=0)).bit_length()
+    kind = np.int32 if len(sizes) << bits <= 2**31 else np.int64
+    in_order = groups.astype(kind) << bits | members.astype(kind)
+    in_order.sort()
+    in_order &= 2**bits - 1
+    starts, large = offsets_of(sizes), np.flatnonzero(sizes > _LARGE_GROUP_SHARE * len(dense))
+    for step in steps(len(large), _LARGE_GROUPS_PER_STEP):
+        shares = np.empty((len(large[step]), len(dense)), dense.dtype)
+        for share, group in zip(shares, large[step]):
+            own = in_order[starts[group] : starts[group + 1]]
+            listed = (own, None) if weights is None else (rows.take(own), weights.take(own))
+            share[:] = np.bincount(*listed, len(dense))
+        yield large[step], shares @ dense
+    sizes[large] = 0
+    for size, alike in by_length(sizes, _VALUES_PER_STEP):
+        own = in_order.take(starts[alike] + np.arange(size)[:, None])
+        if weights is None:
+            sums = np.ones(size, dense.dtype).dot(dense.take(own, axis=0).reshape(size, -1))
+        else:
+            sums = np.einsum("ij,ijk->jk", weights.take(own), dense.take(rows.take(own), axis=0))
+        yield alike, sums.reshape(len(alike), -1)
+
+
+class _ListedRows(NamedTuple):
+    """A :class:`RowBlock` as a matrix of the rows' columns and one of their values."""
+
+    columns: np.ndarray
+    values: np.ndarray
+
+    def add_gram_product(self, dense: np.ndarray, total: np.ndarray) -> None:
+        of_rows = sparse_product(self.columns, self.values, dense)
+        rows, _ = filled = np.nonzero(self.values)
+        for columns, sums in grouped_sums(of_rows, rows, self.columns[filled], self.values[filled]):
+            total[columns] += sums
 
 
 def _gram_product(
@@ -102,17 +137,16 @@ def _gram_product(
 
 
 def _listed_rows(batches: Batches) -> SparseRows:
-    return ((_as_matrix(batch["columns"]), _as_matrix(batch["values"])) for batch in batches)
+    for batch in batches:
+        yield _ListedRows(_as_matrix(batch["columns"]), _as_matrix(batch["values"]))
 
 
 def _multiply_rows(
     dense: Broadcast, read: Callable[[Batches], SparseRows], batches: Batches
 ) -> Batches:
     total = np.zeros_like(dense.value)
-    for columns, values in read(batches):
-        projected = sparse_product(columns, values, dense.value)
-        for numbers, rows, weights in _transposed(columns, values):
-            total[numbers] += sparse_product(rows, weights, projected)
+    for block in read(batches):
+        block.add_gram_product(dense.value, total)
     entries = pa.array(np.array_split(total.ravel(), _SLABS), _ENTRIES)
     yield pa.record_batch({"slab": np.arange(_SLABS, dtype=np.int32), "entries": entries})
 

@@ -9,13 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowtide.llm.arrays import offsets_of, places, scramble, steps
+from rowtide.llm.arrays import by_length, offsets_of, scramble
 
 _UNSPACED_SCRIPTS = (0x3040, 0x9FFF)
 """Kana and ideographs, which are written without spaces. Each counts as a word."""
 
 _PLACE_WEIGHTS = scramble(np.arange(256)) | 1
-_WORDS_PER_STEP = 2**14
+_LETTERS_PER_STEP = 2**15
 
 
 class Words(NamedTuple):
@@ -69,9 +69,9 @@ def words(points: np.ndarray, offsets: np.ndarray) -> Words:
     continues = joins[1:] & joins[:-1]
     starts = np.flatnonzero(inside & ~np.append(False, continues))
     lengths = np.flatnonzero(inside & ~np.append(continues, False)) + 1 - starts
-    letters, bounds, hashes = folded[inside], offsets_of(lengths), np.empty(len(starts), np.uint64)
-    for step in steps(len(starts), _WORDS_PER_STEP):
-        first, end = bounds[step.start], bounds[step.stop]
-        weighted = _PLACE_WEIGHTS.take(places(lengths[step]) & 255) * letters[first:end]
-        hashes[step] = scramble(np.add.reduceat(weighted, bounds[step] - first))
-    return Words(hashes, starts, lengths, np.diff(np.searchsorted(starts, offsets)))
+    hashes = np.empty(len(starts), np.uint64)
+    for length, alike in by_length(lengths, _LETTERS_PER_STEP):
+        place = np.arange(length)
+        letters = folded.take(starts.take(alike) + place[:, None])
+        hashes[alike] = np.einsum("i,ij->j", _PLACE_WEIGHTS.take(place & 255), letters)
+    return Words(scramble(hashes), starts, lengths, np.diff(np.searchsorted(starts, offsets)))

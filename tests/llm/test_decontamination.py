@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rowtide.llm import decontamination, latent
+from rowtide.llm.arrays import scramble
 from rowtide.llm.decontamination import LeakRules, common_subsequence, drop_leaks, find_leaks
 from rowtide.llm.jobs import benchmark_leaks, read_table
 from rowtide.llm.latent import LatentSpace
@@ -77,6 +79,78 @@ def test_the_svd_takes_rare_common_and_repeated_columns(spark):
     assert found == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:45], rel=1e-3)
 
 
+def test_the_space_is_that_of_the_passages_written_out_in_full(spark):
+    writer = Writer(seed=7)
+    sizes = (0, 1, 15, 16, 17, 32, 33, 48, 49, 384, 385, 400, 401, 800)
+    texts = [*(" ".join(writer.words(size)) for size in sizes), "echo " * 70, "tick tock " * 20]
+    items = [" ".join(writer.words(size)) for size in (9, 40)]
+
+    def counted(texts):
+        terms = [words(*code_points(pa.array([text]))).hashes % latent.TERMS for text in texts]
+        terms = [it.astype(int) for it in terms if len(it)]
+        cut = [it[n : n + 32] for it in terms for n in range(0, max(len(it) - 16, 1), 16)]
+        return np.array([np.bincount(it, minlength=latent.TERMS) for it in cut])
+
+    def vectors(counts):
+        weights = (counts > 0) * (1 + np.log(counts.clip(1))) * idf
+        return weights / np.linalg.norm(weights, axis=1, keepdims=True)
+
+    of_texts, of_items = counted(texts), counted(items)
+    idf = np.log((len(of_texts) + 2) / ((of_texts > 0).sum(axis=0) + 1))
+    shares = [(of_texts, 0.1), (of_items, 0.9)]
+    matrix = np.vstack([vectors(counts) * (share / len(counts)) ** 0.5 for counts, share in shares])
+    space = LatentSpace.fit(corpus(spark, texts), corpus(spark, items), len(matrix), fit_passages=7)
+
+    assert space.idf == pytest.approx(idf, rel=1e-6)
+    projected, exact = matrix @ space.basis, np.linalg.eigvalsh(matrix @ matrix.T)[::-1]
+    assert projected.T @ projected == pytest.approx(np.diag(exact), abs=1e-6)
+    (found,) = latent.passages(words(*code_points(pa.array(texts))))
+    assert space.embed(found) == pytest.approx(vectors(of_texts) @ space.basis, abs=1e-5)
+
+
+def test_a_word_is_stored_once_though_two_passages_hold_it(spark):
+    stored = latent._stored_passages(corpus(spark, [" ".join(Writer().words(1600))]))
+    count, size = stored.selectExpr("sum(size)", "sum(octet_length(passages))").first()
+    assert count == 99 and size <= 2.1 * 1600
+
+
+def test_a_word_is_looked_up_once_though_two_passages_hold_it():
+    work = Counter()
+
+    class Basis(np.ndarray):
+        def take(self, terms, **options):
+            work["lookups"] += terms.size
+            return np.asarray(self).take(terms, **options)
+
+    basis = np.ones((latent.TERMS, 2), np.float32).view(Basis)
+    (found,) = latent.passages(words(*code_points(pa.array([" ".join(Writer().words(1600))]))))
+    assert LatentSpace(np.ones(latent.TERMS, np.float32), basis).embed(found).shape == (99, 2)
+    assert 1600 <= work["lookups"] <= 1.05 * 1600
+
+
+def test_skipping_short_vectors_loses_no_near_pair():
+    dice = np.random.default_rng(4)
+    vectors, asked = (dice.normal(size=(n, 3)) * dice.random((n, 1)) for n in (400, 300))
+    lengths, norms = (np.linalg.norm(it, axis=1) for it in (vectors, asked))
+    units, limits = asked / norms[:, None], dice.uniform(-0.1, 0.9, len(asked))
+    queries = decontamination._Queries(np.arange(len(asked)), units, norms, limits)
+    rows, columns, cosines = map(np.concatenate, zip(*queries.near(vectors, lengths)))
+    along = vectors @ units.T
+    exact = along / np.maximum(lengths[:, None], norms)
+    near = (along >= limits * norms) & (exact >= limits)
+    assert sorted(zip(rows, columns)) == list(zip(*np.nonzero(near)))
+    assert cosines == pytest.approx(exact[rows, columns])
+
+
+def test_a_word_of_any_length_hashes_by_its_letters_and_their_places():
+    plain = ["a", "été", "語", "b2", "abcde" * 14_000, "x" * 255, "xy" * 128]
+    plain += [f"w{n:04}" for n in range(7000)]
+    weights = (scramble(np.arange(256)) | 1).tolist()
+    sums = [sum(weights[n % 256] * ord(it) for n, it in enumerate(word)) % 2**64 for word in plain]
+    found = words(*code_points(pa.array(["", ", ".join(plain).upper()])))
+    assert found.hashes.tolist() == scramble(np.array(sums, np.uint64)).tolist()
+
+
 def test_the_job_finds_every_copied_item_and_little_else(spark, sample_dir):
     def plain(name):
         rows = read_table(spark, sample_dir, name).collect()
