language_id, pipeline: count n-grams before hashing them

Symptom: language_id took 292 CPU seconds a GB over 0.51 GB, 259 of them in Python.
Evidence: A profile put most of that into hashing and sorting a key for every occurrence of every n-gram, about three per character, although only one in eight is distinct within its text.
Fix: Sort one window of letters per character and read the counts of all shorter n-grams off its prefixes, so that only distinct n-grams are hashed and looked up. Profiles, predictions and scores stay the same.
Effect: at 0.6 GB of input CPU 706 -> 402 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5854 -> 2197 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 88 -> 34 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 386 -> 250 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,16 +5,18 @@ texts of a language, in order. A text belongs to the language in whose profile i
 least out of place.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import owners, places, run_heads
+from rowtide.llm.arrays import offsets_of, owners, places, run_heads
 from rowtide.llm.tasks import Batches, chunks, map_batches, map_texts, whole_text
 from rowtide.llm.text import code_points, folding
 from rowtide.operators.skew import lookup_join
@@ -31,6 +33,20 @@ _GRAM_MASK = 2**_GRAM_BITS - 1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CHARACTERS_PER_STEP = 2**19
 
+_Tally = tuple[np.ndarray, np.ndarray]
+"""Keys, and how often each occurs."""
+
+
+class _Level(NamedTuple):
+    """The distinct prefixes of one length, in order: their last symbols and how often they occur.
+
+    ``branches`` tells for each prefix that is one symbol shorter how many of them extend it.
+    """
+
+    symbols: np.ndarray
+    counts: np.ndarray
+    branches: np.ndarray
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -82,8 +98,7 @@ class LanguageProfiles:
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         text_of, grams, ranks = self._text_profiles(texts)
-        first = np.searchsorted(self.grams, grams)
-        matches = np.searchsorted(self.grams, grams, "right") - first
+        first, matches = self._entries(grams)
         entry = np.repeat(first, matches) + places(matches)
         out_of_place = np.abs(self.rank_of[entry] - np.repeat(ranks, matches))
         credit = np.maximum(self.language_size - out_of_place, 0)
@@ -98,13 +113,20 @@ class LanguageProfiles:
             [pa.array(labels).take(nearest), pa.array(scores)], ["lang_pred", "score"]
         )
 
+    def _entries(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram's entries start, and their number. Repeats are looked up only once."""
+        distinct, which = np.unique(grams, return_inverse=True)
+        first = np.searchsorted(self.grams, distinct)
+        return first[which], (np.searchsorted(self.grams, distinct, "right") - first)[which]
+
     def _text_profiles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, hash and rank of each text's most frequent n-grams."""
         keys, counts = _count_grams(texts, np.arange(len(texts)), self.longest_gram)
-        keys = keys[np.argsort((keys | _GRAM_MASK) - counts, kind="stable")]
-        ranks = places(np.bincount(keys >> _GRAM_BITS))
-        kept = ranks < self.text_size
-        return keys[kept] >> _GRAM_BITS, keys[kept] & _GRAM_MASK, ranks[kept]
+        order = np.argsort((keys | _GRAM_MASK) - counts, kind="stable")
+        offsets = np.searchsorted(keys >> _GRAM_BITS, np.arange(len(texts) + 1))
+        sizes = np.diff(offsets).clip(0, self.text_size)
+        text_of, ranks = owners(sizes), places(sizes)
+        return text_of, keys[order[offsets[text_of] + ranks]] & _GRAM_MASK, ranks
 
 
 def keep_identified(
@@ -150,42 +172,97 @@ def _count_by_language(longest_gram: int, batches: Batches) -> Batches:
             yield pa.record_batch({"lang": languages, "gram": keys & _GRAM_MASK, "n": counts})
 
 
-def _count_grams(
-    texts: pa.Array, groups: np.ndarray, longest: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> _Tally:
     """Sorted keys, each a text's group above the hash of an n-gram, and how often each occurs."""
     points, offsets = code_points(texts)
     tallies = []
     for start in range(0, len(points), _CHARACTERS_PER_STEP):
         end = min(start + _CHARACTERS_PER_STEP, len(points))
         # An n-gram may begin with the blank before its word, so the letters start one place early.
-        around = np.arange(start - 1, end + longest - 1)
-        letters = folding("L").take(points.take(around, mode="wrap"))
-        group = groups.astype(np.int64)[owners(np.diff(offsets.clip(start, end)))]
-        tallies.append(np.unique(_gram_keys(letters, group, longest), return_counts=True))
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys, kind="stable")
-    heads = np.flatnonzero(run_heads(keys[order]))
-    return keys[order[heads]], np.add.reduceat(counts[order], heads)
+        around = np.pad(points[max(start - 1, 0) : end + longest], (int(start == 0), longest))
+        group = np.repeat(groups, np.diff(offsets.clip(start, end)))
+        tallies.append(_add_up(_gram_keys(around, group, longest)))
+    return tallies[0] if len(tallies) == 1 else _add_up(tallies, each_sorted=True)
 
 
-def _gram_keys(letters: np.ndarray, group: np.ndarray, longest: int) -> np.ndarray:
-    """The keys of the n-grams that start at the first ``len(group)`` of ``letters``.
+def _gram_keys(points: np.ndarray, group: np.ndarray, longest: int) -> Iterator[_Tally]:
+    """For each length, the tally of the n-grams that start at the first ``len(group)`` points.
 
-    An n-gram lies within one word, padded by a blank (0) on either side.
+    An n-gram lies within one word, padded by a blank (0) on either side. All that start at one
+    place are prefixes of the longest there, so one window per place is enough to count them, and
+    each is hashed once per group however often it occurs.
     """
-    count, is_letter, prefix = len(group), letters != 0, group << _GRAM_BITS
-    hashes = np.ones(count, np.uint64)
-    inner_letters = np.ones(count, bool)
-    any_letter = np.zeros(count, bool)
-    keys = []
-    for last in range(longest):
+    alphabet, spelled = _spell(points)
+    windows = [spelled[place : place + len(group)] for place in range(longest)]
+    # A window stays blank beyond the end of its word.
+    for place in range(2, longest):
+        windows[place] = windows[place] * (windows[place - 1] != 0)
+
+    groups, levels = _count_prefixes(group, windows, len(alphabet))
+    keys, hashes = groups << _GRAM_BITS, np.ones(len(groups), np.uint64)
+    is_letter = np.zeros(len(groups), bool)
+    for symbols, counts, branches in levels:
+        shorter = owners(branches)
+        keys, hashes, follows_letter = keys[shorter], hashes[shorter], is_letter[shorter]
         hashes ^= hashes >> 29
-        hashes += letters[last : last + count]
+        hashes += alphabet[symbols]
         hashes *= _MULTIPLIER
-        any_letter |= is_letter[last : last + count]
+        is_letter = symbols != 0
         gram = (hashes >> (64 - _GRAM_BITS)).view(np.int64)
-        keys.append((prefix | gram)[any_letter & inner_letters])
-        if last:
-            inner_letters &= is_letter[last : last + count]
-    return np.concatenate(keys)
+        in_word = np.flatnonzero(is_letter | follows_letter)
+        yield (keys | gram)[in_word], counts[in_word]
+
+
+def _spell(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blank and the lower-case letters that occur, and which of them each point stands for."""
+    points = points.astype(np.intp)
+    seen = np.flatnonzero(np.bincount(points))
+    letters = folding("L").take(seen)
+    alphabet = np.union1d(0, letters).astype(np.uint64)
+    symbol_of = np.zeros(seen[-1] + 1, np.min_scalar_type(len(alphabet)))
+    symbol_of[seen] = np.searchsorted(alphabet, letters)
+    return alphabet, symbol_of.take(points)
+
+
+def _count_prefixes(
+    group: np.ndarray, windows: list[np.ndarray], base: int
+) -> tuple[np.ndarray, list[_Level]]:
+    """The distinct groups, and the prefixes of their windows from the shortest to the longest.
+
+    ``windows[place]`` holds each window's symbol at that place, a number below ``base``. Windows
+    are numbered in lexical order, so a single sort brings equal prefixes of every length together.
+    """
+    numbers, bound, renumbered = group, int(group.max()) + 1, {}
+    for place, symbols in enumerate(windows):
+        # Long windows over a large alphabet would overflow, unless unused numbers are skipped.
+        if bound * base > np.iinfo(np.int64).max:
+            renumbered[place], numbers = np.unique(numbers.astype(np.int64), return_inverse=True)
+            bound = len(renumbered[place])
+        bound *= base
+        numbers = numbers.astype(np.min_scalar_type(bound), copy=False) * base + symbols
+    numbers.sort()
+    numbers, offsets = _runs(numbers)
+
+    numbers, levels = numbers.astype(np.int64), []
+    for place in reversed(range(len(windows))):
+        shorter = numbers // base
+        symbols = numbers - shorter * base
+        numbers, runs = _runs(renumbered[place][shorter] if place in renumbered else shorter)
+        levels.insert(0, _Level(symbols, np.diff(offsets), np.diff(runs)))
+        offsets = offsets[runs]
+    return numbers, levels
+
+
+def _add_up(tallies: Iterable[_Tally], each_sorted: bool = False) -> _Tally:
+    """Several tallies as one, with sorted and distinct keys."""
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys, stable=each_sorted)
+    keys, runs = _runs(keys[order])
+    counts = counts[order]
+    return keys, counts if len(counts) == len(keys) else np.diff(offsets_of(counts)[runs])
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal ``values``, and the offsets of the runs."""
+    offsets = np.flatnonzero(np.append(run_heads(values), True))
+    return values[offsets[:-1]], offsets

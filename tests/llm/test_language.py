@@ -1,6 +1,11 @@
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from rowtide.llm import language
 from rowtide.llm.jobs import language_id
 from rowtide.llm.language import LanguageProfiles, keep_identified
@@ -69,3 +74,48 @@ def test_without_training_texts_every_language_is_undetermined(spark, no_docs):
     identify = LanguageProfiles.learn(no_docs).identify("text")
     assert bag(corpus(spark, ["words"]).select(identify)) == bag([(("und", 0.0),)])
     assert no_docs.select(identify).collect() == []
+
+
+def plain_counts(texts, groups, longest):
+    counts = Counter()
+    for text, group in zip(texts, groups):
+        for run in (run for is_word, run in groupby(text, str.isalpha) if is_word):
+            word = "\0" + "".join(letter.lower()[0] for letter in run) + "\0"
+            for n in range(1, longest + 1):
+                grams = (word[start : start + n] for start in range(len(word) - n + 1))
+                counts.update(group << 40 | gram_hash(gram) for gram in grams if gram != "\0")
+    return sorted(counts.items())
+
+
+def gram_counts(texts, groups, longest=4):
+    keys, counts = language._count_grams(pa.array(texts), np.array(groups), longest)
+    return list(zip(keys.tolist(), counts.tolist()))
+
+
+@pytest.mark.parametrize("longest", [1, 2, 4, 9])
+@pytest.mark.parametrize("step", [7, 2**19])
+def test_counts_are_exact_for_any_alphabet_and_across_steps(monkeypatch, longest, step):
+    monkeypatch.setattr(language, "_CHARACTERS_PER_STEP", step)
+    ideographs = "".join(map(chr, range(0x4E00, 0x5400)))
+    texts = [*((row[1] or "")[:500] for row in odd_rows()), ideographs * 2, "𐐀𐐨 a", ""]
+    groups = [n % 3 * 100 for n in range(len(texts))]
+    assert gram_counts(texts, groups, longest) == plain_counts(texts, groups, longest)
+    assert gram_counts(["", "12 !"], [0, 1], longest) == []
+
+
+def test_n_grams_with_the_same_hash_count_as_one(monkeypatch):
+    monkeypatch.setattr(language, "_MULTIPLIER", np.uint64(2**22))
+    texts = [Writer().text()]
+    assert gram_counts(texts, [0]) == plain_counts(texts, [0], 4)
+
+
+def test_counting_makes_no_key_for_each_occurrence_of_an_n_gram():
+    text = Writer().text(lines=1000)
+    gram_counts(["fills the table of letters"], [0])
+    tracemalloc.start()
+    try:
+        gram_counts([text], [0])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 50 * len(text)
