warehouse_profile: shuffle narrow typed rows instead of text

Symptom: warehouse_profile wrote and read 88 MB of shuffle for 27 MB of input.
Evidence: 3.6 million distinct values crossed the first shuffle, each as text with the names of its column and type, and were then parsed again and sorted to find the extremes.
Fix: Group by the column's position, with numbers and times as exact integers, and make names and text only for the rows of the result. Each table is still scanned once, nothing is broadcast, and results stay the same.
Effect: at 1 GB of input CPU 457 -> 351 s, shuffle 0.90 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1545 -> 981 s, shuffle 5.28 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 445 -> 332 s, shuffle 0.89 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,12 +1,30 @@
 """Exact statistics of every column of a table, in one scan."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.sql import literal, quote
+from rowtide.functions.sql import Schema, literal, quote, text_array
+from rowtide.functions.values import decimal_digits
 from rowtide.tables import DB_ID, TableSpec
 
-_FAMILIES = {"string": "text", "timestamp_ntz": "time"}
+_BIGINT_DIGITS = 18
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
+
+class _Form(NamedTuple):
+    """How the values of a declared type are grouped, with their equality and order intact.
+
+    They lie in the column ``field`` of type ``kind``. ``grouped`` is the SQL template that brings
+    a value into this form, and ``shown`` the one that turns it from there into text.
+    """
+
+    field: str
+    kind: str
+    grouped: str = "{}"
+    shown: str = "string({})"
 
 
 def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -14,30 +32,71 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Numbers and times give their lowest and highest value. Text gives only its empty values and its
     greatest length, so that no secret shows. Equal values are counted before the first shuffle, and
-    spread over all tasks by it.
+    spread over all tasks by it. Every distinct value has to cross that shuffle, so names and text
+    forms are left to the few rows of the result.
     """
+    forms = {kind: _form(kind) for kind in spec.types.values()}
+    fields = {"number": "bigint", "text": "string"} | {it.field: it.kind for it in forms.values()}
+    declared_type = f"{text_array(spec.types.values())}[position]"
+
+    def extreme(function: str) -> str:
+        cases = (
+            f"WHEN {literal(kind)} THEN " + form.shown.format(f"{function}({form.field})")
+            for kind, form in forms.items()
+        )
+        return f"CASE {declared_type} {' '.join(cases)} END"
+
+    def if_text(measure: str) -> str:
+        return f"if({declared_type} = 'string', {measure}, NULL)"
+
     cells = ", ".join(
-        f"{literal(name)}, '{_FAMILIES.get(kind, 'number')}', string({quote(name)})"
-        for name, kind in spec.types.items()
+        f"{position}, {_cell(name, forms[kind], fields)}"
+        for position, (name, kind) in enumerate(spec.types.items())
     )
-    ranked = """
-        if(value IS NULL OR family = 'text', NULL, struct(
-            cast(if(family = 'number', value, NULL) AS decimal(38,18)) AS number,
-            cast(if(family = 'time', value, NULL) AS timestamp_ntz) AS time,
-            if(family = 'time', substring_index(value, '.', 1), value) AS shown))"""
+    stacked = f"stack({len(spec.types)}, {cells}) AS (position, {', '.join(fields)})"
+    no_number = " OR ".join(f"{field} IS NULL" for field in fields if field != "text")
+    is_null = f"if({declared_type} = 'string', text IS NULL, {no_number})"
+    number, *other_fields = fields
     return (
-        rows.selectExpr(DB_ID, f"stack({len(spec.types)}, {cells}) AS (column_name, family, value)")
-        .groupBy(DB_ID, "column_name", "family", "value")
+        rows.selectExpr(DB_ID, stacked)
+        # Shuffled rows compress better when the keys that repeat stand side by side.
+        .groupBy(number, DB_ID, "position", *other_fields)
         .count()
-        .withColumn("ranked", F.expr(ranked))
-        .groupBy(DB_ID, "column_name")
+        .groupBy(DB_ID, "position")
         .agg(
+            F.expr(f"{text_array(spec.columns)}[position] AS column_name"),
             F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("min(ranked).shown AS min_value"),
-            F.expr("max(ranked).shown AS max_value"),
-            F.expr("sum(if(value = '', count, 0)) FILTER (WHERE family = 'text') AS empty_count"),
-            F.expr("bigint(max(length(value)) FILTER (WHERE family = 'text')) AS max_length"),
+            F.expr(f"sum(if({is_null}, count, 0)) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr(extreme("min")).alias("min_value"),
+            F.expr(extreme("max")).alias("max_value"),
+            F.expr(if_text("sum(if(text = '', count, 0))")).alias("empty_count"),
+            F.expr(if_text("bigint(max(length(text)))")).alias("max_length"),
         )
+        .drop("position")
     )
+
+
+def _cell(name: str, form: _Form, fields: Schema) -> str:
+    """SQL for all ``fields``, one of which holds the column's value.
+
+    Unused numbers are zero, as a null key keeps a row out of the first level of Spark's hash map.
+    """
+    values = {"text": "NULL", form.field: form.grouped.format(quote(name))}
+    return ", ".join(f"cast({values.get(field, 0)} AS {kind})" for field, kind in fields.items())
+
+
+def _form(kind: str) -> _Form:
+    """Times and numbers are counted in their smallest unit, unless a bigint cannot hold that."""
+    if kind == "string":
+        return _Form("text", kind, shown="string(NULL)")
+    if kind == "timestamp_ntz":
+        shown = f"substring_index(string({_EPOCH} + {_MICROSECOND} * {{}}), '.', 1)"
+        return _Form("number", "bigint", f"({{}} - {_EPOCH}) div {_MICROSECOND}", shown)
+    if (digits := decimal_digits(kind)) is None:
+        return _Form("number", "bigint")
+    whole, scale = digits
+    if whole + scale > _BIGINT_DIGITS:
+        return _Form(f"decimal_{whole}_{scale}", kind)
+    shown = f"string(cast({{}} * 1E-{scale}BD AS {kind}))"
+    return _Form("number", "bigint", f"{{}} * {10**scale}", shown)

@@ -142,10 +142,17 @@ def measured(spark):
     """Counts the rows that tasks read from files, shuffle and write, from an event log.
 
     ``scanned`` has the rows that file scans returned, by the description of their location.
+    ``shuffled_bytes`` is the compressed size of the shuffled rows.
     ``task_input`` and ``task_memory`` are the most bytes that one task read, and worked in.
     """
     work = SimpleNamespace(
-        read=0, shuffled=0, written=0, scanned=Counter(), task_input=0, task_memory=0
+        read=0,
+        shuffled=0,
+        shuffled_bytes=0,
+        written=0,
+        scanned=Counter(),
+        task_input=0,
+        task_memory=0,
     )
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -180,6 +187,7 @@ def _add_up(events, work):
         if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]
             work.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             work.written += metrics["Output Metrics"]["Records Written"]
             work.task_input = max(work.task_input, metrics["Input Metrics"]["Bytes Read"])
             work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])
